@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators.factors import recommend
+from cinetally.operators.factors.least_squares import fold_in_users
 from cinetally.operators.factors.model import ITEM, RatingModel, Settings, StoredModel
-from cinetally.operators.factors.training import fold_in_users, train
+from cinetally.operators.factors.training import train
 from cinetally.sources import sinks
 from cinetally.sources.catalog import read_catalog
 from cinetally.sources.feeds import read_ratings

@@ -110,6 +110,8 @@ def frequent_words(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"),
             F.count("*").alias("words"),
         )
+        # A constant key gives no row for a text without words; combining no sketches would fail.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
             F.sum("words").alias("total_words"),

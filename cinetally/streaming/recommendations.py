@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.operators.factors.least_squares import solve_vectors
 from cinetally.operators.factors.matching import as_lists
 from cinetally.operators.factors.model import ITEM, USER, RatingModel, Settings, StoredModel
 from cinetally.operators.factors.recommend import unrated_matches
-from cinetally.operators.factors.training import solve_vectors, train
+from cinetally.operators.factors.training import train
 from cinetally.operators.partitioning import lookup
 from cinetally.operators.ratings import of_users_in, usable
 from cinetally.sources.feeds import RATINGS
