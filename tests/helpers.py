@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinetally.sources.tables import SCHEMAS
+from cinetally.storage import files
 
 
 def frame(spark, rows, schema):
@@ -70,6 +72,24 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_commit(path_part):
+    """Stop any job that has written a version whose path holds ``path_part``, but not its marker."""
+    touch = files.touch
+
+    def touch_or_stop(spark, path):
+        if path_part in path:
+            raise Stopped(path)
+        touch(spark, path)
+
+    with mock.patch.object(files, "touch", touch_or_stop):
+        yield
+
+
 def run_sql(data_dir, statement):
     """Run a DuckDB statement over the standard tables of a folder and return an Arrow table."""
     with duckdb.connect() as connection:
@@ -81,6 +101,11 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_tuples(data_dir, statement):
+    """The rows of :func:`run_sql` as tuples."""
+    return [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
+
+
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order of the rows."""
     actual, expected = _comparable(actual), _comparable(expected)
