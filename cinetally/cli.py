@@ -13,7 +13,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.jobs import graph, loading, ratings, recommender, similarity, streams, summaries, text
+from cinetally.jobs import (
+    graph,
+    loading,
+    ratings,
+    recommender,
+    similarity,
+    streams,
+    summaries,
+    text,
+)
 from cinetally.plans.directory import QUERIES, public_functions
 from cinetally.sources.delimited import Field
 from cinetally.sources.rejects import MalformedInputError

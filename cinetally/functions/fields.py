@@ -19,6 +19,15 @@ def literal_pattern(text: str) -> str:
     return "".join(character if character.isalnum() else "\\" + character for character in text)
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a generator of one row, for use at the top level of a ``select``.
+
+    Spark copies an ordinary column's expression into every filter on it, so a line would be split
+    once per condition on its fields. Filters do not pass through a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
 @dataclass(frozen=True)
 class FieldType:
     """Text that fully matches ``pattern`` (any text if None) is converted by ``convert``."""

@@ -19,7 +19,9 @@ from cinetally.streaming.recommendations import FreshRecommendations
 from cinetally.streaming.similar import SimilarFilms
 
 
-def stream_word_count(spark: SparkSession, path: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, path: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the counts of lower-cased words current."""
     return summaries.WORD_COUNTS.update(spark, path, output, pace)
 

@@ -11,8 +11,9 @@ from pyspark import cloudpickle
 # The functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_QUERIES_AT_ONCE = 1024
-_TARGETS_AT_ONCE = 512
+# The scores of one step take 1 MB, so that they stay in the processor's cache.
+_QUERIES_AT_ONCE = 512
+_TARGETS_AT_ONCE = 256
 
 
 def _to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -37,7 +38,7 @@ def solve_symmetric(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Arra
 
 
 def best_in_tile(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
-    """``query_id, target_id, score`` for the ``k`` highest dot products of each query.
+    """``query_id, target_ids, scores`` for the ``k`` highest dot products of each query.
 
     Both tables hold ``id, factors``; ``queries`` also lists the ``excluded`` target ids.
     """
@@ -55,8 +56,8 @@ def best_in_tile(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
             best_ids[start : start + len(batch)] = ids[places]
             best_scores[start : start + len(batch)] = scores
     found = best_scores > -np.inf
-    query_ids = np.repeat(queries["id"].to_numpy(), found.sum(axis=1))
-    return pa.table({"query_id": query_ids, "target_id": best_ids[found], "score": best_scores[found]})
+    columns = [queries["id"], _to_lists(best_ids, found), _to_lists(best_scores, found)]
+    return pa.table(columns, names=["query_id", "target_ids", "scores"])
 
 
 def _banned_cells(
@@ -78,6 +79,7 @@ def _scan(
     that bound cannot gain from any later target.
     """
     banned_rows, banned_places = banned
+    banned_chunks = banned_places - banned_places % _TARGETS_AT_ONCE
     lengths = np.linalg.norm(queries, axis=1)
     places = np.zeros((len(queries), k), np.int64)
     scores = np.full((len(queries), k), -np.inf)
@@ -89,7 +91,7 @@ def _scan(
         if not len(rows):
             break
         products = queries[rows] @ chunk.T
-        here = is_open[banned_rows] & (banned_places >= start) & (banned_places < start + len(chunk))
+        here = is_open[banned_rows] & (banned_chunks == start)
         products[np.searchsorted(rows, banned_rows[here]), banned_places[here] - start] = -np.inf
 
         gains = products.max(axis=1) > to_beat[rows]
@@ -99,4 +101,5 @@ def _scan(
         earlier = np.take_along_axis(places[rows], kept.clip(max=k - 1), axis=1)
         places[rows] = np.where(kept < k, earlier, kept - k + start)
         scores[rows] = np.take_along_axis(pooled, kept, axis=1)
-    return places, scores
+    best_first = np.argsort(-scores, axis=1)
+    return np.take_along_axis(places, best_first, 1), np.take_along_axis(scores, best_first, 1)

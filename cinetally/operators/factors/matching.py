@@ -4,26 +4,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cinetally.operators.factors import kernels
+from cinetally.operators.factors.kernels import best_in_tile
 from cinetally.operators.partitioning import task_count
 from cinetally.operators.ranking import top_k_per_group
 
 TILE_SIDE = 100_000
 
-_LEAST_QUERIES_PER_TASK = 1_000
+_LEAST_QUERIES_PER_TASK = 2_000
 
 
 def best_matches(
     queries: DataFrame, targets: DataFrame, excluded: DataFrame, k: int, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """``query_id, target_id, score, rank``: each query's ``k`` best targets that are not excluded.
+    """``query_id, target_ids, scores``: each query's ``k`` best allowed targets, best first.
 
     ``queries`` and ``targets`` hold ``id, factors`` and ``excluded`` holds ``query_id, target_id``.
     Both sides are hashed into blocks of about ``tile_side`` vectors at most, and a task multiplies
-    one block of each. Scores live only inside that product: a tile emits ``k`` rows per query, and
+    one block of each. Scores live only inside that product: a tile emits one list per query, and
     exclusions are applied before the cut, so a long history never shortens a list.
     """
     spark = queries.sparkSession
@@ -33,7 +33,7 @@ def best_matches(
         task_count(spark, query_count, _LEAST_QUERIES_PER_TASK, tile_side),
     )
     target_blocks = max(1, math.ceil(targets.count() / tile_side))
-    tasks = task_count(spark, query_blocks * target_blocks, 1, 1)
+    tasks = task_count(spark, query_blocks * target_blocks, least_per_task=1, most_per_task=1)
 
     def tiled(vectors: DataFrame, side: str, blocks: int, other: str, copies: int) -> DataFrame:
         # The aliases keep the two sides apart when both come from the same table.
@@ -44,7 +44,7 @@ def best_matches(
             f"explode(sequence(0L, {copies - 1})) AS {other}",
         )
 
-    def by_tile(rows: DataFrame):
+    def by_tile(rows: DataFrame) -> GroupedData:
         task = F.expr(f"int((query_block * {target_blocks} + target_block) % {tasks})")
         placed = rows.withColumn("task", task).repartitionById(tasks, "task")
         return placed.groupBy("task", "query_block", "target_block")
@@ -53,27 +53,28 @@ def best_matches(
         F.col("query_id").alias("id"),
         F.expr(f"pmod(xxhash64(target_id), {target_blocks}) AS target_block"),
     ).agg(F.collect_set("target_id").alias("excluded"))
-    query_side = tiled(queries, "query_block", query_blocks, "target_block", target_blocks).join(
-        exclusions, ["id", "target_block"], "left"
-    )
+    query_side = tiled(queries, "query_block", query_blocks, "target_block", target_blocks)
     target_side = tiled(targets, "target_block", target_blocks, "query_block", query_blocks)
-    best_in_tile = kernels.best_in_tile
-    candidates = (
-        by_tile(query_side)
+    lists = (
+        by_tile(query_side.join(exclusions, ["id", "target_block"], "left"))
         .cogroup(by_tile(target_side))
         .applyInArrow(
             lambda left, right: best_in_tile(left, right, k),
-            "query_id bigint, target_id bigint, score double",
+            "query_id bigint, target_ids array<bigint>, scores array<double>",
         )
     )
-    return top_k_per_group(candidates, "query_id", [F.desc("score"), "target_id"], k)
+    return lists if target_blocks == 1 else _merge_lists(lists, k)
 
 
-def as_lists(matches: DataFrame) -> DataFrame:
-    """:func:`best_matches` as one row per query: ``query_id, target_ids, scores``, best first."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "target_id", "score")))
+def _merge_lists(lists: DataFrame, k: int) -> DataFrame:
+    """One list per query from those of its tiles. A query with only empty lists keeps its row."""
+    entries = lists.selectExpr(
+        "query_id", "inline_outer(arrays_zip(target_ids, scores)) AS (id, score)"
+    )
+    best = top_k_per_group(entries, "query_id", [F.desc("score"), "id"], k)
+    ranked = "sort_array(collect_list(struct(rank, id, score)) FILTER (WHERE id IS NOT NULL))"
     return (
-        matches.groupBy("query_id")
-        .agg(ranked.alias("ranked"))
-        .selectExpr("query_id", "ranked.target_id AS target_ids", "ranked.score AS scores")
+        best.groupBy("query_id")
+        .agg(F.expr(ranked).alias("ranked"))
+        .selectExpr("query_id", "ranked.id AS target_ids", "ranked.score AS scores")
     )

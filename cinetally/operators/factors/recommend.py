@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cinetally.functions import reports
 from cinetally.functions.numbers import dot
-from cinetally.operators.factors.matching import as_lists, best_matches
+from cinetally.operators.factors.matching import best_matches
 from cinetally.operators.factors.model import ITEM, USER, RatingModel
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.partitioning import lookup, spread
 from cinetally.operators.ranking import number_rows, top_k
 from cinetally.operators.ratings import usable, with_titles
 
@@ -22,9 +22,10 @@ def for_user(
     """``section, row_no, item_id, title, rating, score`` for one user.
 
     The section ``history`` lists the user's ratings, and ``recommended`` the ``k`` films with the
-    highest score, rated before or not. A user whom the model does not know gets no rows.
+    highest score, rated before or not. A user whom the model does not know gets none.
     """
-    taste = model.of_kind(USER).where(F.col("id") == user_id).select("factors").scalar()
+    user = model.of_kind(USER).where(F.col("id") == user_id).collect()
+    taste = F.lit(user[0].factors if user else None).cast("array<double>")
     scores = (
         model.of_kind(ITEM)
         .select(F.col("id").alias("item_id"), "factors", taste.alias("taste"))
@@ -46,7 +47,10 @@ def for_user(
 
 def user_report(listing: DataFrame, user_id: int, k: int = 10) -> DataFrame:
     """``section, row_no, report_line`` for a :func:`for_user` result, with headings as row 0."""
-    headings = {HISTORY: f"Ratings for user ID {user_id}:", RECOMMENDED: f"Top {k} recommendations:"}
+    headings = {
+        HISTORY: f"Ratings for user ID {user_id}:",
+        RECOMMENDED: f"Top {k} recommendations:",
+    }
     line = F.when(F.col("section") == HISTORY, reports.rated_film_line()).otherwise(
         reports.recommended_film_line()
     )
@@ -60,16 +64,23 @@ def user_report(listing: DataFrame, user_id: int, k: int = 10) -> DataFrame:
 def unrated_matches(users: DataFrame, items: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """:func:`best_matches` of user and film vectors, leaving out what a user has rated."""
     rated = usable(ratings).selectExpr("user_id AS query_id", "item_id AS target_id")
-    return best_matches(users, items, rated, k)
+    return best_matches(users, items, spread(rated, "query_id"), k)
+
+
+def as_rows(lists: DataFrame) -> DataFrame:
+    """``user_id, rank, item_id, score`` from the lists of :func:`unrated_matches`."""
+    entries = lists.select("query_id", "scores", F.posexplode("target_ids").alias("at", "item_id"))
+    return entries.selectExpr(
+        "query_id AS user_id", "at + 1 AS rank", "item_id", "scores[at] AS score"
+    )
 
 
 def for_all_users(
     model: RatingModel, ratings: DataFrame, catalog: DataFrame, k: int = 10
 ) -> DataFrame:
     """``user_id, rank, item_id, title, score``: every user's ``k`` best unrated films."""
-    matches = unrated_matches(model.of_kind(USER), model.of_kind(ITEM), ratings, k)
-    named = matches.selectExpr("query_id AS user_id", "rank", "target_id AS item_id", "score")
-    return with_titles(named, catalog)
+    lists = unrated_matches(model.of_kind(USER), model.of_kind(ITEM), ratings, k)
+    return with_titles(as_rows(lists), catalog)
 
 
 def similar_items(model: RatingModel, k: int = 10) -> DataFrame:
@@ -80,7 +91,7 @@ def similar_items(model: RatingModel, k: int = 10) -> DataFrame:
         "id", "transform(factors, x -> coalesce(try_divide(x, length), 0)) AS factors"
     )
     itself = items.selectExpr("id AS query_id", "id AS target_id")
-    nearest = as_lists(best_matches(directions, directions, itself, k))
+    nearest = best_matches(directions, directions, itself, k)
     return items.join(nearest, F.expr("id = query_id"), "left").selectExpr(
         "id AS item_id",
         "rating_count",

@@ -1,49 +1,57 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the member of its neighbourhood that has the lowest hash, and the
-links between the resulting groups form the next, smaller graph. A constant share of the nodes
-goes in every pass, so the number of passes is logarithmic even on long chains, where spreading
-labels hop by hop would take as many steps as the chain is long (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+In each pass the nodes get random ranks, every node joins the lowest-ranked node that it is known to
+be connected to, and the links between the resulting groups form the next, smaller graph. Even if
+a node knew only its neighbours, a constant share of the nodes would go in every pass, so long
+chains take logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). Here each task also follows all paths within a bounded chunk of its own
+links, which cuts that to a handful.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.graph.degrees import nodes
+from cinetally.operators.graph import kernels
 from cinetally.operators.partitioning import broadcast_if_small, lookup
-from cinetally.storage.scratch import checkpoint, checkpoint_counted
+from cinetally.storage.scratch import store, store_counted
+
+CHUNK_SIZE = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``node_id, component_id, component_size``, ignoring the direction of the edges.
 
     ``component_id`` is the smallest node id in the component.
     """
-    edges, link_count = checkpoint_counted(edges.select("src", "dst"))
-    links = edges.where("src != dst")
+    links = edges.selectExpr("src", "coalesce(dst, src) AS dst")
     passes = []
-    while link_count:
-        groups = broadcast_if_small(*checkpoint_counted(_choose_groups(links, seed=len(passes))))
-        links, link_count = checkpoint_counted(_links_between(groups, links))
+    while True:
+        groups = broadcast_if_small(*store_counted(_choose_groups(links, len(passes), chunk_size)))
         passes.append(groups)
+        links, link_count = store_counted(_links_between(groups, links))
+        if not link_count:
+            break
 
-    labelled = checkpoint(_follow(nodes(edges).selectExpr("node_id", "node_id AS label"), passes))
+    labelled = store(_final_labels(passes))
     components = labelled.groupBy("label").agg(
         F.min("node_id").alias("component_id"), F.count("*").alias("component_size")
     )
     return lookup(labelled, components, "label").drop("label")
 
 
-def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
-    """``node_id, label``: nodes with the same label are all linked to the node of that id."""
-    options = links.selectExpr(
-        "explode(array(src, dst)) AS node_id",
-        f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS label",
+def _choose_groups(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    """``node_id, label``: nodes with the same label are all connected to the node of that id."""
+    label_chunks = partial(kernels.label_chunks, chunk_size=chunk_size)
+    return (
+        links.selectExpr("src", "dst", f"xxhash64({seed}, src)", f"xxhash64({seed}, dst)")
+        .mapInArrow(label_chunks, "node_id bigint, label bigint")
+        .groupBy("node_id")
+        .agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
     )
-    return options.groupBy("node_id").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) label"))
 
 
 def _links_between(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,11 +64,11 @@ def _links_between(groups: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _follow(labelled: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Replace each label by the one it ends up with, resolving the small, late passes first."""
-    if not passes:
-        return labelled
-    final = _follow(passes[0], passes[1:]).toDF("label", "final_label")
-    return lookup(labelled, final, "label").selectExpr(
-        "node_id", "coalesce(final_label, label) AS label"
-    )
+def _final_labels(passes: list[DataFrame]) -> DataFrame:
+    """Follow the labels of the first pass through all others, the small, late ones first."""
+    resolved = passes[-1]
+    for groups in reversed(passes[:-1]):
+        resolved = lookup(groups, resolved.toDF("label", "final_label"), "label").selectExpr(
+            "node_id", "coalesce(final_label, label) AS label"
+        )
+    return resolved

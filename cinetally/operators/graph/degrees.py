@@ -1,4 +1,4 @@
-"""Nodes and their degrees."""
+"""What one pass over the edges can tell: nodes, degrees and missing reverse edges."""
 
 from __future__ import annotations
 
@@ -35,3 +35,15 @@ def degrees(edges: DataFrame) -> DataFrame:
             F.expr("count_if(other != node_id) AS neighbour_count"),
         )
     )
+
+
+def one_way_edges(edges: DataFrame) -> DataFrame:
+    """``src, dst, copies`` for the edges whose reverse is not listed, found in one grouping."""
+    return (
+        edges.where("src != dst")
+        .groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+        .agg(F.min("src").alias("src"), F.min("dst").alias("dst"), F.count("*").alias("copies"))
+        # With both directions present, the smaller end is the least source and the least target.
+        .where("src != dst")
+        .select("src", "dst", "copies")
+    )

@@ -41,11 +41,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 
 def _only_pool(edges: DataFrame) -> DataFrame:
-    return edges.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL).alias("id"))
+    return edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
 
 
 def _weighted_edges(edges: DataFrame) -> DataFrame:
-    """The edges and those of the pool, with the ``weight`` of the source's score that they carry."""
+    """The edges and those of the pool; ``weight`` is their share of the source's score."""
     nodes, node_count = checkpoint_counted(
         edges.selectExpr("stack(2, src, int(dst IS NOT NULL), dst, 0) AS (node_id, leaving)")
         .where("node_id IS NOT NULL")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.partitioning import lookup
+from cinetally.storage.scratch import checkpoint
 
 
 def count_by_hotel_and_traveler(reviews: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def count_by_hotel_and_traveler(reviews: DataFrame) -> DataFrame:
 def traveler_mix(reviews: DataFrame) -> DataFrame:
     """Each traveler type's share of a hotel's reviews, and the mean of its scores of 1 to 5."""
     score = F.when(F.col("score").isin(*"12345"), F.col("score").try_cast("int"))
-    mix = (
+    mix = checkpoint(
         reviews.where("hotel_name IS NOT NULL")
         .groupBy("hotel_name", "traveler_type")
         .agg(F.count("*").alias("review_count"), F.avg(score).alias("mean_score"))

@@ -64,7 +64,9 @@ def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _summarize_ranges(ranged: DataFrame, *extra: Column) -> list:
-    """Collect one row per range, in range order."""
+    """Collect one row per range, in range order. A lone range needs no offsets and gives none."""
+    if ranged.rdd.getNumPartitions() <= 1:
+        return []
     summary = ranged.groupBy("_range").agg(
         F.min("_place").alias("first_place"), F.count("*").alias("size"), *extra
     )
@@ -79,6 +81,6 @@ def _by_range(ranges: list, values, data_type: str) -> Column:
 
 
 def _sort_no(ranges: list) -> Column:
-    starts = accumulate((part["size"] for part in ranges), initial=1)
+    starts = accumulate((part["size"] for part in ranges), initial=0)
     shifts = (start - part["first_place"] for start, part in zip(starts, ranges))
-    return (F.col("_place") + _by_range(ranges, shifts, "bigint")).alias("sort_no")
+    return (F.col("_place") + _by_range(ranges, shifts, "bigint") + 1).alias("sort_no")

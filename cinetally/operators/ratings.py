@@ -15,7 +15,7 @@ from cinetally.functions.times import utc_day, utc_month
 from cinetally.operators import quantiles
 from cinetally.operators.partitioning import broadcast_if_small, lookup
 from cinetally.operators.ranking import Order, number_rows, top_k, top_k_per_group
-from cinetally.storage.scratch import checkpoint_counted
+from cinetally.storage.scratch import checkpoint, checkpoint_counted
 
 GOOD_RATING = 3.0
 
@@ -144,7 +144,8 @@ def item_summary(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
             (F.sum(good) / F.sum("frequency")).alias("good_share"),
         )
     )
-    raters = usable(ratings).groupBy("item_id").agg(F.count_distinct("user_id").alias("rater_count"))
+    rater_count = F.count_distinct("user_id").alias("rater_count")
+    raters = usable(ratings).groupBy("item_id").agg(rater_count)
     summary = stars.join(raters, "item_id").select(
         "item_id", "rating_count", "rater_count", "mean_rating", "median_rating", "good_share"
     )
@@ -222,6 +223,48 @@ def latest(ratings: DataFrame) -> DataFrame:
     )
 
 
+def best_rated(ratings: DataFrame, catalog: DataFrame, k: int = 10, damping: int = 50) -> DataFrame:
+    """The ``k`` films with the best ``damped_rating``, counting each user's current rating once.
+
+    A film's mean is shrunk as if ``damping`` more users had given it the overall mean, so that a
+    single five-star rating cannot top the chart.
+    """
+    films = checkpoint(
+        latest(ratings)
+        .groupBy("item_id")
+        .agg(F.count("*").alias("rater_count"), F.sum("rating").alias("stars"))
+    )
+    overall = films.agg(F.expr("sum(stars) / sum(rater_count)")).scalar()
+    scored = films.select(
+        "item_id",
+        "rater_count",
+        F.expr("stars / rater_count AS mean_rating"),
+        ((overall * damping + films.stars) / (films.rater_count + damping)).alias("damped_rating"),
+    )
+    best = top_k(scored, [F.desc("damped_rating"), "item_id"], k).select("rank", *scored.columns)
+    return with_titles(best, catalog).orderBy("rank").limit(k)
+
+
+def repeat_senders(ratings: DataFrame) -> DataFrame:
+    """The users who sent the same stars for the same film more than once.
+
+    Repeats multiply when ratings are paired, so a few stuck clients can make up a pair's whole
+    support. ``surplus`` counts a user's needless copies and ``most_copies`` is the worst case.
+    """
+    return (
+        usable(ratings)
+        .groupBy("user_id", "item_id", "rating")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("copies").alias("rating_count"),
+            F.expr("sum(copies - 1) AS surplus"),
+            F.max("copies").alias("most_copies"),
+        )
+        .where("surplus > 0")
+    )
+
+
 def estimate_raters(ratings: DataFrame) -> DataFrame:
     """Rows and estimated distinct users per film, and for all films under a null ``item_id``.
 

@@ -74,7 +74,7 @@ def most_similar_in_genre(
 
 def best_titled(similar: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """The best ``k`` of an ``item_id, score, support`` table, ranked and with titles."""
-    best = top_k(similar, sums.most_similar_first("item_id"), k)
+    best = top_k(similar, [sums.comparable_score().desc(), F.desc("support"), "item_id"], k)
     listed = best.select("rank", "item_id", "score", "support")
     return with_titles(listed, catalog).orderBy("rank").limit(k)
 

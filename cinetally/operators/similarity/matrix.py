@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.pairs import pair_up
-from cinetally.operators.partitioning import lookup, spread
+from cinetally.operators.partitioning import broadcast_if_small, lookup, spread
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.sums import Thresholds
-from cinetally.storage.scratch import checkpoint
+from cinetally.storage.scratch import checkpoint, checkpoint_counted, store
 
 PAIR = ("item_a", "item_b")
 
@@ -21,10 +21,10 @@ _MASK_BITS = 64
 
 
 def stored_cells(ratings: DataFrame, *extra: Column, min_support: int = 0) -> DataFrame:
-    """The checkpointed cells of all films whose support could exceed ``min_support``."""
+    """The stored cells of all films whose support could exceed ``min_support``."""
     clean = spread(usable(ratings), "user_id", "item_id")
-    cells = checkpoint(sums.cells(clean, *extra))
-    return checkpoint(_without_rare_films(cells, min_support)) if min_support > 0 else cells
+    cells = store(sums.cells(clean, *extra))
+    return _without_rare_films(cells, min_support) if min_support > 0 else cells
 
 
 def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
@@ -33,13 +33,13 @@ def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
     A user adds at most their ratings of the film times their most repeats of any film.
     """
     repeats = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("most_repeats"))
-    viable = (
-        lookup(cells, repeats, "user_id")
+    rare, rare_count = checkpoint_counted(
+        cells.join(broadcast_if_small(*checkpoint_counted(repeats)), "user_id", "left")
         .groupBy("item")
         .agg(F.expr("sum(double(n) * coalesce(most_repeats, 1)) AS best_support"))
-        .where(F.col("best_support") > min_support)
+        .where(F.col("best_support") <= min_support)
     )
-    return lookup(cells, viable, "item", "left_semi")
+    return cells.join(broadcast_if_small(rare, rare_count), "item", "left_anti")
 
 
 def sum_pairs(cells: DataFrame, *extra: Column) -> DataFrame:
@@ -63,7 +63,7 @@ def co_rating_counts(ratings: DataFrame) -> DataFrame:
 
     This is the bag of co-ratings in counted form; any measure over rating pairs follows from it.
     """
-    stars = checkpoint(
+    stars = store(
         spread(usable(ratings), "user_id", "item_id")
         .groupBy("user_id", F.col("item_id").alias("item"), "rating")
         .agg(F.count("*").alias("n"))
@@ -116,9 +116,8 @@ def compare_measures(ratings: DataFrame, min_support: int = 50) -> DataFrame:
     The correlation is null if either film got the same value throughout. The overlap is the share
     of the two films' raters who rated both.
     """
-    cells = stored_cells(
-        ratings, F.min("rating").alias("low"), F.max("rating").alias("high"), min_support=min_support
-    )
+    extremes = [F.min("rating").alias("low"), F.max("rating").alias("high")]
+    cells = stored_cells(ratings, *extremes, min_support=min_support)
     pairs = sum_pairs(
         cells,
         F.expr("sum(total_a * n_b) AS sum_x"),

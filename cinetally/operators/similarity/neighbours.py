@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.genres import share_a_genre
 from cinetally.operators.graph.components import connected_components
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.partitioning import broadcast_if_small, lookup, spread
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.ratings import at_least, usable
 from cinetally.operators.similarity import sums
+from cinetally.storage.scratch import checkpoint, checkpoint_counted
 
 # Weights are compared at this many decimals, so that the order of summation cannot reorder them.
 _WEIGHT_DECIMALS = 6
@@ -38,12 +39,16 @@ def sharing_a_genre(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     for side in "ab":
         genres = catalog.select("item_id", "genres").toDF(f"item_{side}", f"genres_{side}")
         described = lookup(described, genres, f"item_{side}", "inner")
-    return described.where(share_a_genre(F.col("genres_a"), F.col("genres_b"))).select(pairs.columns)
+    related = described.where(share_a_genre(F.col("genres_a"), F.col("genres_b")))
+    return related.select(pairs.columns)
 
 
 def neighbour_lists(pairs: DataFrame, k: int = 10) -> DataFrame:
     """``item_id, rank, similar_id, score, support``: the ``k`` best partners of every film."""
-    ranked = top_k_per_group(both_ways(pairs), "item_id", sums.most_similar_first("similar_id"), k)
+    # As a column the comparable score is computed once per row rather than once per comparison.
+    directed = both_ways(pairs).withColumn("merit", sums.comparable_score())
+    order = [F.desc("merit"), F.desc("support"), "similar_id"]
+    ranked = top_k_per_group(directed, "item_id", order, k)
     return ranked.select("item_id", "rank", "similar_id", "score", "support")
 
 
@@ -52,19 +57,23 @@ def recommend(ratings: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFra
 
     Every good rating adds the score of each of its film's neighbours to that neighbour's weight.
     """
-    weights = (
-        lookup(at_least(ratings), neighbours, "item_id", "inner")
-        .groupBy("user_id", F.col("similar_id").alias("item_id"))
-        .agg(F.sum("score").alias("weight"))
+    lists = broadcast_if_small(*checkpoint_counted(neighbours))
+    liked = spread(at_least(ratings), "user_id")
+    votes = liked.join(lists, "item_id").select("user_id", "similar_id", "score")
+    # A rating is a vote without a score for its own film, which rules that film out.
+    vetoes = usable(ratings).selectExpr("user_id", "item_id", "double(NULL) AS score")
+    unrated = (
+        vetoes.union(votes)
+        .groupBy("user_id", "item_id")
+        .agg(F.sum("score").alias("weight"), F.bool_or(F.isnull("score")).alias("is_rated"))
+        .where("NOT is_rated")
+        .withColumn("merit", F.round("weight", _WEIGHT_DECIMALS))
     )
-    rated = usable(ratings).select("user_id", "item_id").distinct()
-    unrated = weights.join(rated, ["user_id", "item_id"], "left_anti")
-    heaviest_first = [F.round("weight", _WEIGHT_DECIMALS).desc(), "item_id"]
-    ranked = top_k_per_group(unrated, "user_id", heaviest_first, k)
+    ranked = top_k_per_group(unrated, "user_id", [F.desc("merit"), "item_id"], k)
     return ranked.select("user_id", "rank", "item_id", "weight")
 
 
 def clusters(pairs: DataFrame) -> DataFrame:
     """``item_id, cluster_id, cluster_size`` for the films that chains of pairs connect."""
-    components = connected_components(pairs.selectExpr("item_a AS src", "item_b AS dst"))
-    return components.toDF("item_id", "cluster_id", "cluster_size")
+    links = checkpoint(pairs.selectExpr("item_a AS src", "item_b AS dst").hint("rebalance"))
+    return connected_components(links).toDF("item_id", "cluster_id", "cluster_size")

@@ -63,11 +63,6 @@ def comparable_score() -> Column:
     return F.round("score", _SCORE_DECIMALS)
 
 
-def most_similar_first(item: str) -> list[Column]:
-    """Order by score, then support, then the film id in the column ``item``."""
-    return [comparable_score().desc(), F.desc("support"), F.asc(item)]
-
-
 @dataclass(frozen=True)
 class Thresholds:
     """Two films count as similar if they strictly exceed both values."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions import reports
@@ -103,6 +103,18 @@ def apply_corrections(readings: DataFrame) -> DataFrame:
     )
 
 
+def spikes(readings: DataFrame, tolerance: int = 300) -> DataFrame:
+    """The corrected temperatures more than ``tolerance`` tenths from their ``month_median``.
+
+    These are likely sensor faults, and each would pass for the station's record. After corrections
+    a station has at most 31 readings per type and month, which bounds the window.
+    """
+    daily = apply_corrections(of_type(readings, *TEMPERATURES).where("obs_date IS NOT NULL"))
+    month = Window.partitionBy("station_id", "entry_type", F.trunc("obs_date", "month"))
+    compared = daily.withColumn("month_median", F.median("reading").over(month))
+    return compared.where(F.abs(F.col("reading") - F.col("month_median")) > tolerance)
+
+
 def monthly_climate(readings: DataFrame) -> DataFrame:
     """Days, mean high, mean low and total precipitation per station and month, as corrected."""
 

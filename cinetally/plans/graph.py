@@ -54,6 +54,16 @@ SELECT node_id, (SELECT count(*) FROM edges WHERE src = node_id) AS out_edges,
 FROM {_NODES}"""
 
 
+def one_way_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Co-appearances listed in one direction only, which make a search depend on its direction."""
+    return degrees.one_way_edges(_edges(spark, sf_dir))
+
+
+ONE_WAY_EDGES_SQL = f"""
+SELECT src, dst, count(*) AS copies
+FROM {EDGES} ANTI JOIN (SELECT dst AS src, src AS dst FROM {EDGES}) USING (src, dst) GROUP BY ALL"""
+
+
 def bfs_expand_frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where one more hop leads from the direct neighbours of character 5306, seen before or not."""
     with Routes(_edges(spark, sf_dir)) as routes:
@@ -149,8 +159,9 @@ s{step + 1} AS MATERIALIZED (
     SELECT node_id, out_edges, n,
            0.15 / n + 0.85 * (coalesce(received, 0)
                               + sum(if(out_edges IS NULL, score, 0)) OVER () / n) AS score
-    FROM s{step} LEFT JOIN (SELECT dst, sum(score / out_edges) AS received
-                            FROM edges JOIN s{step} ON src = node_id GROUP BY dst) ON dst = node_id)"""
+    FROM s{step}
+    LEFT JOIN (SELECT dst, sum(score / out_edges) AS received
+               FROM edges JOIN s{step} ON src = node_id GROUP BY dst) ON dst = node_id)"""
 
 
 GRAPH_PAGERANK_SQL = f"""

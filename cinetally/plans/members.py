@@ -52,7 +52,7 @@ FROM {PEOPLE_FIELDS} WHERE {FOURTH_IS_INTEGER} GROUP BY 1"""
 
 
 def friends_spread_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact percentiles of the friend counts of each age, which a few huge counts do not distort."""
+    """Exact percentiles of each age's friend counts, which a few huge counts do not distort."""
     lines = read_table(spark, sf_dir, "people_lines")
     return members.friends_spread_by_age(PEOPLE.only("age", "num_friends").rows(lines))
 

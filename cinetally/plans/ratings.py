@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs import ratings as jobs
 from cinetally.operators import ratings
-from cinetally.plans.common_sql import CATALOG, GOOD, USABLE
+from cinetally.plans.common_sql import ARCHIVE_RATINGS, CATALOG, GOOD, USABLE, latest
 from cinetally.plans.inputs import site_catalog, site_paths, site_ratings
+from cinetally.sources import feeds
 from cinetally.sources.tables import read_table, table_path
 from cinetally.storage.scratch import new_folder
 
@@ -61,6 +62,22 @@ SELECT row_number() OVER (ORDER BY rating_count DESC, item_id)::INTEGER AS rank,
 FROM {_COUNTS} LEFT JOIN {CATALOG} USING (item_id) QUALIFY rank <= 10"""
 
 
+def top_rated_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best-rated films, with each mean damped so that a few raters cannot win."""
+    return ratings.best_rated(site_ratings(spark, sf_dir), site_catalog(spark, sf_dir))
+
+
+TOP_RATED_ITEMS_SQL = f"""
+WITH current AS ({latest(USABLE)}),
+films AS (
+    SELECT item_id, count(*) AS rater_count, avg(rating) AS mean_rating,
+           (sum(rating) + 50 * (SELECT avg(rating) FROM current)) / (count(*) + 50) AS damped_rating
+    FROM current GROUP BY item_id)
+SELECT row_number() OVER (ORDER BY damped_rating DESC, item_id)::INTEGER AS rank,
+       item_id, title, rater_count, mean_rating, damped_rating
+FROM films LEFT JOIN {CATALOG} USING (item_id) QUALIFY rank <= 10"""
+
+
 def top_items_per_genre(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most-rated films of each genre."""
     return ratings.chart_per_genre(site_ratings(spark, sf_dir), site_catalog(spark, sf_dir))
@@ -160,6 +177,20 @@ SELECT item_id,
 FROM films WHERE issue IS NOT NULL"""
 
 
+def repeated_rating_senders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive's users whose repeated lines inflate the support of film pairs."""
+    lines = read_table(spark, sf_dir, "archive_rating_lines")
+    return ratings.repeat_senders(feeds.ARCHIVE_RATINGS.rows(lines))
+
+
+REPEATED_RATING_SENDERS_SQL = f"""
+SELECT user_id, count(*) AS rating_count, count(*) FILTER (copy_no > 1) AS surplus,
+       max(copy_no) AS most_copies
+FROM (SELECT user_id, row_number() OVER (PARTITION BY user_id, item_id, rating) AS copy_no
+      FROM {ARCHIVE_RATINGS})
+GROUP BY user_id HAVING surplus > 0"""
+
+
 def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimates of how many different users rated each film, and any film at all."""
     return ratings.estimate_raters(site_ratings(spark, sf_dir))

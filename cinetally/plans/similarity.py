@@ -46,15 +46,16 @@ def _similar(ratings: str, anchor: int | None = None, min_support: int = 50) ->
 def _lists(similar: str, k: int = 10, catalog: str = CATALOG, condition: str = "true") -> str:
     return f"""
     SELECT item_a AS item_id,
-           row_number() OVER (PARTITION BY item_a
-                              ORDER BY round(score, 12) DESC, support DESC, item_b)::INTEGER AS rank,
+           row_number() OVER (PARTITION BY item_a ORDER BY round(score, 12) DESC, support DESC,
+                                                           item_b)::INTEGER AS rank,
            item_b AS similar_id, title AS similar_title, score, support
     FROM {similar} LEFT JOIN {catalog} titles ON titles.item_id = item_b
     WHERE {condition} QUALIFY rank <= {k}"""
 
 
 def _one_list(lists: str) -> str:
-    return f"SELECT rank, similar_id AS item_id, similar_title AS title, score, support FROM ({lists})"
+    return f"""
+    SELECT rank, similar_id AS item_id, similar_title AS title, score, support FROM ({lists})"""
 
 
 def filter_similar_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:

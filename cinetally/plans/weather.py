@@ -100,3 +100,18 @@ SELECT station_id, date_trunc('month', obs_date)::DATE AS month_start,
 FROM (SELECT * FROM {_DATED}
       QUALIFY line_no = max(line_no) OVER (PARTITION BY station_id, obs_date, entry_type))
 GROUP BY ALL"""
+
+
+def temperature_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likely sensor faults: temperatures over 30 °C from their station's median of the month."""
+    return weather.spikes(_readings(spark, sf_dir), tolerance=300)
+
+
+TEMPERATURE_SPIKES_SQL = f"""
+SELECT station_id, obs_date, entry_type, reading,
+       median(reading) OVER (PARTITION BY station_id, entry_type, date_trunc('month', obs_date))
+           AS month_median
+FROM (SELECT * FROM {READINGS}
+      WHERE obs_date IS NOT NULL AND entry_type IN ('TMAX', 'TMIN', 'TAVG')
+      QUALIFY line_no = max(line_no) OVER (PARTITION BY station_id, obs_date, entry_type))
+QUALIFY abs(reading - month_median) > 300"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.functions.fields import ID, fully_matches
+from cinetally.functions.fields import ID, evaluated_once, fully_matches
 from cinetally.functions.tokens import pattern_tokens
 from cinetally.sources.lines import read_lines
 from cinetally.sources.rejects import Parsed, describe_lines
@@ -23,8 +23,12 @@ def parse_adjacency(lines: DataFrame) -> Parsed:
     """
     line = F.col("line")
     fits = fully_matches(line, _ADJACENCY_LINE)
-    ids = lines.where(fits).select(pattern_tokens(line, "[0-9]+").cast("array<bigint>").alias("ids"))
-    edges = ids.selectExpr("get(ids, 0) AS src", "explode_outer(slice(ids, 2, size(ids))) AS dst")
+    ids = pattern_tokens(line, "[0-9]+").try_cast("array<bigint>")
+    edges = (
+        lines.where(fits)
+        .select(evaluated_once(ids).alias("ids"))
+        .selectExpr("ids[0] AS src", "explode_outer(slice(ids, 2, size(ids))) AS dst")
+    )
     status = F.when(line == "", "empty").otherwise("bad_value")
     return Parsed(_FEED, edges, describe_lines(lines.where(~fits), _FEED, status))
 

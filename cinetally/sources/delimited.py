@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.fields import FIELD_TYPES, FieldType, literal_pattern
+from cinetally.functions.fields import FIELD_TYPES, FieldType, evaluated_once, literal_pattern
 from cinetally.sources.rejects import Parsed, describe_lines
 
 
@@ -32,6 +32,10 @@ class Field:
             raise ValueError(f"{text!r} is not name:position:type; types: {', '.join(FIELD_TYPES)}")
         return cls(parts[0], int(parts[1]), FIELD_TYPES[parts[2]], text.endswith("?"))
 
+    def value(self, text: Column) -> Column:
+        """The named, typed column from the field's text."""
+        return (self.type.or_null if self.optional else self.type.convert)(text).alias(self.name)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -50,8 +54,8 @@ class Layout:
         """The lines that fit, with ``line`` replaced by the typed fields."""
         line = F.col("line")
         kept = [name for name in lines.columns if name != "line"]
-        values = [self._value(line, field) for field in self.fields]
-        return lines.where(self._fits(line)).select(*kept, *values)
+        split = lines.where(self._fits(line)).withColumn("texts", evaluated_once(self._split(line)))
+        return split.select(*kept, *(f.value(F.get("texts", f.position)) for f in self.fields))
 
     def parse(self, lines: DataFrame) -> Parsed:
         """Divide numbered lines into typed :meth:`rows` and malformed lines."""
@@ -72,15 +76,18 @@ class Layout:
         """Check all required fields with one regular expression, before anything is split."""
         required = {f.position: f.type.pattern for f in self.fields if not f.optional}
         separator = literal_pattern(self.separator)
+        anything = f"[^{separator}]*" if len(self.separator) == 1 else ".*?"
         last = max(required, default=0)
         steps = []
         for position in range(last + 1):
-            value = (required.get(position) if check_values else None) or ".*?"
+            value = (required.get(position) if check_values else None) or anything
             ending = separator if position < last else rf"(?:{separator}|\z)"
             steps.append(f"(?>{value}{ending})")
         return line.rlike(r"(?s)\A" + "".join(steps))
 
-    def _value(self, line: Column, field: Field) -> Column:
-        text = F.split_part(line, F.lit(self.separator), F.lit(field.position + 1))
-        value = field.type.or_null(text) if field.optional else field.type.convert(text)
-        return value.alias(field.name)
+    def _split(self, line: Column) -> Column:
+        pieces = max(field.position for field in self.fields) + 2
+        if len(self.separator) == 1:
+            return F.split(line, literal_pattern(self.separator), pieces)
+        # Splitting at anything but one character compiles a regular expression for every line.
+        return F.split(F.replace(line, F.lit(self.separator), F.lit("\n")), "\n", pieces)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.fields import evaluated_once
 from cinetally.operators.partitioning import lookup
 
 # The standard header's names in file order, with the columns that they become.
@@ -40,7 +41,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _pick(records: DataFrame, positions: dict[str, Column | int]) -> DataFrame:
-    fields = records.withColumn("fields", _raw_fields(F.col("line")))
+    fields = records.withColumn("fields", evaluated_once(_raw_fields(F.col("line"))))
     values = [_unquoted(F.get("fields", at)).alias(name) for name, at in positions.items()]
     return fields.select("line_no", *values)
 

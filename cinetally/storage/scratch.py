@@ -54,3 +54,21 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
     saved, measured = checkpoint_measured(rows, row_count=F.count("*"))
     return saved, measured["row_count"]
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder and return that table.
+
+    Unlike a checkpoint it does not keep the partitions or their order, but readers can skip
+    columns and Spark knows its true size. A checkpoint inherits the size estimate of its plan,
+    whose digits multiply in a loop that joins a table to itself until planning stalls.
+    """
+    folder = new_folder(rows.sparkSession, "work")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`store` ``rows`` and count them in the same pass."""
+    observation = Observation()
+    return store(rows.observe(observation, F.count("*").alias("rows"))), observation.get["rows"]

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.factors.least_squares import solve_vectors
-from cinetally.operators.factors.matching import as_lists
 from cinetally.operators.factors.model import ITEM, USER, RatingModel, Settings, StoredModel
-from cinetally.operators.factors.recommend import unrated_matches
+from cinetally.operators.factors.recommend import as_rows, unrated_matches
 from cinetally.operators.factors.training import train
 from cinetally.operators.partitioning import lookup
 from cinetally.operators.ratings import of_users_in, usable
@@ -74,10 +73,8 @@ class FreshRecommendations:
         users = checkpoint(
             model.of_kind(USER).join(histories.selectExpr("user_id AS id").distinct(), "id")
         )
-        lists = as_lists(unrated_matches(users, model.of_kind(ITEM), histories, self._k))
-        # A user who has run out of unrated films needs a row too, to replace their old list.
-        renewed = users.selectExpr("id AS query_id").join(lists, "query_id", "left")
-        self._lists.append(renewed.withColumn("version", F.lit(version)), version)
+        lists = unrated_matches(users, model.of_kind(ITEM), histories, self._k)
+        self._lists.append(lists.withColumn("version", F.lit(version)), version)
 
 
 def _refit(model: RatingModel, histories: DataFrame) -> RatingModel:
@@ -98,12 +95,8 @@ def _list_table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def read_recommendations(spark: SparkSession, output: str) -> DataFrame:
-    """``user_id, rank, item_id, score``: the current lists of the users whom the stream has seen."""
+    """``user_id, rank, item_id, score``: the current lists of the users seen in the stream."""
     table = _list_table(spark, output)
     if not table.versions():
         return spark.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
-    return (
-        table.read()
-        .select("query_id", "scores", F.posexplode("target_ids").alias("place", "item_id"))
-        .selectExpr("query_id AS user_id", "place + 1 AS rank", "item_id", "scores[place] AS score")
-    )
+    return as_rows(table.read())

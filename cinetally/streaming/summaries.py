@@ -99,5 +99,7 @@ CUSTOMER_TOTALS = LargeSummary(
     summarize=purchases.totals_by_customer,
     merge=lambda totals: add_up(totals, "customer_id"),
 )
-STATION_MAXIMA = LargeSummary(feeds.WEATHER, summarize=weather.station_maxima, merge=_highest_maxima)
+STATION_MAXIMA = LargeSummary(
+    feeds.WEATHER, summarize=weather.station_maxima, merge=_highest_maxima
+)
 LATEST_RATINGS = LargeSummary(feeds.RATINGS, summarize=ratings.latest, merge=ratings.latest)

@@ -78,7 +78,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_commit(path_part):
-    """Stop any job that has written a version whose path holds ``path_part``, but not its marker."""
+    """Stop a job between writing a version whose path holds ``path_part`` and its marker."""
     touch = files.touch
 
     def touch_or_stop(spark, path):

@@ -162,7 +162,8 @@ def _weather(rng):
 
 
 def _purchases(rng):
-    lines = [f"{rng.choice([7, 7, rng.randrange(60)])},1,{rng.randrange(9999) / 100}" for _ in range(300)]
+    customers = [7] * 200 + rng.choices(range(60), k=100)
+    lines = [f"{customer},1,{rng.randrange(9999) / 100}" for customer in customers]
     return lines + [
         "100,,16777216.00",
         "0100,x,1.00",

@@ -49,7 +49,9 @@ def test_order_statistics_are_exact_across_bands(spark):
     counted = [(key, *entry) for key, values in groups.items() for entry in Counter(values).items()]
     histogram = frame(spark, counted, "key int, value int, frequency bigint")
     placed = quantiles.with_positions(histogram, "key", "value", F.shiftright("value", 3))
-    result = placed.groupBy("key").agg(quantiles.median("value"), quantiles.nearest_rank("value", 90))
+    result = placed.groupBy("key").agg(
+        quantiles.median("value"), quantiles.nearest_rank("value", 90)
+    )
     assert sorted(tuples(result)) == [
         (size, statistics.median(values), sorted(values)[-(-9 * size // 10) - 1])
         for size, values in groups.items()

@@ -17,6 +17,10 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def by_pair(rows):
+    return {row[:2]: row[2:] for row in rows}
+
+
 def test_distinct_raters(spark, data_dir):
     exact = sql_tuples(
         data_dir,
@@ -60,8 +64,8 @@ def test_spend_quantiles(spark, data_dir):
 
 
 def test_similar_pairs(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in sql_tuples(data_dir, similarity.ITEM_COSINE_SIMILARITY_SQL)}
-    reported = {row[:2]: row[2:] for row in tuples(similarity.approx_similar_pairs(spark, data_dir))}
+    exact = by_pair(sql_tuples(data_dir, similarity.ITEM_COSINE_SIMILARITY_SQL))
+    reported = by_pair(tuples(similarity.approx_similar_pairs(spark, data_dir)))
     strong = {pair for pair, (score, support) in exact.items() if score > 0.98 and support > 100}
     accurate = [
         pair
@@ -81,11 +85,11 @@ def test_audience_overlap(spark, data_dir):
         SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) / (a.n + b.n - count(*))
         FROM seen a JOIN seen b USING (user_id) WHERE item_a < item_b GROUP BY 1, 2, a.n, b.n"""
     exact = {row[:2]: row[2] for row in sql_tuples(data_dir, overlaps)}
-    reported = {row[:2]: row[2] for row in tuples(similarity.approx_audience_overlap(spark, data_dir))}
+    reported = by_pair(tuples(similarity.approx_audience_overlap(spark, data_dir)))
     close = {pair for pair, overlap in exact.items() if overlap >= 0.5}
     assert close
     assert len(close & reported.keys()) >= 9 * len(close) // 10
-    for pair, estimate in reported.items():
+    for pair, (estimate,) in reported.items():
         assert exact[pair] >= 0.3
         assert estimate <= 1 and abs(estimate - exact[pair]) <= 0.15
 

@@ -55,7 +55,7 @@ def test_training_fits_every_user_and_film(spark, small_dir):
     ratings = usable_ratings(small_dir)
     vectors = queries.als_train(spark, small_dir)
     counts = Counter(key for user, item, _ in ratings for key in [("user", user), ("item", item)])
-    assert sorted(row[:3] for row in vectors.collect()) == sorted((*k, n) for k, n in counts.items())
+    assert sorted(tuples(vectors.drop("factors"))) == sorted((*k, n) for k, n in counts.items())
     users, items = by_id(vectors)
     assert np.stack([*users.values(), *items.values()]).shape[1] == 8
     errors = [stars - users[user] @ items[item] for user, item, stars in ratings]
@@ -65,7 +65,10 @@ def test_training_fits_every_user_and_film(spark, small_dir):
 def test_ids_too_hot_for_one_task_get_as_good_a_model(spark):
     rng = np.random.default_rng(1)
     tastes, traits = rng.uniform(0.5, 1.5, (300, 2)), rng.uniform(0.5, 1.5, (40, 2))
-    pairs = [(rng.integers(300) * (n % 3 != 0), rng.integers(40) * (n % 3 != 1)) for n in range(6000)]
+    # User 0 and film 0 each hold a third of the ratings.
+    pairs = [
+        (rng.integers(300) * (n % 3 != 0), rng.integers(40) * (n % 3 != 1)) for n in range(6000)
+    ]
     rows = [(int(user), int(item), tastes[user] @ traits[item]) for user, item in pairs]
     settings = Settings(rank=2, iterations=10)
 
@@ -102,7 +105,7 @@ def test_best_matches_equal_a_full_product(spark, tile_side):
     banned[0], banned[1, 2:], banned[2] = True, True, left[2] @ right.T > -1
     products = np.where(banned, -np.inf, left @ right.T)
     expected = [
-        (query, target, pytest.approx(products[query, target]), rank)
+        (query, rank, target, pytest.approx(products[query, target]))
         for query in range(len(left))
         for rank, target in enumerate(np.argsort(-products[query])[:4], 1)
         if not banned[query, target]
@@ -114,7 +117,8 @@ def test_best_matches_equal_a_full_product(spark, tile_side):
     pairs = [*np.argwhere(banned).tolist(), (3, 10**9), (3, -1), (10**9, 3)]
     excluded = frame(spark, pairs, "query_id bigint, target_id bigint")
     matches = best_matches(vectors(left), vectors(right), excluded, 4, tile_side)
-    assert tuples(matches.orderBy("query_id", "rank")) == expected
+    assert sorted(tuples(recommend.as_rows(matches))) == expected
+    assert tuples(matches.where("query_id = 0")) == [(0, [], [])]
 
 
 def test_one_users_history_and_recommendations(spark, odd_dir, saved):
@@ -156,7 +160,8 @@ def test_all_users_get_their_best_unrated_films(spark, odd_dir, saved, tmp_path)
 def test_nearest_films_by_cosine_with_a_zero_vector(spark):
     factors = {1: [1.0, 0.0], 2: [3.0, 4.0], 3: [-2.0, 0.0], 4: [0.0, 0.0]}
     vectors = frame(spark, [("item", item, 1, each) for item, each in factors.items()], VECTORS)
-    rows = {row.item_id: row for row in recommend.similar_items(RatingModel(vectors, QUICK)).collect()}
+    nearest = recommend.similar_items(RatingModel(vectors, QUICK))
+    rows = {row.item_id: row for row in nearest.collect()}
     assert (rows[1].similar_ids, rows[1].scores) == ([2, 4, 3], pytest.approx([0.6, 0, -1]))
     assert (sorted(rows[4].similar_ids), rows[4].scores) == ([1, 2, 3], [0, 0, 0])
     alone = recommend.similar_items(RatingModel(vectors.where("id = 1"), QUICK))
@@ -168,7 +173,8 @@ def test_new_users_get_the_least_squares_vector(spark, odd_dir):
     vectors = queries.als_fold_in_new_users(spark, odd_dir)
     users, items = by_id(vectors)
     lines = defaultdict(list)
-    for user, item, stars in sql_tuples(odd_dir, f"SELECT user_id, item_id, rating FROM {NEW_RATINGS}"):
+    new_ratings = sql_tuples(odd_dir, f"SELECT user_id, item_id, rating FROM {NEW_RATINGS}")
+    for user, item, stars in new_ratings:
         if item in trained_items and user not in trained_users:
             lines[user].append((items[item], stars))
     assert items.keys() == trained_items
@@ -178,7 +184,7 @@ def test_new_users_get_the_least_squares_vector(spark, odd_dir):
         assert users[user] == pytest.approx(best_vector(own, 0.01), abs=1e-4)
 
 
-def test_added_users_are_in_the_saved_model_and_nothing_else_changes(spark, odd_dir, saved, tmp_path):
+def test_added_users_are_saved_and_nothing_else_changes(spark, odd_dir, saved, tmp_path):
     folder, users, items = saved
     copy, new_files = str(tmp_path), f"{odd_dir}/rating_lines.parquet"
     StoredModel(spark, copy).save(StoredModel(spark, folder).load())

@@ -13,7 +13,7 @@ from cinetally.operators.graph import search
 from cinetally.operators.graph.components import connected_components
 from cinetally.operators.graph.pagerank import pagerank
 from cinetally.operators.graph.routes import Routes
-from tests.helpers import Stopped, frame, stop_before_commit, tuples, write_lines
+from tests.helpers import Stopped, frame, settings, stop_before_commit, tuples, write_lines
 
 DIAMOND_WITH_TAIL = ["1 2 3", "2 4", "3 4", "4 5", "6"]
 
@@ -78,17 +78,20 @@ def test_slicing_hubs_does_not_change_a_search(spark):
     assert paths(slice_size=3) == paths()
 
 
-def test_components_of_long_chains_and_a_star(spark):
+@pytest.mark.parametrize("chunk_size", [1, 10_000])
+def test_components_of_long_chains_and_a_star(spark, chunk_size):
     ids = random.Random(3).sample(range(10**12), 1500)
     chain, other_chain, star = ids[:1000], ids[1000:1100], ids[1100:]
     edges = [*zip(chain, chain[1:]), *zip(other_chain[1:], other_chain), (7, 7), (8, None)]
-    edges += [(leaf, star[0]) for leaf in star]
+    links = edge_frame(spark, edges + [(leaf, star[0]) for leaf in star])
     expected = [
         (node, min(group), len(group))
         for group in (chain, other_chain, star, [7], [8])
         for node in group
     ]
-    assert sorted(tuples(connected_components(edge_frame(spark, edges)))) == sorted(expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": chunk_size}):
+        components = connected_components(links, chunk_size)
+    assert sorted(tuples(components)) == sorted(expected)
 
 
 @pytest.mark.parametrize(

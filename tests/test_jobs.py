@@ -119,7 +119,8 @@ def test_double_colon_files_and_a_stored_matrix_give_the_same_films(spark, site,
 
     store = str(tmp_path / "store")
     similarity.create_matrix(spark, site[0], store)
-    assert tuples(similarity.stored_similar_items(spark, store, site[1], 20, 10, LENIENT)) == expected
+    stored = similarity.stored_similar_items(spark, store, site[1], 20, 10, LENIENT)
+    assert tuples(stored) == expected
 
 
 def test_the_matrix_is_exported_once(spark, site, tmp_path):

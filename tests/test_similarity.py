@@ -42,7 +42,8 @@ def brute_force_matrix(ratings):
         norms = math.prod(math.hypot(*side) for side in zip(*pairs))
         return sum(x * y for x, y in pairs) / norms if norms else 0.0
 
-    return {key: pytest.approx((cosine(each), len(each))) for key, each in co_ratings(ratings).items()}
+    entries = co_ratings(ratings).items()
+    return {key: pytest.approx((cosine(pairs), len(pairs))) for key, pairs in entries}
 
 
 def by_pair(pairs):

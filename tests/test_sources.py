@@ -53,7 +53,7 @@ def test_strict_mode_fails_only_on_fields_that_are_read(spark, tmp_path):
 @pytest.mark.parametrize("separator", ["|", "::", ".", "\t", "\\"])
 def test_separators_are_literal_and_found_from_the_left(spark, separator):
     fields = tuple(map(Field.from_text, ["n:2:integer", "word:0:text", "day:3:date?"]))
-    lines = [separator.join(parts) for parts in (["a", ":b", "3"], ["a", "b", "c", "4"], ["a", "3"])]
+    lines = map(separator.join, [["a", ":b", "3"], ["a", "b", "c", "4"], ["a", "3"]])
     rows = Layout("test", separator, fields).rows(lines_frame(spark, lines))
     assert tuples(rows) == [(1, 3, "a", None)]
 
