@@ -25,7 +25,6 @@ from cinetally.jobs import (
 )
 from cinetally.plans.directory import QUERIES, public_functions
 from cinetally.sources.delimited import Field
-from cinetally.sources.rejects import MalformedInputError
 from cinetally.sources.sinks import write_table
 
 JOBS = public_functions(text, summaries, loading, ratings, similarity, graph, recommender, streams)
@@ -129,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cinetally {options.job.__name__}").getOrCreate()
     try:
         result = options.job(spark, **_arguments(options))
-    except (MalformedInputError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         print(f"cinetally: {error}", file=sys.stderr)
         return 1
     if options.save:

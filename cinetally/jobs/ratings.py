@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators.ratings import chart, count_by_item, histogram, histories, popularity
 from cinetally.sources.catalog import read_catalog
-from cinetally.sources.feeds import read_ratings
+from cinetally.sources.feeds import RATINGS, read_ratings
 from cinetally.storage import keyed
 
 
@@ -14,7 +14,7 @@ def ratings_histogram(
     spark: SparkSession, ratings: str, rejects: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Count how often each star rating was given, in numeric order."""
-    return histogram(read_ratings(spark, ratings, rejects, strict))
+    return histogram(read_ratings(spark, ratings, rejects, strict, RATINGS.only("rating")))
 
 
 def item_popularity(
@@ -26,7 +26,8 @@ def item_popularity(
 ) -> DataFrame:
     """List all films by their number of ratings, least rated first; a catalogue adds titles."""
     films = read_catalog(spark, catalog, "|", rejects, strict) if catalog else None
-    return popularity(read_ratings(spark, ratings, rejects, strict), films)
+    rated = read_ratings(spark, ratings, rejects, strict, RATINGS.only("item_id"))
+    return popularity(rated, films)
 
 
 def top_items(
@@ -38,7 +39,7 @@ def top_items(
     strict: bool = False,
 ) -> DataFrame:
     """List the most-rated films with their titles."""
-    counts = count_by_item(read_ratings(spark, ratings, rejects, strict))
+    counts = count_by_item(read_ratings(spark, ratings, rejects, strict, RATINGS.only("item_id")))
     return chart(counts, read_catalog(spark, catalog, "|", rejects, strict), k)
 
 

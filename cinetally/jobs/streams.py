@@ -71,6 +71,16 @@ def stream_customer_totals(
     return summaries.CUSTOMER_TOTALS.update(spark, path, output, pace)
 
 
+def read_summary(spark: SparkSession, name: str, output: str) -> DataFrame:
+    """Read the table of a summary stream, also while that stream is running.
+
+    ``name`` is the stream's job without its prefix, such as ``word_count`` or ``top_items``.
+    """
+    if name not in summaries.BY_NAME:
+        raise ValueError(f"name must be one of {', '.join(summaries.BY_NAME)}")
+    return summaries.BY_NAME[name].table(spark, output).read()
+
+
 def stream_similar_items(
     spark: SparkSession,
     path: str,

@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The functions travel with the job, so executors need no copy of this package.
@@ -37,48 +38,53 @@ def solve_symmetric(upper_triangles: pa.Array, right_sides: pa.Array) -> pa.Arra
     return _to_lists(solutions, np.ones(solutions.shape, bool))
 
 
-def best_in_tile(queries: pa.Table, targets: pa.Table, k: int) -> pa.Table:
+def best_in_tile(query_side: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     """``query_id, target_ids, scores`` for the ``k`` highest dot products of each query.
 
-    Both tables hold ``id, factors``; ``queries`` also lists the ``excluded`` target ids.
+    Both tables hold vectors as ``id, factors``. The query side also has rows without factors, each
+    of which names one target that is ``excluded`` for its query.
     """
+    queries = query_side.filter(query_side["excluded"].is_null())
     best_ids = np.zeros((len(queries), k), np.int64)
     best_scores = np.full((len(queries), k), -np.inf)
-    if len(targets):
-        vectors = _to_matrix(targets["factors"])
-        longest_first = np.argsort(-np.linalg.norm(vectors, axis=1))
-        vectors, ids = vectors[longest_first], targets["id"].to_numpy()[longest_first]
-        by_id = np.argsort(ids)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = queries.slice(start, _QUERIES_AT_ONCE)
-            banned = _banned_cells(batch["excluded"].combine_chunks(), ids, by_id)
-            places, scores = _scan(_to_matrix(batch["factors"]), vectors, banned, k)
-            best_ids[start : start + len(batch)] = ids[places]
-            best_scores[start : start + len(batch)] = scores
+    if len(queries) and len(targets):
+        left, right = _to_matrix(queries["factors"]), _to_matrix(targets["factors"])
+        longest_first = np.argsort(-np.linalg.norm(right, axis=1))
+        right, target_ids = right[longest_first], targets["id"].to_numpy()[longest_first]
+        rows, places = _banned_cells(query_side, queries["id"], target_ids)
+        for start in range(0, len(left), _QUERIES_AT_ONCE):
+            batch = slice(start, start + _QUERIES_AT_ONCE)
+            own = slice(*np.searchsorted(rows, [batch.start, batch.stop]))
+            best, best_scores[batch] = _scan(left[batch], right, rows[own] - start, places[own], k)
+            best_ids[batch] = target_ids[best]
     found = best_scores > -np.inf
     columns = [queries["id"], _to_lists(best_ids, found), _to_lists(best_scores, found)]
     return pa.table(columns, names=["query_id", "target_ids", "scores"])
 
 
 def _banned_cells(
-    excluded: pa.Array, ids: np.ndarray, by_id: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The query row and target place of each exclusion that names a present target."""
-    wanted = excluded.flatten().to_numpy()
-    places = by_id[np.searchsorted(ids, wanted, sorter=by_id).clip(max=len(ids) - 1)]
-    present = ids[places] == wanted
-    return excluded.value_parent_indices().to_numpy()[present], places[present]
+    query_side: pa.Table, query_ids: pa.ChunkedArray, target_ids: np.ndarray
+) -> list[np.ndarray]:
+    """The query row and target place of each exclusion whose vectors are present, by row."""
+    cells = {
+        "row": pc.index_in(query_side["id"], query_ids),
+        "place": pc.index_in(query_side["excluded"], pa.array(target_ids)),
+    }
+    return [column.to_numpy() for column in pa.table(cells).drop_null().sort_by("row").columns]
 
 
 def _scan(
-    queries: np.ndarray, targets: np.ndarray, banned: tuple[np.ndarray, np.ndarray], k: int
+    queries: np.ndarray,
+    targets: np.ndarray,
+    banned_rows: np.ndarray,
+    banned_places: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Go through targets sorted by falling length, dropping each query once its list is final.
 
     A dot product is at most the product of the lengths, so a query whose k-th best score reaches
     that bound cannot gain from any later target.
     """
-    banned_rows, banned_places = banned
     banned_chunks = banned_places - banned_places % _TARGETS_AT_ONCE
     lengths = np.linalg.norm(queries, axis=1)
     places = np.zeros((len(queries), k), np.int64)

@@ -49,14 +49,18 @@ def best_matches(
         placed = rows.withColumn("task", task).repartitionById(tasks, "task")
         return placed.groupBy("task", "query_block", "target_block")
 
-    exclusions = excluded.groupBy(
-        F.col("query_id").alias("id"),
-        F.expr(f"pmod(xxhash64(target_id), {target_blocks}) AS target_block"),
-    ).agg(F.collect_set("target_id").alias("excluded"))
+    exclusions = excluded.distinct().selectExpr(
+        "query_id AS id",
+        "target_id AS excluded",
+        # Not null, because Spark takes quadratic time to send a run of null lists to Arrow.
+        "array() AS factors",
+        f"pmod(xxhash64(query_id), {query_blocks}) AS query_block",
+        f"pmod(xxhash64(target_id), {target_blocks}) AS target_block",
+    )
     query_side = tiled(queries, "query_block", query_blocks, "target_block", target_blocks)
     target_side = tiled(targets, "target_block", target_blocks, "query_block", query_blocks)
     lists = (
-        by_tile(query_side.join(exclusions, ["id", "target_block"], "left"))
+        by_tile(query_side.unionByName(exclusions, allowMissingColumns=True))
         .cogroup(by_tile(target_side))
         .applyInArrow(
             lambda left, right: best_in_tile(left, right, k),

@@ -9,7 +9,7 @@ from cinetally.functions import reports
 from cinetally.functions.numbers import dot
 from cinetally.operators.factors.matching import best_matches
 from cinetally.operators.factors.model import ITEM, USER, RatingModel
-from cinetally.operators.partitioning import lookup, spread
+from cinetally.operators.partitioning import lookup
 from cinetally.operators.ranking import number_rows, top_k
 from cinetally.operators.ratings import usable, with_titles
 
@@ -33,7 +33,7 @@ def for_user(
     )
     own = usable(ratings).where(F.col("user_id") == user_id).select("item_id", "rating")
     # The last sort key only lets the sort divide a long run of identical ratings among tasks.
-    scored = lookup(own, scores, "item_id").withColumn("copy", F.monotonically_increasing_id())
+    scored = lookup(own.withColumn("copy", F.monotonically_increasing_id()), scores, "item_id")
     history = number_rows(scored, ["item_id", "rating", "copy"]).selectExpr(
         f"'{HISTORY}' AS section", "int(sort_no) AS row_no", "item_id", "rating", "score"
     )
@@ -64,7 +64,7 @@ def user_report(listing: DataFrame, user_id: int, k: int = 10) -> DataFrame:
 def unrated_matches(users: DataFrame, items: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """:func:`best_matches` of user and film vectors, leaving out what a user has rated."""
     rated = usable(ratings).selectExpr("user_id AS query_id", "item_id AS target_id")
-    return best_matches(users, items, spread(rated, "query_id"), k)
+    return best_matches(users, items, rated, k)
 
 
 def as_rows(lists: DataFrame) -> DataFrame:

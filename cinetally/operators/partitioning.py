@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.storage import files
+from cinetally.storage.scratch import checkpoint_counted
+
 # About 100 MB for the narrow rows that are broadcast here.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_LEAST_BYTES_PER_TASK = 400_000
 _ANY_PARTITION_COUNT = 2**24
 
 
@@ -20,21 +25,28 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, work: float, least_per_task: int, most_per_task: int) -> int:
-    """Tasks for a measured amount of work: one per core, unless they get too small or too large."""
+    """Tasks for a measured amount of work: one per core, unless they get too small or too large.
+
+    There are at least two, because Spark may shuffle a single partition again before a join.
+    """
     worth_starting = min(math.ceil(work / least_per_task), spark.sparkContext.defaultParallelism)
     needed = min(math.ceil(work / most_per_task), 8 * shuffle_width(spark))
-    return max(worth_starting, needed, 1)
+    return max(worth_starting, needed, 2)
 
 
 def spread(source: DataFrame, *keys: str) -> DataFrame:
-    """Give all cores a share of a source that has fewer splits than there are cores.
+    """Give more cores a share of files that have fewer splits than there are cores.
 
-    Meant for a plain scan ahead of costly per-row work. Large sources pass through unshuffled.
+    Meant for a plain scan ahead of costly per-row work. Large sources pass through unshuffled, so
+    a hot value among the ``keys`` does no harm.
     """
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    if source.isStreaming or source.rdd.getNumPartitions() >= cores:
+    spark = source.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if source.isStreaming or (splits := source.rdd.getNumPartitions()) >= cores:
         return source
-    return source.repartition(cores, *keys)
+    size = sum(files.size(spark, unquote(uri)) for uri in source.inputFiles())
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return source.repartition(tasks, *keys) if tasks > splits else source
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -42,6 +54,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def sized_for_join(rows: DataFrame) -> DataFrame:
+    """Compute and count narrow rows now, and :func:`broadcast_if_small`.
+
+    Spark cannot foresee that a filter or an aggregate of a large table is small. By the time it
+    finds out, it has already shuffled the other side of the join.
+    """
+    return broadcast_if_small(*checkpoint_counted(rows))
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left"
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.storage.scratch import checkpoint
+
 
 def with_positions(histogram: DataFrame, group: str, value: str, band: Column) -> DataFrame:
     """Add ``last_position`` and ``group_size`` to a ``group, value, frequency`` histogram.
@@ -13,7 +15,7 @@ def with_positions(histogram: DataFrame, group: str, value: str, band: Column) -
     ``band`` must not fall as the value rises. Frequencies are accumulated within each band and
     then across bands, so a group with very many distinct values is spread over many tasks.
     """
-    banded = histogram.withColumn("_band", band)
+    banded = checkpoint(histogram.withColumn("_band", band))
     in_group = Window.partitionBy(group)
     bands = (
         banded.groupBy(group, "_band")

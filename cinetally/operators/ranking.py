@@ -25,8 +25,8 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_k_per_group(rows: DataFrame, group: str, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit in each task before the shuffle, so a hot group moves only ``k`` rows
-    per task.
+    Up to a ``k`` of 1,000, Spark applies the limit in each task before the shuffle, so a hot group
+    moves only ``k`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cinetally.functions.numbers import is_finite
 from cinetally.functions.times import utc_day, utc_month
 from cinetally.operators import quantiles
-from cinetally.operators.partitioning import broadcast_if_small, lookup
+from cinetally.operators.partitioning import lookup, sized_for_join
 from cinetally.operators.ranking import Order, number_rows, top_k, top_k_per_group
-from cinetally.storage.scratch import checkpoint, checkpoint_counted
+from cinetally.storage.scratch import checkpoint
 
 GOOD_RATING = 3.0
 
@@ -44,8 +44,7 @@ def at_least(ratings: DataFrame, min_rating: float = GOOD_RATING) -> DataFrame:
 
 def of_users_in(ratings: DataFrame, others: DataFrame) -> DataFrame:
     """The ``ratings`` of the users who occur in ``others``; not shuffled if those users are few."""
-    users, user_count = checkpoint_counted(others.select("user_id").distinct())
-    return ratings.join(broadcast_if_small(users, user_count), "user_id", "left_semi")
+    return ratings.join(sized_for_join(others.select("user_id").distinct()), "user_id", "left_semi")
 
 
 def with_titles(
@@ -102,7 +101,7 @@ def chart_per_genre(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> Data
 
 def chart_per_month(ratings: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-rated films of each UTC month, with their count in the month before."""
-    counts = (
+    counts = checkpoint(
         ratings.where("item_id IS NOT NULL AND rated_at IS NOT NULL")
         .groupBy(utc_month(F.col("rated_at")).alias("month_start"), "item_id")
         .agg(F.count("*").alias("rating_count"))

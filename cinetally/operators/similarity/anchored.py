@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions import reports
 from cinetally.functions.genres import share_a_genre
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ranking import top_k
 from cinetally.operators.ratings import GOOD_RATING, at_least, usable, with_titles
 from cinetally.operators.similarity import sums
@@ -22,7 +22,7 @@ def anchor_sums(anchor_source: DataFrame, other_source: DataFrame, anchor: int)
     """Sums per ``item_id`` of the anchor's ratings in one table against other films' in another."""
     own = sums.cells(anchor_source.where(F.col("item_id") == anchor))
     others = sums.single_cells(other_source.where(F.col("item_id") != anchor))
-    paired = lookup(_suffixed(others, "_b"), _suffixed(own, "_a"), "user_id", "inner")
+    paired = _suffixed(others, "_b").join(sized_for_join(_suffixed(own, "_a")), "user_id")
     return paired.groupBy(F.col("item_b").alias("item_id")).agg(*sums.pair_sums())
 
 

@@ -68,7 +68,7 @@ def estimate_audience_overlap(
     default 98.6% at 0.5. Theta sketches of the two audiences then measure each proposal. Both are
     aggregates per film, so the ratings themselves are never paired.
     """
-    audiences = spread(identified(ratings).select("user_id", "item_id"), "item_id")
+    audiences = spread(identified(ratings).select("user_id", "item_id"))
     sketches = (
         audiences.groupBy("item_id")
         .agg(F.theta_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("raters"))

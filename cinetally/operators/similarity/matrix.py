@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.pairs import pair_up
-from cinetally.operators.partitioning import broadcast_if_small, lookup, spread
+from cinetally.operators.partitioning import lookup, sized_for_join, spread
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.sums import Thresholds
-from cinetally.storage.scratch import checkpoint, checkpoint_counted, store
+from cinetally.storage.scratch import checkpoint, store
 
 PAIR = ("item_a", "item_b")
 
@@ -33,13 +33,13 @@ def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
     A user adds at most their ratings of the film times their most repeats of any film.
     """
     repeats = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("most_repeats"))
-    rare, rare_count = checkpoint_counted(
-        cells.join(broadcast_if_small(*checkpoint_counted(repeats)), "user_id", "left")
+    rare = (
+        cells.join(sized_for_join(repeats), "user_id", "left")
         .groupBy("item")
         .agg(F.expr("sum(double(n) * coalesce(most_repeats, 1)) AS best_support"))
         .where(F.col("best_support") <= min_support)
     )
-    return cells.join(broadcast_if_small(rare, rare_count), "item", "left_anti")
+    return cells.join(sized_for_join(rare), "item", "left_anti")
 
 
 def sum_pairs(cells: DataFrame, *extra: Column) -> DataFrame:
@@ -171,7 +171,7 @@ def threshold_sweep(
 def pair_load(ratings: DataFrame) -> DataFrame:
     """How many rating pairs each user adds to the matrix, counted without forming any."""
     users = checkpoint(
-        sums.cells(spread(usable(ratings), "user_id"))
+        sums.cells(usable(ratings))
         .groupBy("user_id")
         .agg(
             F.expr("sum(n) AS rating_count"),

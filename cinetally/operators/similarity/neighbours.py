@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.genres import share_a_genre
 from cinetally.operators.graph.components import connected_components
-from cinetally.operators.partitioning import broadcast_if_small, lookup, spread
+from cinetally.operators.partitioning import lookup, sized_for_join, spread
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.operators.ratings import at_least, usable
 from cinetally.operators.similarity import sums
-from cinetally.storage.scratch import checkpoint, checkpoint_counted
+from cinetally.storage.scratch import checkpoint
 
 # Weights are compared at this many decimals, so that the order of summation cannot reorder them.
 _WEIGHT_DECIMALS = 6
@@ -57,9 +57,8 @@ def recommend(ratings: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFra
 
     Every good rating adds the score of each of its film's neighbours to that neighbour's weight.
     """
-    lists = broadcast_if_small(*checkpoint_counted(neighbours))
-    liked = spread(at_least(ratings), "user_id")
-    votes = liked.join(lists, "item_id").select("user_id", "similar_id", "score")
+    liked = spread(at_least(ratings)).join(sized_for_join(neighbours), "item_id")
+    votes = liked.select("user_id", "similar_id", "score")
     # A rating is a vote without a score for its own film, which rules that film out.
     vetoes = usable(ratings).selectExpr("user_id", "item_id", "double(NULL) AS score")
     unrated = (

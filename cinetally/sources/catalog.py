@@ -9,7 +9,7 @@ from cinetally.functions.fields import ID, fully_matches, literal_pattern
 from cinetally.functions.genres import flagged_positions
 from cinetally.sources.lines import read_lines
 from cinetally.sources.rejects import Parsed, describe_lines
-from cinetally.sources.tables import is_parquet, read_parquet
+from cinetally.sources.tables import read_if_typed
 
 _FEED = "catalog_lines"
 
@@ -58,9 +58,7 @@ def read_catalog(
     strict: bool = False,
 ) -> DataFrame:
     """The current entries of raw catalogue lines or of a typed Parquet table of listings."""
-    if is_parquet(spark, path):
-        table = read_parquet(spark, path)
-        if "line" not in table.columns:
-            return current_entries(table)
-    parsed = parse_catalog(read_lines(spark, path), separator)
-    return current_entries(parsed.accept(rejects, strict))
+    listings = read_if_typed(spark, path)
+    if listings is None:
+        listings = parse_catalog(read_lines(spark, path), separator).accept(rejects, strict)
+    return current_entries(listings)

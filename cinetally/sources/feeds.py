@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.functions.fields import AMOUNT, DATE, EPOCH_SECONDS, ID, INTEGER, RATING, TEXT
 from cinetally.sources.delimited import Field, Layout
 from cinetally.sources.lines import read_lines
-from cinetally.sources.tables import is_parquet, read_parquet
+from cinetally.sources.tables import read_if_typed
 
 _WHO_RATED_WHAT = (Field("user_id", 0, ID), Field("item_id", 1, ID), Field("rating", 2, RATING))
 
@@ -48,11 +48,14 @@ def read_feed(
 
 
 def read_ratings(
-    spark: SparkSession, path: str, rejects: str | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    rejects: str | None = None,
+    strict: bool = False,
+    layout: Layout = RATINGS,
 ) -> DataFrame:
-    """``user_id, item_id, rating, rated_at`` from tab-separated files or a typed Parquet table."""
-    if is_parquet(spark, path):
-        table = read_parquet(spark, path)
-        if "line" not in table.columns:
-            return table
-    return read_feed(spark, path, RATINGS, rejects, strict).drop("line_no", "file_name")
+    """``user_id, item_id, rating, rated_at`` from a typed Parquet table, or else from lines."""
+    table = read_if_typed(spark, path)
+    if table is not None:
+        return table
+    return read_feed(spark, path, layout, rejects, strict).drop("line_no", "file_name")

@@ -33,7 +33,7 @@ def describe_lines(lines: DataFrame, feed: str, status: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Parsed:
-    """The two outcomes of parsing a feed. Every line is in exactly one of them."""
+    """The two outcomes of parsing a feed: its typed rows and its malformed lines."""
 
     feed: str
     rows: DataFrame

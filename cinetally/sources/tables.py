@@ -52,6 +52,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_if_typed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if it holds parsed rows; None if it holds raw lines."""
+    table = read_parquet(spark, path) if is_parquet(spark, path) else None
+    return None if table is None or "line" in table.columns else table
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the standard table ``name``."""
     return read_parquet(spark, table_path(data_dir, name))

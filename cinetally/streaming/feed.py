@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from cinetally.storage.versioned import VersionedTable
 BatchHandler = Callable[[DataFrame, int], None]
 
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,7 @@ class FeedStream:
 
     def for_each_batch(self, handle: BatchHandler) -> None:
         """Call ``handle`` with the typed rows and the number of each batch."""
-        with ExitStack() as running:
-            query = self._start(self._raw, "batches", "append", self._parsing(handle))
-            running.callback(query.stop)
+        with self._running(self._raw, "batches", "append", self._parsing(handle)) as query:
             query.awaitTermination()
 
     def for_each_total(
@@ -71,20 +71,16 @@ class FeedStream:
 
         ``partitions`` is the number of state stores. It is fixed by the first run.
         """
-        with ExitStack() as running:
-            usual = self._spark.conf.get(_SHUFFLE_SETTING)
-            self._spark.conf.set(_SHUFFLE_SETTING, partitions)
-            try:
-                queries = [self._start(aggregate(self._rows()), "totals", "complete", handle)]
-            finally:
-                self._spark.conf.set(_SHUFFLE_SETTING, usual)
-            running.callback(queries[0].stop)
+        with ExitStack() as stack:
+            totals = self._running(aggregate(self._rows()), "totals", "complete", handle)
+            with _shuffle_partitions(self._spark, partitions):
+                queries = [stack.enter_context(totals)]
             if self._layout is not None:
                 only_rejects = self._parsing(lambda rows, batch_no: None)
-                queries.append(self._start(self._raw, "batches", "append", only_rejects))
-                running.callback(queries[1].stop)
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+                rejects = self._running(self._raw, "batches", "append", only_rejects)
+                queries.append(stack.enter_context(rejects))
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
     def _rows(self) -> DataFrame:
         return self._raw if self._layout is None else self._layout.rows(self._raw)
@@ -98,15 +94,35 @@ class FeedStream:
 
         return handle if self._layout is None else parse_and_handle
 
-    def _start(self, rows: DataFrame, name: str, mode: str, handle: BatchHandler) -> StreamingQuery:
-        writer = (
+    @contextmanager
+    def _running(
+        self, rows: DataFrame, name: str, mode: str, handle: BatchHandler
+    ) -> Iterator[StreamingQuery]:
+        poll = self._pace.poll_seconds
+        trigger = {"availableNow": True} if poll is None else {"processingTime": f"{poll} seconds"}
+        query = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", files.join(self._output, "progress", name))
             .foreachBatch(handle)
+            .trigger(**trigger)
+            .start()
         )
-        if self._pace.poll_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self._pace.poll_seconds} seconds").start()
+        try:
+            yield query
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting just for the start of a query, which keeps a copy of the session's."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_SETTING)
+        spark.conf.set(_SHUFFLE_SETTING, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_SETTING, usual)
 
 
 def rejects_table(spark: SparkSession, output: str) -> VersionedTable:

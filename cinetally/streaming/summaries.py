@@ -103,3 +103,13 @@ STATION_MAXIMA = LargeSummary(
     feeds.WEATHER, summarize=weather.station_maxima, merge=_highest_maxima
 )
 LATEST_RATINGS = LargeSummary(feeds.RATINGS, summarize=ratings.latest, merge=ratings.latest)
+
+BY_NAME = {
+    "log_matches": HOURLY_LOG_COUNTS,
+    "daily_ratings_histogram": DAILY_HISTOGRAM,
+    "top_items": ITEM_COUNTS,
+    "word_count": WORD_COUNTS,
+    "customer_totals": CUSTOMER_TOTALS,
+    "station_maxima": STATION_MAXIMA,
+    "latest_ratings": LATEST_RATINGS,
+}

@@ -126,7 +126,7 @@ def test_one_users_history_and_recommendations(spark, odd_dir, saved):
     titles = dict(sql_tuples(odd_dir, f"SELECT item_id, title FROM {CATALOG}"))
     scores = {item: users[1] @ vector for item, vector in items.items()}
     own = sorted((item, stars) for user, item, stars in usable_ratings(odd_dir) if user == 1)
-    best = [(item, None) for item in sorted(scores, key=scores.get, reverse=True)[:10]]
+    best = [(item, None) for item in sorted(scores, key=lambda item: (-scores[item], item))[:10]]
     assert tuples(jobs.recommend_for_user(spark, *site_paths(odd_dir), 1, model=folder)) == [
         (section, row_no, item, titles.get(item), stars, pytest.approx(scores[item]))
         for section, entries in [("history", own), ("recommended", best)]

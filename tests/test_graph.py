@@ -13,7 +13,15 @@ from cinetally.operators.graph import search
 from cinetally.operators.graph.components import connected_components
 from cinetally.operators.graph.pagerank import pagerank
 from cinetally.operators.graph.routes import Routes
-from tests.helpers import Stopped, frame, settings, stop_before_commit, tuples, write_lines
+from tests.helpers import (
+    Stopped,
+    final_plan,
+    frame,
+    settings,
+    stop_before_commit,
+    tuples,
+    write_lines,
+)
 
 DIAMOND_WITH_TAIL = ["1 2 3", "2 4", "3 4", "4 5", "6"]
 
@@ -67,6 +75,16 @@ def test_the_edges_of_a_hub_are_spread_over_tasks(spark):
     assert max(per_task.values()) < 30_000
 
 
+@pytest.mark.parametrize("edge_count", [10, 100_000])
+def test_a_step_shuffles_the_nodes_but_not_the_edges(spark, edge_count):
+    edges = spark.range(edge_count).selectExpr("id AS src", "id + 1 AS dst")
+    nodes = spark.range(5).toDF("node_id")
+    as_on_a_cluster = {"spark.sql.shuffle.partitions": 50, "spark.sql.maxSinglePartitionBytes": 1}
+    with settings(spark, as_on_a_cluster), Routes(edges) as routes:
+        plan = final_plan(routes.send(nodes))
+    assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+
+
 def test_slicing_hubs_does_not_change_a_search(spark):
     rng = random.Random(2)
     edges = [(rng.choice([0, 1, rng.randrange(40)]), rng.randrange(40)) for _ in range(120)]

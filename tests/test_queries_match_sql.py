@@ -1,27 +1,48 @@
 """Every query that has a DuckDB statement returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cinetally.plans.directory import QUERIES, statement
 from tests.helpers import assert_same_table, run_sql
 
-STATED = [name for name in QUERIES if statement(name)]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement(name)))
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
+# Queries without a statement have tests of their own; here they only have to cope with no rows.
+CASES = [
+    (name, tables)
+    for name in QUERIES
+    for tables in ("small_dir", "odd_dir", "empty_dir")
+    if statement(name) or tables == "empty_dir"
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """Future results of the selected cases. One tiny query leaves most cores idle, so several
+    run at a time; the cases of one query share a lane, because they may share a view name.
+    """
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    lanes = [ThreadPoolExecutor(1) for _ in range(5)]
+    futures = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            lane = lanes[list(QUERIES).index(name) % len(lanes)]
+            futures[name, tables] = lane.submit(run, name, request.getfixturevalue(tables))
+    yield futures
+    for lane in lanes:
+        lane.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_statement(outcomes, request, name, tables):
+    rows, plan = outcomes[name, tables].result()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_handles_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
     if statement(name):
-        assert_same_table(result, run_sql(empty_dir, statement(name)))
+        assert_same_table(rows, run_sql(request.getfixturevalue(tables), statement(name)))

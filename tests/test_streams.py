@@ -96,7 +96,7 @@ def test_a_polling_stream_keeps_its_table_current_until_it_is_stopped(spark, tmp
         deadline = time.monotonic() + 120
         while table.latest_version() != batch_no and time.monotonic() < deadline:
             time.sleep(0.1)
-        return dict(tuples(table.read()))
+        return dict(tuples(jobs.read_summary(spark, "word_count", output)))
 
     stream.start()
     try:
