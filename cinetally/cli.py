@@ -11,6 +11,7 @@ import typing
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs import (
@@ -128,11 +129,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cinetally {options.job.__name__}").getOrCreate()
     try:
         result = options.job(spark, **_arguments(options))
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+        if options.save:
+            write_table(result, options.save)
+        else:
+            _print_rows(result, options.show)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"cinetally: {error}", file=sys.stderr)
         return 1
-    if options.save:
-        write_table(result, options.save)
-    else:
-        _print_rows(result, options.show)
     return 0

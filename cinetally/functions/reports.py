@@ -1,4 +1,4 @@
-"""The wording of report lines."""
+"""The wording of report headings and lines."""
 
 from __future__ import annotations
 
@@ -6,13 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def film_name(title: Column, item_id: Column) -> Column:
+def similar_films_heading(k: int, title: Column, item_id: int) -> Column:
+    """Stands above the :func:`similar_film_line` entries of the given film."""
+    return F.concat(F.lit(f"Top {k} similar movies for "), _film_name(title, F.lit(item_id)))
+
+
+def history_heading(user_id: int) -> Column:
+    """Stands above the :func:`rated_film_line` entries."""
+    return F.lit(f"Ratings for user ID {user_id}:")
+
+
+def recommendations_heading(k: int) -> Column:
+    """Stands above the :func:`recommended_film_line` entries."""
+    return F.lit(f"Top {k} recommendations:")
+
+
+def _film_name(title: Column, item_id: Column) -> Column:
     """A film's title, or a stand-in that shows its id if the catalogue has none."""
     return F.coalesce(title, F.format_string("(film %d)", item_id))
 
 
 def _listed_film() -> Column:
-    return film_name(F.col("title"), F.col("item_id"))
+    return _film_name(F.col("title"), F.col("item_id"))
 
 
 def word_count_line() -> Column:

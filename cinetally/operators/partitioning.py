@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.storage import files
 from cinetally.storage.scratch import checkpoint_counted
 
 # About 100 MB for the narrow rows that are broadcast here.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_LEAST_BYTES_PER_TASK = 400_000
+# By default Spark does not cut files into splits below 4 MB.
+_LEAST_BYTES_PER_SPLIT = 4 * 2**20
+_LEAST_BYTES_PER_TASK = 300_000
+
 _ANY_PARTITION_COUNT = 2**24
 
 
@@ -35,18 +36,16 @@ def task_count(spark: SparkSession, work: float, least_per_task: int, most_per_t
 
 
 def spread(source: DataFrame, *keys: str) -> DataFrame:
-    """Give more cores a share of files that have fewer splits than there are cores.
+    """Give more cores a share of a source that is too small to be read by all of them.
 
-    Meant for a plain scan ahead of costly per-row work. Large sources pass through unshuffled, so
-    a hot value among the ``keys`` does no harm.
+    Meant for a scan ahead of costly per-row work. Large sources pass through unshuffled, so a hot
+    value among the ``keys`` does no harm.
     """
-    spark = source.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if source.isStreaming or (splits := source.rdd.getNumPartitions()) >= cores:
-        return source
-    size = sum(files.size(spark, unquote(uri)) for uri in source.inputFiles())
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    splits = size // _LEAST_BYTES_PER_SPLIT + 1
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return source.repartition(tasks, *keys) if tasks > splits else source
+    return source.repartition(tasks, *keys) if tasks >= 2 * splits else source
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:

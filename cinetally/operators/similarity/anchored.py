@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions import reports
 from cinetally.functions.genres import share_a_genre
-from cinetally.operators.partitioning import sized_for_join
+from cinetally.operators.partitioning import lookup, sized_for_join
 from cinetally.operators.ranking import top_k
 from cinetally.operators.ratings import GOOD_RATING, at_least, usable, with_titles
 from cinetally.operators.similarity import sums
@@ -30,21 +30,29 @@ def _suffixed(cells: DataFrame, suffix: str) -> DataFrame:
     return cells.toDF(*(name if name == "user_id" else name + suffix for name in cells.columns))
 
 
-def qualifying(item_sums: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """``item_id, score, support`` for the :func:`anchor_sums` that pass the thresholds."""
-    return item_sums.select("item_id", sums.score(), "support").where(thresholds.met())
+def scored(item_sums: DataFrame) -> DataFrame:
+    """``item_id, score, support`` from :func:`anchor_sums`."""
+    return item_sums.select("item_id", sums.score(), "support")
 
 
-def similar_to(ratings: DataFrame, anchor: int, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """``item_id, score, support`` for every film that is similar to the anchor."""
+def co_rated_with(ratings: DataFrame, anchor: int) -> DataFrame:
+    """``item_id, score, support`` for every film that has a rater in common with the anchor."""
     clean = usable(ratings)
-    return qualifying(anchor_sums(clean, clean, anchor), thresholds)
+    return scored(anchor_sums(clean, clean, anchor))
+
+
+def similar_to(ratings: DataFrame, anchor: int, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The films of :func:`co_rated_with` that pass the thresholds."""
+    return co_rated_with(ratings, anchor).where(thresholds.met())
 
 
-def with_genre_overlap(catalog: DataFrame, anchor: int) -> DataFrame:
-    """The catalogue with ``shares_genre``: whether a film has a genre in common with the anchor."""
-    anchor_genres = catalog.where(F.col("item_id") == anchor).select("genres").scalar()
-    return catalog.withColumn("shares_genre", share_a_genre(F.col("genres"), anchor_genres))
+def with_genre_overlap(films: DataFrame, catalog: DataFrame, anchor: int) -> DataFrame:
+    """Add ``shares_genre``: whether the film ``item_id`` has a genre in common with the anchor."""
+    entry = catalog.where(F.col("item_id") == anchor).collect()
+    anchor_genres = F.lit(entry[0].genres if entry else []).cast("array<int>")
+    shares_genre = share_a_genre(F.col("genres"), anchor_genres).alias("shares_genre")
+    described = lookup(films, catalog.select("item_id", "genres"), "item_id")
+    return described.select(*films.columns, shares_genre)
 
 
 def most_similar(
@@ -67,9 +75,9 @@ def most_similar_in_genre(
     min_rating: float = GOOD_RATING,
 ) -> DataFrame:
     """:func:`most_similar` by good ratings only, among the films that share a genre with it."""
-    related = with_genre_overlap(catalog, anchor).where("shares_genre")
     similar = similar_to(at_least(ratings, min_rating), anchor, thresholds)
-    return best_titled(similar.join(related.select("item_id"), "item_id"), catalog, k)
+    related = with_genre_overlap(similar, catalog, anchor).where("shares_genre")
+    return best_titled(related, catalog, k)
 
 
 def best_titled(similar: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
@@ -81,10 +89,9 @@ def best_titled(similar: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
 
 def report(ranked: DataFrame, catalog: DataFrame, anchor: int, k: int) -> DataFrame:
     """``rank, report_line`` for a :func:`most_similar` result, under a heading of rank 0."""
-    name = reports.film_name(F.max("title"), F.lit(anchor))
     heading = catalog.where(F.col("item_id") == anchor).agg(
         F.lit(0).alias("rank"),
-        F.concat(F.lit(f"Top {k} similar movies for "), name).alias("report_line"),
+        reports.similar_films_heading(k, F.max("title"), anchor).alias("report_line"),
     )
     lines = heading.union(ranked.select("rank", reports.similar_film_line()))
     return lines.orderBy("rank").limit(k + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.pairs import pair_up
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ratings import of_users_in, usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.matrix import PAIR, stored_cells, sum_pairs
@@ -48,7 +48,7 @@ class StoredMatrix:
     def add_files(self, ratings: DataFrame) -> None:
         """Add ratings that carry their ``file_name``. They replace no earlier ones."""
         applied = self._ratings.read().where("file_name IS NOT NULL").select("file_name").distinct()
-        unseen = lookup(ratings, applied, "file_name", "left_anti")
+        unseen = ratings.join(sized_for_join(applied), "file_name", "left_anti")
         new, new_count = checkpoint_counted(self._as_stored(unseen, F.col("file_name")))
         if new_count:
             self._ratings.append(new, self._ratings.latest_version() + 1)

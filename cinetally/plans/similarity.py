@@ -94,13 +94,14 @@ SIMILAR_ITEMS_LARGE_SQL = _one_list(
 
 
 def genre_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every catalogued film, whether it shares a genre with film 50."""
-    return anchored.with_genre_overlap(site_catalog(spark, sf_dir), FEATURED_FILM).drop("line_no")
+    """Every film that has a rater in common with film 50, and whether the two share a genre."""
+    films = anchored.co_rated_with(site_ratings(spark, sf_dir), FEATURED_FILM)
+    return anchored.with_genre_overlap(films, site_catalog(spark, sf_dir), FEATURED_FILM)
 
 
 GENRE_OVERLAP_SQL = f"""
-WITH anchor AS (SELECT genres FROM {CATALOG} WHERE item_id = {FEATURED_FILM})
-SELECT *, coalesce(list_has_any(genres, (FROM anchor)), false) AS shares_genre FROM {CATALOG}"""
+SELECT item_b AS item_id, score, support, coalesce({_SHARE_A_GENRE}, false) AS shares_genre
+FROM {_matrix(USABLE, f"item_a = {FEATURED_FILM} AND item_b <> item_a")}"""
 
 
 def similar_items_same_genre(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cinetally.functions.genres import flagged_positions
 from cinetally.sources.lines import read_lines
 from cinetally.sources.rejects import Parsed, describe_lines
 from cinetally.sources.tables import read_if_typed
+from cinetally.storage.scratch import store
 
 _FEED = "catalog_lines"
 
@@ -59,6 +60,8 @@ def read_catalog(
 ) -> DataFrame:
     """The current entries of raw catalogue lines or of a typed Parquet table of listings."""
     listings = read_if_typed(spark, path)
-    if listings is None:
-        listings = parse_catalog(read_lines(spark, path), separator).accept(rejects, strict)
-    return current_entries(listings)
+    if listings is not None:
+        return current_entries(listings)
+    listings = parse_catalog(read_lines(spark, path), separator).accept(rejects, strict)
+    # As a table, the entries are parsed once and Spark can tell whether to broadcast them.
+    return store(current_entries(listings))

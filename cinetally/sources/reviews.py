@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.fields import evaluated_once
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.partitioning import sized_for_join
 
 # The standard header's names in file order, with the columns that they become.
 STANDARD_HEADER = {
@@ -58,7 +58,8 @@ def select_by_header(lines: DataFrame, *headings: str) -> DataFrame:
     does not hold all the headings is taken to have the standard layout.
     """
     names = [STANDARD_HEADER[heading] for heading in headings]
-    records = lookup(_records(lines), _file_headers(lines, headings), "file_name")
+    headers = sized_for_join(_file_headers(lines, headings))
+    records = _records(lines).join(headers, "file_name", "left")
     positions = {
         name: F.coalesce(f"{name}_at", F.lit(list(STANDARD_HEADER).index(heading)))
         for name, heading in zip(names, headings)

@@ -21,12 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is done if an output path is taken."""
     if exists(spark, path):

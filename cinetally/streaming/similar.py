@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.operators.ratings import usable
-from cinetally.operators.similarity.anchored import anchor_sums, qualifying, similar_to
+from cinetally.operators.similarity.anchored import anchor_sums, scored, similar_to
 from cinetally.operators.similarity.sums import Thresholds
 from cinetally.sources.feeds import RATINGS
 from cinetally.storage import files
@@ -48,4 +48,5 @@ class SimilarFilms:
             earlier = anchor_sums(self._seen.read(batch_no - 1), new, self._anchor)
             added = add_up(added.unionByName(earlier), "item_id")
         self._sums.append(added, batch_no)
-        self.table.replace(qualifying(self._sums.read(batch_no), self._thresholds), batch_no)
+        similar = scored(self._sums.read(batch_no)).where(self._thresholds.met())
+        self.table.replace(similar, batch_no)

@@ -80,6 +80,12 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
         assert "Broadcast" not in plan(partitioning.MAX_BROADCAST_ROWS + 1)
 
 
+@pytest.mark.parametrize(("size", "is_spread"), [(10, False), (300_000, True), (10**12, False)])
+def test_only_middling_sources_are_spread(spark, size, is_spread):
+    source = spark.range(size, numPartitions=1)
+    assert (partitioning.spread(source) is not source) == is_spread
+
+
 @pytest.mark.parametrize("lead", [None, "is_lead"])
 def test_every_pair_of_a_tiled_group_is_formed_once(spark, lead):
     rows = [(size, n // 2, n, n % 5 == 0) for size in (1, 4, 60) for n in range(size)]

@@ -60,3 +60,9 @@ def test_malformed_input_in_strict_mode_is_an_error_message(run, tmp_path):
     status, _, message = run("avg-friends-by-age", "--path", path, "--strict")
     assert status == 1
     assert "from line 1" in message
+
+
+def test_a_missing_input_is_an_error_message(run, tmp_path):
+    status, _, message = run("word-count-raw", "--path", tmp_path / "missing.txt")
+    assert status == 1
+    assert "missing.txt" in message
