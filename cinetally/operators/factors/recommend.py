@@ -48,8 +48,8 @@ def for_user(
 def user_report(listing: DataFrame, user_id: int, k: int = 10) -> DataFrame:
     """``section, row_no, report_line`` for a :func:`for_user` result, with headings as row 0."""
     headings = {
-        HISTORY: f"Ratings for user ID {user_id}:",
-        RECOMMENDED: f"Top {k} recommendations:",
+        HISTORY: reports.history_heading(user_id),
+        RECOMMENDED: reports.recommendations_heading(k),
     }
     line = F.when(F.col("section") == HISTORY, reports.rated_film_line()).otherwise(
         reports.recommended_film_line()
@@ -57,7 +57,7 @@ def user_report(listing: DataFrame, user_id: int, k: int = 10) -> DataFrame:
     lines = listing.select("section", "row_no", line.alias("report_line"))
     one_row = listing.sparkSession.range(1, numPartitions=1)
     for section, heading in headings.items():
-        lines = lines.union(one_row.select(F.lit(section), F.lit(0), F.lit(heading)))
+        lines = lines.union(one_row.select(F.lit(section), F.lit(0), heading))
     return lines.orderBy("section", "row_no")
 
 

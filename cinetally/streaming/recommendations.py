@@ -55,26 +55,27 @@ class FreshRecommendations:
 
     def _take_batch(self, ratings: DataFrame, batch_no: int) -> None:
         version = batch_no + 1
-        retrain = version % self._retrain_every == 0
         self._arrived.append(usable(ratings).select(_COLUMNS), version)
-        arrived = self._arrived.read(version)
-        everything = self._base.unionByName(arrived)
-        trigger = arrived if retrain else self._arrived.read_change(version)
-        histories = checkpoint(of_users_in(everything, trigger))
+        refresh = self._adjust if version % self._retrain_every else self._retrain
+        users, histories = refresh(self._base.unionByName(self._arrived.read(version)), version)
+        items = checkpoint(self.model.load(version).of_kind(ITEM))
+        lists = unrated_matches(users, items, histories, self._k)
+        self._lists.append(lists.withColumn("version", F.lit(version)), version)
 
+    def _adjust(self, ratings: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """Refit the users of one batch; return their vectors and all their ratings."""
+        histories = checkpoint(of_users_in(ratings, self._arrived.read_change(version)))
         if self.model.latest_version() < version:
-            if retrain:
-                self.model.save(train(everything, self._settings), version)
-            else:
-                self.model.update(_refit(self.model.load(), histories), version)
-
-        model = self.model.load(version)
-        model = RatingModel(checkpoint(model.vectors), model.settings)
-        users = checkpoint(
-            model.of_kind(USER).join(histories.selectExpr("user_id AS id").distinct(), "id")
-        )
-        lists = unrated_matches(users, model.of_kind(ITEM), histories, self._k)
-        self._lists.append(lists.withColumn("version", F.lit(version)), version)
+            self.model.update(_refit(self.model.load(), histories), version)
+        return self.model.load_update(version).of_kind(USER), histories
+
+    def _retrain(self, ratings: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+        """Train from scratch; return the vectors and ratings of all users seen in the stream."""
+        histories = checkpoint(of_users_in(ratings, self._arrived.read(version)))
+        if self.model.latest_version() < version:
+            self.model.save(train(ratings, self._settings), version)
+        seen = histories.selectExpr("user_id AS id").distinct()
+        return checkpoint(self.model.load(version).of_kind(USER).join(seen, "id")), histories
 
 
 def _refit(model: RatingModel, histories: DataFrame) -> RatingModel:

@@ -85,6 +85,15 @@ def test_a_step_shuffles_the_nodes_but_not_the_edges(spark, edge_count):
     assert "Exchange" not in plan.split("InMemoryTableScan")[0]
 
 
+def test_a_search_survives_the_loss_of_all_cached_blocks(spark):
+    with Routes(edge_frame(spark, [(1, 2), (2, 3)])) as routes:
+        cached = list(spark.sparkContext._jsc.getPersistentRDDs().keys())
+        assert cached
+        for rdd_id in cached:
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        assert sorted(tuples(search.breadth_first(routes, 1))) == [(1, 0, 0), (2, 1, 1), (3, 2, 1)]
+
+
 def test_slicing_hubs_does_not_change_a_search(spark):
     rng = random.Random(2)
     edges = [(rng.choice([0, 1, rng.randrange(40)]), rng.randrange(40)) for _ in range(120)]
