@@ -43,8 +43,12 @@ def at_least(ratings: DataFrame, min_rating: float = GOOD_RATING) -> DataFrame:
 
 
 def of_users_in(ratings: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``ratings`` of the users who occur in ``others``; not shuffled if those users are few."""
-    return ratings.join(sized_for_join(others.select("user_id").distinct()), "user_id", "left_semi")
+    """The ``ratings`` of the users who occur in ``others``; not shuffled if those users are few.
+
+    The result is a checkpoint, so no later grouping by user keeps Spark from splitting a hot one.
+    """
+    users = sized_for_join(others.select("user_id").distinct())
+    return checkpoint(ratings.join(users, "user_id", "left_semi"))
 
 
 def with_titles(

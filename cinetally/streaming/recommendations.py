@@ -64,14 +64,14 @@ class FreshRecommendations:
 
     def _adjust(self, ratings: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """Refit the users of one batch; return their vectors and all their ratings."""
-        histories = checkpoint(of_users_in(ratings, self._arrived.read_change(version)))
+        histories = of_users_in(ratings, self._arrived.read_change(version))
         if self.model.latest_version() < version:
             self.model.update(_refit(self.model.load(), histories), version)
         return self.model.load_update(version).of_kind(USER), histories
 
     def _retrain(self, ratings: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """Train from scratch; return the vectors and ratings of all users seen in the stream."""
-        histories = checkpoint(of_users_in(ratings, self._arrived.read(version)))
+        histories = of_users_in(ratings, self._arrived.read(version))
         if self.model.latest_version() < version:
             self.model.save(train(ratings, self._settings), version)
         seen = histories.selectExpr("user_id AS id").distinct()

@@ -58,7 +58,8 @@ def test_order_statistics_are_exact_across_bands(spark):
     ]
 
 
-def test_lookup_lets_a_hot_key_be_split_when_the_dimension_is_large(spark):
+def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 100)
     facts = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     dimension = facts.groupBy("key").count()
     eager_to_split = {
@@ -66,8 +67,9 @@ def test_lookup_lets_a_hot_key_be_split_when_the_dimension_is_large(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     }
-    with settings(spark, NO_BROADCAST | eager_to_split):
+    with settings(spark, NO_BROADCAST | KEEP_PARTITIONS | eager_to_split):
         assert "skew=true" in final_plan(partitioning.lookup(facts, dimension, "key"))
+        assert "skew=true" in final_plan(facts.join(partitioning.sized_for_join(dimension), "key"))
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark):
