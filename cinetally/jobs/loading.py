@@ -10,7 +10,7 @@ from cinetally.operators import validation, weather
 from cinetally.operators.ratings import latest
 from cinetally.sources import feeds
 from cinetally.sources.adjacency import read_edges
-from cinetally.sources.catalog import read_catalog
+from cinetally.sources.catalog import parse_catalog, read_catalog
 from cinetally.sources.delimited import Field, Layout
 from cinetally.sources.feeds import read_feed, read_ratings
 from cinetally.sources.lines import read_lines
@@ -19,6 +19,11 @@ from cinetally.sources.sinks import write_table
 from cinetally.storage.versioned import VersionedTable
 
 
+def load_lines(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load text files as a table of numbered lines, which saves later jobs the numbering pass."""
+    return write_table(read_lines(spark, path), output)
+
+
 def load_delimited(
     spark: SparkSession,
     path: str,
@@ -75,6 +80,19 @@ def load_catalog(
     return read_catalog(spark, path, separator, rejects, strict)
 
 
+def load_listings(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    separator: str = "|",
+    rejects: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load all lines of a catalogue into a table, including those that later ones replace."""
+    listings = parse_catalog(read_lines(spark, path), separator).accept(rejects, strict)
+    return write_table(listings, output)
+
+
 def load_reviews(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Load semicolon CSV files of hotel reviews, each with its header, into a table of strings."""
     return write_table(parse_reviews(read_lines(spark, path)), output)

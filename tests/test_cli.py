@@ -55,6 +55,18 @@ def test_a_query_is_saved_as_a_table(spark, run, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_raw_files_can_be_loaded_as_standard_tables(run, tmp_path):
+    for command, table, lines in [
+        ("load-ratings", "ratings", ["1\t7\t5\t0"]),
+        ("load-listings", "movies", ["7|Old", "7|New||||0|1"]),
+        ("load-lines", "graph_lines", ["1 2 3", "2 1"]),
+    ]:
+        path = write_lines(tmp_path / f"{table}.txt", lines)
+        run(command, "--path", path, "--output", tmp_path / f"{table}.parquet")
+    assert run("query", "top_items_per_genre", "--data-dir", tmp_path)[1][1:] == ["1\t1\t7\tNew\t1"]
+    assert run("query", "one_way_edges", "--data-dir", tmp_path)[1][1:] == ["1\t3\t1"]
+
+
 def test_malformed_input_in_strict_mode_is_an_error_message(run, tmp_path):
     path = write_lines(tmp_path / "people.csv", ["1,Ann,x,3"])
     status, _, message = run("avg-friends-by-age", "--path", path, "--strict")
