@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from cinetally.storage.scratch import checkpoint_counted
+from cinetally.storage.scratch import checkpoint_measured
 
-# About 100 MB for the narrow rows that are broadcast here.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 48 * 2**20
+
+_BYTES_PER_ROW = 32
+_BYTES_PER_VALUE = 8
 
 # By default Spark does not cut files into splits below 4 MB.
 _LEAST_BYTES_PER_SPLIT = 4 * 2**20
@@ -31,8 +34,12 @@ def task_count(spark: SparkSession, work: float, least_per_task: int, most_per_t
     There are at least two, because Spark may shuffle a single partition again before a join.
     """
     worth_starting = min(math.ceil(work / least_per_task), spark.sparkContext.defaultParallelism)
-    needed = min(math.ceil(work / most_per_task), 8 * shuffle_width(spark))
-    return max(worth_starting, needed, 2)
+    return max(worth_starting, math.ceil(work / most_per_task), 2)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``; for a scan, about the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(source: DataFrame, *keys: str) -> DataFrame:
@@ -42,24 +49,48 @@ def spread(source: DataFrame, *keys: str) -> DataFrame:
     value among the ``keys`` does no harm.
     """
     cores = source.sparkSession.sparkContext.defaultParallelism
-    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(source)
     splits = size // _LEAST_BYTES_PER_SPLIT + 1
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return source.repartition(tasks, *keys) if tasks >= 2 * splits else source
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow, already counted rows for broadcast if they are few; otherwise they shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, row_count: int, payload_bytes: int = 0) -> DataFrame:
+    """Mark already measured rows for broadcast if they take few bytes; otherwise they shuffle.
+
+    ``payload_bytes`` is the total size of their strings, binaries and arrays, if they have any.
+    """
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
+    is_small = row_count * row_bytes + payload_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
 
 
 def sized_for_join(rows: DataFrame) -> DataFrame:
-    """Compute and count narrow rows now, and :func:`broadcast_if_small`.
+    """Compute and measure ``rows`` now, and :func:`broadcast_if_small`.
 
     Spark cannot foresee that a filter or an aggregate of a large table is small. By the time it
     finds out, it has already shuffled the other side of the join.
     """
-    return broadcast_if_small(*checkpoint_counted(rows))
+    payload = sum((_payload_bytes(rows[f.name], f.dataType) for f in rows.schema), F.lit(0))
+    saved, size = checkpoint_measured(rows, count=F.count("*"), payload=F.sum(payload))
+    return broadcast_if_small(saved, size["count"], size["payload"] or 0)
+
+
+def _payload_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes beyond its own slot in a row or an array."""
+    zero = F.lit(0).cast("bigint")
+
+    def with_slot(part: Column, part_kind: DataType) -> Column:
+        return _payload_bytes(part, part_kind) + _BYTES_PER_VALUE
+
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), zero)
+    if isinstance(kind, StructType):
+        return sum((with_slot(value[field.name], field.dataType) for field in kind), zero)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, zero, lambda so_far, x: so_far + with_slot(x, kind.elementType))
+        return F.coalesce(total, zero)
+    return zero
 
 
 def lookup(

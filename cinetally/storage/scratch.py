@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -15,6 +17,8 @@ from cinetally.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
@@ -57,19 +61,70 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["row_count"]
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and return that table.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it is done.
+
+    Otherwise they stay on the executors' disks until the next garbage collection finds them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
 
-    Unlike a checkpoint it does not keep the partitions or their order, but readers can skip
+class Workspace:
+    """A new folder of working tables in the shared folder; a ``with`` block removes it at its end.
+
+    Unlike a checkpoint a table does not keep the partitions or their order, but readers can skip
     columns and Spark knows its true size. A checkpoint inherits the size estimate of its plan,
     whose digits multiply in a loop that joins a table to itself until planning stalls.
     """
-    folder = new_folder(rows.sparkSession, "work")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        files.remove_folder(self._spark, self._folder)
+
+    def store(self, rows: DataFrame, **options: Any) -> DataFrame:
+        """Write ``rows`` as a Parquet table with the given writer options and return that table."""
+        folder = files.join(self._folder, uuid.uuid4().hex)
+        with freeing_shuffles(self._spark):
+            rows.write.options(**options).parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """:meth:`store` ``rows`` and count them in the same pass."""
+        counted = Observation()
+        return self.store(rows.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
+
+    def store_bucketed(self, rows: DataFrame, key: str, buckets: int, **options: Any) -> DataFrame:
+        """:meth:`store` ``rows`` so that joining or grouping them by ``key`` needs no shuffle.
+
+        Spark takes a bucketing only from its catalogue, so the table is listed there for a moment.
+        """
+        name = f"cinetally_{uuid.uuid4().hex}"
+        writer = rows.write.options(**options, path=files.join(self._folder, name))
+        with freeing_shuffles(self._spark):
+            writer.bucketBy(buckets, key).saveAsTable(name, format="parquet")
+        try:
+            return self._spark.table(name)
+        finally:
+            self._spark.sql(f"DROP TABLE {name}")
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table that stays in the shared folder, and return that table."""
+    return Workspace(rows.sparkSession).store(rows)
 
 
 def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`store` ``rows`` and count them in the same pass."""
-    observation = Observation()
-    return store(rows.observe(observation, F.count("*").alias("rows"))), observation.get["rows"]
+    return Workspace(rows.sparkSession).store_counted(rows)

@@ -59,7 +59,7 @@ def test_order_statistics_are_exact_across_bands(spark):
 
 
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 5_000)
     facts = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     dimension = facts.groupBy("key").count()
     eager_to_split = {
@@ -78,8 +78,23 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
         return final_plan(spark.range(9).join(other, "id"))
 
     with settings(spark, NO_BROADCAST):
-        assert "Broadcast" in plan(partitioning.MAX_BROADCAST_ROWS)
-        assert "Broadcast" not in plan(partitioning.MAX_BROADCAST_ROWS + 1)
+        assert "Broadcast" in plan(partitioning.MAX_BROADCAST_BYTES // 40)
+        assert "Broadcast" not in plan(partitioning.MAX_BROADCAST_BYTES // 40 + 1)
+
+
+@pytest.mark.parametrize(
+    "wide", ["repeat('x', {})", "array_repeat(1D, int({} / 8))", "struct(array(repeat('x', {})))"]
+)
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch, wide):
+    def plan(width):
+        payload = wide.format(width)
+        other = partitioning.sized_for_join(spark.range(5).selectExpr("id", f"{payload} AS wide"))
+        return final_plan(spark.range(9).join(other, "id"))
+
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 5_000)
+    with settings(spark, NO_BROADCAST):
+        assert "Broadcast" in plan(800)
+        assert "Broadcast" not in plan(1_000)
 
 
 @pytest.mark.parametrize(("size", "is_spread"), [(10, False), (300_000, True), (10**12, False)])

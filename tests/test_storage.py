@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cinetally.storage import keyed, scratch
+from cinetally.storage import files, keyed, scratch
 from cinetally.storage.versioned import VersionedTable, add_up
-from tests.helpers import Stopped, frame, stop_before_commit, tuples
+from tests.helpers import Stopped, final_plan, frame, stop_before_commit, tuples
 
 
 def counts(spark, **by_key):
@@ -81,3 +81,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    kept = scratch.store(spark.range(3))
+    with scratch.Workspace(spark) as work:
+        table, count = work.store_counted(spark.range(5))
+        written = table.inputFiles()
+        assert count == table.count() == 5
+    assert not any(files.exists(spark, path) for path in written)
+    assert kept.count() == 3
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_the_session_as_it_was(spark):
+    before = spark.catalog.listTables(), spark.conf.get(scratch._SHUFFLE_CLEANUP_SETTING)
+    with scratch.Workspace(spark) as work:
+        table = work.store_bucketed(spark.range(50).selectExpr("id % 5 AS key"), "key", 3)
+        assert "Exchange" not in final_plan(table.groupBy("key").count())
+        assert sorted(tuples(table.groupBy("key").count())) == [(key, 10) for key in range(5)]
+    assert (spark.catalog.listTables(), spark.conf.get(scratch._SHUFFLE_CLEANUP_SETTING)) == before
