@@ -1,0 +1,33 @@
+"""Digests of token ids, for comparing two runs without comparing all their ids."""
+
+from __future__ import annotations
+
+import hashlib
+import zlib
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+
+def ids_crc32(ids: Column | str) -> Column:
+    """The unsigned CRC-32 of the ids as little-endian 32-bit integers; null for null."""
+    return _digest(ids, zlib.crc32, pa.int64())
+
+
+def ids_sha256(ids: Column | str) -> Column:
+    """The hexadecimal SHA-256 of the ids as little-endian 32-bit integers; null for null."""
+    return _digest(ids, lambda data: hashlib.sha256(data).hexdigest(), pa.string())
+
+
+def _digest(ids: Column | str, digest: Callable[[bytes], int | str], kind: pa.DataType) -> Column:
+    def digest_ids(lists: pa.Array) -> pa.Array:
+        digests = [
+            digest(row.values.to_numpy().astype("<u4").tobytes()) if row.is_valid else None
+            for row in lists
+        ]
+        return pa.array(digests, kind)
+
+    return F.arrow_udf(digest_ids, from_arrow_type(kind))(ids)
