@@ -32,9 +32,10 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
-def fold_of(doc_id: str, folds: int) -> Column:
-    """The CRC-32 of an id's decimal digits, modulo ``folds``."""
-    return F.crc32(F.col(doc_id).cast("string")) % folds
+def is_held_out(folds: int, fold: int) -> Column:
+    """``held_out``: whether the CRC-32 of ``doc_id`` as text falls in ``fold``, or the id is null."""
+    in_fold = F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return F.coalesce(in_fold, F.lit(True)).alias("held_out")
 
 
 def ascii_lower(text: Column) -> Column:

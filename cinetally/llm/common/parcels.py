@@ -12,7 +12,8 @@ follows the measured number of records, which bounds every group.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ LARGE_VALUES = {
 
 _MOST_TABLE_BUCKETS = 100_000
 
-Columns = Mapping[str, np.ndarray | pa.Array]
+Columns = dict[str, np.ndarray | pa.Array]
 
 
 def bucket_count(spark: SparkSession, records: int, bucket_records: int = BUCKET_RECORDS) -> int:
@@ -103,6 +104,14 @@ def rows(buckets: Sequence, owners: Sequence, payloads: Sequence[bytes]) -> pa.T
     return pa.table([buckets, owners, payloads], schema)
 
 
+def kept_row(source: pa.Table, columns: Columns, **totals: float) -> pa.Table:
+    """A row without an owner, which stays with the bucket of ``source``, and any ``totals``."""
+    row = rows(source["bucket"][:1], [None], [pack(columns)])
+    for name, total in totals.items():
+        row = row.append_column(name, [[total]])
+    return row
+
+
 def send(owner: int, buckets: np.ndarray, records: Columns) -> pa.Table:
     """An owner's parcels: each record goes to its entry in ``buckets``."""
     order = _by_bucket(buckets)
@@ -112,13 +121,22 @@ def send(owner: int, buckets: np.ndarray, records: Columns) -> pa.Table:
 
 
 def receive(parcels: pa.Table) -> tuple[Columns, np.ndarray]:
-    """The records of one or more parcels end to end, and the number of records in each parcel."""
+    """The records of some parcels end to end, and the number of records in each parcel.
+
+    A column of numbers that only some parcels have is 0 in the others.
+    """
     opened = [unpack(payload.as_py()) for payload in parcels["payload"]]
+    sizes = np.array([len(next(iter(parcel.values()))) for parcel in opened])
     records = {}
-    for name, first in opened[0].items():
-        concatenate = pa.concat_arrays if isinstance(first, pa.Array) else np.concatenate
-        records[name] = concatenate([parcel[name] for parcel in opened])
-    return records, np.array([len(next(iter(parcel.values()))) for parcel in opened])
+    for name in dict.fromkeys(chain.from_iterable(opened)):
+        parts = [x[name] if name in x else np.zeros(n, np.int64) for x, n in zip(opened, sizes)]
+        records[name] = (pa.concat_arrays if isinstance(parts[0], pa.Array) else np.hstack)(parts)
+    return records, sizes
+
+
+def columns_of(kept: pa.Table) -> Columns:
+    """The columns of rows that hold different columns of the same records."""
+    return dict(chain.from_iterable(unpack(row.as_py()).items() for row in kept["payload"]))
 
 
 def reply(parcels: pa.Table, sizes: np.ndarray, answers: Columns) -> pa.Table:

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.llm.common.documents import is_held_out
 from cinetally.llm.common.tokenizer_files import tokenizer_path
 from cinetally.llm.decontamination import contamination_report
 from cinetally.llm.digests import ids_crc32, ids_sha256
+from cinetally.llm.language_id import model as language_id
+from cinetally.llm.language_model import training
 from cinetally.llm.licenses.scan import license_report
+from cinetally.llm.near_duplicates import grouping
 from cinetally.llm.pieces import PieceCodec
+from cinetally.llm.pii.spans import pii_report
 from cinetally.llm.shards.store import write_shards
 from cinetally.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_benchmark, read_documents
+from cinetally.llm.token_counts.counting import count_tokens
 from cinetally.storage.scratch import new_folder
 
 END_ID = 2
@@ -70,6 +76,45 @@ FROM split LEFT JOIN places USING (row_no) GROUP BY row_no
 """
 
 
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document and of its spans, learned from three quarters of them."""
+    documents, held_out = read_documents(spark, sf_dir), is_held_out(folds=4, fold=2)
+    found = language_id.predict(spark, language_id.train(documents.where(~held_out)), "text")
+    return documents.select("doc_id", held_out, found.alias("found")).selectExpr(
+        "doc_id",
+        "held_out",
+        "found.lang AS lang_pred",
+        "found.score",
+        "array_join(transform(found.spans, s -> concat_ws(':', s.lang, s.start, s.end)), ',') spans",
+    )
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bytes and tokens of each document, and whether it exceeds a context of 2,048 tokens."""
+    return count_tokens(read_documents(spark, sf_dir), tokenizer_path(WORD_TOKENIZER))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document."""
+    return pii_report(read_documents(spark, sf_dir))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, by shingles of four words."""
+    settings = grouping.Settings(shingle_words=4)
+    return grouping.duplicate_groups(read_documents(spark, sf_dir), settings)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether and where each document overlaps an item of the benchmark."""
     return contamination_report(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them."""
+    documents, held_out = read_documents(spark, sf_dir), is_held_out(folds=10, fold=0)
+    model = training.fit(documents.where(~held_out))
+    train_tokens = F.lit(model.summary.tokens).cast("bigint").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
