@@ -13,7 +13,7 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.storage import files
+from cinetally.storage import bucketed, files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -106,18 +106,11 @@ class Workspace:
         return self.store(rows.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
 
     def store_bucketed(self, rows: DataFrame, key: str, buckets: int, **options: Any) -> DataFrame:
-        """:meth:`store` ``rows`` so that joining or grouping them by ``key`` needs no shuffle.
-
-        Spark takes a bucketing only from its catalogue, so the table is listed there for a moment.
-        """
-        name = f"cinetally_{uuid.uuid4().hex}"
-        writer = rows.write.options(**options, path=files.join(self._folder, name))
+        """:meth:`store` ``rows`` so that joining or grouping them by ``key`` needs no shuffle."""
+        folder = files.join(self._folder, uuid.uuid4().hex)
         with freeing_shuffles(self._spark):
-            writer.bucketBy(buckets, key).saveAsTable(name, format="parquet")
-        try:
-            return self._spark.table(name)
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")
+            bucketed.write(rows, folder, key, buckets, **options)
+        return bucketed.read(self._spark, folder, rows.schema.toNullable().toDDL(), key, buckets)
 
 
 def store(rows: DataFrame) -> DataFrame:
