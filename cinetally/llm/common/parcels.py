@@ -166,10 +166,14 @@ def _cut(records: Columns, sizes: np.ndarray) -> list[bytes]:
     ]
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many partitions a stored table of packed rows is bucketed."""
+    return min(shuffle_width(spark), _MOST_TABLE_BUCKETS)
+
+
 def store_by(work: Workspace, packed: DataFrame, key: str) -> DataFrame:
     """Store rows with large payloads so that they can be grouped by ``key`` without a shuffle."""
-    buckets = min(shuffle_width(packed.sparkSession), _MOST_TABLE_BUCKETS)
-    return work.store_bucketed(packed, key, buckets, **LARGE_VALUES)
+    return work.store_bucketed(packed, key, table_buckets(packed.sparkSession), **LARGE_VALUES)
 
 
 def meet(

@@ -18,7 +18,7 @@ from cinetally.llm.common.blocks import BLOCK_BYTES, Block, store_blocks
 from cinetally.llm.language_model import counts
 from cinetally.llm.language_model.counts import BlockPairs
 from cinetally.llm.language_model.seating import Restaurant, Summary
-from cinetally.storage import files
+from cinetally.storage import bucketed, files
 from cinetally.storage.scratch import Workspace, freeing_shuffles
 
 BASE_SMOOTHING = 0.1
@@ -35,11 +35,11 @@ class PitmanYorModel:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        fields = json.loads(spark.read.text(files.join(path, "summary")).first().value)
+        layout = parcels.SCHEMA, "bucket", fields.pop("table_buckets")
         self.words, self.pairs = (
-            spark.read.schema(parcels.SCHEMA).parquet(files.join(path, name))
-            for name in ("words", "pairs")
+            bucketed.read(spark, files.join(path, name), *layout) for name in ("words", "pairs")
         )
-        fields = json.loads(spark.read.text(files.join(path, "summary")).first().value)
         levels = {name: Restaurant(*fields[name]) for name in ("context", "parent")}
         self.summary = Summary(**fields | levels)
 
@@ -47,12 +47,14 @@ class PitmanYorModel:
     def write(
         cls, path: str, words: DataFrame, pairs: DataFrame, summary: Summary
     ) -> PitmanYorModel:
-        """Write a model, the summary last, and open it."""
-        spark = words.sparkSession
+        """Write a model, the summary last, and open it. Scoring never shuffles its tables."""
+        spark, buckets = words.sparkSession, parcels.table_buckets(words.sparkSession)
         with freeing_shuffles(spark):
-            words.write.options(**parcels.LARGE_VALUES).parquet(files.join(path, "words"))
-            pairs.write.options(**parcels.LARGE_VALUES).parquet(files.join(path, "pairs"))
-        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(summary._asdict())))
+            for name, rows in {"words": words, "pairs": pairs}.items():
+                folder = files.join(path, name)
+                bucketed.write(rows, folder, "bucket", buckets, **parcels.LARGE_VALUES)
+        fields = summary._asdict() | {"table_buckets": buckets}
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(fields)))
         line.write.text(files.join(path, "summary"))
         return cls(spark, path)
 
