@@ -37,11 +37,6 @@ def task_count(spark: SparkSession, work: float, least_per_task: int, most_per_t
     return max(worth_starting, math.ceil(work / most_per_task), 2)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the size of ``rows``; for a scan, about the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def spread(source: DataFrame, *keys: str) -> DataFrame:
     """Give more cores a share of a source that is too small to be read by all of them.
 
@@ -49,20 +44,24 @@ def spread(source: DataFrame, *keys: str) -> DataFrame:
     value among the ``keys`` does no harm.
     """
     cores = source.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(source)
+    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     splits = size // _LEAST_BYTES_PER_SPLIT + 1
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     return source.repartition(tasks, *keys) if tasks >= 2 * splits else source
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int, payload_bytes: int = 0) -> DataFrame:
-    """Mark already measured rows for broadcast if they take few bytes; otherwise they shuffle.
+def fits_broadcast(rows: DataFrame, row_count: int, payload_bytes: int = 0) -> bool:
+    """Whether already measured rows take few enough bytes to be broadcast.
 
     ``payload_bytes`` is the total size of their strings, binaries and arrays, if they have any.
     """
     row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
-    is_small = row_count * row_bytes + payload_bytes <= MAX_BROADCAST_BYTES
-    return F.broadcast(rows) if is_small else rows
+    return row_count * row_bytes + payload_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int, payload_bytes: int = 0) -> DataFrame:
+    """Mark rows for broadcast if :func:`fits_broadcast`; otherwise they shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_count, payload_bytes) else rows
 
 
 def sized_for_join(rows: DataFrame) -> DataFrame:
