@@ -1,4 +1,9 @@
-"""The best vectors of one side of the model while the other side stays fixed."""
+"""The best vectors of one side of the model while the other side stays fixed.
+
+Each vector u minimizes ``sum((rating - u.v) ** 2) + regularization * rating_count * |u| ** 2`` over
+its ratings whose opposite vector v is known. The normal equations are sums, so Spark builds them
+with partial aggregation however hot an id is; NumPy only solves the small systems.
+"""
 
 from __future__ import annotations
 
@@ -13,44 +18,52 @@ from cinetally.operators.partitioning import lookup
 from cinetally.operators.ratings import usable
 
 
-def solve_vectors(
-    ratings: DataFrame, kind: str, opposite: DataFrame, settings: Settings
-) -> DataFrame:
-    """The vectors of one ``kind``, given the ``id, factors`` of the ``opposite`` kind.
+def normal_equations(ratings: DataFrame, kind: str, opposite: DataFrame, rank: int) -> DataFrame:
+    """``id, rating_count`` and further sums for one ``kind``, given the opposite ``id, factors``.
 
-    Each vector u minimizes ``sum((rating - u.v) ** 2) + regularization * rating_count * |u| ** 2``
-    over its ratings whose opposite vector v is known. A row with a column ``n`` stands for that
-    many ratings, of which ``rating`` is the mean. The normal equations are sums, so Spark builds
-    them with partial aggregation however hot an id is; NumPy only solves the small systems.
+    An opposite row with a ``sign`` of -1 takes back what that vector once added.
     """
     opposite_id = "item_id" if kind == USER else "user_id"
-    known = opposite.selectExpr(f"id AS {opposite_id}", "CAST(factors AS array<double>) AS v")
-    counted = ratings if "n" in ratings.columns else ratings.withColumn("n", F.lit(1))
-    axes = range(settings.rank)
-    ridge = f" + {settings.regularization}D * sum(n)"
-    upper_triangle = ", ".join(
-        f"sum(n * v[{i}] * v[{j}])" + (ridge if i == j else "")
-        for i, j in combinations_with_replacement(axes, 2)
+    known = opposite.selectExpr(
+        f"id AS {opposite_id}",
+        "CAST(factors AS array<double>) AS v",
+        "sign" if "sign" in opposite.columns else "1 AS sign",
     )
-    right_side = ", ".join(f"sum(n * rating * v[{i}])" for i in axes)
-    solve = F.arrow_udf(kernels.solve_symmetric, "array<float>")
+    pairs = combinations_with_replacement(range(rank), 2)
     return (
-        lookup(counted, known, opposite_id, "inner")
-        .groupBy(f"{kind}_id")
+        lookup(ratings, known, opposite_id, "inner")
+        .groupBy(F.col(f"{kind}_id").alias("id"))
         .agg(
-            F.sum("n").alias("rating_count"),
-            F.expr(f"array({upper_triangle}) AS upper_triangle"),
-            F.expr(f"array({right_side}) AS right_side"),
-        )
-        .select(
-            F.lit(kind).alias("kind"),
-            F.col(f"{kind}_id").alias("id"),
-            "rating_count",
-            solve("upper_triangle", "right_side").alias("factors"),
+            F.sum("sign").alias("rating_count"),
+            *(F.expr(f"sum(sign * v[{i}] * v[{j}]) AS left_{i}_{j}") for i, j in pairs),
+            *(F.expr(f"sum(sign * rating * v[{i}]) AS right_{i}") for i in range(rank)),
         )
     )
 
 
+def solve(equations: DataFrame, kind: str, settings: Settings) -> DataFrame:
+    """``kind, id, rating_count, factors`` from :func:`normal_equations`."""
+    axes = range(settings.rank)
+    ridge = settings.regularization * F.col("rating_count")
+    upper_triangle = [
+        F.col(f"left_{i}_{j}") + (ridge if i == j else 0)
+        for i, j in combinations_with_replacement(axes, 2)
+    ]
+    factors = F.arrow_udf(kernels.solve_symmetric, "array<float>")(
+        F.array(*upper_triangle), F.array(*(f"right_{i}" for i in axes))
+    )
+    return equations.select(
+        F.lit(kind).alias("kind"), "id", "rating_count", factors.alias("factors")
+    )
+
+
+def solve_vectors(
+    ratings: DataFrame, kind: str, opposite: DataFrame, settings: Settings
+) -> DataFrame:
+    """The vectors of one ``kind``, given the ``id, factors`` of the ``opposite`` kind."""
+    return solve(normal_equations(ratings, kind, opposite, settings.rank), kind, settings)
+
+
 def fold_in_users(model: RatingModel, ratings: DataFrame) -> DataFrame:
     """Vectors for the users whom ``model`` does not know, from their ratings of films it knows."""
     known_users = model.of_kind(USER).selectExpr("id AS user_id")

@@ -37,6 +37,13 @@ def tuples(rows):
     return [tuple(row) for row in rows.collect()]
 
 
+def best_vector(observations, regularization):
+    """The regularized least-squares vector for ``(opposite vector, stars)`` pairs."""
+    vectors, stars = map(np.array, zip(*observations))
+    ridge = regularization * len(stars) * np.eye(vectors.shape[1])
+    return np.linalg.solve(vectors.T @ vectors + ridge, vectors.T @ stars)
+
+
 def write_lines(path, lines):
     """Write a text file and return its path as a string."""
     path.parent.mkdir(parents=True, exist_ok=True)

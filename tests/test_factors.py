@@ -1,6 +1,7 @@
 """The rating model against NumPy, and by its accuracy on ratings that it never saw."""
 
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,11 +11,11 @@ from cinetally.jobs import recommender as jobs
 from cinetally.operators.factors import evaluation, recommend
 from cinetally.operators.factors.matching import best_matches
 from cinetally.operators.factors.model import RatingModel, Settings, StoredModel
-from cinetally.operators.factors.training import train, trainer
+from cinetally.operators.factors.training import train, trainer, user_blocks
 from cinetally.plans import recommender as queries
 from cinetally.plans.common_sql import CATALOG, NEW_RATINGS, USABLE
 from cinetally.plans.inputs import site_paths, site_ratings
-from tests.helpers import frame, ratings_frame, sql_tuples, tuples
+from tests.helpers import best_vector, frame, ratings_frame, sql_tuples, tuples
 
 QUICK = Settings(rank=2, iterations=3)
 IS_HELD_OUT = "coalesce(rated_at >= TIMESTAMPTZ '2023-10-01 00:00:00+00', false)"
@@ -38,12 +39,6 @@ def rmse(errors):
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
-def best_vector(observations, regularization):
-    vectors, stars = map(np.array, zip(*observations))
-    ridge = regularization * len(stars) * np.eye(vectors.shape[1])
-    return np.linalg.solve(vectors.T @ vectors + ridge, vectors.T @ stars)
-
-
 @pytest.fixture(scope="module")
 def saved(spark, odd_dir, tmp_path_factory):
     """The folder of a model of the odd ratings, and its user and film vectors."""
@@ -86,6 +81,24 @@ def test_ids_too_hot_for_one_task_get_as_good_a_model(spark):
     assert users[0] == pytest.approx(best_vector(own, settings.regularization), abs=1e-4)
 
 
+def test_a_seed_gives_the_same_model_under_any_number_of_blocks(spark, odd_dir):
+    def vectors(task_size):
+        with trainer(site_ratings(spark, odd_dir), task_size) as fit:
+            rows = sorted(fit(Settings(iterations=4)).vectors.collect())
+        return [row[:3] for row in rows], [row.factors for row in rows]
+
+    (few_ids, few), (many_ids, many) = vectors(10**9), vectors(len(usable_ratings(odd_dir)) // 7)
+    assert few_ids == many_ids
+    np.testing.assert_allclose(few, many, atol=1e-5)
+
+
+def test_a_film_that_everybody_rated_is_spread_over_all_tasks(spark):
+    ratings = spark.range(30_000).selectExpr("id div 3 user_id", "id % 3 * id item_id", "4D rating")
+    blocks = user_blocks(ratings, 6).withColumn("task", F.spark_partition_id()).collect()
+    shares = {row.task: np.sum(np.frombuffer(row.films, np.int32) == 0) for row in blocks}
+    assert sum(shares.values()) == 10_000 and len(shares) == 6 and max(shares.values()) < 2_000
+
+
 def test_a_seed_reproduces_a_model_and_is_saved_with_it(spark, odd_dir, tmp_path):
     ratings = site_ratings(spark, odd_dir)
     StoredModel(spark, str(tmp_path)).save(train(ratings, QUICK))
@@ -147,8 +160,10 @@ def test_all_users_get_their_best_unrated_films(spark, odd_dir, saved, tmp_path)
     folder, users, items = saved
     rated = {(user, item) for user, item, _ in usable_ratings(odd_dir)}
     table = jobs.recommend_for_all_users(spark, folder, *site_paths(odd_dir), str(tmp_path / "out"))
+    titles = dict(sql_tuples(odd_dir, f"SELECT item_id, title FROM {CATALOG}"))
     lists = defaultdict(list)
     for row in table.orderBy("rank").collect():
+        assert row.title == titles.get(row.item_id)
         assert (row.user_id, row.item_id) not in rated
         assert row.score == pytest.approx(users[row.user_id] @ items[row.item_id])
         lists[row.user_id].append(row.score)
@@ -157,6 +172,17 @@ def test_all_users_get_their_best_unrated_films(spark, odd_dir, saved, tmp_path)
         assert lists[user] == pytest.approx(sorted(unrated, reverse=True)[:10])
 
 
+def test_the_query_lists_each_films_nearest_by_its_own_vectors(spark, odd_dir):
+    rows = queries.als_similar_items(spark, odd_dir).collect()
+    directions = {r.item_id: np.array(r.factors) / (np.linalg.norm(r.factors) or 1) for r in rows}
+    assert directions.keys() == {item for _, item, _ in usable_ratings(odd_dir)}
+    for row in rows:
+        own = directions[row.item_id]
+        scores = {item: own @ other for item, other in directions.items() if item != row.item_id}
+        assert row.scores == pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-6)
+        assert row.scores == pytest.approx([scores[item] for item in row.similar_ids], abs=1e-6)
+
+
 def test_nearest_films_by_cosine_with_a_zero_vector(spark):
     factors = {1: [1.0, 0.0], 2: [3.0, 4.0], 3: [-2.0, 0.0], 4: [0.0, 0.0]}
     vectors = frame(spark, [("item", item, 1, each) for item, each in factors.items()], VECTORS)
@@ -244,7 +270,10 @@ def test_ranking_quality_counts_hits_among_unrated_trained_films(spark, odd_dir)
         if user in rated and item in popularity and item not in rated[user]:
             liked[user].add(item)
 
-    rows = queries.als_ranking_quality(spark, odd_dir).collect()
+    with mock.patch.object(evaluation, "unrated_matches", wraps=recommend.unrated_matches) as match:
+        rows = queries.als_ranking_quality(spark, odd_dir).collect()
+    match.assert_called_once()
+    users, items = (dict(tuples(side.select("id", "factors"))) for side in match.call_args.args[:2])
     assert sorted(row.user_id for row in rows) == sorted(liked)
     for user, liked_count, popular_hits, model_items, model_hits in rows:
         candidates = [item for item in chart if item not in rated[user]]
@@ -252,3 +281,6 @@ def test_ranking_quality_counts_hits_among_unrated_trained_films(spark, odd_dir)
         assert popular_hits == len(liked[user] & set(candidates[:10]))
         assert len(set(model_items) & set(candidates)) == len(model_items) == len(candidates[:10])
         assert model_hits == len(liked[user] & set(model_items))
+        scores = {item: np.dot(users[user], items[item]) for item in candidates}
+        best = sorted(scores.values(), reverse=True)[:10]
+        assert [scores[item] for item in model_items] == pytest.approx(best)
