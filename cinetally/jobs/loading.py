@@ -13,6 +13,7 @@ from cinetally.sources.adjacency import read_edges
 from cinetally.sources.catalog import parse_catalog, read_catalog
 from cinetally.sources.delimited import Field, Layout
 from cinetally.sources.feeds import read_feed, read_ratings
+from cinetally.sources.headed import HeadedFiles
 from cinetally.sources.lines import read_lines
 from cinetally.sources.reviews import parse_reviews
 from cinetally.sources.sinks import write_table
@@ -89,13 +90,20 @@ def load_listings(
     strict: bool = False,
 ) -> DataFrame:
     """Load all lines of a catalogue into a table, including those that later ones replace."""
-    listings = parse_catalog(read_lines(spark, path), separator).accept(rejects, strict)
+    listings = parse_catalog(read_lines(spark, path), separator).accept(path, rejects, strict)
     return write_table(listings, output)
 
 
 def load_reviews(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Load semicolon CSV files of hotel reviews, each with its header, into a table of strings."""
-    return write_table(parse_reviews(read_lines(spark, path)), output)
+    return write_table(parse_reviews(read_lines(spark, path, full_names=True)), output)
+
+
+def profile_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load semicolon CSV files of any layout by their own headers, and profile their columns."""
+    source = HeadedFiles(read_lines(spark, path, full_names=True))
+    write_table(source.table(), output)
+    return validation.column_profile(source)
 
 
 def load_edges(

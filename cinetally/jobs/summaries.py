@@ -88,7 +88,7 @@ def count_by_hotel_and_traveler(
     """Count reviews per hotel and traveler type, and save the counts as CSV with a header."""
     files.require_absent(spark, output)
     headings = ("Hotel name", "Traveler type")
-    reviews = select_by_header(read_lines(spark, path), *headings)
+    reviews = select_by_header(read_lines(spark, path, full_names=True), *headings)
     counts = checkpoint(hotels.count_by_hotel_and_traveler(reviews))
     sinks.write_csv(counts.toDF(*headings, "count"), output, single_file)
     return counts

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.sources.delimited import Layout
+from cinetally.sources.headed import HeadedFiles
 from cinetally.sources.rejects import describe_lines
 
 
@@ -24,3 +25,28 @@ def status_report(classified: DataFrame) -> DataFrame:
     return classified.groupBy("feed", "status").agg(
         F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )
+
+
+def column_profile(source: HeadedFiles) -> DataFrame:
+    """How complete and varied each column of some CSV files is.
+
+    The columns are ``column_name, file_count, record_count, null_count, distinct_count``, and the
+    most frequent value as ``top_value, top_count``; a tie goes to the first in code point order.
+    """
+    is_null, count = F.isnull("value"), F.col("count")
+    top = F.min(F.when(~is_null, F.struct((-count).alias("rarity"), "value")))
+    measured = (
+        source.cells()
+        .groupBy("column_name", "value")
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum(count).alias("record_count"),
+            F.sum(F.when(is_null, count)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            top["value"].alias("top_value"),
+            (-top["rarity"]).alias("top_count"),
+        )
+    )
+    in_files = source.columns().groupBy("column_name").agg(F.count("*").alias("file_count"))
+    return in_files.join(measured, "column_name", "left").fillna(0)

@@ -73,6 +73,32 @@ def scan_csv_header(spark: SparkSession, sf_dir: str) -> DataFrame:
 SCAN_CSV_HEADER_SQL = f"SELECT * FROM {sql.REVIEWS}"
 
 
+def csv_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How complete and varied each column of the review files is, going by their own headers."""
+    path = table_path(sf_dir, "review_lines")
+    return jobs.profile_csv(spark, path, new_folder(spark, "csv"))
+
+
+CSV_COLUMN_PROFILE_SQL = """
+WITH split AS MATERIALIZED (
+    SELECT *, [nullif(trim(field, '"'), '')
+               FOR field IN regexp_extract_all(line || ';', '("[^"]*"|[^;]*);', 1)] AS f
+    FROM review_lines WHERE trim(line, ' ') <> ''),
+named AS MATERIALIZED (
+    SELECT file_name, line AS header, f AS names, unnest(list_distinct(f)) AS column_name
+    FROM (FROM split QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name))),
+counted AS (
+    SELECT column_name, f[list_position(names, column_name)] AS value, count(*) AS n
+    FROM split JOIN named USING (file_name) WHERE line <> header GROUP BY ALL)
+SELECT column_name, file_count, coalesce(sum(n), 0)::BIGINT AS record_count,
+       coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_count,
+       count(value) AS distinct_count,
+       first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
+       coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
+FROM (SELECT column_name, count(*) AS file_count FROM named GROUP BY ALL)
+LEFT JOIN counted USING (column_name) GROUP BY ALL"""
+
+
 def scan_adjacency_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The adjacency lines as a table of directed edges."""
     return jobs.load_edges(spark, table_path(sf_dir, "graph_lines"), new_folder(spark, "edges"))

@@ -9,6 +9,7 @@ from cinetally.functions.fields import ID, evaluated_once, fully_matches
 from cinetally.functions.tokens import pattern_tokens
 from cinetally.sources.lines import read_lines
 from cinetally.sources.rejects import Parsed, describe_lines
+from cinetally.storage.scratch import store
 
 _FEED = "graph_lines"
 
@@ -20,21 +21,21 @@ def parse_adjacency(lines: DataFrame) -> Parsed:
     """One ``src, dst`` row per listed edge, repeats and self-loops included.
 
     A line without neighbours gives one row with a null ``dst``, so that its node is not lost.
+    The lines are parsed once, into a stored table, because graph jobs read them several times.
     """
     line = F.col("line")
-    fits = fully_matches(line, _ADJACENCY_LINE)
-    ids = pattern_tokens(line, "[0-9]+").try_cast("array<bigint>")
-    edges = (
-        lines.where(fits)
-        .select(evaluated_once(ids).alias("ids"))
-        .selectExpr("ids[0] AS src", "explode_outer(slice(ids, 2, size(ids))) AS dst")
+    listed = pattern_tokens(line, "[0-9]+").try_cast("array<bigint>")
+    ids = evaluated_once(F.when(fully_matches(line, _ADJACENCY_LINE), listed))
+    table = store(lines.withColumn("ids", ids).withColumn("line", F.when(F.isnull("ids"), line)))
+    edges = table.where("ids IS NOT NULL").selectExpr(
+        "ids[0] AS src", "explode_outer(slice(ids, 2, size(ids))) AS dst"
     )
     status = F.when(line == "", "empty").otherwise("bad_value")
-    return Parsed(_FEED, edges, describe_lines(lines.where(~fits), _FEED, status))
+    return Parsed(_FEED, edges, describe_lines(table.where("line IS NOT NULL"), _FEED, status))
 
 
 def read_edges(
     spark: SparkSession, path: str, rejects: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The edges of adjacency files, after their malformed lines have been set aside."""
-    return parse_adjacency(read_lines(spark, path)).accept(rejects, strict)
+    return parse_adjacency(read_lines(spark, path)).accept(path, rejects, strict)

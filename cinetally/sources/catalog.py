@@ -62,6 +62,6 @@ def read_catalog(
     listings = read_if_typed(spark, path)
     if listings is not None:
         return current_entries(listings)
-    listings = parse_catalog(read_lines(spark, path), separator).accept(rejects, strict)
+    listings = parse_catalog(read_lines(spark, path), separator).accept(path, rejects, strict)
     # As a table, the entries are parsed once and Spark can tell whether to broadcast them.
     return store(current_entries(listings))

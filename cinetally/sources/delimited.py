@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.fields import FIELD_TYPES, FieldType, evaluated_once, literal_pattern
+from cinetally.operators.partitioning import spread
 from cinetally.sources.rejects import Parsed, describe_lines
+from cinetally.storage.scratch import store
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,25 @@ class Layout:
         rejected = describe_lines(lines.where(~self._fits(line)), self.feed, self.status(line))
         return Parsed(self.feed, self.rows(lines), rejected)
 
+    def parse_once(self, lines: DataFrame) -> Parsed:
+        """:meth:`parse` through a stored table, into which later filters on fields are pushed."""
+        line, is_valid = F.col("line"), F.col("status") == "valid"
+        kept = [name for name in lines.columns if name != "line"]
+        texts = evaluated_once(F.when(is_valid, self._split(line)))
+        table = store(
+            spread(lines)
+            .withColumn("status", self.status(line))
+            .withColumn("texts", texts)
+            .select(
+                *kept,
+                *(field.value(F.get("texts", field.position)) for field in self.fields),
+                "status",
+                F.when(~is_valid, line).alias("line"),
+            )
+        )
+        rejected = describe_lines(table.where(~is_valid), self.feed, F.col("status"))
+        return Parsed(self.feed, table.where(is_valid).drop("status", "line"), rejected)
+
     def status(self, line: Column) -> Column:
         """``valid``, ``empty``, ``short`` (too few fields) or ``bad_value``."""
         return (

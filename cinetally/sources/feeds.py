@@ -41,10 +41,21 @@ PURCHASES = Layout("purchase_lines", ",", (Field("customer_id", 0, ID), Field("a
 
 
 def read_feed(
-    spark: SparkSession, path: str, layout: Layout, rejects: str | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    rejects: str | None = None,
+    strict: bool = False,
+    *,
+    stored: bool = False,
+    full_names: bool = False,
 ) -> DataFrame:
-    """The typed rows of a feed, after its malformed lines have been set aside."""
-    return layout.parse(read_lines(spark, path)).accept(rejects, strict)
+    """The typed rows of a feed, after its malformed lines have been set aside.
+
+    ``stored`` parses each line only once, for jobs that read the rows several times.
+    """
+    parse = layout.parse_once if stored else layout.parse
+    return parse(read_lines(spark, path, full_names)).accept(path, rejects, strict)
 
 
 def read_ratings(

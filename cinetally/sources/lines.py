@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinetally.operators.partitioning import broadcast_if_small
+from cinetally.operators.partitioning import sized_for_join
+from cinetally.operators.ranking import running_total
 from cinetally.sources.tables import is_parquet, read_parquet
+from cinetally.storage.scratch import Workspace
 
 _SPLIT = ["file_path", "split_start"]
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``line`` of a file, folder or glob, blank lines included."""
+    """One row per ``line`` of a file, a folder with its subfolders or a glob, blanks included."""
     if is_parquet(spark, path):
         return _read_line_table(spark, path).select("line")
-    return spark.read.text(path).select(F.make_valid_utf8("value").alias("line"))
+    return with_origin(spark.read.text(path, recursiveFileLookup=True)).select("line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, full_names: bool = False) -> DataFrame:
     """Like :func:`read_text`, with ``line_no`` and, for text files, ``file_name``.
 
-    Text files are numbered from 1 without gaps as if they were joined in name order, which takes
-    one extra pass over them. A table of lines brings its own numbers and other columns.
+    Text files are numbered from 1 without gaps as if they were joined in the order of their paths.
+    ``full_names`` gives the whole path as the name, for jobs that must tell all files apart. A
+    table of lines brings its own numbers and other columns.
     """
     if is_parquet(spark, path):
         return _read_line_table(spark, path)
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        # By default Spark cuts files by the number of live cores. Both passes must cut alike,
-        # even if executors come or go between them.
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    return number_lines(with_origin(spark.read.text(path)))
+    text = with_origin(spark.read.text(path, recursiveFileLookup=True))
+    named = text.withColumn("file_name", F.col("file_path")) if full_names else text
+    return number_lines(Workspace(spark), named)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -45,28 +44,23 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame, per_file: bool = False) -> DataFrame:
-    """Add ``line_no`` to the output of :func:`with_origin`, without shuffling the lines.
+def number_lines(work: Workspace, text: DataFrame, per_file: bool = False) -> DataFrame:
+    """Add ``line_no`` to the output of :func:`with_origin`, reading the files only once.
 
     A task reads each split from start to end, so a line's number is its place in the task plus a
-    shift that is the same for its whole split. Only one row per split is collected.
+    shift that is the same for its whole split. The places are stored with the lines, because
+    another scan might cut the files differently. The shifts are a table of one row per split.
     """
-    placed = text.withColumn("place", F.monotonically_increasing_id())
-    splits = placed.groupBy(*_SPLIT).agg(F.min("place"), F.count("*")).collect()
-
-    shifts = []
-    next_line_no, current_file = 1, None
-    for file_path, split_start, first_place, line_count in sorted(splits):
-        if per_file and file_path != current_file:
-            next_line_no, current_file = 1, file_path
-        shift = next_line_no - first_place
-        shifts.append({"file_path": file_path, "split_start": split_start, "shift": shift})
-        next_line_no += line_count
-
-    schema = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "shift": pa.int64()})
-    by_split = text.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, schema))
-    return placed.join(broadcast_if_small(by_split, len(shifts)), _SPLIT, "left").select(
-        (F.col("place") + F.col("shift")).alias("line_no"), "file_name", "line"
+    placed = work.store(text.withColumn("place", F.monotonically_increasing_id()))
+    splits = placed.groupBy(*_SPLIT).agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    if per_file:
+        so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
+        splits = splits.withColumn("running_total", so_far)
+    else:
+        splits = running_total(splits, _SPLIT, "size")
+    shifts = splits.selectExpr(*_SPLIT, "running_total - size - first + 1 AS shift")
+    return placed.join(sized_for_join(shifts), _SPLIT, "left").selectExpr(
+        "place + shift AS line_no", "file_name", "line"
     )
 
 

@@ -10,13 +10,14 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cinetally.sources.tables import TablePath
 from cinetally.storage import files, scratch
 
 log = logging.getLogger(__name__)
 
 
 class MalformedInputError(ValueError):
-    """A job in strict mode met a malformed line."""
+    """A job in strict mode met a malformed line, or a feed has nothing but such lines."""
 
 
 def describe_lines(lines: DataFrame, feed: str, status: Column) -> DataFrame:
@@ -39,11 +40,14 @@ class Parsed:
     rows: DataFrame
     rejected: DataFrame
 
-    def accept(self, rejects: str | None = None, strict: bool = False) -> DataFrame:
-        """Set the malformed lines aside and return the typed rows.
+    def accept(self, source: str, rejects: str | None = None, strict: bool = False) -> DataFrame:
+        """Set the malformed lines of the feed at ``source`` aside and return the typed rows.
 
         The lines go to a new ``run=...`` partition of the Parquet table ``rejects``, so several
         feeds and reruns can share one table. By default that table is in the shared folder.
+
+        A source without a single valid line is surely not this feed, and fails the job even if it
+        is not ``strict``. Only a standard table is known to be the right one whatever it holds.
         """
         table = rejects or scratch.new_folder(self.rows.sparkSession, "rejects")
         run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -59,5 +63,7 @@ class Parsed:
             summary = f"{count} malformed {self.feed} lines, from line {first} on, are in {folder}"
             if strict:
                 raise MalformedInputError(summary)
+            if not isinstance(source, TablePath) and self.rows.isEmpty():
+                raise MalformedInputError(f"{source} has no valid line: {summary}")
             log.info(summary)
         return self.rows

@@ -1,14 +1,12 @@
-"""Hotel reviews: semicolon CSV with optional double quotes and a header in every file."""
+"""Hotel reviews: semicolon CSV whose columns are found by the header of each file."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.fields import evaluated_once
 from cinetally.operators.partitioning import sized_for_join
+from cinetally.sources import headed
 
 # The standard header's names in file order, with the columns that they become.
 STANDARD_HEADER = {
@@ -21,63 +19,34 @@ STANDARD_HEADER = {
     "Comment": "review_text",
 }
 _HEADER_START = "Review id;"
-
-# A field and its closing semicolon: either quoted, with "" for a quote, or plain.
-_FIELD = r'("(?:[^"]++|"")*+"|[^;]*+);'
-
-
-def _raw_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD), 1)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.like('"%"'), inside).otherwise(field), F.lit(""))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
-    return lines.where((F.trim(line) != "") & ~line.startswith(_HEADER_START))
-
-
-def _pick(records: DataFrame, positions: dict[str, Column | int]) -> DataFrame:
-    fields = records.withColumn("fields", evaluated_once(_raw_fields(F.col("line"))))
-    values = [_unquoted(F.get("fields", at)).alias(name) for name, at in positions.items()]
-    return fields.select("line_no", *values)
+_LEAST_HEADINGS = 2
 
 
 def parse_reviews(lines: DataFrame) -> DataFrame:
     """``line_no`` and the seven standard columns, all strings; empty or missing fields are null."""
-    return _pick(_records(lines), {name: at for at, name in enumerate(STANDARD_HEADER.values())})
+    return select_by_header(lines, *STANDARD_HEADER)
 
 
 def select_by_header(lines: DataFrame, *headings: str) -> DataFrame:
     """``line_no`` and the columns under ``headings``, wherever each file's header puts them.
 
-    This also reads exports with further columns or another column order. A file whose first line
-    does not hold all the headings is taken to have the standard layout.
+    This also reads exports with fewer or further columns, or in another order. A file whose first
+    line does not name two known columns is taken to have no header and the standard layout.
     """
-    names = [STANDARD_HEADER[heading] for heading in headings]
-    headers = sized_for_join(_file_headers(lines, headings))
-    records = _records(lines).join(headers, "file_name", "left")
-    positions = {
-        name: F.coalesce(f"{name}_at", F.lit(list(STANDARD_HEADER).index(heading)))
-        for name, heading in zip(names, headings)
-    }
-    return _pick(records.where("line_no IS DISTINCT FROM header_line_no"), positions)
-
-
-def _file_headers(lines: DataFrame, headings: tuple[str, ...]) -> DataFrame:
-    """For each file that opens with all ``headings``: ``header_line_no`` and ``<column>_at``."""
-    line = F.col("line")
-    mentions_all = reduce(Column.__and__, (line.contains(heading) for heading in headings))
-    found = F.when(mentions_all, F.transform(_raw_fields(line), lambda f: F.btrim(f, F.lit('"'))))
+    if "file_name" not in lines.columns:
+        lines = lines.withColumn("file_name", F.lit(""))
+    known = F.array_intersect("names", F.lit([*STANDARD_HEADER, *headings]))
+    places = F.array(*map(headed.position_of, headings)).alias("places")
+    headers = headed.file_headers(lines).where(F.size(known) >= _LEAST_HEADINGS)
+    records = (
+        headed.filled_lines(lines)
+        .where(~F.col("line").startswith(_HEADER_START))
+        .join(sized_for_join(headers.select("file_name", "header", places)), "file_name", "left")
+        .where("line IS DISTINCT FROM header")
+    )
+    usual = {heading: at for at, heading in enumerate(STANDARD_HEADER)}
     positions = {
-        f"{STANDARD_HEADER[heading]}_at": F.array_position(found, heading).cast("int") - 1
-        for heading in headings
+        STANDARD_HEADER.get(name, name): F.coalesce(F.get("places", at), F.lit(usual.get(name, -1)))
+        for at, name in enumerate(headings)
     }
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_line_no"),
-        *(F.min_by(position, "line_no").alias(name) for name, position in positions.items()),
-    )
-    return first_lines.where(" AND ".join(f"{name} >= 0" for name in positions))
+    return headed.pick(records, positions)

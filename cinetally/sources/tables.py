@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.storage import files
 
+_PARQUET_MARK = b"PAR1"
+
 _LINES = "line_no bigint, line string"
 _FILE_LINES = "line_no bigint, file_name string, line string"
 
@@ -40,10 +42,16 @@ def table_path(data_dir: str, name: str) -> TablePath:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names Parquet data rather than text files."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Whether ``path`` holds Parquet rather than text, by the content of its first data file.
+
+    That file may lie at any depth, as in a partitioned table. Only without one does the name count.
+    """
+    if isinstance(path, TablePath):
         return True
-    return files.any_match(spark, files.join(path, "*.parquet"))
+    sample = files.first_data_file(spark, path)
+    if sample is None:
+        return path.rstrip("/").endswith(".parquet")
+    return files.outer_bytes(spark, sample, len(_PARQUET_MARK)) == (_PARQUET_MARK, _PARQUET_MARK)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

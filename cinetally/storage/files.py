@@ -33,10 +33,39 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a Hadoop glob pattern."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """A non-empty file at or anywhere below a path or glob, skipping the names that Spark hides."""
     file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+
+    def search(entries) -> str | None:
+        for entry in entries:
+            if entry.isDirectory():
+                listed = file_system.listStatus(entry.getPath())
+                if found := search(x for x in listed if x.getPath().getName()[0] not in "._"):
+                    return found
+            elif entry.getLen() and entry.getPath().getName()[0] not in "._":
+                return entry.getPath().toString()
+        return None
+
+    return search(file_system.globStatus(location) or [])
+
+
+def outer_bytes(spark: SparkSession, path: str, count: int) -> tuple[bytes, bytes]:
+    """The first and the last ``count`` bytes of a file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        first = bytes(stream.readNBytes(count))
+        stream.seek(max(file_system.getFileStatus(location).getLen() - count, 0))
+        return first, bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
 def touch(spark: SparkSession, path: str) -> None:

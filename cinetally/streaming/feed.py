@@ -14,6 +14,7 @@ from cinetally.sources.delimited import Layout
 from cinetally.sources.lines import number_lines, with_origin
 from cinetally.sources.tables import is_parquet, read_parquet
 from cinetally.storage import files
+from cinetally.storage.scratch import Workspace
 from cinetally.storage.versioned import VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,10 +49,11 @@ class FeedStream:
     ) -> None:
         self._spark, self._output, self._pace = spark, output, pace
         reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+        source = path if files.is_folder(spark, path) else _as_glob(path)
         if is_parquet(spark, path):
-            self._raw = reader.schema(read_parquet(spark, path).schema).parquet(_as_source(path))
+            self._raw = reader.schema(read_parquet(spark, path).schema).parquet(source)
         else:
-            self._raw = with_origin(reader.text(_as_source(path)))
+            self._raw = with_origin(reader.text(source, recursiveFileLookup=True))
         self._layout = layout if "line" in self._raw.columns else None
         self._rejects = rejects_table(spark, output)
 
@@ -87,10 +89,12 @@ class FeedStream:
 
     def _parsing(self, handle: BatchHandler) -> BatchHandler:
         def parse_and_handle(batch: DataFrame, batch_no: int) -> None:
-            lines = batch if "line_no" in batch.columns else number_lines(batch, per_file=True)
-            parsed = self._layout.parse(lines)
-            self._rejects.append(parsed.rejected, batch_no)
-            handle(parsed.rows, batch_no)
+            with Workspace(self._spark) as work:
+                is_numbered = "line_no" in batch.columns
+                lines = batch if is_numbered else number_lines(work, batch, per_file=True)
+                parsed = self._layout.parse(lines)
+                self._rejects.append(parsed.rejected, batch_no)
+                handle(parsed.rows, batch_no)
 
         return handle if self._layout is None else parse_and_handle
 
@@ -130,7 +134,7 @@ def rejects_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, files.join(output, "rejects"))
 
 
-def _as_source(path: str) -> str:
+def _as_glob(path: str) -> str:
     """Spark streams a folder or a glob but not one file, so make the last name a glob of itself."""
     folder, slash, name = path.rstrip("/").rpartition("/")
     return f"{folder}{slash}{{{name}}}"

@@ -6,6 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cinetally.jobs import loading
+from cinetally.jobs.ratings import ratings_histogram
+from cinetally.jobs.text import word_count_normalized
 from cinetally.sources import feeds, sinks
 from cinetally.sources.adjacency import parse_adjacency
 from cinetally.sources.catalog import read_catalog
@@ -13,9 +16,19 @@ from cinetally.sources.delimited import Field, Layout
 from cinetally.sources.lines import read_lines
 from cinetally.sources.rejects import MalformedInputError
 from cinetally.sources.reviews import parse_reviews, select_by_header
-from tests.helpers import frame, lines_frame, settings, tuples, write_lines, written_lines
+from tests.helpers import (
+    assert_same_table,
+    frame,
+    lines_frame,
+    settings,
+    tuples,
+    write_lines,
+    written_lines,
+)
 from tests.odd_tables import REVIEW_HEADER
 
+SPLIT_COUNT = "spark.sql.files.minPartitionNum"
+
 
 def test_lines_are_numbered_across_splits_and_files_in_name_order(spark, tmp_path):
     lines = ["" if n % 50 == 0 else f"line {n} " + "x" * (n % 31) for n in range(900)]
@@ -101,6 +114,55 @@ def test_review_columns_are_found_by_each_files_own_header(spark, tmp_path):
     assert sorted(tuples(reviews)) == [(2, "Grand", "Family"), (4, "Lodge", "Alone")]
 
 
+def test_reviews_load_by_reordered_extra_and_quoted_headings(spark, tmp_path):
+    write_lines(tmp_path / "in/1/r.csv", ["Hotel name;Traveler type;Score", "Grand;Family;5"])
+    write_lines(tmp_path / "in/2/r.csv", ["", 'Pool;"Score";Review id', "NO;3;R2"])
+    assert sorted(tuples(loading.load_reviews(spark, f"{tmp_path}/in", f"{tmp_path}/out"))) == [
+        (2, None, None, "5", None, "Family", "Grand", None),
+        (5, "R2", None, "3", None, None, None, None),
+    ]
+
+
+def test_files_of_any_layout_are_loaded_and_profiled(spark, tmp_path):
+    write_lines(tmp_path / "in/a.csv", ['"a;b";;c.d;c.d', "y;-;1;2", '"a;b";;c.d;c.d', 'x;;""'])
+    write_lines(tmp_path / "in/b.csv", ["C.d;c.d", "7;1;beyond"])
+    write_lines(tmp_path / "in/c.csv", ["line_no"])
+    assert sorted(tuples(loading.profile_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out"))) == [
+        ("C.d", 1, 1, 0, 1, "7", 1),
+        ("a;b", 1, 2, 0, 2, "x", 1),
+        ("c.d", 2, 3, 1, 1, "1", 2),
+        ("line_no", 1, 0, 0, 0, None, 0),
+    ]
+    table = spark.read.parquet(f"{tmp_path}/out")
+    assert table.columns == ["line_no", "a;b", "c.d", "C.d_", "line_no_"]
+    assert sorted(row[:4] for row in tuples(table)) == [
+        (2, "y", "1", None),
+        (4, "x", None, None),
+        (6, None, "1", "7"),
+    ]
+
+
+def test_partitioned_parquet_is_read_like_flat(spark, odd_dir, tmp_path):
+    for name, job in [("ratings", ratings_histogram), ("book_lines", word_count_normalized)]:
+        flat, nested = f"{odd_dir}/{name}.parquet", str(tmp_path / name)
+        rows = spark.read.parquet(flat).selectExpr("*", "2023 AS y", "pmod(hash(*), 2) AS m")
+        rows.write.partitionBy("y", "m").parquet(nested)
+        assert_same_table(job(spark, nested).toArrow(), job(spark, flat).toArrow())
+
+
+def test_a_feed_without_a_valid_line_fails_but_an_empty_one_does_not(spark, tmp_path):
+    with pytest.raises(MalformedInputError, match="no valid line"):
+        feeds.read_ratings(spark, write_lines(tmp_path / "commas.parquet", ["PAR1", "1,2,5"]))
+    assert feeds.read_ratings(spark, write_lines(tmp_path / "empty", [])).isEmpty()
+
+
+def test_line_numbers_neither_change_nor_depend_on_the_session(spark, tmp_path):
+    numbered = read_lines(spark, write_lines(tmp_path / "a.txt", range(1, 2001)))
+    assert spark.conf.get(SPLIT_COUNT, None) is None
+    with settings(spark, {SPLIT_COUNT: 7, "spark.sql.files.openCostInBytes": 1}):
+        assert numbered.where("line_no = line").count() == 2000
+
+
 def test_csv_reads_back_as_written(spark, tmp_path):
     values = [(" padded ", 1), ('a,"b" \\', 2), (None, 3), ("#4", 4), ("é;", None)]
     rows, folder = frame(spark, values, "`Hotel name` string, count bigint"), tmp_path / "out"
