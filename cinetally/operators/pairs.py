@@ -11,16 +11,22 @@ and only partial sums reach the next shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import math
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators.partitioning import broadcast_if_small, task_count
+from cinetally.operators.partitioning import broadcast_if_small, shuffle_width, task_count
 from cinetally.storage.scratch import checkpoint_counted
 
 BLOCK_SIZE = 128
 
 _LEAST_PAIRS_PER_TASK = 50_000
-_MOST_PAIRS_PER_TASK = 300_000
+_MOST_PAIRS_PER_TASK = 20_000_000
+
+# Small tasks keep their partial sums in the processor's cache, but their number must stay moderate.
+_FAST_PAIRS_PER_TASK = 300_000
+_MOST_FAST_WAVES = 8
 
 
 def pair_up(
@@ -32,31 +38,57 @@ def pair_up(
     least one such row are formed, and the work shrinks accordingly. ``rows`` is read several
     times, so it should be a stored table or a checkpoint.
     """
+    # Without a lead, two different blocks meet in only one of their two orders.
+    formed_once = f"NOT {lead}_b" if lead else "block_a < block_b"
+    wanted = f"{member}_a < {member}_b OR ({member}_a > {member}_b AND {formed_once})"
+    return pair_where(rows, group, member, wanted, lead, block_size)
+
+
+def pair_where(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    condition: str,
+    lead: str | None,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """:func:`pair_up` for the pairs of a lead row ``a`` and any row ``b`` that meet ``condition``.
+
+    The sides are swapped afterwards where that puts the smaller member first.
+    """
     blocked, pair_count = _with_block_counts(rows, group, lead, block_size)
-    tasks = task_count(rows.sparkSession, pair_count, _LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK)
+    tasks = _tasks_for(rows.sparkSession, pair_count)
     carried = [name for name in rows.columns if name != group]
-    tile = [group, "block_a", "block_b"]
+    tile, own = [group, "block_a", "block_b"], f"int(pmod(xxhash64({member}), block_count))"
 
-    def tiled(source: DataFrame, side: str, other: str) -> DataFrame:
+    def tiled(source: DataFrame, side: str, other: str, first: str, last: str) -> DataFrame:
         return source.selectExpr(
             group,
-            f"int(pmod(xxhash64({member}), block_count)) AS block_{side}",
-            f"explode(sequence(0, block_count - 1)) AS block_{other}",
+            f"{own} AS block_{side}",
+            f"explode(sequence({first}, {last})) AS block_{other}",
             *(f"{name} AS {name}_{side}" for name in carried),
         ).repartition(tasks, *tile)
 
-    left = tiled(blocked.where(lead) if lead else blocked, "a", "b")
-    joined = left.join(tiled(blocked, "b", "a").hint("merge"), tile).drop("block_a", "block_b")
+    top = "block_count - 1"
+    left = tiled(blocked.where(lead or "true"), "a", "b", "0" if lead else own, top)
+    right = tiled(blocked, "b", "a", "0", top if lead else own)
     in_order = f"{member}_a < {member}_b"
-    if lead is None:
-        return joined.where(in_order)
-    return joined.where(f"{in_order} OR ({member}_a > {member}_b AND NOT {lead}_b)").selectExpr(
-        group,
-        *(f"if({in_order}, {name}_a, {name}_b) AS {name}_a" for name in carried),
-        *(f"if({in_order}, {name}_b, {name}_a) AS {name}_b" for name in carried),
+    return (
+        left.join(right.hint("merge"), tile)
+        .where(condition)
+        .selectExpr(
+            group,
+            *(f"if({in_order}, {name}_a, {name}_b) AS {name}_a" for name in carried),
+            *(f"if({in_order}, {name}_b, {name}_a) AS {name}_b" for name in carried),
+        )
     )
 
 
+def _tasks_for(spark: SparkSession, pairs: float) -> int:
+    fast = min(math.ceil(pairs / _FAST_PAIRS_PER_TASK), _MOST_FAST_WAVES * shuffle_width(spark))
+    return max(fast, task_count(spark, pairs, _LEAST_PAIRS_PER_TASK, _MOST_PAIRS_PER_TASK))
+
+
 def _with_block_counts(
     rows: DataFrame, group: str, lead: str | None, block_size: int
 ) -> tuple[DataFrame, float]:

@@ -7,15 +7,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.pairs import pair_up
-from cinetally.operators.partitioning import lookup, spread
+from cinetally.operators.pairs import pair_up, pair_where
+from cinetally.operators.partitioning import lookup, sized_for_join, spread
 from cinetally.operators.ratings import identified
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.matrix import PAIR, stored_cells
 from cinetally.operators.similarity.sums import Thresholds
 from cinetally.storage.scratch import checkpoint
 
-_HASH_RANGE = 2**20
+SAMPLE_SIZE = 42
+
+_HASH_RANGE = 2**40
 
 # Audiences of up to 1,024 users are kept whole; larger ones give overlaps within about 0.02.
 _AUDIENCE_SKETCH_BITS = 10
@@ -25,35 +27,50 @@ def estimate_similar_pairs(
     ratings: DataFrame,
     wanted: Thresholds = Thresholds(score=0.98, support=100),
     reported: Thresholds = Thresholds(score=0.974, support=75),
-    sample_size: int = 60,
+    sample_size: int = SAMPLE_SIZE,
     seed: int = 0,
 ) -> DataFrame:
     """``item_a, item_b, est_score, est_support`` for the strongly similar pairs, from a sample.
 
-    The aim is to find nearly all pairs above ``wanted``. Those whose estimates exceed the somewhat
-    lower ``reported`` are returned. Films that cannot reach the wanted support are left out, and
-    co-ratings are drawn at the rate that leaves ``sample_size`` of them to a pair with just that
-    support. The saving thus grows with the support asked for: at 1,000, one in 17 is formed.
-
-    A co-rating is drawn when either of its cells is. Cells with repeats are always drawn, because
-    a single one of them can dominate a pair.
+    The aim is to find nearly all pairs above ``wanted``. Those whose estimates from
+    :func:`sample_co_ratings` exceed the somewhat lower ``reported`` are returned.
     """
-    pair_rate = min(1.0, sample_size / max(wanted.support, 1))
-    cell_rate = 1 - math.sqrt(1 - pair_rate)
-    draw = F.pmod(F.xxhash64("user_id", "item", F.lit(seed)), _HASH_RANGE) / _HASH_RANGE
-    cells = stored_cells(ratings, min_support=wanted.support).withColumn(
-        "drawn", (F.col("n") > 1) | (draw < cell_rate)
-    )
     return (
-        pair_up(cells, "user_id", "item", lead="drawn")
+        sample_co_ratings(ratings, wanted.support, sample_size, seed)
         .groupBy(*PAIR)
-        .agg(*sums.pair_sums(weight=f"if(n_a > 1 OR n_b > 1, 1D, {1 / pair_rate}D)"))
+        .agg(*sums.pair_sums(weight="1 / greatest(rate_a, rate_b)"))
         .select(*PAIR, sums.score(), F.rint("support").cast("bigint").alias("support"))
         .where(reported.met())
         .toDF(*PAIR, "est_score", "est_support")
     )
 
 
+def sample_co_ratings(
+    ratings: DataFrame, min_support: int, sample_size: int = SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
+    """Paired cells, each pair drawn with the probability ``greatest(rate_a, rate_b)``.
+
+    Films that cannot reach ``min_support`` are left out. A pair is formed if the cell of its less
+    popular film is drawn, at the rate that leaves ``sample_size`` co-ratings to a pair with just
+    that support. But two films of n raters among u users share about n * n / u by chance alone.
+    Where half of that is more, the rate falls accordingly. So beyond some size, more users add no
+    more pairs. Cells with repeats are always drawn, because one of them can dominate a pair.
+    """
+    cells = stored_cells(ratings, min_support=min_support)
+    user_count = identified(ratings).agg(F.approx_count_distinct("user_id")).scalar()
+    by_chance = F.pow("count", 2) / user_count / 2
+    rate = F.least(F.lit(1.0), sample_size / F.greatest(by_chance, F.lit(max(min_support, 1))))
+    rates = cells.groupBy("item").count().select("item", rate.alias("rate"))
+    draw = F.pmod(F.xxhash64("user_id", "item", F.lit(seed)), _HASH_RANGE) / _HASH_RANGE
+    rated = (
+        cells.join(sized_for_join(rates), "item")
+        .withColumn("rate", F.expr("if(n > 1, 1D, rate)"))
+        .withColumn("drawn", draw < F.col("rate"))
+    )
+    decides = "rate_a > rate_b OR (rate_a = rate_b AND item_a < item_b)"
+    return pair_where(rated, "user_id", "item", decides, lead="drawn")
+
+
 def estimate_audience_overlap(
     ratings: DataFrame,
     min_overlap: float = 0.42,
