@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ranking import Order, number_rows, running_total
+from cinetally.storage.scratch import store
 
 _MONEY = "decimal(28,2)"
 
@@ -48,20 +50,32 @@ def spend_quantiles(
     Each estimate is one of the measure's n values, at most ``rank_error * n`` positions away from
     the true one. It comes from mergeable summaries, so the values are never sorted as a whole.
     """
-
-    def estimate(values: DataFrame, column: str, measure: str) -> DataFrame:
-        fractions = [percent / 100 for percent in percents]
-        amounts = F.percentile_approx(column, fractions, int(1 / rank_error))
-        return (
-            values.agg(amounts.alias("amounts"))
-            .select(F.posexplode("amounts").alias("position", "amount"))
-            .select(
-                F.lit(measure).alias("measure"),
-                F.lit(list(percents))[F.col("position")].alias("pct"),
-                F.col("amount").cast(_MONEY).alias("est_amount"),
-            )
+    amounts = purchases.selectExpr("'purchase' AS measure", f"CAST(amount AS {_MONEY}) AS amount")
+    values = store(amounts.union(totals_by_customer(purchases).selectExpr("'customer'", "total")))
+    rounded, fractions = F.col("amount").cast("double"), [percent / 100 for percent in percents]
+    sketched = values.groupBy("measure").agg(
+        F.percentile_approx(rounded, fractions, int(1 / rank_error)).alias("estimates")
+    )
+    # The summaries hold doubles, and very large amounts a few cents apart round to the same one.
+    # So the amounts that round to an estimate are counted one by one, and the rest between them.
+    bands = (
+        values.join(sized_for_join(sketched), "measure")
+        .groupBy(
+            "measure",
+            "estimates",
+            sum((F.col("estimates")[at] < rounded).cast("int") for at in range(len(percents))),
+            F.when(F.array_contains("estimates", rounded), F.col("amount")),
         )
-
-    return estimate(purchases, "amount", "purchase").unionByName(
-        estimate(totals_by_customer(purchases), "total", "customer")
+        .agg(F.min("amount").alias("amount"), F.count("*").alias("size"))
+    )
+    of_measure = Window.partitionBy("measure")
+    reached = F.sum("size").over(of_measure.orderBy("amount")) / F.sum("size").over(of_measure)
+    first_reaching = F.min(F.when(100 * F.col("reached") >= F.col("pct"), F.col("amount")))
+    return (
+        bands.withColumn("reached", reached)
+        .select("measure", "amount", "reached", F.posexplode("estimates").alias("at", "estimate"))
+        .where(rounded == F.col("estimate"))
+        .withColumn("pct", F.lit(list(percents))[F.col("at")])
+        .groupBy("measure", "pct")
+        .agg(F.coalesce(first_reaching, F.max("amount")).alias("est_amount"))
     )

@@ -3,11 +3,17 @@
 import bisect
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
+from cinetally.operators.pairs import pair_up
+from cinetally.operators.purchases import spend_quantiles
+from cinetally.operators.similarity.approximate import sample_co_ratings
+from cinetally.operators.similarity.matrix import stored_cells
 from cinetally.plans import common_sql, graph, purchases, ratings, similarity, text
-from tests.helpers import sql_tuples, tuples
+from cinetally.plans.inputs import site_ratings
+from tests.helpers import frame, sql_tuples, tuples
 
 AUDIENCES = "SELECT user_id, item_id FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL"
 
@@ -63,6 +69,27 @@ def test_spend_quantiles(spark, data_dir):
             assert first - slack <= len(values) * percent / 100 <= last + slack
 
 
+def test_spend_quantiles_are_real_amounts_where_doubles_lose_the_cents(spark):
+    totals = [301 * Decimal("999999999999.99") + Decimal(n) / 100 for n in range(20)]
+    rows = frame(spark, list(enumerate(totals)), "customer_id bigint, amount decimal(18,2)")
+    estimates = spend_quantiles(rows, (10, 50, 99)).where("measure = 'customer'").drop("measure")
+    assert sorted(tuples(estimates)) == [(10, totals[1]), (50, totals[9]), (99, totals[19])]
+
+
+def test_far_fewer_pairs_are_formed_than_for_the_exact_answer(spark, medium_dir):
+    rated = site_ratings(spark, medium_dir)
+    exact = pair_up(stored_cells(rated, min_support=100), "user_id", "item").count()
+    assert sample_co_ratings(rated, min_support=100).count() < 0.45 * exact
+
+
+def test_more_users_add_no_more_sampled_pairs(spark):
+    def pairs_formed(user_count):
+        cells = spark.range(10 * user_count).selectExpr("id div 10", "id % 10", "4D")
+        return sample_co_ratings(cells.toDF("user_id", "item_id", "rating"), 100).count()
+
+    assert pairs_formed(20_000) < 1.3 * pairs_formed(1_000) < 45 * 150
+
+
 def test_similar_pairs(spark, data_dir):
     exact = by_pair(sql_tuples(data_dir, similarity.ITEM_COSINE_SIMILARITY_SQL))
     reported = by_pair(tuples(similarity.approx_similar_pairs(spark, data_dir)))
