@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,10 +12,16 @@ def nodes(edges: DataFrame) -> DataFrame:
     return ends.where("node_id IS NOT NULL").distinct()
 
 
-def out_degrees(edges: DataFrame) -> DataFrame:
-    """``node_id, out_edges`` for the nodes that have an outgoing edge; repeats count."""
-    linked = edges.where("dst IS NOT NULL")
-    return linked.groupBy(F.col("src").alias("node_id")).agg(F.count("*").alias("out_edges"))
+def out_degrees(edges: DataFrame, *extra: Column) -> DataFrame:
+    """``node_id, out_edges`` and any ``extra`` aggregates, for the nodes that have such edges."""
+    by_source = edges.where("dst IS NOT NULL").groupBy(F.col("src").alias("node_id"))
+    return by_source.agg(F.count("*").alias("out_edges"), *extra)
+
+
+def links(edges: DataFrame) -> DataFrame:
+    """``src < dst`` once for every two nodes that have an edge in either direction."""
+    ordered = edges.where("src != dst").select(F.least("src", "dst"), F.greatest("src", "dst"))
+    return ordered.toDF("src", "dst").distinct()
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.graph.degrees import out_degrees
-from cinetally.operators.partitioning import broadcast_if_small, task_count
+from cinetally.operators.partitioning import broadcast_if_small, fits_broadcast, task_count
 from cinetally.storage.scratch import checkpoint, checkpoint_measured
 
 SLICE_SIZE = 100_000
@@ -23,13 +23,20 @@ class Routes:
     of a hub, a node with more than ``slice_size`` of them, are hashed into slices that go to
     different tasks, and the hub's value is copied to each slice. Lost cache blocks are recomputed.
     Repeated edges are merged by adding up their ``weight``, which is 1 unless the edges carry one.
+    ``fingerprint`` tells graphs apart, whatever the order of their edges.
     """
 
     def __init__(self, edges: DataFrame, slice_size: int = SLICE_SIZE) -> None:
         is_hub = F.col("out_edges") > slice_size
-        self.out_degrees, size = checkpoint_measured(
-            out_degrees(edges), edges=F.sum("out_edges"), hubs=F.count_if(is_hub)
+        checksum = F.sum(F.shiftright(F.xxhash64("src", "dst"), 32)).alias("checksum")
+        degrees, size = checkpoint_measured(
+            out_degrees(edges, checksum),
+            edges=F.sum("out_edges"),
+            hubs=F.count_if(is_hub),
+            checksum=F.bit_xor(F.xxhash64("node_id", "checksum")),
         )
+        self.out_degrees = degrees.drop("checksum")
+        self.fingerprint = f"{size['edges'] or 0}_{(size['checksum'] or 0) % 2**64:016x}"
         self._tasks = task_count(
             edges.sparkSession, size["edges"] or 0, _LEAST_EDGES_PER_TASK, _MOST_EDGES_PER_TASK
         )
@@ -43,12 +50,11 @@ class Routes:
             self._hubs = broadcast_if_small(hubs, size["hubs"])
             self._key.append("slice")
             linked = self._sliced(linked, "pmod(xxhash64(dst), slices)")
-        self._edges = (
-            linked.groupBy(*self._key, "dst")
-            .agg(F.sum("weight").alias("weight"))
-            .repartition(self._tasks, *self._key)
-            .sortWithinPartitions(*self._key)
-        )
+            # Only a hub can repeat one edge often enough to make it a hot key.
+            of_hubs = _merged(linked.where("slices > 1"), self._key)
+            linked = linked.where("slices = 1").select(of_hubs.columns).union(of_hubs)
+        placed = linked.repartition(self._tasks, *self._key)
+        self._edges = _merged(placed, self._key).sortWithinPartitions(*self._key)
 
     def __enter__(self) -> Routes:
         self._edges.persist(StorageLevel.MEMORY_AND_DISK).count()
@@ -60,10 +66,20 @@ class Routes:
     def send(self, nodes: DataFrame) -> DataFrame:
         """Join rows keyed by ``node_id`` to each distinct ``dst``, with the edge's ``weight``."""
         if self._hubs is not None:
-            nodes = self._sliced(nodes, "explode(sequence(0L, slices - 1))")
+            nodes = self._sliced(nodes, "explode(sequence(0L, slices - 1))").drop("slices")
         placed = nodes.repartition(self._tasks, *self._key).hint("merge")
         return self._edges.join(placed, self._key).drop("slice")
 
+    def send_measured(self, nodes: DataFrame, count: int, payload_bytes: int = 0) -> DataFrame:
+        """:meth:`send` for rows of a known size, which are broadcast if they are few."""
+        if not fits_broadcast(nodes, count, payload_bytes):
+            return self.send(nodes)
+        return self._edges.join(F.broadcast(nodes), "node_id").drop("slice")
+
     def _sliced(self, rows: DataFrame, slice_expression: str) -> DataFrame:
         counted = rows.join(self._hubs, "node_id", "left").fillna(1, ["slices"])
-        return counted.selectExpr(*rows.columns, f"{slice_expression} AS slice")
+        return counted.selectExpr(*rows.columns, "slices", f"{slice_expression} AS slice")
+
+
+def _merged(edges: DataFrame, key: list[str]) -> DataFrame:
+    return edges.groupBy(*key, "dst").agg(F.sum("weight").alias("weight"))

@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.graph.routes import Routes
 from cinetally.operators.ranking import top_k
+from cinetally.storage import files
 from cinetally.storage.scratch import checkpoint, checkpoint_counted, new_folder
 from cinetally.storage.versioned import VersionedTable
 
 MAX_DEPTH = 10
 
 _MASK_BITS = 64
+_MARKER = "_SEARCH_"
 
 log = logging.getLogger(__name__)
 
@@ -36,43 +38,65 @@ def breadth_first(
     The search ends early at a level that is empty or holds ``target``.
 
     Each level is written to the folder ``progress`` once it is complete. Another call for the same
-    graph, source and folder goes on after the last one.
+    graph, source and folder goes on after the last one; any other search there is refused.
     """
     spark = routes.out_degrees.sparkSession
-    levels = VersionedTable(spark, progress or new_folder(spark, "search"))
-    start = spark.range(source, source + 1, numPartitions=1).selectExpr(
-        "id AS node_id", "0 AS distance", "0L AS directions", *["array(id) AS path"] * with_paths
-    )
+    if progress is not None:
+        _claim(spark, progress, f"{source}_{with_paths:d}_{routes.fingerprint}")
+    levels = VersionedTable(spark, progress or new_folder(spark, "search"), compact_after=None)
     depth = levels.latest_version()
     if depth is None:
+        start = spark.range(source, source + 1, numPartitions=1).selectExpr(
+            "id AS node_id", "0 AS distance", "0L AS directions", *["array(id) path"] * with_paths
+        )
         levels.append(start, version=0)
         depth, level = 0, {"size": 1, "hits": int(source == target)}
-    elif levels.read_change(0).first() != start.first():
-        raise ValueError(f"{progress} holds the progress of another search")
     else:
         level = levels.read_change(depth).agg(*_level_measures(target)).first()
 
     while depth < max_depth and level["size"] and not level["hits"]:
-        arrivals = expand(routes, levels.read_change(depth))
+        path_bytes = with_paths * level["size"] * (depth + 1) * 8
+        arrivals = _arrivals(
+            routes.send_measured(levels.read_change(depth), level["size"], path_bytes)
+        )
         unseen = arrivals.join(levels.read().select("node_id"), "node_id", "left_anti")
         measured = Observation()
         depth += 1
         levels.append(unseen.observe(measured, *_level_measures(target)), depth)
         level = measured.get
-        log.info("search from %d, level %d: %d new nodes", source, depth, level["size"])
+        news = source, depth, level["size"], level["edges"] or 0
+        log.info("search from %d, level %d: %d new nodes, reached over %d edges", *news)
     return levels.read(max_depth)
 
 
+def _claim(spark: SparkSession, progress: str, search: str) -> None:
+    """Mark a folder as that of one search, unless it is another's."""
+    marker = f"{_MARKER}{search}"
+    found = [path.split("/")[-1] for path in files.glob(spark, files.join(progress, "*"))]
+    if marker not in found:
+        if found:
+            raise ValueError(f"{progress} holds the progress of another search")
+        files.touch(spark, files.join(progress, marker))
+
+
 def _level_measures(target: int | None) -> list[Column]:
-    return [F.count("*").alias("size"), F.count_if(F.col("node_id") == target).alias("hits")]
+    return [
+        F.count("*").alias("size"),
+        F.count_if(F.col("node_id") == target).alias("hits"),
+        F.sum("directions").alias("edges"),
+    ]
 
 
 def expand(routes: Routes, frontier: DataFrame) -> DataFrame:
     """One hop: a row for each node that an edge from the frontier leads to, visited or not."""
+    return _arrivals(routes.send(frontier))
+
+
+def _arrivals(sent: DataFrame) -> DataFrame:
     merged = [F.expr("min(distance) + 1 AS distance"), F.expr("sum(weight) AS directions")]
-    if "path" in frontier.columns:
+    if "path" in sent.columns:
         merged.append(F.expr("array_append(min_by(path, node_id), dst) AS path"))
-    return routes.send(frontier).groupBy("dst").agg(*merged).withColumnRenamed("dst", "node_id")
+    return sent.groupBy("dst").agg(*merged).withColumnRenamed("dst", "node_id")
 
 
 def separation(routes: Routes, source: int, target: int, max_depth: int = MAX_DEPTH) -> DataFrame:

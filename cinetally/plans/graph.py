@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs import graph as jobs
-from cinetally.operators.graph import components, degrees, pagerank, reach, search
+from cinetally.operators.graph import circles, components, degrees, pagerank, reach, search
 from cinetally.operators.graph.routes import Routes
 from cinetally.plans import common_sql
 from cinetally.plans.common_sql import ADJACENCY, EDGES
@@ -15,6 +15,7 @@ from cinetally.sources.tables import read_table, table_path
 from cinetally.storage.scratch import checkpoint, new_folder
 
 _NODES = f"(SELECT DISTINCT unnest(ids) AS node_id FROM {ADJACENCY})"
+_LINKS = f"(FROM {EDGES} UNION SELECT dst, src FROM {EDGES})"
 _OUT_DEGREES = f"(SELECT src AS node_id, count(*) AS out_edges FROM {EDGES} GROUP BY src)"
 
 
@@ -148,6 +149,44 @@ GRAPH_COMPONENTS_SQL = common_sql.components(
 )
 
 
+def graph_triangles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The triangles at every character, which tell close-knit casts from hubs among strangers."""
+    return circles.triangles(_edges(spark, sf_dir))
+
+
+GRAPH_TRIANGLES_SQL = f"""
+WITH links AS MATERIALIZED (FROM {_LINKS} WHERE src <> dst),
+corners AS MATERIALIZED (
+    SELECT unnest([a.src, a.dst, b.dst]) AS corner
+    FROM links a JOIN links b ON b.src = a.dst JOIN links c ON c.src = a.src AND c.dst = b.dst
+    WHERE a.src < a.dst AND b.src < b.dst)
+SELECT *, if(neighbour_count < 2, 0,
+             triangle_count / (neighbour_count * (neighbour_count - 1) / 2)) AS clustering
+FROM (SELECT node_id, (SELECT count(*) FROM links WHERE src = node_id) AS neighbour_count,
+             (SELECT count(*) FROM corners WHERE corner = node_id) AS triangle_count
+      FROM {_NODES})"""
+
+
+def graph_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The circles of characters who mostly appear with each other, after ten rounds of voting."""
+    return circles.communities(_edges(spark, sf_dir), rounds=10)
+
+
+def _voting_round(number: int) -> str:
+    return f""",
+r{number + 1} AS MATERIALIZED (
+    SELECT dst AS node_id, community_id FROM voters JOIN r{number} ON src = node_id
+    GROUP BY dst, community_id
+    QUALIFY row_number() OVER (PARTITION BY dst ORDER BY count(*) DESC, community_id DESC) = 1)"""
+
+
+GRAPH_COMMUNITIES_SQL = f"""
+WITH r0 AS MATERIALIZED (SELECT node_id, node_id AS community_id FROM {_NODES}),
+voters AS MATERIALIZED (FROM {_LINKS} UNION FROM r0)
+{"".join(_voting_round(number) for number in range(10))}
+SELECT *, count(*) OVER (PARTITION BY community_id) AS community_size FROM r10"""
+
+
 def graph_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every character's importance: its PageRank after twenty iterations."""
     return pagerank.pagerank(_edges(spark, sf_dir), iterations=20, damping=0.85)

@@ -13,6 +13,7 @@ from cinetally.operators.graph import search
 from cinetally.operators.graph.components import connected_components
 from cinetally.operators.graph.pagerank import pagerank
 from cinetally.operators.graph.routes import Routes
+from cinetally.sources.adjacency import read_edges
 from tests.helpers import (
     Stopped,
     final_plan,
@@ -66,6 +67,24 @@ def test_a_search_resumes_after_its_last_finished_level(spark, diamond, tmp_path
     assert dict(tuples(spark.read.parquet(output))) == {1: 0, 2: 1, 3: 1, 4: 2, 5: 3}
 
 
+def test_a_deep_search_resumes_but_not_on_another_graph(spark, tmp_path):
+    chain, output = [f"{n} {n + 1}" for n in range(37)], str(tmp_path / "distances")
+
+    def run(name, lines):
+        return jobs.bfs_distances(spark, write_lines(tmp_path / name, lines), output, 0, 50)
+
+    with stop_before_commit("/0000000036-"), pytest.raises(Stopped):
+        run("chain", chain)
+    with pytest.raises(ValueError, match="another search"):
+        run("other", ["0 2", *chain[1:]])
+    assert sorted(tuples(run("reordered", chain[::-1]))) == [(n, n) for n in range(38)]
+
+
+def test_the_edges_are_parsed_once_and_shuffled_once(spark, diamond):
+    plan = final_plan(Routes(read_edges(spark, diamond))._edges)
+    assert plan.count("Exchange") == 1 and "RLIKE" not in plan
+
+
 def test_the_edges_of_a_hub_are_spread_over_tasks(spark):
     edges = spark.range(120_000).selectExpr("if(id % 3 = 0, 0, id) AS src", "id + 1 AS dst")
     hub = frame(spark, [(0,)], "node_id bigint")
