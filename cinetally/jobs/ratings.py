@@ -52,11 +52,9 @@ def write_histories(
     strict: bool = False,
 ) -> DataFrame:
     """Write every user's ratings with film titles as a table laid out for lookup by user."""
-    rows = histories(
-        read_ratings(spark, ratings, rejects, strict),
-        read_catalog(spark, catalog, "|", rejects, strict),
-    )
-    return keyed.write(rows, output, "user_id")
+    rated = read_ratings(spark, ratings, rejects, strict)
+    rows = histories(rated, read_catalog(spark, catalog, "|", rejects, strict))
+    return keyed.write(rows, output, "user_id", keyed.buckets_for(rated.count()))
 
 
 def user_history(spark: SparkSession, table: str, user_id: int) -> DataFrame:

@@ -7,12 +7,14 @@ take in the files that have come since, or to resume after a stop. Each returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinetally.operators.factors.model import Settings
 from cinetally.operators.ratings import chart
 from cinetally.operators.similarity.sums import Thresholds
 from cinetally.sources.catalog import read_catalog
 from cinetally.sources.feeds import read_ratings
+from cinetally.storage.versioned import VersionedTable
 from cinetally.streaming import summaries
 from cinetally.streaming.feed import Pace
 from cinetally.streaming.recommendations import FreshRecommendations
@@ -106,3 +108,12 @@ def stream_recommendations(
     """Keep a rating model, and the recommendations of the users in arriving files, fresh."""
     base = read_ratings(spark, base_ratings)
     return FreshRecommendations(base, output, settings, k, retrain_every).update(path, pace)
+
+
+def list_superseded(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders of a stored table that later snapshots have replaced.
+
+    A job removes only what it wrote itself, so these are left for your own clean-up to delete.
+    """
+    folders = F.lit(VersionedTable(spark, table).superseded()).cast("array<string>")
+    return spark.range(1).select(F.explode(folders).alias("folder"))

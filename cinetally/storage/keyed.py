@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.storage import files
+
 _LAYOUT = ["bucket_count", "bucket"]
+_ROWS_PER_BUCKET = 4_000_000
+_BUCKET_BITS = range(3, 17)
+
+
+def _bucket(key: Column, bucket_count: Column | int) -> Column:
+    return F.pmod(F.xxhash64(key.cast("bigint")), bucket_count)
+
+
+def buckets_for(row_count: int) -> int:
+    """A power of two, so that the buckets of a smaller table are unions of a larger one's."""
+    bits = (row_count // _ROWS_PER_BUCKET).bit_length()
+    return 2 ** min(max(bits, _BUCKET_BITS[0]), _BUCKET_BITS[-1])
 
 
 def write(rows: DataFrame, path: str, key: str, bucket_count: int | None = None) -> DataFrame:
     """Write ``rows`` in one folder per hash bucket of ``key``, sorted by key; return the table.
 
-    There is one bucket per core by default. The rebalance divides the bucket of a hot key among
-    several tasks. The number of buckets is part of the path, so readers need not know it.
+    By default the rows are counted to choose the number of buckets. That number is part of the
+    path, so readers need not know it. The rebalance divides a hot key's bucket among several tasks.
     """
-    buckets = bucket_count or rows.sparkSession.sparkContext.defaultParallelism
+    buckets = bucket_count or buckets_for(rows.count())
     (
         rows.withColumn("bucket_count", F.lit(buckets))
-        .withColumn("bucket", F.pmod(F.xxhash64(F.col(key).cast("bigint")), buckets))
+        .withColumn("bucket", _bucket(F.col(key), buckets))
         .hint("rebalance", "bucket")
         .sortWithinPartitions(*_LAYOUT, key)
         .write.partitionBy(*_LAYOUT)
@@ -29,5 +45,18 @@ def write(rows: DataFrame, path: str, key: str, bucket_count: int | None = None)
 def read_key(spark: SparkSession, path: str, key: str, value: int) -> DataFrame:
     """The rows of one key. Other buckets are not opened, and statistics skip most of this one."""
     wanted = F.lit(value).cast("bigint")
-    in_bucket = F.col("bucket") == F.pmod(F.xxhash64(wanted), F.col("bucket_count"))
+    in_bucket = F.col("bucket") == _bucket(wanted, F.col("bucket_count"))
     return spark.read.parquet(path).where(in_bucket & (F.col(key) == wanted)).drop(*_LAYOUT)
+
+
+def folders_of(keys: DataFrame, tables: Sequence[str]) -> list[str]:
+    """The folders of ``tables`` that can hold one of the ``keys``, a frame of one column."""
+    finest = _bucket(keys[0], 2 ** _BUCKET_BITS[-1])
+    wanted = [row[0] for row in keys.select(finest).distinct().collect()]
+    names = {
+        f"bucket_count={2**bits}/bucket={bucket % 2**bits}"
+        for bits in _BUCKET_BITS
+        for bucket in wanted
+    }
+    found = (files.glob(keys.sparkSession, files.join(table, "bucket*", "*")) for table in tables)
+    return [path for paths in found for path in paths if "/".join(path.split("/")[-2:]) in names]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cinetally.storage import files
+from cinetally.storage import files, keyed
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
@@ -71,9 +71,13 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's content as of ``version``, by default the latest."""
+        rows, part_count = self.read_parts(version)
+        return self._merge(rows) if self._merge and part_count > 1 else rows
+
+    def read_parts(self, version: int | None = None) -> tuple[DataFrame, int]:
+        """The rows that :meth:`read` would merge, and the number of commits that they come from."""
         commits = self._live(self._commits(), version)
-        rows = self._load(commits)
-        return self._merge(rows) if self._merge and len(commits) > 1 else rows
+        return self._load(commits), len(commits)
 
     def read_change(self, version: int) -> DataFrame:
         """The rows that were appended as ``version``."""
@@ -94,6 +98,12 @@ class VersionedTable:
         if latest is None or version > latest:
             self._commit(rows, version, _SNAPSHOT)
 
+    def superseded(self) -> list[str]:
+        """The folders before the last snapshot but one. They can be deleted at any time."""
+        commits = self._commits()
+        snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+        return [commit.folder for commit in commits[: max(snapshots[:-1], default=0)]]
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for marker in files.glob(self._spark, files.join(self.path, "*", _MARKER)):
@@ -118,12 +128,15 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = files.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(folder)
+        self._write(rows, folder)
         files.touch(self._spark, files.join(folder, _MARKER))
         self._schema = rows.schema
         self._written.append(_Commit(version, kind, folder))
         self._drop_superseded()
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _drop_superseded(self) -> None:
         """Remove what this object wrote before its last snapshot but one.
 
@@ -135,3 +148,29 @@ class VersionedTable:
             for commit in self._written[: snapshots[-2]]:
                 files.remove_folder(self._spark, commit.folder)
             del self._written[: snapshots[-2]]
+
+
+class KeyedHistory(VersionedTable):
+    """A table that only grows, laid out so that the rows of a few keys are cheap to fetch."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, compact_after: int | None = 256
+    ) -> None:
+        super().__init__(spark, path, compact_after=compact_after)
+        self._columns, self._key = StructType.fromDDL(schema), key
+
+    def read_buckets(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """:meth:`read`, opening only the buckets of the keys that occur in ``rows``."""
+        tables = [commit.folder for commit in self._live(self._commits(), version)]
+        return self._read_folders(keyed.folders_of(rows.select(self._key), tables))
+
+    def _load(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"no such version is committed in {self.path}")
+        return self._read_folders([commit.folder for commit in commits])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._columns).parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        keyed.write(rows.to(self._columns), folder, self._key)

@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators.factors.least_squares import solve_vectors
+from cinetally.operators.factors.least_squares import normal_equations, solve, solve_vectors
 from cinetally.operators.factors.model import ITEM, USER, RatingModel, Settings, StoredModel
 from cinetally.operators.factors.recommend import as_rows, unrated_matches
 from cinetally.operators.factors.training import train
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.history import RatingHistory
+from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ratings import of_users_in, usable
 from cinetally.sources.feeds import RATINGS
 from cinetally.storage import files
 from cinetally.storage.scratch import checkpoint
-from cinetally.storage.versioned import VersionedTable
+from cinetally.storage.versioned import VersionedTable, add_up
 from cinetally.streaming.feed import FeedStream, Pace
 
-_COLUMNS = ["user_id", "item_id", "rating"]
-
 
 class FreshRecommendations:
     """Trains once on the ``base`` ratings, then refreshes what each batch affects.
 
-    The users of a batch get their vectors solved anew from their whole history, films that the
-    model has not seen get one from those users, and the users get new lists. Known films keep
-    their vectors, which drift slowly, until every ``retrain_every``-th batch trains from scratch
-    and renews all lists. Version 0 of the model is the base; batch n commits version n + 1.
+    The users of a batch are solved anew from their own histories, in which a film that the model
+    has not seen counts as an average one. Then the films of the batch are solved anew, and the
+    users get new lists. A film's normal equations are kept as running sums, to which the batch adds
+    only the change in its users' parts, so no other user's ratings are read.
+
+    Other users keep their lists until every ``retrain_every``-th batch trains from scratch and
+    renews them all. Version 0 of each table is the base; batch n commits version n + 1.
     """
 
     def __init__(
@@ -38,53 +40,86 @@ class FreshRecommendations:
         retrain_every: int = 100,
     ) -> None:
         spark = base.sparkSession
-        self._base = usable(base).select(_COLUMNS)
-        self._output, self._settings = output, settings
+        self._base, self._output, self._settings = base, output, settings
         self._k, self._retrain_every = k, retrain_every
-        self._arrived = VersionedTable(spark, files.join(output, "ratings"), compact_after=256)
+        self._history = RatingHistory(spark, files.join(output, "ratings"))
+        self._equations = VersionedTable(
+            spark, files.join(output, "film-equations"), lambda sums: add_up(sums, "id")
+        )
         self._lists = _list_table(spark, output)
         self.model = StoredModel(spark, files.join(output, "model"))
 
     def update(self, path: str, pace: Pace = Pace()) -> DataFrame:
         """Take in the new files at ``path`` and return :func:`read_recommendations`."""
         spark = self._base.sparkSession
-        if self.model.latest_version() is None:
-            self.model.save(train(self._base, self._settings), version=0)
+        if not self._equations.versions():
+            self._history.append(usable(self._base), version=0)
+            self._train(version=0)
         FeedStream(spark, path, self._output, RATINGS, pace).for_each_batch(self._take_batch)
         return read_recommendations(spark, self._output)
 
     def _take_batch(self, ratings: DataFrame, batch_no: int) -> None:
         version = batch_no + 1
-        self._arrived.append(usable(ratings).select(_COLUMNS), version)
-        refresh = self._adjust if version % self._retrain_every else self._retrain
-        users, histories = refresh(self._base.unionByName(self._arrived.read(version)), version)
+        self._history.append(usable(ratings), version)
+        new = self._history.read_change(version)
+        if version % self._retrain_every:
+            old = self._history.of_users(new, version - 1)
+            if self.model.latest_version() < version:
+                self._adjust(old, new, version)
+            histories = old.unionByName(new)
+            users = self.model.load_update(version).of_kind(USER)
+        else:
+            self._train(version)
+            served = new.select("user_id")
+            if self._lists.versions():
+                served = served.union(self._lists.read().select("query_id"))
+            histories = of_users_in(self._history.read(version), served)
+            users = _among(self.model.load(version).of_kind(USER), served, "user_id")
         items = checkpoint(self.model.load(version).of_kind(ITEM))
         lists = unrated_matches(users, items, histories, self._k)
         self._lists.append(lists.withColumn("version", F.lit(version)), version)
 
-    def _adjust(self, ratings: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        """Refit the users of one batch; return their vectors and all their ratings."""
-        histories = of_users_in(ratings, self._arrived.read_change(version))
-        if self.model.latest_version() < version:
-            self.model.update(_refit(self.model.load(), histories), version)
-        return self.model.load_update(version).of_kind(USER), histories
-
-    def _retrain(self, ratings: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-        """Train from scratch; return the vectors and ratings of all users seen in the stream."""
-        histories = of_users_in(ratings, self._arrived.read(version))
-        if self.model.latest_version() < version:
+    def _train(self, version: int) -> None:
+        ratings = self._history.read(version)
+        if self.model.latest_version() != version:
             self.model.save(train(ratings, self._settings), version)
-        seen = histories.selectExpr("user_id AS id").distinct()
-        return checkpoint(self.model.load(version).of_kind(USER).join(seen, "id")), histories
-
-
-def _refit(model: RatingModel, histories: DataFrame) -> RatingModel:
-    """New vectors for the users in ``histories`` and for the films in it that ``model`` lacks."""
-    items = checkpoint(model.of_kind(ITEM))
-    users = checkpoint(solve_vectors(histories, USER, items, model.settings))
-    of_new_films = lookup(histories, items.selectExpr("id AS item_id"), "item_id", "left_anti")
-    new_items = solve_vectors(of_new_films, ITEM, users, model.settings)
-    return RatingModel(users.unionByName(new_items), model.settings)
+        model = self.model.load(version)
+        equations = normal_equations(ratings, ITEM, model.of_kind(USER), model.settings.rank)
+        self._equations.replace(equations, version)
+
+    def _adjust(self, old: DataFrame, new: DataFrame, version: int) -> None:
+        """Solve the users and then the films of the ``new`` ratings."""
+        model, histories = self.model.load(), old.unionByName(new)
+        settings = model.settings
+        films = _with_average_newcomers(checkpoint(model.of_kind(ITEM)), new, settings.rank)
+        users = checkpoint(solve_vectors(histories, USER, films, settings))
+
+        before = _among(model.of_kind(USER), new, "user_id").withColumn("sign", F.lit(-1))
+        changes = normal_equations(histories, ITEM, users, settings.rank).unionByName(
+            normal_equations(old, ITEM, before, settings.rank)
+        )
+        self._equations.append(add_up(changes, "id"), version)
+        parts, _ = self._equations.read_parts(version)
+        items = solve(add_up(_among(parts, new, "item_id"), "id"), ITEM, settings)
+        self.model.update(RatingModel(users.unionByName(items), settings), version)
+
+
+def _among(rows: DataFrame, ratings: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``id`` is a ``key`` of the ``ratings``."""
+    ids = sized_for_join(ratings.select(F.col(key).alias("id")).distinct())
+    return checkpoint(rows.join(ids, "id", "left_semi"))
+
+
+def _with_average_newcomers(items: DataFrame, ratings: DataFrame, rank: int) -> DataFrame:
+    """``id, factors`` of the ``items``, and their weighted mean for the other rated films."""
+
+    def mean(axis: int) -> str:
+        weighted = f"sum(double(factors[{axis}]) * rating_count) / sum(rating_count)"
+        return f"float(coalesce({weighted}, {rank**-0.5}D))"
+
+    average = items.selectExpr(f"array({', '.join(map(mean, range(rank)))})").scalar()
+    unseen = ratings.selectExpr("item_id AS id").distinct().join(items, "id", "left_anti")
+    return items.select("id", "factors").union(unseen.select("id", average))
 
 
 def _list_table(spark: SparkSession, output: str) -> VersionedTable:

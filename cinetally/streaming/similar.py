@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinetally.operators.history import RatingHistory
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity.anchored import anchor_sums, scored, similar_to
 from cinetally.operators.similarity.sums import Thresholds
 from cinetally.sources.feeds import RATINGS
 from cinetally.storage import files
+from cinetally.storage.scratch import checkpoint
 from cinetally.storage.versioned import VersionedTable, add_up
 from cinetally.streaming.feed import FeedStream, Pace
 
@@ -17,8 +20,10 @@ class SimilarFilms:
     """Keeps the ratings seen so far, the cosine sums per film, and the films that qualify.
 
     Two ratings pair however far apart they arrive, so all of them are kept, as Parquet rather than
-    in a state store. The sums are additive: a batch contributes its anchor ratings against all
-    ratings, plus the earlier anchor ratings against its other ones.
+    in a state store. The sums are additive. A batch contributes its anchor ratings against the
+    other ratings of those users, and its other ratings against their users' earlier anchor ratings.
+    The anchor's ratings are kept apart and both tables are bucketed by user, so a batch opens only
+    its own users' buckets, and the large table only for the users who have just rated the anchor.
     """
 
     def __init__(
@@ -26,7 +31,8 @@ class SimilarFilms:
     ) -> None:
         self._spark, self._anchor, self._thresholds = spark, anchor, thresholds
         self._folder = files.join(output, f"film-{anchor}")
-        self._seen = VersionedTable(spark, files.join(self._folder, "ratings"), compact_after=256)
+        self._of_anchor = RatingHistory(spark, files.join(self._folder, "anchor-ratings"))
+        self._of_others = RatingHistory(spark, files.join(self._folder, "other-ratings"))
         self._sums = VersionedTable(
             spark, files.join(self._folder, "sums"), lambda sums: add_up(sums, "item_id")
         )
@@ -41,12 +47,12 @@ class SimilarFilms:
         return self.table.read()
 
     def _take_batch(self, ratings: DataFrame, batch_no: int) -> None:
-        self._seen.append(usable(ratings).select("user_id", "item_id", "rating"), batch_no)
-        new = self._seen.read_change(batch_no)
-        added = anchor_sums(new, self._seen.read(batch_no), self._anchor)
-        if batch_no > 0:
-            earlier = anchor_sums(self._seen.read(batch_no - 1), new, self._anchor)
-            added = add_up(added.unionByName(earlier), "item_id")
-        self._sums.append(added, batch_no)
+        batch, is_anchor = checkpoint(usable(ratings)), F.col("item_id") == self._anchor
+        own, others = batch.where(is_anchor), batch.where(~is_anchor)
+        self._of_anchor.append(own, batch_no)
+        self._of_others.append(others, batch_no)
+        by_new = anchor_sums(own, self._of_others.read_buckets(own, batch_no), self._anchor)
+        by_old = anchor_sums(self._of_anchor.of_users(others, batch_no - 1), others, self._anchor)
+        self._sums.append(add_up(by_new.unionByName(by_old), "item_id"), batch_no)
         similar = scored(self._sums.read(batch_no)).where(self._thresholds.met())
         self.table.replace(similar, batch_no)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.jobs.streams import list_superseded
 from cinetally.storage import files, keyed, scratch
 from cinetally.storage.versioned import VersionedTable, add_up
 from tests.helpers import Stopped, final_plan, frame, stop_before_commit, tuples
@@ -56,6 +57,17 @@ def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
         table.read()
 
 
+def test_the_folders_that_snapshots_have_replaced_are_listed_but_left(spark, tmp_path):
+    for version in range(3):
+        adding_table(spark, tmp_path).replace(counts(spark, a=version), version)
+    oldest, _, _ = sorted(map(str, tmp_path.iterdir()))
+    assert tuples(list_superseded(spark, str(tmp_path))) == [(oldest,)]
+
+
+def test_the_number_of_buckets_follows_the_rows():
+    assert [keyed.buckets_for(rows) for rows in (0, 10**9, 10**15)] == [8, 256, 65_536]
+
+
 def test_a_key_lookup_opens_only_its_bucket(spark, tmp_path):
     path = str(tmp_path / "table")
     rows = spark.range(200).select((F.col("id") % 20).alias("key"), "id")

@@ -12,10 +12,19 @@ from pyspark.errors import StreamingQueryException
 
 from cinetally.jobs import streams as jobs
 from cinetally.operators.factors.model import Settings, StoredModel
-from cinetally.plans.directory import statement
+from cinetally.plans.common_sql import NEW_RATINGS
+from cinetally.plans.directory import QUERIES, statement
 from cinetally.streaming import summaries
 from cinetally.streaming.feed import Pace, rejects_table
-from tests.helpers import assert_same_table, run_sql, stop_before_commit, tuples, write_lines
+from tests.helpers import (
+    assert_same_table,
+    best_vector,
+    run_sql,
+    sql_tuples,
+    stop_before_commit,
+    tuples,
+    write_lines,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 TABLES = {
@@ -141,20 +150,66 @@ def test_recommendations_follow_arriving_ratings_across_a_stop(spark, tmp_path):
     base = write(tmp_path / "base.tsv", ratings)
     deliver("1.tsv", [(1, 2, 5), (100, 3, 5), (100, 77, 4), (101, 78, 3)])
     first = run()
-    lists, before = expected(1, 100)
+    lists, before = expected(1, 100, 101)
     assert first == lists
-    assert ("item", 77) in before and ("user", 101) not in before
+    assert ("item", 77) in before and ("item", 78) in before
 
     top_pick = next(item for user, _, item, _ in first if user == 100)
-    deliver("2.tsv", [(100, top_pick, 1), *((1, item, 3) for item in [*range(1, 15), 77])])
-    with stop_before_commit("/recommendations/"), pytest.raises(StreamingQueryException):
-        run()
+    deliver("2.tsv", [(100, top_pick, 1), *((1, item, 3) for item in [*range(1, 15), 77, 78])])
+    for table in ("/model/", "/recommendations/"):
+        with stop_before_commit(table), pytest.raises(StreamingQueryException):
+            run()
     second = run()
     lists, after = expected(100)
-    assert second == lists
+    assert second == lists + [entry for entry in first if entry[0] == 101]
     assert not np.allclose(before["user", 100], after["user", 100])
-    assert np.array_equal(before["item", 3], after["item", 3])
+    assert np.array_equal(before["user", 2], after["user", 2])
+    raters = [(after["user", user], stars) for user, item, stars in ratings if item == 3]
+    assert after["item", 3] == pytest.approx(best_vector(raters, 0.01), abs=1e-4)
 
     deliver("3.tsv", [(2, 3, 4)])
     retrained = run()
     assert retrained == expected(1, 2, 100, 101)[0]
+
+
+def ruin_histories_without(output, user):
+    """Deliberately corrupt the stored rating files that do not hold ``user``."""
+    others = [
+        path
+        for path in Path(output).glob("**/*ratings/*/*/*/*.parquet")
+        if user not in pq.ParquetFile(path).read()["user_id"].to_pylist()
+    ]
+    for path in others:
+        path.write_bytes(b"ruined")
+    assert len(others) >= 7
+
+
+def test_a_batch_reads_only_the_history_of_its_own_users(spark, tmp_path):
+    earlier = [f"{user}\t{item}\t4" for user in range(60) for item in (50, 51, 52 + user % 2)]
+    arriving, output = tmp_path / "in", str(tmp_path / "out")
+    base = write_lines(arriving / "old" / "1.tsv", earlier)
+    (arriving / "new").mkdir()
+
+    def run():
+        quick = {"settings": Settings(rank=2, iterations=1)}
+        similar = jobs.stream_similar_items(spark, str(arriving), output, 50)
+        lists = jobs.stream_recommendations(spark, str(arriving / "new"), base, output, **quick)
+        return tuples(similar.select("item_id", "support")), tuples(lists.drop("score"))
+
+    assert run() == ([(51, 60)], [])
+    ruin_histories_without(output, user=7)
+    write_lines(arriving / "new" / "2.tsv", ["7\t50\t4", "7\t51\t4"])
+    assert run() == ([(51, 63)], [(7, 1, 52)])
+
+
+def test_partitioned_parquet_is_streamed_like_flat(spark, odd_dir, tmp_path):
+    ratings, folder = spark.read.parquet(f"{odd_dir}/ratings.parquet"), str(tmp_path / "ratings")
+    ratings.selectExpr("*", "year(rated_at) AS y").write.partitionBy("y").parquet(folder)
+    result = jobs.stream_daily_ratings_histogram(spark, folder, str(tmp_path / "out")).toArrow()
+    assert_same_table(result, run_sql(odd_dir, statement("stream_daily_ratings_histogram")))
+
+
+def test_the_query_gives_every_user_of_the_new_files_a_list(spark, small_dir):
+    arrived = sql_tuples(small_dir, f"SELECT DISTINCT user_id, 10 FROM {NEW_RATINGS}")
+    lists = QUERIES["stream_als_refresh"](spark, small_dir)
+    assert sorted(tuples(lists.groupBy("user_id").count())) == sorted(arrived)
