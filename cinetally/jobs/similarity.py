@@ -48,7 +48,7 @@ def similar_items_large(
     strict: bool = False,
 ) -> DataFrame:
     """Find the films most like a given one, from large double-colon rating and catalogue files."""
-    rows = read_feed(spark, ratings, ARCHIVE_RATINGS, rejects, strict)
+    rows = read_feed(spark, ratings, ARCHIVE_RATINGS, rejects, strict, stored=True)
     films = read_catalog(spark, catalog, "::", rejects, strict)
     ranked = anchored.most_similar(rows, films, item_id, k, thresholds)
     return _reported(ranked, films, item_id, k, report)
@@ -130,11 +130,12 @@ def update_matrix(
 ) -> DataFrame:
     """Add tab-separated rating files to a stored matrix and list the well-supported pairs.
 
-    Files are recognized by their name, so one that was applied before is passed over.
+    Files are recognized by their full path and their ratings, so one applied before is passed over.
     """
     stored = StoredMatrix(spark, store)
-    stored.add_files(read_feed(spark, new_files, RATINGS, rejects, strict))
-    return stored.pairs_with_history().where(F.col("support") > min_support)
+    new = read_feed(spark, new_files, RATINGS, rejects, strict, stored=True, full_names=True)
+    stored.add_files(new)
+    return stored.pairs_with_history(min_support)
 
 
 def stored_similar_items(

@@ -2,80 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.operators.history import RATING_COLUMNS, RatingHistory
 from cinetally.operators.pairs import pair_up
 from cinetally.operators.partitioning import sized_for_join
-from cinetally.operators.ratings import of_users_in, usable
+from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.matrix import PAIR, stored_cells, sum_pairs
 from cinetally.storage import files
-from cinetally.storage.scratch import checkpoint, checkpoint_counted
+from cinetally.storage.scratch import checkpoint
 from cinetally.storage.versioned import VersionedTable, add_up
 
 
 def added_sums(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What the ``new`` ratings add to the sums of each film pair.
+    """What the ``new`` ratings add to the sums of each film pair, given their users' ``old`` ones.
 
-    Only users with a new rating are looked at, and of their pairs only those with a new cell. A
-    film that a user rated before and again has an old and a new cell, which are not paired.
+    Only pairs with a new cell are formed. A film that a user rated before and again has an old and
+    a new cell, which are not paired.
     """
-    old_cells = sums.cells(of_users_in(old, new), F.lit(False).alias("is_new"))
+    old_cells = sums.cells(old, F.lit(False).alias("is_new"))
     cells = checkpoint(old_cells.unionByName(sums.cells(new, F.lit(True).alias("is_new"))))
     return pair_up(cells, "user_id", "item", lead="is_new").groupBy(*PAIR).agg(*sums.pair_sums())
 
 
+def file_identities(ratings: DataFrame) -> DataFrame:
+    """``file_name, checksum`` of the files that ``ratings`` come from, in any order of the rows."""
+    row_hash = F.xxhash64("user_id", "item_id", "rating").cast("decimal(20,0)")
+    return ratings.groupBy("file_name").agg(F.sum(row_hash).alias("checksum"))
+
+
 class StoredMatrix:
-    """The sums of all film pairs, kept beside the ratings that they were made from.
+    """The sums of all film pairs, beside the ratings and the list of files that they are made of.
 
-    New ratings are committed first, under the names of their files, and the sums follow with the
-    same version. Whatever step a stop interrupts, the next call completes it, and a file whose
-    name is already stored is ignored.
+    New ratings are committed first; their files and their sums follow with the same version.
+    Whatever step a stop interrupts, the next call completes it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ratings = VersionedTable(spark, files.join(path, "ratings"), compact_after=None)
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16) -> None:
+        with_file = f"{RATING_COLUMNS}, file_name string"
+        self._ratings = RatingHistory(spark, files.join(path, "ratings"), with_file)
+        self._files = VersionedTable(spark, files.join(path, "files"))
         self._sums = VersionedTable(
-            spark, files.join(path, "sums"), merge=lambda rows: add_up(rows, *PAIR)
+            spark, files.join(path, "sums"), lambda rows: add_up(rows, *PAIR), compact_after
         )
 
     def create(self, ratings: DataFrame) -> None:
-        """Store the matrix of ``ratings``, unless one is stored already."""
-        self._ratings.append(self._as_stored(ratings, F.lit(None).cast("string")), version=0)
+        """Store the matrix of the base ``ratings``, unless one is stored already."""
+        self._ratings.append(usable(ratings).withColumn("file_name", F.lit("")), version=0)
         self._catch_up()
 
     def add_files(self, ratings: DataFrame) -> None:
-        """Add ratings that carry their ``file_name``. They replace no earlier ones."""
-        applied = self._ratings.read().where("file_name IS NOT NULL").select("file_name").distinct()
-        unseen = ratings.join(sized_for_join(applied), "file_name", "left_anti")
-        new, new_count = checkpoint_counted(self._as_stored(unseen, F.col("file_name")))
-        if new_count:
-            self._ratings.append(new, self._ratings.latest_version() + 1)
+        """Add ratings that carry the full ``file_name`` of their file. They replace no others.
+
+        A file is passed over if one of the same name and with the same ratings was added before.
+        """
         self._catch_up()
+        offered = file_identities(usable(ratings))
+        unseen = sized_for_join(offered.join(self._files.read(), offered.columns, "left_anti"))
+        if not unseen.isEmpty():
+            new = usable(ratings).join(unseen, "file_name", "left_semi")
+            self._ratings.append(new, self._ratings.next_version())
+            self._catch_up()
 
     def pairs(self) -> DataFrame:
         """The current ``item_a, item_b, score, support``."""
         return self._sums.read().select(*PAIR, sums.score(), "support")
 
-    def pairs_with_history(self) -> DataFrame:
-        """:meth:`pairs` with ``previous_support``, the support before the latest update."""
-        latest = self._sums.latest_version()
-        parts = self._sums.read(max(latest - 1, 0)).withColumn("previous_support", F.col("support"))
-        if latest > 0:
-            added = self._sums.read_change(latest).withColumn("previous_support", F.lit(0))
-            parts = add_up(parts.unionByName(added), *PAIR)
-        return parts.select(*PAIR, sums.score(), "support", "previous_support")
+    def pairs_with_history(self, min_support: int = 0) -> DataFrame:
+        """The :meth:`pairs` above a support, with the ``previous_support`` of the base ratings.
 
-    @staticmethod
-    def _as_stored(ratings: DataFrame, file_name: Column) -> DataFrame:
-        return usable(ratings).select("user_id", "item_id", "rating", file_name.alias("file_name"))
+        A pair above the support has more than an even share of it in one of the stored parts, so
+        only such pairs are shuffled and added up.
+        """
+        parts, part_count = self._sums.read_parts()
+        if min_support >= part_count:
+            likely = parts.where(F.col("support") * part_count > min_support).select(*PAIR)
+            parts = parts.join(sized_for_join(likely), list(PAIR), "left_semi")
+        totals = add_up(parts, *PAIR).where(F.col("support") > min_support)
+        return totals.select(*PAIR, sums.score(), "support", "previous_support")
 
     def _catch_up(self) -> None:
-        done = self._sums.latest_version()
-        for version in range(0 if done is None else done + 1, self._ratings.latest_version() + 1):
+        for version in range(self._sums.next_version(), self._ratings.next_version()):
             new = self._ratings.read_change(version)
+            self._files.append(file_identities(new), version)
             if version == 0:
-                self._sums.replace(sum_pairs(stored_cells(new)), version)
+                added = sum_pairs(stored_cells(new)).selectExpr("*", "support AS previous_support")
             else:
-                self._sums.append(added_sums(self._ratings.read(version - 1), new), version)
+                old = self._ratings.of_users(new, version - 1)
+                added = added_sums(old, new).selectExpr("*", "0L AS previous_support")
+            self._sums.append(added, version)

@@ -8,10 +8,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.jobs import similarity as jobs
 from cinetally.operators.similarity import anchored, matrix, neighbours
 from cinetally.operators.similarity.incremental import StoredMatrix
 from cinetally.operators.similarity.sums import Thresholds
-from tests.helpers import Stopped, frame, ratings_frame, stop_before_commit, tuples
+from tests.helpers import Stopped, frame, ratings_frame, stop_before_commit, tuples, write_lines
 
 EXAMPLE = [
     *[(1, 10, 5.0), (1, 20, 5.0), (1, 30, 1.0)],
@@ -119,5 +120,29 @@ def test_a_stored_matrix_takes_each_file_once_even_across_a_stop(spark, tmp_path
         reopened().add_files(in_file("monday", monday).union(in_file("tuesday", tuesday)))
     updated = reopened().pairs_with_history()
     assert by_pair(updated) == brute_force_matrix(base + monday + tuesday)
-    before = co_ratings(base + monday)
+    before = co_ratings(base)
     assert all(row.previous_support == len(before[row[:2]]) for row in updated.collect())
+
+
+def test_files_of_one_name_all_count_and_the_base_support_survives_compaction(spark, tmp_path):
+    def deliver(folder, rows):
+        return write_lines(tmp_path / folder / "r.tsv", ["\t".join(map(str, row)) for row in rows])
+
+    store, base, monday = str(tmp_path / "store"), random_ratings(3, 60), random_ratings(4, 15)
+    jobs.create_matrix(spark, deliver("base", base), store)
+    jobs.update_matrix(spark, deliver("in/d1", monday), store)
+    deliver("in/d2", monday)
+    jobs.update_matrix(spark, str(tmp_path / "in"), store)
+    late = ratings_frame(spark, monday[:3]).withColumn("file_name", F.lit("late"))
+    StoredMatrix(spark, store, compact_after=2).add_files(late)
+    assert list(tmp_path.glob("store/sums/*-snapshot-*"))
+
+    # Replayed files are recognized without the stored ratings, which are deliberately ruined here.
+    for path in tmp_path.glob("store/ratings/**/*.parquet"):
+        path.write_bytes(b"ruined")
+    updated = jobs.update_matrix(spark, str(tmp_path / "in"), store, min_support=12)
+    rows = base + monday + monday + monday[:3]
+    supported = {pair for pair, co_rated in co_ratings(rows).items() if len(co_rated) > 12}
+    expected = brute_force_matrix(rows)
+    assert supported and by_pair(updated) == {pair: expected[pair] for pair in supported}
+    assert all(row.previous_support == len(co_ratings(base)[row[:2]]) for row in updated.collect())
