@@ -18,6 +18,7 @@ from cinetally.operators.ranking import Order, number_rows, top_k, top_k_per_gro
 from cinetally.storage.scratch import checkpoint
 
 GOOD_RATING = 3.0
+STUCK_COPIES = 10
 
 # 4,096 registers per sketch, for a standard error of 1.6%.
 _RATER_SKETCH_BITS = 12
@@ -248,23 +249,32 @@ def best_rated(ratings: DataFrame, catalog: DataFrame, k: int = 10, damping: int
     return with_titles(best, catalog).orderBy("rank").limit(k)
 
 
-def repeat_senders(ratings: DataFrame) -> DataFrame:
+def repeat_senders(ratings: DataFrame, stuck_copies: int = STUCK_COPIES) -> DataFrame:
     """The users who sent the same stars for the same film more than once.
 
-    Repeats multiply when ratings are paired, so a few stuck clients can make up a pair's whole
-    support. ``surplus`` counts a user's needless copies and ``most_copies`` is the worst case.
+    ``surplus`` counts a user's needless copies and ``most_copies`` is the worst case. A double
+    click gives two; from ``stuck_copies`` on, the client ``is_stuck``. Repeats multiply when
+    ratings are paired, and ``surplus_pairs`` is what they add to the support of film pairs in all.
     """
+
+    def pairs(count: str) -> str:
+        return f"(sum({count}) * sum({count}) - sum({count} * {count})) div 2"
+
     return (
         usable(ratings)
         .groupBy("user_id", "item_id", "rating")
         .agg(F.count("*").alias("copies"))
+        .groupBy("user_id", "item_id")
+        .agg(*map(F.expr, ["sum(copies) AS sent", "count(*) AS meant", "max(copies) AS top"]))
         .groupBy("user_id")
         .agg(
-            F.sum("copies").alias("rating_count"),
-            F.expr("sum(copies - 1) AS surplus"),
-            F.max("copies").alias("most_copies"),
+            F.expr("sum(sent) AS rating_count"),
+            F.expr("sum(sent - meant) AS surplus"),
+            F.expr("max(top) AS most_copies"),
+            F.expr(f"{pairs('sent')} - {pairs('meant')} AS surplus_pairs"),
         )
         .where("surplus > 0")
+        .withColumn("is_stuck", F.col("most_copies") >= stuck_copies)
     )
 
 

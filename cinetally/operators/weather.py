@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions import reports
+from cinetally.functions.fields import evaluated_once
 from cinetally.functions.numbers import fahrenheit
+from cinetally.operators.partitioning import lookup
+from cinetally.storage.scratch import checkpoint
 
 # Entry types. Temperatures are in tenths of a degree Celsius, precipitation in gauge units.
 HIGH, LOW, MEAN, PRECIPITATION = "TMAX", "TMIN", "TAVG", "PRCP"
 TEMPERATURES = (HIGH, LOW, MEAN)
 
+# A little beyond the lowest and highest air temperatures ever measured.
+POSSIBLE_TEMPERATURES = (-900, 600)
+
+_READING_COLUMNS = ("line_no", "station_id", "obs_date", "entry_type", "reading")
+
 
 def of_type(readings: DataFrame, *entry_types: str) -> DataFrame:
     """The readings whose type is exactly one of ``entry_types``."""
@@ -103,16 +111,35 @@ def apply_corrections(readings: DataFrame) -> DataFrame:
     )
 
 
-def spikes(readings: DataFrame, tolerance: int = 300) -> DataFrame:
-    """The corrected temperatures more than ``tolerance`` tenths from their ``month_median``.
+def spikes(readings: DataFrame, tolerance: int = 300, least_days: int = 3) -> DataFrame:
+    """The temperature lines that are likely sensor faults, with their ``month_median``.
 
-    These are likely sensor faults, and each would pass for the station's record. After corrections
-    a station has at most 31 readings per type and month, which bounds the window.
+    Every line is tested, also one that was corrected later or has no date, since each can pass for
+    its station's record. The ``reason`` is ``impossible`` for a value that no weather gives. It is
+    ``outlier`` for one more than ``tolerance`` tenths from the median of the month's other days, as
+    corrected and without impossible values; that takes ``least_days`` such days.
     """
-    daily = apply_corrections(of_type(readings, *TEMPERATURES).where("obs_date IS NOT NULL"))
-    month = Window.partitionBy("station_id", "entry_type", F.trunc("obs_date", "month"))
-    compared = daily.withColumn("month_median", F.median("reading").over(month))
-    return compared.where(F.abs(F.col("reading") - F.col("month_median")) > tolerance)
+    is_possible = F.col("reading").between(*POSSIBLE_TEMPERATURES)
+    month, keys = F.trunc("obs_date", "month").alias("month"), ["station_id", "entry_type"]
+    lines = checkpoint(of_type(readings, *TEMPERATURES).select(*_READING_COLUMNS))
+    # After corrections a station has at most 31 readings per type and month.
+    months = (
+        apply_corrections(lines.where("obs_date IS NOT NULL"))
+        .where(is_possible)
+        .groupBy(*keys, month)
+        .agg(F.sort_array(F.collect_list(F.struct("reading", "obs_date"))).alias("days"))
+    )
+    others = F.filter("days", lambda day: day.obs_date != F.col("obs_date"))["reading"]
+    median = F.expr("(others[(size(others) - 1) div 2] + others[size(others) div 2]) / 2")
+    is_outlier = F.abs(F.col("reading") - F.col("month_median")) > tolerance
+    return (
+        lookup(lines.select("*", month), months, [*keys, "month"])
+        .withColumn("others", evaluated_once(others))
+        .withColumn("month_median", F.when(F.size("others") >= least_days, median))
+        .withColumn("reason", F.when(~is_possible, "impossible").when(is_outlier, "outlier"))
+        .where("reason IS NOT NULL")
+        .select(*_READING_COLUMNS, "month_median", "reason")
+    )
 
 
 def monthly_climate(readings: DataFrame) -> DataFrame:

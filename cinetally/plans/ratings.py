@@ -178,17 +178,22 @@ FROM films WHERE issue IS NOT NULL"""
 
 
 def repeated_rating_senders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archive's users whose repeated lines inflate the support of film pairs."""
+    """The archive's users with repeated lines: which are stuck clients, and what that costs."""
     lines = read_table(spark, sf_dir, "archive_rating_lines")
     return ratings.repeat_senders(feeds.ARCHIVE_RATINGS.rows(lines))
 
 
 REPEATED_RATING_SENDERS_SQL = f"""
+WITH sent AS MATERIALIZED (
+    SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id, item_id, rating) AS copy_no
+    FROM {ARCHIVE_RATINGS}),
+needless AS (
+    SELECT user_id, count(*) AS pairs FROM sent a JOIN sent b USING (user_id)
+    WHERE a.item_id < b.item_id AND greatest(a.copy_no, b.copy_no) > 1 GROUP BY user_id)
 SELECT user_id, count(*) AS rating_count, count(*) FILTER (copy_no > 1) AS surplus,
-       max(copy_no) AS most_copies
-FROM (SELECT user_id, row_number() OVER (PARTITION BY user_id, item_id, rating) AS copy_no
-      FROM {ARCHIVE_RATINGS})
-GROUP BY user_id HAVING surplus > 0"""
+       max(copy_no) AS most_copies, coalesce(max(pairs), 0) AS surplus_pairs,
+       most_copies >= 10 AS is_stuck
+FROM sent LEFT JOIN needless USING (user_id) GROUP BY user_id HAVING surplus > 0"""
 
 
 def approx_distinct_raters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -103,15 +103,22 @@ GROUP BY ALL"""
 
 
 def temperature_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Likely sensor faults: temperatures over 30 °C from their station's median of the month."""
+    """Likely sensor faults: impossible temperatures, and those over 30 °C off their month."""
     return weather.spikes(_readings(spark, sf_dir), tolerance=300)
 
 
 TEMPERATURE_SPIKES_SQL = f"""
-SELECT station_id, obs_date, entry_type, reading,
-       median(reading) OVER (PARTITION BY station_id, entry_type, date_trunc('month', obs_date))
-           AS month_median
-FROM (SELECT * FROM {READINGS}
-      WHERE obs_date IS NOT NULL AND entry_type IN ('TMAX', 'TMIN', 'TAVG')
-      QUALIFY line_no = max(line_no) OVER (PARTITION BY station_id, obs_date, entry_type))
-QUALIFY abs(reading - month_median) > 300"""
+WITH lines AS MATERIALIZED (FROM {READINGS} WHERE entry_type IN ('TMAX', 'TMIN', 'TAVG')),
+days AS (
+    FROM lines
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY station_id, obs_date, entry_type)
+            AND reading BETWEEN -900 AND 600),
+compared AS (
+    SELECT l.*, CASE WHEN count(d.reading) >= 3 THEN median(d.reading) END AS month_median
+    FROM lines l LEFT JOIN days d
+    ON d.station_id = l.station_id AND d.entry_type = l.entry_type AND d.obs_date <> l.obs_date
+       AND date_trunc('month', d.obs_date) = date_trunc('month', l.obs_date)
+    GROUP BY ALL)
+SELECT *, CASE WHEN reading NOT BETWEEN -900 AND 600 THEN 'impossible'
+               WHEN abs(reading - month_median) > 300 THEN 'outlier' END AS reason
+FROM compared WHERE reason IS NOT NULL"""
