@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs import similarity as jobs
 from cinetally.operators.ratings import at_least, with_titles
-from cinetally.operators.similarity import anchored, approximate, matrix, neighbours
+from cinetally.operators.similarity import anchored, approximate, matrix, neighbours, rules
 from cinetally.plans import common_sql
 from cinetally.plans.common_sql import CATALOG, GOOD, USABLE
 from cinetally.plans.inputs import (
@@ -256,6 +256,29 @@ FROM {_matrix(f"(FROM {USABLE} UNION ALL BY NAME FROM {common_sql.NEW_RATINGS})"
 LEFT JOIN {_matrix(USABLE)} earlier USING (item_a, item_b) WHERE now.support > 50"""
 
 
+def liked_together_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sets of films that many users like together, as rules with their confidence and lift."""
+    return rules.liked_together(site_ratings(spark, sf_dir))
+
+
+LIKED_TOGETHER_RULES_SQL = f"""
+WITH RECURSIVE likes AS MATERIALIZED (SELECT DISTINCT user_id, item_id FROM {GOOD}),
+size AS MATERIALIZED (SELECT count(DISTINCT user_id) AS n FROM likes),
+fandom(user_id, items) AS (
+    SELECT DISTINCT user_id, []::BIGINT[] FROM likes
+    UNION ALL
+    SELECT user_id, list_append(items, item_id) FROM fandom JOIN likes USING (user_id), size
+    WHERE len(items) = 0 OR item_id > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, item_id) >= greatest(11, n / 200)),
+sets AS MATERIALIZED (SELECT items, count(*) AS fans FROM fandom GROUP BY items)
+SELECT array_to_string(rest.items, ',') AS liked_ids, item_id, whole.fans AS fan_count,
+       whole.fans / rest.fans AS confidence, confidence / (single.fans / n) AS lift
+FROM (SELECT *, unnest(items) AS item_id FROM sets WHERE len(items) > 1) whole
+JOIN sets rest ON rest.items = [x FOR x IN whole.items IF x <> item_id]
+JOIN sets single ON single.items = [item_id], size
+WHERE confidence >= 0.5"""
+
+
 def approx_similar_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The strongly similar film pairs, estimated from a weighted sample of the co-ratings."""
     return approximate.estimate_similar_pairs(site_ratings(spark, sf_dir))
