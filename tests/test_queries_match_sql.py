@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns what the statement returns."""
 
+import threading
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -19,14 +21,36 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
+def plans(spark):
+    """The slow operators in every plan that is checkpointed, written or collected, by thread."""
+    found, frame_type = defaultdict(set), type(spark.range(0))
+
+    def recording(action):
+        def act(rows, *arguments, **options):
+            plan = rows._jdf.queryExecution().sparkPlan().toString()
+            found[threading.get_ident()] |= {name for name in SLOW_OPERATORS if name in plan}
+            return action(rows, *arguments, **options)
+
+        return act
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield found
+    # What is left was run by the batches of streams, in threads of their own.
+    assert not any(found.values())
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, plans, request):
     """Future results of the selected cases. One tiny query leaves most cores idle, so several
     run at a time; the cases of one query share a lane, because they may share a view name.
     """
 
     def run(name, data_dir):
-        result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        plans.pop(threading.get_ident(), None)
+        return QUERIES[name](spark, data_dir).toArrow(), plans.pop(threading.get_ident())
 
     lanes = [ThreadPoolExecutor(1) for _ in range(5)]
     futures = {}
@@ -42,7 +66,7 @@ def outcomes(spark, request):
 
 @pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_matches_its_statement(outcomes, request, name, tables):
-    rows, plan = outcomes[name, tables].result()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    rows, slow_operators = outcomes[name, tables].result()
+    assert not slow_operators
     if statement(name):
         assert_same_table(rows, run_sql(request.getfixturevalue(tables), statement(name)))
