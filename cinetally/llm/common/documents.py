@@ -33,7 +33,7 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def is_held_out(folds: int, fold: int) -> Column:
-    """``held_out``: whether the CRC-32 of ``doc_id`` as text falls in ``fold``, or the id is null."""
+    """``held_out``: whether ``doc_id`` is null or the CRC-32 of its digits falls in ``fold``."""
     in_fold = F.crc32(F.col("doc_id").cast("string")) % folds == fold
     return F.coalesce(in_fold, F.lit(True)).alias("held_out")
 

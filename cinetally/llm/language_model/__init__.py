@@ -2,7 +2,7 @@
 
 Each context, the token before, has a Chinese restaurant whose customers are the tokens that follow
 it. Every table there sends one customer to a parent restaurant that all contexts share, and the
-parent draws its dishes evenly from the vocabulary and one unknown word. Tokens are the words between
-ASCII white space, with A to Z in lower case, and one end token per document, which also serves as
-the context of a document's first token.
+parent draws its dishes evenly from the vocabulary and one unknown word. Tokens are the words
+between ASCII white space, with A to Z in lower case, and one end token per document, which also
+serves as the context of a document's first token.
 """

@@ -8,8 +8,8 @@ Poisson-Dirichlet process", 2010)
 
 where T is the restaurant's number of tables and S a generalized Stirling number. Only the first
 factor ties the dishes together. Given an auxiliary variable drawn from Gamma(s / d + T), each t is
-independent, with P(t) ~ S(c, t) * weight ** t. So a Gibbs sweep can reseat all dishes at once, and a
-restaurant can be spread over any number of tasks.
+independent, with P(t) ~ S(c, t) * weight ** t. So a Gibbs sweep can reseat all dishes at once, and
+a restaurant can be spread over any number of tasks.
 """
 
 from __future__ import annotations

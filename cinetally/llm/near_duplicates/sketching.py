@@ -1,11 +1,11 @@
 """Fast similarity sketching (Dahlgaard, Knudsen and Thorup, 2017), and its bands.
 
-In round i every element of a set is hashed to one of t bins and to a value from [i, i + 1), and each
-bin keeps its smallest value. A large set fills all bins in the first round and a small one needs
-more; once all are full, later rounds could change nothing. Rounds t to 2t - 1 send all elements to
-bin i - t, so no bin stays empty. Two sketches agree in a bin with probability equal to the sets'
-Jaccard index, and the number of such bins is concentrated as for t independent MinHashes, at a cost
-of O(n + t log t) instead of O(n t).
+In round i every element of a set is hashed to one of t bins and to a value from [i, i + 1), and
+each bin keeps its smallest value. A large set fills all bins in the first round and a small one
+needs more; once all are full, later rounds could change nothing. Rounds t to 2t - 1 send all
+elements to bin i - t, so no bin stays empty. Two sketches agree in a bin with probability equal to
+the sets' Jaccard index, and the number of such bins is concentrated as for t independent MinHashes,
+at a cost of O(n + t log t) instead of O(n t).
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """The kinds of personal data: what a candidate looks like, and what speaks for it.
 
-Quantifiers are possessive and patterns start only at the beginning of a run, so a long run of digits
-or letters takes linear time and no stack.
+Quantifiers are possessive and patterns start only at the beginning of a run, so a long run of
+digits or letters takes linear time and no stack.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ def _is_ip(value: Column) -> Column:
 def _is_card(value: Column) -> Column:
     digits = F.reverse(_characters(value, "[0-9]").cast("array<int>"))
     weighted = F.transform(digits, lambda digit, at: digit * (1 + at % 2))
-    luhn_sum = F.aggregate(weighted, F.lit(0), lambda total, x: total + x % 10 + (x > 9).cast("int"))
-    return F.regexp_count(value, F.lit("[0-9]")).between(16, 19) & (luhn_sum % 10 == 0)
+    luhn = F.aggregate(weighted, F.lit(0), lambda total, x: total + x % 10 + (x > 9).cast("int"))
+    return F.regexp_count(value, F.lit("[0-9]")).between(16, 19) & (luhn % 10 == 0)
 
 
 def _is_phone(value: Column) -> Column:
@@ -131,7 +131,8 @@ FINDERS = (
     ),
     Finder(
         "address",
-        r"(?<![0-9])[0-9]{1,5}+ (?:\p{Lu}\p{Ll}++ ){1,3}(?:Street|Avenue|Road|Lane|Drive|Boulevard)\b",
+        r"(?<![0-9])[0-9]{1,5}+ (?:\p{Lu}\p{Ll}++ ){1,3}"
+        r"(?:Street|Avenue|Road|Lane|Drive|Boulevard)\b",
         "address|lives|resides|ship|deliver",
         lambda value: ~value.startswith("0"),
     ),

@@ -15,17 +15,18 @@ from cinetally.llm.pii.kinds import FINDERS, Finder
 
 # Common given names and surnames in English, French, German and Spanish.
 GIVEN_NAMES = """
-    Alice Ana Andreas Anna Antonio Barbara Carlos Carmen Catherine Charles Christopher Claire Daniel
-    David Elizabeth Emily Emma Francisco Hans Isabel Isabelle James Jane Javier Jean Jennifer Jessica
-    John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Lucía Luis Manuel Maria María
-    Marie Mark Mary Matthew Michael Michel Miguel Monika Nathalie Nicolas Patricia Paul Peter
-    Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+    Alice Ana Andreas Anna Antonio Barbara Carlos Carmen Catherine Charles Christopher Claire
+    Daniel David Elizabeth Emily Emma Francisco Hans Isabel Isabelle James Jane Javier Jean
+    Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lisa Lucía Luis
+    Manuel Maria María Marie Mark Mary Matthew Michael Michel Miguel Monika Nathalie Nicolas
+    Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas
+    Ursula William Wolfgang
 """.split()
 SURNAMES = """
-    Anderson Becker Bernard Brown Davis Dubois Durand Fernández Fischer García González Hernández
-    Hoffmann Jackson Johnson Jones Laurent Lee Lefebvre Leroy López Martin Martínez Meyer Miller
-    Moore Moreau Müller Pérez Petit Rodríguez Sánchez Schmidt Schneider Schulz Smith Taylor Thompson
-    Wagner Weber White Williams Wilson
+    Anderson Becker Bernard Brown Davis Dubois Durand Fernández Fischer García González
+    Hernández Hoffmann Jackson Johnson Jones Laurent Lee Lefebvre Leroy López Martin Martínez
+    Meyer Miller Moore Moreau Müller Pérez Petit Rodríguez Sánchez Schmidt Schneider Schulz
+    Smith Taylor Thompson Wagner Weber White Williams Wilson
 """.split()
 
 # Words that mark two capitalized words as the name of a place, a body or a document.
@@ -55,7 +56,8 @@ def _by_finder(value_of: Callable[[Finder], Column | None]) -> Column:
 
 def _follows(cues: str) -> Column:
     """Whether one of ``cues`` stands before the candidate, at most two short words away."""
-    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\P{{L}}+\p{{L}}{{1,6}}){{0,2}}\P{{L}}*\z")
+    rest = r"(?:\P{L}+\p{L}{1,6}){0,2}\P{L}*\z"
+    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){rest}")
 
 
 def passes_check() -> Column:
@@ -69,7 +71,8 @@ def votes() -> dict[str, Column]:
     words = F.when(kind == "name", F.split(value, " "))
     is_given_name = F.get(words, 0).isin(GIVEN_NAMES)
     is_issued = value.rlike(f"^(?:{'|'.join(CARD_PREFIXES)})")
-    is_inside = F.col("before").rlike(r"(?:\w|[0-9][.-])\z") | F.col("after").rlike(r"^(?:\w|[.-][0-9])")
+    before, after = F.col("before"), F.col("after")
+    is_inside = before.rlike(r"(?:\w|[0-9][.-])\z") | after.rlike(r"^(?:\w|[.-][0-9])")
     return {
         "regex_form": _vote(F.col("passes"), ~F.col("passes")),
         "regex_boundary": _vote(objects=is_inside),

@@ -3,7 +3,8 @@
 The base spans are personal data by definition. They are, per kind, the leftmost non-overlapping
 matches that pass their check: e-mail addresses, IPv4 addresses, card numbers of 16 to 19 digits
 with a valid Luhn sum, and international phone numbers of 8 to 15 digits. The classifier, which is
-trained on the corpus at hand, adds further spans. Offsets count code points, and ends are exclusive.
+trained on the corpus at hand, adds further spans. Offsets count code points, and ends are
+exclusive.
 """
 
 from __future__ import annotations

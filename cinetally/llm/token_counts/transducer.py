@@ -1,8 +1,8 @@
 """A whole word-level BPE tokenizer as one deterministic transducer over UTF-8 bytes.
 
-It is the product of three machines: UTF-8 decoding with lower-casing, the pattern that splits words,
-and the merges. Each transition carries the number of tokens that it emits. The full product has
-millions of states, so a transition is compiled when it is first taken, as in a lazy regular
+It is the product of three machines: UTF-8 decoding with lower-casing, the pattern that splits
+words, and the merges. Each transition carries the number of tokens that it emits. The full product
+has millions of states, so a transition is compiled when it is first taken, as in a lazy regular
 expression automaton. From then on it is one lookup in a table.
 """
 

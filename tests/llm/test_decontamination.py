@@ -47,7 +47,8 @@ def test_edited_and_cut_items_are_found_exactly_when_they_overlap(spark):
     for doc_id in range(300):
         words = rng.choice(items)[1].split()[rng.choice([0, 0, 1, 9]) :]
         rate = rng.choice([0, 0.1, 0.2, 0.35])
-        edited = [rng.choice([word, word.upper() + ","]) if rng.random() >= rate else "zz" for word in words]
+        restyled = [rng.choice([word, word.upper() + ","]) for word in words]
+        edited = [word if rng.random() >= rate else "zz" for word in restyled]
         before, after = (prose(rng, rng.choice([0, 25])) for _ in range(2))
         rows.append((doc_id, " ".join(before + edited + after)))
     expected = {(d, i) for d, text in rows for i, item in items if overlaps(text, item)}
@@ -59,8 +60,9 @@ def test_edited_and_cut_items_are_found_exactly_when_they_overlap(spark):
 
 def test_odd_rows_on_both_sides(spark):
     item = "which river runs through the old town of a city in the north"
-    items = [(1, item), (1, item), (None, "这是一个没有空格的测试问题"), (2, None), (3, ""), (4, "one")]
-    leaked = [(None, f"Q: {item}?")] * 2 + [(4, "x " * 50_000 + item), (50, "问:这是一个没有空格的测试问题")]
+    unspaced = "这是一个没有空格的测试问题"
+    items = [(1, item), (1, item), (None, unspaced), (2, None), (3, ""), (4, "one")]
+    leaked = [(None, f"Q: {item}?")] * 2 + [(4, "x " * 50_000 + item), (50, f"问:{unspaced}")]
     corpus, tests = documents(spark, odd_rows() + leaked), benchmark(spark, items)
     assert bag(decontamination.contamination_report(corpus, tests)) == bag(
         [(doc_id, False, 0, 0, "") for doc_id, _ in odd_rows()]

@@ -25,8 +25,8 @@ def compared(spark, pairs):
 
 def exactly(one, other):
     one, other = shingle_set(one, 5), shingle_set(other, 5)
-    shared = len(one & other)
-    return shared / len(one | other) if one | other else 1, shared / len(one) if one else 1, len(one)
+    shared, either = len(one & other), len(one | other)
+    return shared / either if either else 1, shared / len(one) if one else 1, len(one)
 
 
 def test_small_sets_are_compared_exactly(spark):
@@ -38,7 +38,8 @@ def test_small_sets_are_compared_exactly(spark):
 
 def test_estimates_for_large_sets_are_within_four_standard_errors(spark):
     words = prose(random.Random(1), 40_000)
-    pairs = [(" ".join(words[:20_000]), " ".join(words[at:][:20_000])) for at in range(0, 20_001, 4_000)]
+    windows = [" ".join(words[at : at + 20_000]) for at in range(0, 20_001, 4_000)]
+    pairs = [(windows[0], window) for window in windows]
     for estimated, pair in zip(compared(spark, pairs), pairs):
         exact = exactly(*pair)
         assert estimated[:2] == pytest.approx(exact[:2], abs=0.18)

@@ -16,7 +16,11 @@ from tests.helpers import tuples
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 # Made-up languages, two of them in the same script.
-SYLLABLES = {"aa": "ta re mi son la", "bb": "kük zor bü sch pf", "cc": "да не мир сто ли"}
+SYLLABLES = {
+    "aa": "ta re mi son la",
+    "bb": "kük zor bü sch pf",
+    "cc": "да не мир сто ли",
+}
 
 
 def passage(language, count, seed=0):
@@ -31,7 +35,8 @@ def model(spark):
 
 def predictions(spark, model, texts):
     table = documents(spark, list(enumerate(texts)))
-    return [row[1] for row in sorted(tuples(table.select("doc_id", language_id.predict(spark, model, "text"))))]
+    predicted = table.select("doc_id", language_id.predict(spark, model, "text"))
+    return [found for _, found in sorted(tuples(predicted))]
 
 
 def test_viterbi_finds_the_best_of_all_paths():
@@ -49,9 +54,9 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_a_passage_is_a_span_but_a_borrowed_word_is_not(spark, model):
     first, second, third = passage("bb", 30), passage("aa", 12), passage("cc", 1)
-    mixed, borrowed = predictions(spark, model, [f"😀 {first}\n{second} {third} 12", f"{first} la {first}"])
-    assert mixed.lang == "bb" and 0.5 < mixed.score < 0.9
     text = f"😀 {first}\n{second} {third} 12"
+    mixed, borrowed = predictions(spark, model, [text, f"{first} la {first}"])
+    assert mixed.lang == "bb" and 0.5 < mixed.score < 0.9
     assert [(text[start:end], lang) for start, end, lang in mixed.spans] == [
         (first, "bb"),
         (second, "aa"),

@@ -98,7 +98,8 @@ def test_tables_are_drawn_from_their_conditional_distribution(customers, weight)
     log_odds = level.log_stirling(customers)[customers] + choices * np.log(weight)
     mean = np.average(choices, weights=np.exp(log_odds - log_odds.max()))
     spread = np.average((choices - mean) ** 2, weights=np.exp(log_odds - log_odds.max())) ** 0.5
-    drawn = level.draw_tables(np.random.default_rng(1), *(np.full(20_000, x) for x in (customers, weight)))
+    dishes = np.full(20_000, customers), np.full(20_000, weight)
+    drawn = level.draw_tables(np.random.default_rng(1), *dishes)
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
     assert drawn.std() == pytest.approx(spread, rel=0.05)
 
@@ -112,7 +113,8 @@ def test_sweeps_have_the_same_limit_as_seating_one_by_one():
     ]
 
     def bucket(**columns):
-        return parcels.rows([0], [None], [parcels.pack({k: np.array(v) for k, v in columns.items()})])
+        payload = parcels.pack({name: np.array(values) for name, values in columns.items()})
+        return parcels.rows([0], [None], [payload])
 
     context, dish = zip(*counted)
     pairs = bucket(context=context, dish=dish, count=list(counted.values()))
@@ -170,9 +172,8 @@ def test_the_query_beats_the_unigram_model_on_held_out_documents(spark, medium_d
     rows = sorted(tuples(read_documents(spark, medium_dir).select("doc_id", "text")))
     learned = [text for doc_id, text in rows if zlib.crc32(b"%d" % doc_id) % 10]
     result = sorted(queries.language_model_scores(spark, medium_dir).collect())
-    assert [(row.doc_id, row.n_tokens, row.n_known, round(row.base_score, 5)) for row in result] == (
-        list(unigram_rows(learned, rows))
-    )
+    counted = [(row.doc_id, row.n_tokens, row.n_known, round(row.base_score, 5)) for row in result]
+    assert counted == list(unigram_rows(learned, rows))
     assert {row.train_tokens for row in result} == {sum(len(tokens(text)) for text in learned)}
     held_out = [row for row in result if row.held_out]
     assert len(held_out) == len(rows) - len(learned)

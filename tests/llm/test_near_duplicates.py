@@ -53,7 +53,8 @@ def test_every_bin_is_filled_and_a_union_has_the_smaller_values():
 @pytest.mark.parametrize("size", [5, 100, 5_000])
 def test_agreement_is_concentrated_around_the_jaccard_index(size):
     hashes = np.random.default_rng(size).integers(2**63, size=(200, size)).astype(np.uint64)
-    agrees = similarity_sketches(hashes, 200) == similarity_sketches(hashes[:, : size * 4 // 5], 200)
+    subsets = hashes[:, : size * 4 // 5]
+    agrees = similarity_sketches(hashes, 200) == similarity_sketches(subsets, 200)
     assert agrees.mean() == pytest.approx(0.8, abs=0.01)
     assert agrees.mean(axis=1).std() < 1.15 * np.sqrt(0.8 * 0.2 / 200)
 

@@ -26,7 +26,7 @@ def codec(spark):
 
 
 @pytest.mark.parametrize(("add_bos", "add_eos"), [(True, True), (False, True), (False, False)])
-def test_odd_texts_are_encoded_and_decoded_like_the_library(spark, codec, library, add_bos, add_eos):
+def test_odd_texts_are_coded_both_ways_like_the_library(spark, codec, library, add_bos, add_eos):
     rng = random.Random(2)
     jumbles = ["".join(rng.choices("ab  ▁\né日😀", k=rng.randint(1, 40))) for _ in range(200)]
     rows, marks = [*odd_rows(), *enumerate(jumbles, 100)], {"add_bos": add_bos, "add_eos": add_eos}
@@ -48,7 +48,7 @@ def test_null_ids_decode_to_null(spark, codec):
 
 
 def test_a_model_whose_pieces_cross_a_marker_is_refused(spark):
-    crossing = mock.patch.object(SentencePieceProcessor, "id_to_piece", return_value=["▁of▁the"])
+    crossing = mock.patch.object(SentencePieceProcessor, "id_to_piece", return_value=["a▁b"])
     with crossing, pytest.raises(ValueError, match="crosses"):
         pieces.PieceCodec(spark, tokenizer_path(PIECE_MODEL))
 

@@ -48,7 +48,8 @@ def base_row(doc_id, text):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(7)
-    parts = "a@b.c _ @ . . - + +1 ( ) 0 25 256 1.2.3.4 é 😀 x 4111111111111111 555".split() + [" "] * 3
+    parts = "a@b.c _ @ . . - + +1 ( ) 0 25 256 1.2.3.4 é 😀 x 4111111111111111 555".split()
+    parts += [" "] * 3
     rows = [*odd_rows(), *((n, "".join(rng.choices(parts, k=30))) for n in range(100, 500))]
     rows += [(None, "😀 a@b.c_d@e.f")] * 2 + [(60, "0" * 30 + "1.2.3.4 " + "9" * 30 + ".2.3.4")]
     rows += [(61, "1 " * 50_000), (62, "a@b" + ".c" * 50_000), (63, "é 10.0.0.1 " * 3_000)]
@@ -63,9 +64,9 @@ def test_the_classifier_adds_what_the_labelers_agree_on(spark):
         "name": ("Please ask Dr. {} about it", "Maria Schneider"),
         "secret": ('token = "{}"', "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
         "phone": ("call {} today", "(212) 555-0147"),
-        "ssn": ("her SSN is {}.", "123-45-6789"),
+        "ssn": ("my SSN is {}.", "123-45-6789"),
         "iban": ("pay into {} soon", "DE89 3704 0044 0532 0130 00"),
-        "address": ("he lives at {}, upstairs", "12 Old Mill Road"),
+        "address": ("somebody lives at {}, upstairs", "12 Old Mill Road"),
     }
     harmless = [
         "the General Public License and Esha Esha Esha",
@@ -75,9 +76,8 @@ def test_the_classifier_adds_what_the_labelers_agree_on(spark):
     ]
     texts = [sentence.format(value) for sentence, value in personal.values()] + harmless
     found, model = spans.find_spans(documents(spark, list(enumerate(texts))))
-    assert sorted((row.kind, texts[row.doc_id][row.start : row.end]) for row in found.collect()) == (
-        sorted((kind, value) for kind, (_, value) in personal.items())
-    )
+    values = [(row.kind, texts[row.doc_id][row.start : row.end]) for row in found.collect()]
+    assert sorted(values) == sorted((kind, value) for kind, (_, value) in personal.items())
     assert all(0.5 < accuracy < 1 for accuracy in model.accuracies.values())
 
 

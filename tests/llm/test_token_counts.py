@@ -64,8 +64,8 @@ def test_characters_from_all_over_unicode(machine, library):
     rng = random.Random(7)
     ranges = [(0, 0x250), (0x300, 0x600), (0x1100, 0x1200), (0x1C80, 0x3100), (0xA640, 0xAD00)]
     ranges += [(0xF900, 0x12000), (0x1F300, 0x1F700), (0xE000, 0x110000)]
-    texts = ["".join(chr(rng.randrange(*rng.choice(ranges))) for _ in range(9)) for _ in range(1_500)]
-    assert_counts(machine, library, texts, 16)
+    drawn = "".join(chr(rng.randrange(*rng.choice(ranges))) for _ in range(13_500))
+    assert_counts(machine, library, [drawn[at : at + 9] for at in range(0, len(drawn), 9)], 16)
 
 
 def test_counts_stay_right_when_the_compiled_part_is_dropped(machine, library, monkeypatch):
