@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cinetally.llm import queries
+from cinetally.llm.__main__ import main
 from cinetally.llm.common.tokenizer_files import tokenizer_path
 from cinetally.llm.tables import WORD_TOKENIZER, read_documents
 from cinetally.llm.token_counts import transducer
@@ -88,7 +88,8 @@ def test_tokenizers_that_cannot_be_compiled_are_refused(spark, definition):
         MergeTransducer(json.loads(definition)["model"] | {"merges": [["th", "e"], ["t", "h"]]})
 
 
-def test_the_query_counts_like_the_library(spark, small_dir, library):
+def test_the_command_counts_like_the_library(spark, small_dir, library, tmp_path):
+    main(["token-counts", "--data-dir", small_dir, "--save", str(tmp_path / "counts")])
     rows = tuples(read_documents(spark, small_dir).select("doc_id", "text"))
     expected = [expected_row(library, *row) for row in rows]
-    assert bag(queries.token_counts(spark, small_dir)) == bag(expected)
+    assert bag(spark.read.parquet(str(tmp_path / "counts"))) == bag(expected)
