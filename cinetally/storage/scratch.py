@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -62,17 +62,22 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting just for the jobs that run in the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark drop the shuffle files of each write in the block as soon as it is done.
 
     Otherwise they stay on the executors' disks until the next garbage collection finds them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 class Workspace:
