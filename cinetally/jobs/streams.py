@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.factors.model import Settings
-from cinetally.operators.ratings import chart
 from cinetally.operators.similarity.sums import Thresholds
 from cinetally.sources.catalog import read_catalog
 from cinetally.sources.feeds import read_ratings
@@ -46,10 +45,7 @@ def stream_top_items(
     spark: SparkSession, path: str, catalog: str, output: str, k: int = 10, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the chart of the most-rated films, with titles, current."""
-    films = read_catalog(spark, catalog)
-    return summaries.ITEM_COUNTS.update(
-        spark, path, output, pace, present=lambda counts: chart(counts, films, k)
-    )
+    return summaries.TOP_ITEMS.update(path, output, read_catalog(spark, catalog), k, pace)
 
 
 def stream_latest_ratings(

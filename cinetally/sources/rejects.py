@@ -45,9 +45,6 @@ class Parsed:
 
         The lines go to a new ``run=...`` partition of the Parquet table ``rejects``, so several
         feeds and reruns can share one table. By default that table is in the shared folder.
-
-        A source without a single valid line is surely not this feed, and fails the job even if it
-        is not ``strict``. Only a standard table is known to be the right one whatever it holds.
         """
         table = rejects or scratch.new_folder(self.rows.sparkSession, "rejects")
         run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -63,7 +60,16 @@ class Parsed:
             summary = f"{count} malformed {self.feed} lines, from line {first} on, are in {folder}"
             if strict:
                 raise MalformedInputError(summary)
-            if not isinstance(source, TablePath) and self.rows.isEmpty():
-                raise MalformedInputError(f"{source} has no valid line: {summary}")
             log.info(summary)
+            self.require_rows(source)
         return self.rows
+
+    def require_rows(self, source: str) -> None:
+        """Fail if there are malformed lines and no others, for then ``source`` is not this feed.
+
+        Only a standard table is known to be the right one whatever it holds.
+        """
+        if isinstance(source, TablePath):
+            return
+        if self.rows.isEmpty() and not self.rejected.where("status != 'empty'").isEmpty():
+            raise MalformedInputError(f"{source} has no valid line of {self.feed}")

@@ -14,7 +14,7 @@ from cinetally.sources.delimited import Layout
 from cinetally.sources.lines import number_lines, with_origin
 from cinetally.sources.tables import is_parquet, read_parquet
 from cinetally.storage import files
-from cinetally.storage.scratch import Workspace
+from cinetally.storage.scratch import Workspace, setting
 from cinetally.storage.versioned import VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -41,13 +41,14 @@ class FeedStream:
     Lines are parsed by ``layout``, if there is one, and the malformed ones go to the versioned
     table ``<output>/rejects``. Spark records the files of each batch under ``<output>/progress``.
     After a stop it replays the unfinished batch under the same number, so a handler that commits
-    to a :class:`VersionedTable` under that number counts every row exactly once.
+    to a :class:`VersionedTable` under that number counts every row exactly once. A stream whose
+    first batch has no valid line fails; later on, a bad file is only set aside.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, output: str, layout: Layout | None, pace: Pace
     ) -> None:
-        self._spark, self._output, self._pace = spark, output, pace
+        self._spark, self._path, self._output, self._pace = spark, path, output, pace
         reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
         source = path if files.is_folder(spark, path) else _as_glob(path)
         if is_parquet(spark, path):
@@ -75,7 +76,8 @@ class FeedStream:
         """
         with ExitStack() as stack:
             totals = self._running(aggregate(self._rows()), "totals", "complete", handle)
-            with _shuffle_partitions(self._spark, partitions):
+            # A query keeps a copy of the settings that the session has at its start.
+            with _SETTING_LOCK, setting(self._spark, _SHUFFLE_SETTING, partitions):
                 queries = [stack.enter_context(totals)]
             if self._layout is not None:
                 only_rejects = self._parsing(lambda rows, batch_no: None)
@@ -94,6 +96,8 @@ class FeedStream:
                 lines = batch if is_numbered else number_lines(work, batch, per_file=True)
                 parsed = self._layout.parse(lines)
                 self._rejects.append(parsed.rejected, batch_no)
+                if batch_no == 0:
+                    parsed.require_rows(self._path)
                 handle(parsed.rows, batch_no)
 
         return handle if self._layout is None else parse_and_handle
@@ -117,18 +121,6 @@ class FeedStream:
             query.stop()
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Change the setting just for the start of a query, which keeps a copy of the session's."""
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_SHUFFLE_SETTING)
-        spark.conf.set(_SHUFFLE_SETTING, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_SETTING, usual)
-
-
 def rejects_table(spark: SparkSession, output: str) -> VersionedTable:
     """The malformed lines of the stream that writes to ``output``; text is numbered per file."""
     return VersionedTable(spark, files.join(output, "rejects"))

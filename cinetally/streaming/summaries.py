@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators import purchases, ratings, text, weather
+from cinetally.operators.partitioning import sized_for_join
 from cinetally.sources import feeds
 from cinetally.sources.delimited import Layout
 from cinetally.storage import files
@@ -25,7 +26,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class SmallSummary:
-    """For keys bounded by the calendar or the catalogue.
+    """For keys bounded by the calendar.
 
     The aggregate lives in Spark's state store, and each batch replaces the stored table.
     """
@@ -38,23 +39,16 @@ class SmallSummary:
         """The stored table, which can be read while the stream runs."""
         return VersionedTable(spark, files.join(output, "table"))
 
-    def update(
-        self,
-        spark: SparkSession,
-        path: str,
-        output: str,
-        pace: Pace = Pace(),
-        present: Step = lambda totals: totals,
-    ) -> DataFrame:
-        """Take in the new files at ``path`` and return the table of ``present(aggregate)``."""
+    def update(self, spark: SparkSession, path: str, output: str, pace: Pace = Pace()) -> DataFrame:
+        """Take in the new files at ``path`` and return the table."""
         feed, table = FeedStream(spark, path, output, self.layout, pace), self.table(spark, output)
 
         def store(totals: DataFrame, batch_no: int) -> None:
             # Spark commits a batch's state only if it is read, even when the table has the batch.
-            table.replace(present(checkpoint(totals)), batch_no)
+            table.replace(checkpoint(totals), batch_no)
 
         feed.for_each_total(self.aggregate, store, self.state_partitions)
-        return table.read() if table.versions() else present(self.aggregate(feed.no_rows()))
+        return table.read() if table.versions() else self.aggregate(feed.no_rows())
 
 
 @dataclass(frozen=True)
@@ -80,6 +74,40 @@ class LargeSummary:
         return table.read() if table.versions() else self.summarize(feed.no_rows())
 
 
+class Chart:
+    """The most-rated films. Each batch adds its own counts to a stored table of all films.
+
+    Counts only grow, so only the films of the last chart and those of the batch can be in the next.
+    """
+
+    def table(self, spark: SparkSession, output: str) -> VersionedTable:
+        """The stored chart, which can be read while the stream runs."""
+        return VersionedTable(spark, files.join(output, "table"))
+
+    def update(self, path: str, output: str, catalog: DataFrame, k: int, pace: Pace) -> DataFrame:
+        """Take in the new files at ``path`` and return the chart of ``k`` films."""
+        spark = catalog.sparkSession
+        feed = FeedStream(spark, path, output, feeds.RATINGS, pace)
+        counts = VersionedTable(
+            spark, files.join(output, "counts"), lambda parts: add_up(parts, "item_id")
+        )
+        table = self.table(spark, output)
+
+        def take_batch(rows: DataFrame, batch_no: int) -> None:
+            counts.append(ratings.count_by_item(rows), batch_no)
+            parts, _ = counts.read_parts(batch_no)
+            if table.versions() and table.read().count() >= k:
+                rated = counts.read_change(batch_no).select("item_id")
+                contenders = sized_for_join(rated.union(table.read().select("item_id")))
+                parts = parts.join(contenders, "item_id", "left_semi")
+            table.replace(ratings.chart(add_up(parts, "item_id"), catalog, k), batch_no)
+
+        feed.for_each_batch(take_batch)
+        if table.versions():
+            return table.read()
+        return ratings.chart(ratings.count_by_item(feed.no_rows()), catalog, k)
+
+
 def _highest_maxima(maxima: DataFrame) -> DataFrame:
     measures = [F.max(name).alias(name) for name in ("max_temp_f", "max_precipitation")]
     return maxima.groupBy("station_id").agg(*measures)
@@ -87,7 +115,6 @@ def _highest_maxima(maxima: DataFrame) -> DataFrame:
 
 HOURLY_LOG_COUNTS = SmallSummary(None, text.hourly_log_counts)
 DAILY_HISTOGRAM = SmallSummary(feeds.RATINGS, ratings.daily_histogram)
-ITEM_COUNTS = SmallSummary(feeds.RATINGS, ratings.count_by_item)
 
 WORD_COUNTS = LargeSummary(
     None,
@@ -103,11 +130,12 @@ STATION_MAXIMA = LargeSummary(
     feeds.WEATHER, summarize=weather.station_maxima, merge=_highest_maxima
 )
 LATEST_RATINGS = LargeSummary(feeds.RATINGS, summarize=ratings.latest, merge=ratings.latest)
+TOP_ITEMS = Chart()
 
 BY_NAME = {
     "log_matches": HOURLY_LOG_COUNTS,
     "daily_ratings_histogram": DAILY_HISTOGRAM,
-    "top_items": ITEM_COUNTS,
+    "top_items": TOP_ITEMS,
     "word_count": WORD_COUNTS,
     "customer_totals": CUSTOMER_TOTALS,
     "station_maxima": STATION_MAXIMA,

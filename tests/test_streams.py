@@ -84,6 +84,12 @@ def test_malformed_text_is_set_aside_with_its_file_and_line(spark, tmp_path):
     assert sorted(tuples(rejected)) == [("a.csv", 2, "short"), ("b.csv", 1, "bad_value")]
 
 
+def test_a_stream_of_the_wrong_feed_fails(spark, tmp_path):
+    write_lines(tmp_path / "in" / "ratings.tsv", ["1\t2\t5"])
+    with pytest.raises(StreamingQueryException, match="no valid line of purchase_lines"):
+        jobs.stream_customer_totals(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
 def test_a_stateful_stream_reads_raw_rating_files(spark, tmp_path):
     arriving, output = tmp_path / "in", str(tmp_path / "out")
     arriving.mkdir()
