@@ -51,8 +51,9 @@ def bucket_count(spark: SparkSession, records: int, bucket_records: int = BUCKET
 def pack(columns: Columns) -> bytes:
     """Compress named columns of numbers, strings or lists of integers."""
     layout, frames = [], []
-    compress = zstandard.ZstdCompressor(level=1).compress
     for name, column in columns.items():
+        # Searching harder for repeats pays for strings and lists, but not for plain numbers.
+        compress = zstandard.ZstdCompressor(level=5 if isinstance(column, pa.Array) else 1).compress
         for role, values in _parts(column).items():
             values = _narrowed(values)
             byte_planes = values.view(np.uint8).reshape(-1, values.itemsize).T
