@@ -24,6 +24,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def runs(lengths: np.ndarray, size: int) -> list[slice]:
+    """Cut the lists into runs of at most ``size`` elements plus one list."""
+    firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1)).tolist()
+    return [slice(start, end) for start, end in zip(firsts, [*firsts[1:], len(lengths)])]
+
+
 def list_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each list in 64 bits; 0 for an empty one."""
     sums = np.zeros((len(lengths), *values.shape[1:]), np.result_type(values.dtype, np.int64))
@@ -37,6 +43,13 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def as_buffers(lists: pa.ListArray) -> pa.Array:
+    """Each list of integers as one binary value of little-endian 32-bit integers."""
+    offsets = pa.array(4 * offsets_of(lists.value_lengths().to_numpy()), pa.int32())
+    data = pa.py_buffer(lists.flatten().to_numpy().astype("<i4", copy=False))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets.buffers()[1], data])
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """One Arrow struct per row of the equally long ``fields``."""
     return pa.record_batch(fields).to_struct_array()

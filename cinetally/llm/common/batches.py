@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.common.arrays import offsets_of
+from cinetally.llm.common.arrays import offsets_of, runs
 from cinetally.llm.common.documents import whole_text
 
 BATCH_BYTES = 2 * 2**20
@@ -22,13 +22,6 @@ _BYTES_PER_ROW = 128
 Built = TypeVar("Built")
 
 
-def slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[slice]:
-    """Cut ``texts`` into runs of at most ``batch_bytes`` plus one text."""
-    starts = offsets_of(_sizes(texts))[:-1]
-    cuts = [*np.flatnonzero(np.diff(starts // batch_bytes, prepend=-1)).tolist(), len(texts)]
-    return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
-
-
 def rebatch(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -61,7 +54,7 @@ def map_texts(
     """The column that ``kernel`` makes of bounded, non-empty batches of non-null texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in slices(texts, batch_bytes)])
+        return pa.concat_arrays([kernel(texts[part]) for part in runs(_sizes(texts), batch_bytes)])
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 

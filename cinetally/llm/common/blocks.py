@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.llm.common import parcels
+from cinetally.llm.common.arrays import offsets_of, runs
 from cinetally.llm.common.batches import rebatch
 from cinetally.llm.common.documents import texts_of
 from cinetally.llm.common.words import Words, hash_strings
@@ -47,6 +48,14 @@ class Block(NamedTuple):
         words = Words(dictionary, **parcels.unpack(row["codes"][0].as_py()))
         return cls(row["owner"][0].as_py(), row["doc_ids"][0].values, words)
 
+    def parts(self, part_words: int) -> Iterator[tuple[pa.Array, Words]]:
+        """The ids and words of its documents, in runs of ``part_words`` plus one document."""
+        dictionary, codes, lengths = self.words
+        offsets = offsets_of(lengths)
+        for part in runs(lengths, part_words):
+            own = codes[offsets[part.start] : offsets[part.stop]]
+            yield self.doc_ids[part], Words(dictionary, own, lengths[part])
+
     def answers(self, replies: pa.Table, buckets: int) -> parcels.Columns:
         """The replies to :func:`word_parcels`, in the order of the dictionary."""
         return parcels.gather(replies, _buckets_of(self.words.dictionary, buckets))

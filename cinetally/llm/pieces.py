@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cinetally.llm.common import parcels
-from cinetally.llm.common.arrays import as_lists, list_sums, offsets_of
+from cinetally.llm.common.arrays import as_buffers, as_lists, list_sums, offsets_of
 from cinetally.llm.common.batches import PerWorker
 from cinetally.llm.common.blocks import BLOCK_BYTES, Block, store_blocks, word_parcels
 from cinetally.llm.common.words import Words, strings, utf8_bytes
@@ -29,6 +29,8 @@ MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # Stands before a chunk, so that the library treats the chunk as the middle of a text.
 _LEAD = "a"
 _CHUNKS_PER_CALL = 20_000
+_CHUNKS_PER_BATCH = 200_000
+_IDS = pa.list_(pa.int32())
 
 
 class PieceCodec:
@@ -48,6 +50,8 @@ class PieceCodec:
         *,
         add_bos: bool = True,
         add_eos: bool = True,
+        as_bytes: bool = False,
+        with_decoded: bool = False,
         block_bytes: int = BLOCK_BYTES,
         bucket_records: int = parcels.BUCKET_RECORDS,
     ) -> DataFrame:
@@ -55,6 +59,9 @@ class PieceCodec:
 
         A null or empty text has only the begin and end ids. Texts of any length are encoded whole.
         Only the blocks' distinct chunks and their ids are shuffled, never the texts.
+
+        ``as_bytes`` gives the ids as little-endian 32-bit integers instead of an array.
+        ``with_decoded`` adds the text that they decode to, ``decoded``, within the same task.
         """
         spark, processor = documents.sparkSession, self._processor
         blocks = store_blocks(Workspace(spark), documents, partial(_chunks, processor), block_bytes)
@@ -64,23 +71,25 @@ class PieceCodec:
             .groupBy("bucket")
             .applyInArrow(lambda asked: _segment(processor, asked), parcels.SCHEMA)
         )
-        assemble = partial(_assemble, processor, buckets, [add_bos, add_eos])
-        schema = "doc_id bigint, ids array<int>"
+
+        def assemble(row: pa.Table, replies: pa.Table) -> pa.Table:
+            block, batches = Block.open(row), []
+            chunk_ids = block.answers(replies, buckets).get("ids", pa.array([], _IDS))
+            for doc_ids, chunks in block.parts(_CHUNKS_PER_BATCH):
+                ids = _place(processor.get(), chunk_ids, chunks, [add_bos, add_eos])
+                columns = {"doc_id": doc_ids, "ids": as_buffers(ids) if as_bytes else ids}
+                decoded = {"decoded": _decode(processor, ids)} if with_decoded else {}
+                batches.append(pa.record_batch(columns | decoded))
+            return pa.Table.from_batches(batches)
+
+        schema = f"doc_id bigint, ids {'binary' if as_bytes else 'array<int>'}"
+        schema += ", decoded string" * with_decoded
         return parcels.meet(blocks.rows, segmented, "owner", assemble, schema)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null for null. Begin and end ids stand for nothing."""
         processor = self._processor
-
-        def decode_ids(lists: pa.Array) -> pa.Array:
-            decode = processor.get().decode
-            texts = (
-                (decode(row.values.to_numpy().tolist()) or "") if row.is_valid else None
-                for row in lists
-            )
-            return pa.array(texts, pa.string(), size=len(lists))
-
-        return F.arrow_udf(decode_ids, "string")(ids)
+        return F.arrow_udf(lambda lists: _decode(processor, lists), "string")(ids)
 
 
 def _load(model: bytes) -> SentencePieceProcessor:
@@ -116,24 +125,25 @@ def _segment(processor: PerWorker, asked: pa.Table) -> pa.Table:
     segmented = []
     for start in range(0, len(chunks.dictionary), _CHUNKS_PER_CALL):
         part = chunks.dictionary[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False)
-        segmented.append(pa.array(encode(list(_LEAD + part)), pa.list_(pa.int32())))
+        segmented.append(pa.array(encode(list(_LEAD + part)), _IDS))
     table = pc.list_slice(pa.concat_arrays(segmented), len(encode(_LEAD)))
     return parcels.reply(asked, sizes, {"ids": table.take(chunks.indices)})
 
 
-def _assemble(
-    processor: PerWorker, buckets: int, wanted: list[bool], row: pa.Table, replies: pa.Table
-) -> pa.Table:
-    """Put the ids of a block's chunks in place, between the begin and end ids that are wanted."""
-    block = Block.open(row)
-    chunk_ids = pa.array([], pa.list_(pa.int32()))
-    if len(replies):
-        chunk_ids = block.answers(replies, buckets)["ids"]
-    placed = chunk_ids.take(block.words.codes)
-    lengths = list_sums(placed.value_lengths().to_numpy(), block.words.lengths)
-
+def _place(
+    processor: SentencePieceProcessor, chunk_ids: pa.Array, chunks: Words, wanted: list[bool]
+) -> pa.ListArray:
+    """Put the ids of the chunks in place, between the begin and end ids that are ``wanted``."""
+    placed = chunk_ids.take(chunks.codes)
+    lengths = list_sums(placed.value_lengths().to_numpy(), chunks.lengths)
     offsets = offsets_of(lengths)
     places = np.column_stack([offsets[:-1], offsets[1:]])[:, wanted].reshape(-1)
-    marks = np.array([processor.get().bos_id(), processor.get().eos_id()])[wanted]
+    marks = np.array([processor.bos_id(), processor.eos_id()])[wanted]
     ids = np.insert(placed.flatten().to_numpy(), places, np.tile(marks, len(lengths)))
-    return pa.table({"doc_id": block.doc_ids, "ids": as_lists(ids, lengths + len(marks))})
+    return as_lists(ids, lengths + len(marks))
+
+
+def _decode(processor: PerWorker, ids: pa.Array) -> pa.Array:
+    decode = processor.get().decode
+    lists = (row.values.to_numpy().tolist() if row.is_valid else None for row in ids)
+    return pa.array([None if own is None else decode(own) or "" for own in lists], pa.string())

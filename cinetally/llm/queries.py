@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.llm.common.documents import is_held_out
 from cinetally.llm.common.tokenizer_files import tokenizer_path
 from cinetally.llm.decontamination import contamination_report
-from cinetally.llm.digests import ids_crc32, ids_sha256
+from cinetally.llm.digests import ids_crc32
 from cinetally.llm.language_id import model as language_id
 from cinetally.llm.language_model import training
 from cinetally.llm.licenses.scan import license_report
@@ -38,11 +38,12 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document with SentencePiece, decode it again, and digest both results."""
     codec = PieceCodec(spark, tokenizer_path(PIECE_MODEL))
-    return codec.encode(read_documents(spark, sf_dir)).select(
+    encoded = codec.encode(read_documents(spark, sf_dir), as_bytes=True, with_decoded=True)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -80,12 +81,9 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document and of its spans, learned from three quarters of them."""
     documents, held_out = read_documents(spark, sf_dir), is_held_out(folds=4, fold=2)
     found = language_id.predict(spark, language_id.train(documents.where(~held_out)), "text")
+    spans = "array_join(transform(found.spans, s -> concat_ws(':', s.lang, s.start, s.end)), ',')"
     return documents.select("doc_id", held_out, found.alias("found")).selectExpr(
-        "doc_id",
-        "held_out",
-        "found.lang AS lang_pred",
-        "found.score",
-        "array_join(transform(found.spans, s -> concat_ws(':', s.lang, s.start, s.end)), ',') spans",
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", f"{spans} AS spans"
     )
 
 
