@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the
-last return the columns of ``docs``. Null and empty texts go in the first stage, repeated rows in the
-second, and further columns are handed on whatever their names. An empty table stays empty.
+last return the columns of ``docs``. Null and empty texts go in the first stage, repeated rows in
+the second, and further columns are handed on whatever their names. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -41,11 +41,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` by SentencePiece, and the ``text`` that the ids decode to."""
-    codec = PieceCodec(spark, tokenizer_path(PIECE_MODEL))
-    return codec.encode(docs).withColumns(
-        {"n_tokens": F.size("ids").cast("bigint"), "text": codec.decode("ids")}
-    )
+    """``doc_id``, the SentencePiece ``ids``, the text ``decoded`` from them, and ``n_tokens``."""
+    encoded = PieceCodec(spark, tokenizer_path(PIECE_MODEL)).encode(docs, with_decoded=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
