@@ -55,6 +55,13 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest type that holds them; anything else as it is."""
+    if values.dtype.kind == "i" and values.min(initial=0) >= 0:
+        return values.astype(np.min_scalar_type(values.max(initial=0)))
+    return np.ascontiguousarray(values)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``codes, distinct`` with ``distinct[codes] == values``, in order of first appearance."""
     encoded = pa.array(values).dictionary_encode()

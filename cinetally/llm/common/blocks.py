@@ -17,6 +17,7 @@ from cinetally.llm.common import parcels
 from cinetally.llm.common.arrays import offsets_of, runs
 from cinetally.llm.common.batches import rebatch
 from cinetally.llm.common.documents import texts_of
+from cinetally.llm.common.packing import Columns, pack, unpack
 from cinetally.llm.common.words import Words, hash_strings
 from cinetally.operators.partitioning import spread
 from cinetally.storage.scratch import Workspace
@@ -44,8 +45,8 @@ class Block(NamedTuple):
     @classmethod
     def open(cls, row: pa.Table) -> Block:
         """From its row."""
-        dictionary = parcels.unpack(row["dictionary"][0].as_py())["word"]
-        words = Words(dictionary, **parcels.unpack(row["codes"][0].as_py()))
+        dictionary = unpack(row["dictionary"][0].as_py())["word"]
+        words = Words(dictionary, **unpack(row["codes"][0].as_py()))
         return cls(row["owner"][0].as_py(), row["doc_ids"][0].values, words)
 
     def parts(self, part_words: int) -> Iterator[tuple[pa.Array, Words]]:
@@ -56,9 +57,9 @@ class Block(NamedTuple):
             own = codes[offsets[part.start] : offsets[part.stop]]
             yield self.doc_ids[part], Words(dictionary, own, lengths[part])
 
-    def answers(self, replies: pa.Table, buckets: int) -> parcels.Columns:
+    def answers(self, replies: pa.Table, buckets: int) -> Columns:
         """The replies to :func:`word_parcels`, in the order of the dictionary."""
-        return parcels.gather(replies, _buckets_of(self.words.dictionary, buckets))
+        return parcels.gather(replies, _buckets_of(self.words.dictionary, buckets), buckets)
 
 
 def store_blocks(
@@ -98,21 +99,21 @@ def _encode(doc_ids: pa.Array, words: Words) -> pa.RecordBatch:
             "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
             "words": [len(codes)],
             "entries": [len(order)],
-            "dictionary": [parcels.pack(dictionary)],
-            "codes": [parcels.pack({"codes": codes, "lengths": words.lengths})],
+            "dictionary": [pack(dictionary)],
+            "codes": [pack({"codes": codes, "lengths": words.lengths})],
         }
     )
 
 
 def word_parcels(blocks: Blocks, buckets: int) -> DataFrame:
-    """Parcels of ``word, count`` that take every block's dictionary to the words' buckets."""
+    """Parcels of ``word, count`` that send every block's dictionary to the words' buckets."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, dictionary in zip(batch["owner"].to_pylist(), batch["dictionary"]):
-                entries = parcels.unpack(dictionary.as_py())
+                entries = unpack(dictionary.as_py())
                 targets = _buckets_of(entries["word"], buckets)
-                yield from parcels.send(owner, targets, entries).to_batches()
+                yield from parcels.send(owner, targets, entries, buckets).to_batches()
 
     return blocks.rows.select("owner", "dictionary").mapInArrow(send, parcels.SCHEMA)
 

@@ -7,27 +7,32 @@ record, and Spark groups the replies by owner again.
 
 An owner sends each key once, however often it holds it, so no key is hot. The number of buckets
 follows the measured number of records, which bounds every group.
+
+Owners and buckets both grow with the corpus, so parcels from each to each would shrink to single
+records. Beyond a few hundred buckets they therefore pass through *relays*. An owner sends one
+parcel per run of sqrt(buckets) buckets, and a relay merges those of many owners and deals them out.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
-from cinetally.llm.common.arrays import as_lists, offsets_of
-from cinetally.llm.common.words import strings, utf8_bytes
+from cinetally.llm.common.arrays import narrowed, offsets_of
+from cinetally.llm.common.packing import Columns, pack, unpack
 from cinetally.operators.partitioning import shuffle_width, task_count
 from cinetally.storage.scratch import Workspace
 
 SCHEMA = "bucket bigint, owner bigint, payload binary"
 
 BUCKET_RECORDS = 1_000_000
+MOST_DIRECT_BUCKETS = 512
 
 # Parquet's defaults expect small values and would buffer at least a hundred rows.
 LARGE_VALUES = {
@@ -39,8 +44,7 @@ LARGE_VALUES = {
 }
 
 _MOST_TABLE_BUCKETS = 100_000
-
-Columns = dict[str, np.ndarray | pa.Array]
+_PLACE_IN_RUN = "place_in_run"
 
 
 def bucket_count(spark: SparkSession, records: int, bucket_records: int = BUCKET_RECORDS) -> int:
@@ -48,57 +52,6 @@ def bucket_count(spark: SparkSession, records: int, bucket_records: int = BUCKET
     return task_count(spark, records, max(bucket_records // 20, 1), bucket_records)
 
 
-def pack(columns: Columns) -> bytes:
-    """Compress named columns of numbers, strings or lists of integers."""
-    layout, frames = [], []
-    for name, column in columns.items():
-        # Searching harder for repeats pays for strings and lists, but not for plain numbers.
-        compress = zstandard.ZstdCompressor(level=5 if isinstance(column, pa.Array) else 1).compress
-        for role, values in _parts(column).items():
-            values = _narrowed(values)
-            byte_planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-            frames.append(compress(byte_planes.tobytes()))
-            layout.append((name, role, values.dtype.str, len(frames[-1])))
-    return b"".join([json.dumps(layout, separators=(",", ":")).encode(), b"\n", *frames])
-
-
-def unpack(payload: bytes) -> Columns:
-    """The inverse of :func:`pack`. Integers come back in 64 bits, in lists in 32."""
-    at = payload.index(b"\n") + 1
-    parts: dict[str, dict[str, np.ndarray]] = {}
-    decompress = zstandard.ZstdDecompressor().decompress
-    for name, role, kind, size in json.loads(payload[:at]):
-        byte_planes = np.frombuffer(decompress(payload[at : at + size]), np.uint8)
-        values = np.stack(byte_planes.reshape(np.dtype(kind).itemsize, -1), axis=1)
-        parts.setdefault(name, {})[role] = values.reshape(-1).view(kind)
-        at += size
-    return {name: _column(found) for name, found in parts.items()}
-
-
-def _parts(column: np.ndarray | pa.Array) -> dict[str, np.ndarray]:
-    if isinstance(column, pa.ListArray):
-        return {"items": column.flatten().to_numpy(), "sizes": column.value_lengths().to_numpy()}
-    if isinstance(column, pa.Array):
-        data, offsets = utf8_bytes(column)
-        return {"utf8": data, "sizes": np.diff(offsets)}
-    return {"values": column}
-
-
-def _column(parts: dict[str, np.ndarray]) -> np.ndarray | pa.Array:
-    if "items" in parts:
-        return as_lists(parts["items"].astype(np.int32), parts["sizes"])
-    if "utf8" in parts:
-        return strings(parts["utf8"], offsets_of(parts["sizes"]))
-    values = parts["values"]
-    return values if values.dtype.kind == "f" else values.astype(np.int64)
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    if values.dtype.kind == "i" and values.min(initial=0) >= 0:
-        return values.astype(np.min_scalar_type(values.max(initial=0)))
-    return np.ascontiguousarray(values)
-
-
 def rows(buckets: Sequence, owners: Sequence, payloads: Sequence[bytes]) -> pa.Table:
     """Parcels as rows of :data:`SCHEMA`."""
     schema = pa.schema({"bucket": pa.int64(), "owner": pa.int64(), "payload": pa.binary()})
@@ -113,11 +66,53 @@ def kept_row(source: pa.Table, columns: Columns, **totals: float) -> pa.Table:
     return row
 
 
-def send(owner: int, buckets: np.ndarray, records: Columns) -> pa.Table:
-    """An owner's parcels: each record goes to its entry in ``buckets``."""
-    order = _by_bucket(buckets)
+def send(owner: int, targets: np.ndarray, records: Columns, buckets: int) -> pa.Table:
+    """An owner's parcels: each record is bound for its entry in ``targets``, among ``buckets``."""
+    if (run := _run_length(buckets)) == 1:
+        return _deal(owner, targets, records)
+    return _deal(owner, targets // run, records | {_PLACE_IN_RUN: targets % run})
+
+
+def deliver(sent: DataFrame, buckets: int) -> DataFrame:
+    """The parcels that reach the buckets, from those that the owners have ``sent``."""
+    if (run := _run_length(buckets)) == 1:
+        return sent
+    return _by_relay(sent, run).applyInArrow(lambda parcels: _pass_on(run, parcels), SCHEMA)
+
+
+def bring_back(sent: DataFrame, replies: DataFrame, buckets: int) -> DataFrame:
+    """The replies that reach the owners, from the buckets' replies to :func:`deliver`."""
+    if (run := _run_length(buckets)) == 1:
+        return replies
+    return _by_relay(sent, run).cogroup(replies.groupBy("owner")).applyInArrow(_pass_back, SCHEMA)
+
+
+def _run_length(buckets: int) -> int:
+    return 1 if buckets <= MOST_DIRECT_BUCKETS else math.isqrt(buckets)
+
+
+def _by_relay(sent: DataFrame, run: int) -> GroupedData:
+    """A run has as many relays as buckets, so a relay holds as many records as a bucket."""
+    relay = F.col("bucket") * run + F.pmod(F.xxhash64("owner"), run)
+    return sent.withColumn("relay", relay).groupBy("relay")
+
+
+def _pass_on(run: int, parcels: pa.Table) -> pa.Table:
+    records, _ = receive(parcels.sort_by("owner"))
+    targets = parcels["bucket"][0].as_py() * run + records.pop(_PLACE_IN_RUN)
+    return _deal(parcels["relay"][0].as_py(), targets, records)
+
+
+def _pass_back(parcels: pa.Table, replies: pa.Table) -> pa.Table:
+    parcels = parcels.sort_by("owner")
+    records, sizes = receive(parcels)
+    return reply(parcels, sizes, _in_order(replies, records[_PLACE_IN_RUN]))
+
+
+def _deal(owner: int, targets: np.ndarray, records: Columns) -> pa.Table:
+    order = _by_bucket(targets)
     ordered = {name: values.take(order) for name, values in records.items()}
-    used, sizes = np.unique(buckets, return_counts=True)
+    used, sizes = np.unique(targets, return_counts=True)
     return rows(used, [owner] * len(used), _cut(ordered, sizes))
 
 
@@ -145,18 +140,22 @@ def reply(parcels: pa.Table, sizes: np.ndarray, answers: Columns) -> pa.Table:
     return rows(parcels["bucket"], parcels["owner"], _cut(answers, sizes))
 
 
-def gather(replies: pa.Table, buckets: np.ndarray) -> Columns:
-    """An owner's answers in the order of the records that it sent to ``buckets``."""
+def gather(replies: pa.Table, targets: np.ndarray, buckets: int) -> Columns:
+    """An owner's answers in the order of the records that it gave to :func:`send`."""
+    return _in_order(replies, targets // _run_length(buckets))
+
+
+def _in_order(replies: pa.Table, targets: np.ndarray) -> Columns:
     answers, sizes = receive(replies.sort_by("bucket"))
-    if sizes.sum() != len(buckets):
-        raise RuntimeError(f"{len(buckets)} records were sent, but {sizes.sum()} answered")
-    places = np.empty(len(buckets), np.int64)
-    places[_by_bucket(buckets)] = np.arange(len(buckets))
+    if sizes.sum() != len(targets):
+        raise RuntimeError(f"{len(targets)} records were sent, but {sizes.sum()} answered")
+    places = np.empty(len(targets), np.int64)
+    places[_by_bucket(targets)] = np.arange(len(targets))
     return {name: values.take(places) for name, values in answers.items()}
 
 
 def _by_bucket(buckets: np.ndarray) -> np.ndarray:
-    return np.argsort(_narrowed(buckets), kind="stable")
+    return np.argsort(narrowed(buckets), kind="stable")
 
 
 def _cut(records: Columns, sizes: np.ndarray) -> list[bytes]:
@@ -177,6 +176,13 @@ def store_by(work: Workspace, packed: DataFrame, key: str) -> DataFrame:
     return work.store_bucketed(packed, key, table_buckets(packed.sparkSession), **LARGE_VALUES)
 
 
+def look_up(
+    kept: DataFrame, sent: DataFrame, buckets: int, answer: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """The replies that ``answer`` gives the owners, from each bucket's ``kept`` rows."""
+    return bring_back(sent, meet(kept, deliver(sent, buckets), "bucket", answer), buckets)
+
+
 def meet(
     left: DataFrame,
     right: DataFrame,

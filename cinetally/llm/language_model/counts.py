@@ -7,6 +7,7 @@ frequent context evenly over the pair buckets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from cinetally.llm.common import parcels, words
 from cinetally.llm.common.arrays import factorize, mix
 from cinetally.llm.common.blocks import Block, Blocks, word_parcels
+from cinetally.llm.common.packing import Columns
 from cinetally.storage.scratch import Workspace
 
 END = ""
@@ -58,8 +60,7 @@ def count_words(work: Workspace, blocks: Blocks, bucket_records: int) -> Counts:
         totals = totals.sort_by([("count_sum", "descending"), ("word", "ascending")])
         return _tallied(sent, totals["count_sum"].to_numpy(), word=totals["word"].combine_chunks())
 
-    counted = word_parcels(blocks, buckets).groupBy("bucket").applyInArrow(add_up, _TALLIED)
-    return _stored(work, counted, buckets)
+    return _counted(work, word_parcels(blocks, buckets), buckets, add_up)
 
 
 def count_pairs(work: Workspace, blocks: Blocks, vocabulary: Counts, bucket_records: int) -> Counts:
@@ -72,7 +73,8 @@ def count_pairs(work: Workspace, blocks: Blocks, vocabulary: Counts, bucket_reco
         ids, pairs = block.answers(replies, word_buckets)["id"], BlockPairs.of(block)
         records = {"context": ids[pairs.context], "dish": ids[pairs.dish]}
         targets = pair_buckets(**records, buckets=buckets)
-        return parcels.send(block.owner, targets, records | {"count": np.bincount(pairs.codes)})
+        records["count"] = np.bincount(pairs.codes)
+        return parcels.send(block.owner, targets, records, buckets)
 
     def add_up(sent: pa.Table) -> pa.Table:
         records, _ = parcels.receive(sent)
@@ -84,8 +86,7 @@ def count_pairs(work: Workspace, blocks: Blocks, vocabulary: Counts, bucket_reco
         return _tallied(sent, counts[order], context=context[order], dish=dish[order])
 
     ids = look_up_words(blocks, vocabulary.rows, word_buckets)
-    sent = parcels.meet(blocks.rows, ids, "owner", send)
-    return _stored(work, sent.groupBy("bucket").applyInArrow(add_up, _TALLIED), buckets)
+    return _counted(work, parcels.meet(blocks.rows, ids, "owner", send), buckets, add_up)
 
 
 def _tallied(sent: pa.Table, counts: np.ndarray, **keys: np.ndarray | pa.Array) -> pa.Table:
@@ -93,7 +94,10 @@ def _tallied(sent: pa.Table, counts: np.ndarray, **keys: np.ndarray | pa.Array)
     return parcels.kept_row(sent, keys | {"count": counts}, **dict(zip(_TALLIES, tallies)))
 
 
-def _stored(work: Workspace, counted: DataFrame, buckets: int) -> Counts:
+def _counted(
+    work: Workspace, sent: DataFrame, buckets: int, add_up: Callable[[pa.Table], pa.Table]
+) -> Counts:
+    counted = parcels.deliver(sent, buckets).groupBy("bucket").applyInArrow(add_up, _TALLIED)
     totals = Observation()
     observed = counted.observe(totals, *(F.sum(name).alias(name) for name in _TALLIES))
     rows = parcels.store_by(work, observed.drop(*_TALLIES), "bucket")
@@ -131,7 +135,7 @@ def look_up_words(blocks: Blocks, vocabulary: DataFrame, buckets: int) -> DataFr
     A word that the vocabulary lacks gets the id ``UNKNOWN`` and zeros.
     """
     asked = word_parcels(blocks, buckets)
-    return parcels.meet(vocabulary, asked, "bucket", partial(_answer_words, buckets))
+    return parcels.look_up(vocabulary, asked, buckets, partial(_answer_words, buckets))
 
 
 def _answer_words(buckets: int, kept: pa.Table, asked: pa.Table) -> pa.Table:
@@ -158,5 +162,5 @@ def answer_pairs(kept: pa.Table, asked: pa.Table) -> pa.Table:
     return parcels.reply(asked, sizes, _pick(known, np.where(places < size, places, -1)))
 
 
-def _pick(known: parcels.Columns, places: np.ndarray) -> parcels.Columns:
+def _pick(known: Columns, places: np.ndarray) -> Columns:
     return {name: np.append(values, 0)[places] for name, values in known.items()}

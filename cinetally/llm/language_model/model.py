@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cinetally.llm.common import parcels
 from cinetally.llm.common.arrays import list_sums
 from cinetally.llm.common.blocks import BLOCK_BYTES, Block, store_blocks
+from cinetally.llm.common.packing import Columns
 from cinetally.llm.language_model import counts
 from cinetally.llm.language_model.counts import BlockPairs
 from cinetally.llm.language_model.seating import Restaurant, Summary
@@ -72,9 +73,8 @@ class PitmanYorModel:
             counts.look_up_words(blocks, self.words, summary.word_buckets), **parcels.LARGE_VALUES
         )
         asked = parcels.meet(blocks.rows, on_words, "owner", partial(_ask_for_pairs, summary))
-        on_pairs = work.store(
-            parcels.meet(self.pairs, asked, "bucket", counts.answer_pairs), **parcels.LARGE_VALUES
-        )
+        answered = parcels.look_up(self.pairs, asked, summary.pair_buckets, counts.answer_pairs)
+        on_pairs = work.store(answered, **parcels.LARGE_VALUES)
         replies = on_words.withColumn("on_pairs", F.lit(False)).union(
             on_pairs.withColumn("on_pairs", F.lit(True))
         )
@@ -84,7 +84,7 @@ class PitmanYorModel:
 
 def _known_pairs(
     summary: Summary, pairs: BlockPairs, ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, parcels.Columns]:
+) -> tuple[np.ndarray, np.ndarray, Columns]:
     """Which of a block's pairs are of two known words, their buckets, and their ids."""
     context, dish = ids[pairs.context], ids[pairs.dish]
     chosen = np.flatnonzero((context != counts.UNKNOWN) & (dish != counts.UNKNOWN))
@@ -95,8 +95,8 @@ def _known_pairs(
 def _ask_for_pairs(summary: Summary, row: pa.Table, on_words: pa.Table) -> pa.Table:
     block = Block.open(row)
     ids = block.answers(on_words, summary.word_buckets)["id"]
-    _, buckets, records = _known_pairs(summary, BlockPairs.of(block), ids)
-    return parcels.send(block.owner, buckets, records)
+    _, targets, records = _known_pairs(summary, BlockPairs.of(block), ids)
+    return parcels.send(block.owner, targets, records, summary.pair_buckets)
 
 
 def _score(summary: Summary, row: pa.Table, replies: pa.Table) -> pa.Table:
@@ -106,9 +106,9 @@ def _score(summary: Summary, row: pa.Table, replies: pa.Table) -> pa.Table:
     word |= block.answers(replies.filter(pc.invert(replies["on_pairs"])), summary.word_buckets)
 
     customers, shared = np.zeros((2, len(pairs.context)))
-    chosen, buckets, _ = _known_pairs(summary, pairs, word["id"])
+    chosen, targets, _ = _known_pairs(summary, pairs, word["id"])
     if len(chosen):
-        answers = parcels.gather(replies.filter(replies["on_pairs"]), buckets)
+        answers = parcels.gather(replies.filter(replies["on_pairs"]), targets, summary.pair_buckets)
         customers[chosen], shared[chosen] = answers["count"], answers.get("shared", 0)
     mean_tables = customers - shared / len(summary.parent_totals)
 

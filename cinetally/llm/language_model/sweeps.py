@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 from cinetally.llm.common import parcels
-from cinetally.llm.common.parcels import Columns, columns_of, kept_row
+from cinetally.llm.common.packing import Columns
+from cinetally.llm.common.parcels import columns_of, kept_row
 from cinetally.llm.language_model.seating import Summary
 
 TOTALS = "customers bigint, tables bigint, mass double"
@@ -64,9 +65,9 @@ def repeated_pairs(kept: pa.Table) -> pa.Table:
 def reseat_pairs(sweep: Sweep, kept: pa.Table, replies: pa.Table) -> pa.Table:
     """The first half. Without replies, c customers start out at c ** discount tables."""
     pairs, level = columns_of(kept), sweep.summary.context
-    words = _PairWords.of(pairs)
+    words, buckets = _PairWords.of(pairs), sweep.summary.word_buckets
     if len(replies):
-        drawn = parcels.gather(replies, words.ids % sweep.summary.word_buckets)
+        drawn = parcels.gather(replies, words.ids % buckets, buckets)
         shares = drawn["mass"][words.dishes].astype(float) / sweep.parent_mass
         rng = sweep.rng(1, kept["bucket"][0].as_py())
         tables = level.draw_tables(rng, pairs["count"], drawn["openness"][words.contexts] * shares)
@@ -123,13 +124,13 @@ class _PairWords(NamedTuple):
 
     def report(self, summary: Summary, source: pa.Table, tables: np.ndarray) -> pa.Table:
         """Parcels with the tables in each word's ``own`` restaurant, and those ``serving`` it."""
-        ranks, buckets = np.divmod(self.ids, summary.word_buckets)
+        ranks, targets = np.divmod(self.ids, summary.word_buckets)
         own, serving = (
             np.bincount(places, tables, len(ranks)).astype(np.int64)
             for places in (self.contexts, self.dishes)
         )
         records = {"rank": ranks, "own": own, "serving": serving}
-        return parcels.send(source["bucket"][0].as_py(), buckets, records)
+        return parcels.send(source["bucket"][0].as_py(), targets, records, summary.word_buckets)
 
 
 def _add_reports(totals: Columns, records: Columns) -> Columns:

@@ -83,6 +83,7 @@ def _sample(
     """The word and pair buckets with their samples. Sweep 0 is the initial seating."""
     by_bucket = pairs.rows.groupBy("bucket")
     lone = by_bucket.applyInArrow(lambda x: sweeps.report_lone_pairs(summary, x), parcels.SCHEMA)
+    lone = parcels.deliver(lone, summary.word_buckets)
     fixed, repeated = (
         parcels.store_by(work, rows, "bucket")
         for rows in (
@@ -92,12 +93,13 @@ def _sample(
     )
 
     word_rows, pair_rows, parent_totals = [vocabulary.rows], [], []
-    answers, totals = fixed.limit(0), {"tables": summary.types, "mass": 1.0}
+    replies, totals = fixed.limit(0), {"tables": summary.types, "mass": 1.0}
     for number in range(settings.burn_in + settings.samples + 1):
         sample = len(parent_totals) if number > settings.burn_in else None
         last = totals["tables"], totals["mass"]
         sweep = sweeps.Sweep(summary, settings.seed, number, sample, *last)
-        reports, answers, totals = _run_sweep(work, sweep, repeated, fixed, answers)
+        reports, answers, totals = _run_sweep(work, sweep, repeated, fixed, replies)
+        replies = parcels.bring_back(_owned(reports), _owned(answers), summary.word_buckets)
         if sample is not None:
             word_rows.append(answers.where("owner IS NULL"))
             pair_rows.append(reports.where("owner IS NULL"))
@@ -111,17 +113,21 @@ def _sample(
     )
 
 
+def _owned(rows: DataFrame) -> DataFrame:
+    return rows.where("owner IS NOT NULL")
+
+
 def _run_sweep(
-    work: Workspace, sweep: sweeps.Sweep, repeated: DataFrame, fixed: DataFrame, answers: DataFrame
+    work: Workspace, sweep: sweeps.Sweep, repeated: DataFrame, fixed: DataFrame, replies: DataFrame
 ) -> tuple[DataFrame, DataFrame, dict]:
     """What the pair buckets and the vocabulary buckets gave, and the parent's new totals."""
     reports = work.store(
         repeated.groupBy("bucket")
-        .cogroup(answers.where("owner IS NOT NULL").groupBy("owner"))
+        .cogroup(replies.groupBy("owner"))
         .applyInArrow(lambda kept, sent: sweeps.reseat_pairs(sweep, kept, sent), parcels.SCHEMA),
         **parcels.LARGE_VALUES,
     )
-    sent, measured = reports.where("owner IS NOT NULL"), Observation()
+    sent, measured = parcels.deliver(_owned(reports), sweep.summary.word_buckets), Observation()
     answers = work.store(
         parcels.meet(fixed, sent, "bucket", partial(sweeps.reseat_parent, sweep), _WITH_TOTALS)
         .observe(measured, *(F.sum(name).alias(name) for name in ("customers", "tables", "mass")))

@@ -66,11 +66,10 @@ class PieceCodec:
         spark, processor = documents.sparkSession, self._processor
         blocks = store_blocks(Workspace(spark), documents, partial(_chunks, processor), block_bytes)
         buckets = parcels.bucket_count(spark, blocks.entries, bucket_records)
-        segmented = (
-            word_parcels(blocks, buckets)
-            .groupBy("bucket")
-            .applyInArrow(lambda asked: _segment(processor, asked), parcels.SCHEMA)
-        )
+        sent = word_parcels(blocks, buckets)
+        by_bucket = parcels.deliver(sent, buckets).groupBy("bucket")
+        table = by_bucket.applyInArrow(lambda asked: _segment(processor, asked), parcels.SCHEMA)
+        segmented = parcels.bring_back(sent, table, buckets)
 
         def assemble(row: pa.Table, replies: pa.Table) -> pa.Table:
             block, batches = Block.open(row), []

@@ -46,10 +46,10 @@ def test_records_of_every_type_come_back_from_their_buckets_in_order():
         "word": pa.array(["é", "", "a b", "\n", "é"], pa.large_string()),
         "ids": pa.array([[1, 70_000], [], [2], [], [0]], pa.list_(pa.int32())),
     }
-    buckets = np.array([70_000, 2, 70_000, 0, 2])
-    sent = parcels.send(9, buckets, records)
+    targets = np.array([300, 2, 300, 0, 2])
+    sent = parcels.send(9, targets, records, 400)
     received, sizes = parcels.receive(sent)
     echoed = parcels.reply(sent, sizes, received).take([2, 0, 1])
-    assert pa.table(parcels.gather(echoed, buckets)) == pa.table(records)
+    assert pa.table(parcels.gather(echoed, targets, 400)) == pa.table(records)
     with pytest.raises(RuntimeError, match="5 records were sent"):
-        parcels.gather(echoed[1:], buckets)
+        parcels.gather(echoed[1:], targets, 400)

@@ -10,6 +10,7 @@ import pytest
 
 from cinetally.llm import queries
 from cinetally.llm.common import parcels
+from cinetally.llm.common.packing import pack
 from cinetally.llm.language_model import sweeps, training
 from cinetally.llm.language_model.model import PitmanYorModel
 from cinetally.llm.language_model.seating import Restaurant, Summary
@@ -113,7 +114,7 @@ def test_sweeps_have_the_same_limit_as_seating_one_by_one():
     ]
 
     def bucket(**columns):
-        payload = parcels.pack({name: np.array(values) for name, values in columns.items()})
+        payload = pack({name: np.array(values) for name, values in columns.items()})
         return parcels.rows([0], [None], [payload])
 
     context, dish = zip(*counted)
@@ -128,7 +129,8 @@ def test_sweeps_have_the_same_limit_as_seating_one_by_one():
     assert np.mean(drawn, axis=0) == pytest.approx(np.mean(expected, axis=0), rel=0.1)
 
 
-def test_predictions_are_normalized_and_agree_with_seating_one_by_one(spark, tmp_path):
+def test_predictions_are_normalized_and_agree_with_seating_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "MOST_DIRECT_BUCKETS", 3)
     rng = random.Random(1)
     texts, path = list(chain_texts(rng, 60)), str(tmp_path / "model")
     settings = training.Settings(burn_in=2, samples=5)

@@ -37,6 +37,15 @@ def test_odd_texts_are_coded_both_ways_like_the_library(spark, codec, library, a
     )
 
 
+def test_very_many_buckets_are_reached_through_far_fewer_parcels(spark, codec, library):
+    rows = [(n, " ".join(f"w{n * 2_000 + at}" for at in range(4_000))) for n in range(6)]
+    with mock.patch.object(pieces, "word_parcels", wraps=pieces.word_parcels) as sending:
+        encoded = codec.encode(documents(spark, rows), block_bytes=1, bucket_records=40)
+    blocks, buckets = sending.call_args.args
+    assert (buckets, pieces.word_parcels(blocks, buckets).count()) == (600, 6 * 25)
+    assert bag(encoded) == bag([(n, [1, *library.encode(text), 2]) for n, text in rows])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_chunk(spark, codec, rows):
     assert bag(codec.encode(documents(spark, rows))) == bag([(row[0], [1, 2]) for row in rows])
