@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import Any, Generic, TypeVar
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.common.arrays import offsets_of, runs
 from cinetally.llm.common.documents import whole_text
+from cinetally.storage.scratch import setting
 
 BATCH_BYTES = 2 * 2**20
 
@@ -22,6 +24,20 @@ _BYTES_PER_ROW = 128
 Built = TypeVar("Built")
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs in a ``with`` block hand texts to Python a batch at a time.
+
+    Spark's default of 64 MB is buffered several times over, outside the heap, for every task.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what Arrow's and NumPy's allocators keep; a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def rebatch(
     batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -39,6 +55,7 @@ def rebatch(
             room -= offsets[-1] - offsets[start]
     if waiting:
         yield pa.concat_batches(waiting)
+    release_memory()
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:
@@ -54,7 +71,10 @@ def map_texts(
     """The column that ``kernel`` makes of bounded, non-empty batches of non-null texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[part]) for part in runs(_sizes(texts), batch_bytes)])
+        sizes = _sizes(texts)
+        # Even parts, so that a transfer of just over a batch leaves no tiny rest.
+        part_bytes = sizes.sum() // max(round(sizes.sum() / batch_bytes), 1) + 1
+        return pa.concat_arrays([kernel(texts[part]) for part in runs(sizes, part_bytes)])
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 

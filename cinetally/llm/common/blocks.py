@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.common import parcels
 from cinetally.llm.common.arrays import offsets_of, runs
-from cinetally.llm.common.batches import rebatch
+from cinetally.llm.common.batches import rebatch, release_memory, small_transfers
 from cinetally.llm.common.documents import texts_of
 from cinetally.llm.common.packing import Columns, pack, unpack
 from cinetally.llm.common.words import Words, hash_strings
@@ -44,7 +44,8 @@ class Block(NamedTuple):
 
     @classmethod
     def open(cls, row: pa.Table) -> Block:
-        """From its row."""
+        """From its row, after making room for it."""
+        release_memory()
         dictionary = unpack(row["dictionary"][0].as_py())["word"]
         words = Words(dictionary, **unpack(row["codes"][0].as_py()))
         return cls(row["owner"][0].as_py(), row["doc_ids"][0].values, words)
@@ -84,7 +85,8 @@ def store_blocks(
         .withColumn("owner", F.monotonically_increasing_id())
         .observe(totals, F.sum("words").alias("words"), F.sum("entries").alias("entries"))
     )
-    stored = parcels.store_by(work, blocks, "owner")
+    with small_transfers(documents.sparkSession):
+        stored = parcels.store_by(work, blocks, "owner")
     return Blocks(stored, totals.get["words"] or 0, totals.get["entries"] or 0)
 
 

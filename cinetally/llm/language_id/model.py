@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.llm.common import words
-from cinetally.llm.common.arrays import as_lists, as_struct, list_sums, offsets_of, owners_of
-from cinetally.llm.common.batches import BATCH_BYTES, map_texts, rebatch
-from cinetally.llm.common.documents import whole_text
+from cinetally.llm.common.arrays import as_lists, as_struct, list_sums, owners_of
+from cinetally.llm.common.batches import BATCH_BYTES, map_texts, rebatch, small_transfers
+from cinetally.llm.common.documents import document_key, keyed_rows, whole_text
 from cinetally.llm.language_id.features import (
     FEATURE_COUNT,
     LONGEST_GRAM,
@@ -30,7 +30,7 @@ from cinetally.llm.language_id.features import (
     word_features,
 )
 from cinetally.llm.language_id.viterbi import best_labels
-from cinetally.operators.partitioning import spread
+from cinetally.operators.partitioning import sized_for_join, spread
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
@@ -68,13 +68,14 @@ def train(documents: DataFrame) -> LanguageModel:
         raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
     languages = sorted(sizes)
 
-    counted = (
-        spread(labelled)
-        .mapInArrow(_count_features, "lang string, feature int, count double")
-        .groupBy("lang", "feature")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
+    with small_transfers(documents.sparkSession):
+        counted = (
+            spread(labelled)
+            .mapInArrow(_count_features, "lang string, feature int, count double")
+            .groupBy("lang", "feature")
+            .agg(F.sum("count").alias("count"))
+            .toArrow()
+        )
     counts = np.zeros((len(languages), FEATURE_COUNT + SCRIPT_COUNT))
     rows = pc.index_in(counted["lang"], pa.array(languages, pa.string()))
     counts[rows.to_numpy(), counted["feature"].to_numpy()] = counted["count"].to_numpy()
@@ -90,7 +91,7 @@ def train(documents: DataFrame) -> LanguageModel:
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts of n-grams and, numbered after them, of the letters of each script."""
     totals = defaultdict(lambda: np.zeros(FEATURE_COUNT + SCRIPT_COUNT))
-    for batch in rebatch(batches, 2 * BATCH_BYTES):
+    for batch in rebatch(batches):
         for language in batch["lang"].unique():
             split = words.split(batch["text"].filter(pc.equal(batch["lang"], language)))
             found, repeats = word_features(split.dictionary), np.bincount(split.codes)
@@ -115,7 +116,7 @@ def predict(
     the score. A model that knows no language labels everything ``und``.
     """
     shared = spark.sparkContext.broadcast(tuple(model))
-    batch_bytes = 2 * BATCH_BYTES // (1 + len(model.languages) // 8)
+    batch_bytes = BATCH_BYTES // (1 + len(model.languages) // 16)
 
     def label(texts: pa.Array) -> pa.Array:
         return _label(LanguageModel(*shared.value), penalty, texts)
@@ -131,7 +132,10 @@ def keep_identified(
     A model that knows no language rejects only the texts without letters.
     """
     found = predict(documents.sparkSession, model, "text")
-    return documents.where(found.score >= least_score if model.languages else found.n_letters > 0)
+    is_rejected = found.score < least_score if model.languages else found.n_letters == 0
+    with small_transfers(documents.sparkSession):
+        rejected = sized_for_join(spread(documents).where(is_rejected).select(document_key()))
+    return keyed_rows(documents).join(rejected, "key", "left_anti").select("row.*")
 
 
 def _word_scores(model: LanguageModel, found: WordFeatures) -> tuple[np.ndarray, np.ndarray]:

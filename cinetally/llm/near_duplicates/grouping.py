@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.llm.common.batches import map_texts
+from cinetally.llm.common.batches import map_texts, small_transfers
 from cinetally.llm.common.documents import document_key, keyed_rows, whole_text
 from cinetally.llm.near_duplicates import kernels
 from cinetally.llm.near_duplicates.kernels import Settings
@@ -72,7 +72,7 @@ def drop_near_duplicates(
 def _groups(documents: DataFrame, settings: Settings, block_bytes: int) -> DataFrame:
     """``key, n_shingles, keeper, component_size`` for each row."""
     signature = map_texts("text", partial(kernels.signatures, settings), kernels.SIGNATURE)
-    with Workspace(documents.sparkSession) as work:
+    with Workspace(documents.sparkSession) as work, small_transfers(documents.sparkSession):
         rows = work.store(
             spread(documents.select(document_key(), "text"))
             .select("key", signature.alias("signature"))
