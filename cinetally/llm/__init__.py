@@ -13,5 +13,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# What runs in tasks travels with the job, so executors need no copy of this package.
+# What runs in tasks travels with the job, so executors need no copy of this package. A module that
+# a task refers to by name travels whole, so it must import nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

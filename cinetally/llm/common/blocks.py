@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cinetally.llm.common import parcels
+from cinetally.llm.common import layout, parcels
 from cinetally.llm.common.arrays import offsets_of, runs
 from cinetally.llm.common.batches import rebatch, release_memory, small_transfers
 from cinetally.llm.common.documents import texts_of
@@ -86,7 +86,7 @@ def store_blocks(
         .observe(totals, F.sum("words").alias("words"), F.sum("entries").alias("entries"))
     )
     with small_transfers(documents.sparkSession):
-        stored = parcels.store_by(work, blocks, "owner")
+        stored = layout.store_by(work, blocks, "owner")
     return Blocks(stored, totals.get["words"] or 0, totals.get["entries"] or 0)
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cinetally.llm.common import parcels, words
+from cinetally.llm.common import layout, parcels, words
 from cinetally.llm.common.arrays import factorize, mix
 from cinetally.llm.common.blocks import Block, Blocks, word_parcels
 from cinetally.llm.common.packing import Columns
@@ -52,7 +52,7 @@ def tokenize(texts: pa.Array) -> words.Words:
 
 def count_words(work: Workspace, blocks: Blocks, bucket_records: int) -> Counts:
     """Buckets of ``word, count``, most frequent first."""
-    buckets = parcels.bucket_count(blocks.rows.sparkSession, blocks.entries, bucket_records)
+    buckets = layout.bucket_count(blocks.rows.sparkSession, blocks.entries, bucket_records)
 
     def add_up(sent: pa.Table) -> pa.Table:
         totals = pa.table(parcels.receive(sent)[0]).group_by("word", use_threads=False)
@@ -65,7 +65,7 @@ def count_words(work: Workspace, blocks: Blocks, bucket_records: int) -> Counts:
 
 def count_pairs(work: Workspace, blocks: Blocks, vocabulary: Counts, bucket_records: int) -> Counts:
     """Buckets of ``context, dish, count`` in ascending order of the two ids."""
-    buckets = parcels.bucket_count(blocks.rows.sparkSession, blocks.words, bucket_records)
+    buckets = layout.bucket_count(blocks.rows.sparkSession, blocks.words, bucket_records)
     word_buckets = vocabulary.buckets
 
     def send(row: pa.Table, replies: pa.Table) -> pa.Table:
@@ -100,7 +100,7 @@ def _counted(
     counted = parcels.deliver(sent, buckets).groupBy("bucket").applyInArrow(add_up, _TALLIED)
     totals = Observation()
     observed = counted.observe(totals, *(F.sum(name).alias(name) for name in _TALLIES))
-    rows = parcels.store_by(work, observed.drop(*_TALLIES), "bucket")
+    rows = layout.store_by(work, observed.drop(*_TALLIES), "bucket")
     return Counts(rows, buckets, *(totals.get[name] or 0 for name in _TALLIES))
 
 

@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.common import parcels
+from cinetally.llm.common import layout, parcels
 from cinetally.llm.common.arrays import list_sums
 from cinetally.llm.common.blocks import BLOCK_BYTES, Block, store_blocks
 from cinetally.llm.common.packing import Columns
 from cinetally.llm.language_model import counts
-from cinetally.llm.language_model.counts import BlockPairs
+from cinetally.llm.language_model.counts import UNKNOWN, BlockPairs, pair_buckets
 from cinetally.llm.language_model.seating import Restaurant, Summary
 from cinetally.storage import bucketed, files
 from cinetally.storage.scratch import Workspace, freeing_shuffles
@@ -49,11 +49,11 @@ class PitmanYorModel:
         cls, path: str, words: DataFrame, pairs: DataFrame, summary: Summary
     ) -> PitmanYorModel:
         """Write a model, the summary last, and open it. Scoring never shuffles its tables."""
-        spark, buckets = words.sparkSession, parcels.table_buckets(words.sparkSession)
+        spark, buckets = words.sparkSession, layout.table_buckets(words.sparkSession)
         with freeing_shuffles(spark):
             for name, rows in {"words": words, "pairs": pairs}.items():
                 folder = files.join(path, name)
-                bucketed.write(rows, folder, "bucket", buckets, **parcels.LARGE_VALUES)
+                bucketed.write(rows, folder, "bucket", buckets, **layout.LARGE_VALUES)
         fields = summary._asdict() | {"table_buckets": buckets}
         line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(fields)))
         line.write.text(files.join(path, "summary"))
@@ -70,11 +70,11 @@ class PitmanYorModel:
         work = Workspace(documents.sparkSession)
         blocks = store_blocks(work, documents, counts.tokenize, block_bytes)
         on_words = work.store(
-            counts.look_up_words(blocks, self.words, summary.word_buckets), **parcels.LARGE_VALUES
+            counts.look_up_words(blocks, self.words, summary.word_buckets), **layout.LARGE_VALUES
         )
         asked = parcels.meet(blocks.rows, on_words, "owner", partial(_ask_for_pairs, summary))
         answered = parcels.look_up(self.pairs, asked, summary.pair_buckets, counts.answer_pairs)
-        on_pairs = work.store(answered, **parcels.LARGE_VALUES)
+        on_pairs = work.store(answered, **layout.LARGE_VALUES)
         replies = on_words.withColumn("on_pairs", F.lit(False)).union(
             on_pairs.withColumn("on_pairs", F.lit(True))
         )
@@ -87,9 +87,9 @@ def _known_pairs(
 ) -> tuple[np.ndarray, np.ndarray, Columns]:
     """Which of a block's pairs are of two known words, their buckets, and their ids."""
     context, dish = ids[pairs.context], ids[pairs.dish]
-    chosen = np.flatnonzero((context != counts.UNKNOWN) & (dish != counts.UNKNOWN))
+    chosen = np.flatnonzero((context != UNKNOWN) & (dish != UNKNOWN))
     records = {"context": context[chosen], "dish": dish[chosen]}
-    return chosen, counts.pair_buckets(**records, buckets=summary.pair_buckets), records
+    return chosen, pair_buckets(**records, buckets=summary.pair_buckets), records
 
 
 def _ask_for_pairs(summary: Summary, row: pa.Table, on_words: pa.Table) -> pa.Table:

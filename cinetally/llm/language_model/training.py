@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cinetally.llm.common import parcels
+from cinetally.llm.common import layout, parcels
 from cinetally.llm.common.blocks import BLOCK_BYTES, store_blocks
 from cinetally.llm.language_model import counts, sweeps
 from cinetally.llm.language_model.counts import Counts
@@ -42,7 +42,7 @@ def fit(
     path: str | None = None,
     settings: Settings = Settings(),
     block_bytes: int = BLOCK_BYTES,
-    bucket_records: int = parcels.BUCKET_RECORDS,
+    bucket_records: int = layout.BUCKET_RECORDS,
 ) -> PitmanYorModel:
     """Learn from all tokens of ``documents`` and write the model to ``path`` or the shared folder.
 
@@ -85,7 +85,7 @@ def _sample(
     lone = by_bucket.applyInArrow(lambda x: sweeps.report_lone_pairs(summary, x), parcels.SCHEMA)
     lone = parcels.deliver(lone, summary.word_buckets)
     fixed, repeated = (
-        parcels.store_by(work, rows, "bucket")
+        layout.store_by(work, rows, "bucket")
         for rows in (
             parcels.meet(vocabulary.rows, lone, "bucket", sweeps.add_lone_reports),
             by_bucket.applyInArrow(sweeps.repeated_pairs, parcels.SCHEMA),
@@ -125,13 +125,13 @@ def _run_sweep(
         repeated.groupBy("bucket")
         .cogroup(replies.groupBy("owner"))
         .applyInArrow(lambda kept, sent: sweeps.reseat_pairs(sweep, kept, sent), parcels.SCHEMA),
-        **parcels.LARGE_VALUES,
+        **layout.LARGE_VALUES,
     )
     sent, measured = parcels.deliver(_owned(reports), sweep.summary.word_buckets), Observation()
     answers = work.store(
         parcels.meet(fixed, sent, "bucket", partial(sweeps.reseat_parent, sweep), _WITH_TOTALS)
         .observe(measured, *(F.sum(name).alias(name) for name in ("customers", "tables", "mass")))
         .select(reports.columns),
-        **parcels.LARGE_VALUES,
+        **layout.LARGE_VALUES,
     )
     return reports, answers, {name: total or 0 for name, total in measured.get.items()}

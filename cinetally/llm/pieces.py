@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cinetally.llm.common import parcels
+from cinetally.llm.common import layout, parcels
 from cinetally.llm.common.arrays import as_buffers, as_lists, list_sums, offsets_of
 from cinetally.llm.common.batches import PerWorker
 from cinetally.llm.common.blocks import BLOCK_BYTES, Block, store_blocks, word_parcels
@@ -53,7 +53,7 @@ class PieceCodec:
         as_bytes: bool = False,
         with_decoded: bool = False,
         block_bytes: int = BLOCK_BYTES,
-        bucket_records: int = parcels.BUCKET_RECORDS,
+        bucket_records: int = layout.BUCKET_RECORDS,
     ) -> DataFrame:
         """``doc_id, ids`` for each row of ``documents``, repeated rows and null ids included.
 
@@ -65,7 +65,7 @@ class PieceCodec:
         """
         spark, processor = documents.sparkSession, self._processor
         blocks = store_blocks(Workspace(spark), documents, partial(_chunks, processor), block_bytes)
-        buckets = parcels.bucket_count(spark, blocks.entries, bucket_records)
+        buckets = layout.bucket_count(spark, blocks.entries, bucket_records)
         sent = word_parcels(blocks, buckets)
         by_bucket = parcels.deliver(sent, buckets).groupBy("bucket")
         table = by_bucket.applyInArrow(lambda asked: _segment(processor, asked), parcels.SCHEMA)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cinetally.llm.common.arrays import as_lists, offsets_of
 from cinetally.llm.common.batches import PerWorker, rebatch
 from cinetally.llm.common.documents import texts_of
-from cinetally.llm.common.parcels import LARGE_VALUES
+from cinetally.llm.common.layout import LARGE_VALUES
 from cinetally.llm.shards.encoder import Encoder
 from cinetally.llm.shards.wavelet import WaveletMatrix, bit_planes
 from cinetally.operators.partitioning import shuffle_width, sized_for_join
