@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cinetally.llm.common.documents import is_held_out
 from cinetally.llm.common.tokenizer_files import tokenizer_path
 from cinetally.llm.decontamination import contamination_report
-from cinetally.llm.digests import ids_crc32
 from cinetally.llm.language_id import model as language_id
 from cinetally.llm.language_model import training
 from cinetally.llm.licenses.scan import license_report
@@ -27,11 +26,8 @@ def token_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as wavelet-matrix shards, and digest each document as it reads back."""
     documents, folder = read_documents(spark, sf_dir), new_folder(spark, "token-shards")
     store = write_shards(documents, folder, tokenizer_path(WORD_TOKENIZER), END_ID)
-    return store.documents().select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_crc32("ids").alias("ids_crc32"),
+    return store.documents(as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm.common.arrays import as_lists, offsets_of
-from cinetally.llm.common.batches import PerWorker, rebatch
+from cinetally.llm.common.arrays import as_buffers, as_lists, offsets_of, runs
+from cinetally.llm.common.batches import PerWorker, rebatch, small_transfers
 from cinetally.llm.common.documents import texts_of
 from cinetally.llm.common.layout import LARGE_VALUES
 from cinetally.llm.shards.encoder import Encoder
@@ -41,7 +41,7 @@ _SHARDS = (
     " planes array<binary>"
 )
 _PARTS = "part int, part_start bigint"
-_POSITIONS_PER_BATCH = 2**16
+_TOKENS_PER_BATCH = 2**17
 
 
 def write_shards(
@@ -67,7 +67,7 @@ def write_shards(
         .mapInArrow(partial(_build_shards, encoder, end_id, shard_bytes), _SHARDS)
         .withColumn("part", F.spark_partition_id())
     )
-    with freeing_shuffles(spark):
+    with freeing_shuffles(spark), small_transfers(spark):
         writer = shards.write.options(**LARGE_VALUES, maxRecordsPerFile=1)
         writer.parquet(files.join(path, "shards"), compression="zstd")
 
@@ -132,15 +132,22 @@ class TokenStore:
         self._shards = _read_shards(spark, path)
         self._parts = sized_for_join(spark.read.schema(_PARTS).parquet(files.join(path, "parts")))
 
-    def documents(self) -> DataFrame:
-        """``doc_id, start, ids`` of every document, end id included."""
+    def documents(self, as_bytes: bool = False) -> DataFrame:
+        """``doc_id, start, ids`` of every document, end id included.
+
+        ``as_bytes`` gives the ids as little-endian 32-bit integers instead of an array.
+        """
 
         def restore(shard: _Shard) -> Iterator[pa.RecordBatch]:
-            ids = as_lists(shard.matrix.values().astype(np.int32), shard.lengths)
-            starts = shard.start + offsets_of(shard.lengths)[:-1]
-            yield pa.record_batch({"doc_id": shard.doc_ids, "start": starts, "ids": ids})
+            values, offsets = shard.matrix.values(), offsets_of(shard.lengths)
+            for part in runs(shard.lengths, _TOKENS_PER_BATCH):
+                own = values[offsets[part.start] : offsets[part.stop]]
+                ids = as_lists(own.astype(np.int32), shard.lengths[part])
+                placed = {"doc_id": shard.doc_ids[part], "start": shard.start + offsets[part]}
+                yield pa.record_batch(placed | {"ids": as_buffers(ids) if as_bytes else ids})
 
-        return self._ask(self._shards, restore, "doc_id bigint, start bigint, ids array<int>")
+        ids_type = "binary" if as_bytes else "array<int>"
+        return self._ask(self._shards, restore, f"doc_id bigint, start bigint, ids {ids_type}")
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """``position, token_id, doc_id, doc_position`` from ``start`` up to ``end``.
@@ -150,8 +157,8 @@ class TokenStore:
 
         def access(shard: _Shard) -> Iterator[pa.RecordBatch]:
             low, high = np.clip([start - shard.start, end - shard.start], 0, shard.matrix.length)
-            for at in range(low, high, _POSITIONS_PER_BATCH):
-                positions = np.arange(at, min(at + _POSITIONS_PER_BATCH, high))
+            for at in range(low, high, _TOKENS_PER_BATCH):
+                positions = np.arange(at, min(at + _TOKENS_PER_BATCH, high))
                 yield shard.describe(positions, shard.matrix.access(positions))
 
         first, last = self._parts.select(
