@@ -13,7 +13,10 @@ def tasks_need_no_copy_of_the_library(monkeypatch):
 
     def checked(*arguments, **options):
         pickled = dumps(*arguments, **options)
-        assert not re.findall(rb"cinetally\.(?!llm)[\w.]+", pickled)
+        named = {name.decode() for name in re.findall(rb"cinetally\.(?!llm)[\w.]+", pickled)}
+        # A function that travels still carries the names of its own module and package.
+        travelling = cloudpickle.list_registry_pickle_by_value()
+        assert named <= travelling | {name.rpartition(".")[0] for name in named & travelling}
         return pickled
 
     monkeypatch.setattr(cloudpickle, "dumps", checked)
