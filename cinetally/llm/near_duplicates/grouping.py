@@ -4,8 +4,11 @@
 2. Nodes whose sketches agree in a band share a *bucket*. Only such nodes are ever compared.
 3. Each node joins the *block* of the smallest node in any of its buckets, and each block is checked
    in a task. A large block is cut into slices that all get a copy of that smallest node.
-4. Most buckets now lie within one component. Where one does not, its nodes outside the largest
-   component meet the rest of the bucket in *tiles* of two blocks.
+4. Most buckets now lie within one component. The others mostly hold texts that only share a passage
+   or a form. Counting the shingles that each has in common with other components refutes those in
+   linear time.
+5. Of what is left in a bucket, the nodes outside its largest component meet the rest in *tiles* of
+   two blocks.
 
 Every pair that shares a bucket ends up connected or refuted on its full sets. Yet no pairs are
 written out, no bucket is capped, and no task holds more than two blocks.
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.common.batches import map_texts, small_transfers
@@ -31,6 +34,9 @@ BLOCK_BYTES = 4 * 2**20
 # Keeps the number of documents in a block bounded when they are short.
 _BYTES_PER_DOCUMENT = 2_048
 
+# Bits for what at least one of two bucket mates must be, if they are worth comparing.
+_STRAY, _CENTRAL = 1, 2
+
 
 def duplicate_groups(
     documents: DataFrame, settings: Settings = Settings(), block_bytes: int = BLOCK_BYTES
@@ -126,7 +132,13 @@ def _link_nodes(
     components = work.store(connected_components(links))
 
     places = sized_for_join(_with_group(blocks.drop("anchor"), components))
-    more_links, count = confirm(_visits(work, members.drop("smallest").join(places, "node")))
+    members, count = work.store_counted(_undecided(members.join(places, "node")))
+    if count:
+        groups = sized_for_join(members.select("node", "group").distinct())
+        prospects = sized_for_join(_prospects(work, candidates.join(groups, "node"), settings))
+        members, count = work.store_counted(_undecided(members.join(prospects, "node")))
+    if count:
+        more_links, count = confirm(_visits(members))
     return connected_components(links.union(more_links)) if count else components
 
 
@@ -152,9 +164,9 @@ def _blocks(candidates: DataFrame, block_bytes: int) -> DataFrame:
     return lookup(weighed, slices, "anchor").select("node", "anchor", block.alias("block"))
 
 
-def _visits(work: Workspace, members: DataFrame) -> DataFrame:
-    """``node, group, tile`` such that bucket mates of different groups and blocks share a tile."""
-    undecided = (
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups and blocks; ``is_stray`` outside the largest."""
+    buckets = (
         members.groupBy("bucket", "group")
         .agg(F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high"))
         .groupBy("bucket")
@@ -164,17 +176,68 @@ def _visits(work: Workspace, members: DataFrame) -> DataFrame:
         )
         .where("is_undecided")
     )
-    members = work.store(
-        lookup(members, undecided, "bucket", "inner").selectExpr(
-            "bucket", "node", "group", "block", "group != largest AS is_stray"
-        )
+    return (
+        lookup(members, buckets, "bucket", "inner")
+        .withColumn("is_stray", F.col("group") != F.col("largest"))
+        .drop("smallest", "largest", "is_undecided")
+    )
+
+
+def _prospects(work: Workspace, texts: DataFrame, settings: Settings) -> DataFrame:
+    """``node, is_central`` for the nodes that may yet have a link to another ``group``.
+
+    A shingle is *common* if it occurs in two groups, and otherwise *private*. The similarity of A
+    to a node B of another group is at most common(A) / (size(A) + private(B)). So both ends of a
+    link reach the threshold if private(B) is taken as 0. The end with fewer private shingles is
+    *central*: it still does if B is taken to have as many as it has itself.
+    """
+    listed = map_texts("text", partial(kernels.shingle_lists, settings), "array<bigint>")
+    shingles = texts.select("node", "group", F.explode_outer(listed).alias("shingle"))
+    is_common = F.expr("min(group) < max(group) AS is_common")
+    common = work.store_counted(shingles.groupBy("shingle").agg(is_common).where("is_common"))
+
+    def reaches(union: str) -> Column:
+        return 100 * F.col("common") >= settings.percent * F.expr(union)
+
+    return (
+        shingles.join(broadcast_if_small(*common), "shingle", "left")
+        .groupBy("node")
+        .agg(F.count("*").alias("size"), F.count("is_common").alias("common"))
+        .where(reaches("size"))
+        .select("node", reaches("size + (size - common)").alias("is_central"))
     )
 
-    def meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
-        blocks = hosts.selectExpr("bucket", "block AS other").distinct()
-        return lookup(guests, blocks, "bucket", "inner").where("block != other")
 
-    strays, settled = members.where("is_stray"), members.where("NOT is_stray")
+def _visits(members: DataFrame) -> DataFrame:
+    """``node, group, tile`` such that bucket mates of different blocks share a tile, if between
+    them they are stray and central.
+
+    Blocks are paired first, so a node is not sent again for each of its buckets. The lists of
+    buckets are bounded: a node has one per band, and a block has a bounded number of nodes.
+    """
+    traits = F.expr(f"if(is_stray, {_STRAY}, 0) | if(is_central, {_CENTRAL}, 0)")
+    both = _STRAY | _CENTRAL
+    guests = members.withColumn("lacking", traits.bitwiseXOR(both))
+    offers = [F.max(F.when(traits.bitwiseAND(some) == some, some)) for some in range(both + 1)]
+    hosts = (
+        members.groupBy("bucket", F.col("block").alias("other"))
+        .agg(F.array_compact(F.array(*offers)).alias("offers"))
+        .select("bucket", "other", F.explode("offers").alias("lacking"))
+    )
+    callers = guests.select("bucket", "block", "lacking").distinct()
+    meetings = (
+        lookup(callers, hosts, ["bucket", "lacking"], "inner")
+        .where("block != other")
+        .groupBy("block", "lacking", "other")
+        .agg(F.collect_list("bucket").alias("shared"))
+    )
+    nodes = guests.groupBy("node", "group", "block", "lacking").agg(
+        F.collect_list("bucket").alias("buckets")
+    )
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    visits = meetings(strays, members).unionByName(meetings(settled, strays))
-    return visits.select("node", "group", tile.alias("tile")).distinct()
+    return (
+        lookup(meetings, nodes, ["block", "lacking"], "inner")
+        .where(F.arrays_overlap("buckets", "shared"))
+        .select("node", "group", tile.alias("tile"))
+        .distinct()
+    )

@@ -32,7 +32,7 @@ class Settings(NamedTuple):
 
 def signatures(settings: Settings, texts: pa.Array) -> pa.Array:
     """For each text the size of its shingle set, a 128-bit digest of the set, and its band keys."""
-    sets = list(words.shingle_hashes(words.split(pc.ascii_lower(texts)), settings.shingle_words))
+    sets = _hashed_sets(settings, texts)
     keys = band_keys(similarity_sketches(sets, settings.bands * settings.band_size), settings.bands)
     return as_struct(
         n_shingles=pa.array(map(len, sets), pa.int64()),
@@ -41,6 +41,16 @@ def signatures(settings: Settings, texts: pa.Array) -> pa.Array:
     )
 
 
+def shingle_lists(settings: Settings, texts: pa.Array) -> pa.Array:
+    """For each text the 64-bit hashes of all its distinct shingles."""
+    sets = _hashed_sets(settings, texts)
+    return as_lists(np.concatenate(sets).view(np.int64), list(map(len, sets)))
+
+
+def _hashed_sets(settings: Settings, texts: pa.Array) -> list[np.ndarray]:
+    return list(words.shingle_hashes(words.split(pc.ascii_lower(texts)), settings.shingle_words))
+
+
 def confirm_links(settings: Settings, tile: pa.Table) -> pa.Table:
     """Link the ``group`` values of a tile's documents that are connected by confirmed pairs.
 

@@ -10,7 +10,8 @@ from cinetally.llm import queries
 from cinetally.llm.near_duplicates import grouping
 from cinetally.llm.near_duplicates.sketching import EMPTY, similarity_sketches
 from cinetally.llm.tables import read_documents
-from tests.helpers import tuples
+from cinetally.storage.scratch import Workspace
+from tests.helpers import frame, tuples
 from tests.llm.corpora import bag, documents, odd_rows, prose, shingle_set
 
 
@@ -66,6 +67,36 @@ def test_groups_are_exact_even_when_blocks_hold_few_documents(spark):
     assert bag(found) == bag(by_all_pairs(rows, 5))
 
 
+def test_texts_that_only_share_a_passage_or_a_form_are_refuted_without_meeting(spark, monkeypatch):
+    rng = random.Random(3)
+    passage, form = prose(rng, 64), prose(rng, 104)
+
+    def filled(shared, doc_id, own_words):
+        return doc_id, " ".join([*shared, *(f"w{doc_id}x{at}" for at in range(own_words))])
+
+    rows = [filled(passage, doc_id, 20) for doc_id in range(150)]
+    rows += [filled(form, doc_id, 13) for doc_id in range(150, 300)]
+    visits, counts = grouping._visits, []
+
+    def counted_visits(members):
+        counts.append(visits(members).count())
+        return visits(members)
+
+    monkeypatch.setattr(grouping, "_visits", counted_visits)
+    found = grouping.duplicate_groups(documents(spark, rows), block_bytes=12_000)
+    assert bag(found) == bag(by_all_pairs(rows, 5))
+    assert counts == [0]
+
+
+def test_the_bound_from_private_shingles_keeps_links_exactly_at_the_threshold(spark):
+    # Each text has these eight common one-word shingles, and as many private ones as its number.
+    rows = [(n, n, "a b c d e f g h" + "".join(f" {n}.{at}" for at in range(n))) for n in range(4)]
+    texts = frame(spark, rows, "node bigint, group bigint, text string")
+    with Workspace(spark) as work:
+        prospects = grouping._prospects(work, texts, grouping.Settings(shingle_words=1))
+        assert dict(tuples(prospects)) == {0: True, 1: True, 2: False}
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     staying = [(1, "a b"), (1, "c d"), (None, "e f"), (5, None), (5, None), (6, " ")]
     corpus = documents(spark, [*staying, (1, "a b"), (2, "A  b"), (None, "c d"), (None, "e f")])
