@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.pairs import pair_up, pair_where
-from cinetally.operators.partitioning import lookup, sized_for_join, spread
+from cinetally.operators.partitioning import broadcast_if_small, lookup, sized_for_join, spread
 from cinetally.operators.ratings import identified
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.matrix import PAIR, stored_cells
 from cinetally.operators.similarity.sums import Thresholds
-from cinetally.storage.scratch import checkpoint
+from cinetally.storage.scratch import checkpoint, checkpoint_counted
 
 SAMPLE_SIZE = 42
 
@@ -50,23 +50,55 @@ def sample_co_ratings(
 
     Films that cannot reach ``min_support`` are left out. A pair is formed if the cell of its less
     popular film is drawn, at the rate that leaves ``sample_size`` co-ratings to a pair with just
-    that support. But two films of n raters among u users share about n * n / u by chance alone.
-    Where half of that is more, the rate falls accordingly. So beyond some size, more users add no
-    more pairs. Cells with repeats are always drawn, because one of them can dominate a pair.
+    that support. Two films of n raters among u users share about n * n / u by chance alone, and
+    where half of that is more, a lower rate may do. But audiences can be separate, so a film gets
+    the lower rate only if a trial confirms it for each of its pairs. Cells with repeats are always
+    drawn, because one of them can dominate a pair.
     """
     cells = stored_cells(ratings, min_support=min_support)
+    full_rate = min(1.0, sample_size / max(min_support, 1))
     user_count = identified(ratings).agg(F.approx_count_distinct("user_id")).scalar()
     by_chance = F.pow("count", 2) / user_count / 2
-    rate = F.least(F.lit(1.0), sample_size / F.greatest(by_chance, F.lit(max(min_support, 1))))
-    rates = cells.groupBy("item").count().select("item", rate.alias("rate"))
-    draw = F.pmod(F.xxhash64("user_id", "item", F.lit(seed)), _HASH_RANGE) / _HASH_RANGE
-    rated = (
-        cells.join(sized_for_join(rates), "item")
-        .withColumn("rate", F.expr("if(n > 1, 1D, rate)"))
-        .withColumn("drawn", draw < F.col("rate"))
+    proposed = (
+        cells.groupBy("item")
+        .count()
+        .select("item", (sample_size / by_chance).alias("rate"))
+        .where(F.col("rate") < full_rate)
     )
+    # The trial has draws of its own, so that its outcome does not bias the estimates.
+    lowered = _confirmed_rates(cells, proposed, sample_size, ~seed)
+    return _draw_pairs(cells.join(lowered, "item", "left").fillna(full_rate, ["rate"]), seed)
+
+
+def _confirmed_rates(cells: DataFrame, rates: DataFrame, sample_size: int, seed: int) -> DataFrame:
+    """The ``rates`` of the films that draw ``sample_size`` co-ratings with each of the others.
+
+    Partners with enough are counted, so a pair that draws nothing at all tells against both films.
+    """
+    rates, film_count = checkpoint_counted(rates)
+    rates = broadcast_if_small(rates, film_count)
+    if film_count < 2:
+        return rates
+    confirmed = (
+        _draw_pairs(cells.where("n = 1").join(rates, "item"), seed)
+        .groupBy(*PAIR, "rate_a", "rate_b")
+        .count()
+        .where(F.col("count") >= sample_size)
+        .selectExpr("stack(2, item_a, rate_a, item_b, rate_b) AS (item, rate)")
+        .groupBy("item", "rate")
+        .count()
+        .where(F.col("count") == film_count - 1)
+    )
+    return sized_for_join(confirmed.drop("count"))
+
+
+def _draw_pairs(cells: DataFrame, seed: int) -> DataFrame:
+    """Pair the cells of each user, with the larger ``rate`` of the two as the probability."""
+    draw = F.pmod(F.xxhash64("user_id", "item", F.lit(seed)), _HASH_RANGE) / _HASH_RANGE
+    rated = cells.withColumn("rate", F.expr("if(n > 1, 1D, rate)"))
+    marked = rated.withColumn("drawn", draw < F.col("rate"))
     decides = "rate_a > rate_b OR (rate_a = rate_b AND item_a < item_b)"
-    return pair_where(rated, "user_id", "item", decides, lead="drawn")
+    return pair_where(marked, "user_id", "item", decides, lead="drawn")
 
 
 def estimate_audience_overlap(

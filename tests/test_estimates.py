@@ -9,7 +9,7 @@ import pytest
 
 from cinetally.operators.pairs import pair_up
 from cinetally.operators.purchases import spend_quantiles
-from cinetally.operators.similarity.approximate import sample_co_ratings
+from cinetally.operators.similarity.approximate import estimate_similar_pairs, sample_co_ratings
 from cinetally.operators.similarity.matrix import stored_cells
 from cinetally.plans import common_sql, graph, purchases, ratings, similarity, text
 from cinetally.plans.inputs import site_ratings
@@ -90,6 +90,23 @@ def test_more_users_add_no_more_sampled_pairs(spark):
     assert pairs_formed(20_000) < 1.3 * pairs_formed(1_000) < 45 * 150
 
 
+def test_pairs_across_two_large_and_nearly_separate_audiences(spark):
+    def audience(first_user, size, films):
+        users = spark.range(first_user, first_user + size)
+        return users.selectExpr("id user_id", f"explode(array{films}) item_id", "4D rating")
+
+    rated = (
+        audience(0, 30_000, (1, 2, 3, 4, 5))
+        .union(audience(30_000, 30_000, (11, 12, 13, 14, 15)))
+        .union(audience(60_000, 150, (1, 2, 3, 11, 12, 13)))
+        .union(audience(61_000, 30, (4, 5, 14, 15)))
+    )
+    reported = by_pair(tuples(estimate_similar_pairs(rated)))
+    across = {(a, b): support for (a, b), (_, support) in reported.items() if a < 10 < b}
+    assert across == {(a, b): pytest.approx(150, rel=0.3) for a in (1, 2, 3) for b in (11, 12, 13)}
+    assert len(reported) - len(across) == 20
+
+
 def test_similar_pairs(spark, data_dir):
     exact = by_pair(sql_tuples(data_dir, similarity.ITEM_COSINE_SIMILARITY_SQL))
     reported = by_pair(tuples(similarity.approx_similar_pairs(spark, data_dir)))
