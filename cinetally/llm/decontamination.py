@@ -1,16 +1,20 @@
 """Benchmark decontamination by spaced seeds, in Spark SQL alone.
 
 A document overlaps a benchmark item if, word against word, 13 of some 16 consecutive words agree.
-A shorter item must agree in 80% of all its words. Case, punctuation and spacing do not count.
+A shorter item must agree in 80% of all its words, and one of under eight words in all of them.
+Case, punctuation and spacing do not count. An item of under five words is a *phrase*: its copies
+are reported, but cannot be told from everyday language and do not make a document contaminated.
 
 A seed is the hash of the words under the ones of a mask; words under its zeros may differ (Ma,
 Tromp and Li, "PatternHunter", 2002). The masks below are a lossless family: every such overlap
 leaves at least one seed intact. Equal seeds give the places to look at, and the words around them
-decide.
+decide. A phrase has all its words as its one seed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +26,9 @@ MASKS = ("11111", "110111", "11001011")
 WINDOW_WORDS = 16
 AGREEMENT_PERCENT = 80
 
-# A shorter item cannot be told from an everyday phrase.
+# With words changed, a shorter item cannot be told from everyday language. It must stand whole.
 LEAST_ITEM_WORDS = 8
+MOST_PHRASE_WORDS = 4
 
 # Kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = r"぀-ヿ㐀-鿿"
@@ -35,7 +40,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, last_word, matched_words``: one row per verified overlap.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are numbered from 0 in the document. Items
-    with a null text or fewer than eight words match nothing. Repeated rows count once.
+    without words match nothing, and copies of phrases are included. Repeated rows count once.
     """
     return _overlaps(documents, benchmark).select(
         "key.doc_id", "item.item_id", "first_word", "last_word", "matched_words"
@@ -43,33 +48,41 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, contaminated, n_items, matched_words, overlaps`` for each row of ``documents``.
+    """``doc_id, contaminated, n_items, matched_words, overlaps, phrases`` for each document.
 
     ``matched_words`` is that of the best overlap, and ``overlaps`` lists all of them as
-    ``item_id:first_word:last_word``. A null or empty text is clean, and so is every document if
-    the benchmark is empty.
+    ``item_id:first_word:last_word``. Copies of phrases are listed likewise in ``phrases``, and
+    count in no other column. A null or empty text is clean, and so is every document if the
+    benchmark is empty.
     """
     place = F.expr("concat_ws(':', coalesce(string(item.item_id), ''), first_word, last_word)")
-    listed = F.sort_array(F.collect_list(F.struct("first_word", place.alias("place"))))
+    is_phrase = F.col("is_phrase")
+
+    def listed(wanted: Column) -> Column:
+        places = F.collect_list(F.when(wanted, F.struct("first_word", place.alias("place"))))
+        return F.array_join(F.sort_array(places)["place"], ",")
+
     found = (
         _overlaps(documents, benchmark)
         .groupBy("key")
         .agg(
-            F.size(F.collect_set("item")).cast("bigint").alias("n_items"),
-            F.max("matched_words").alias("matched_words"),
-            F.array_join(listed["place"], ",").alias("overlaps"),
+            F.size(F.collect_set(F.when(~is_phrase, F.col("item")))).cast("long").alias("n_items"),
+            F.max(F.when(~is_phrase, F.col("matched_words"))).alias("matched_words"),
+            listed(~is_phrase).alias("overlaps"),
+            listed(is_phrase).alias("phrases"),
         )
     )
     return (
         lookup(documents.select(document_key()), found, "key")
-        .fillna({"n_items": 0, "matched_words": 0, "overlaps": ""})
+        .fillna({"n_items": 0, "matched_words": 0, "overlaps": "", "phrases": ""})
         .selectExpr("key.doc_id", "n_items > 0 AS contaminated", *found.columns[1:])
     )
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, with all their columns, that overlap no benchmark item."""
-    contaminated = sized_for_join(_overlaps(documents, benchmark).select("key").distinct())
+    """The rows of ``documents``, with all their columns, that overlap no item but phrases."""
+    telling = benchmark.where(F.size(_words()) > MOST_PHRASE_WORDS)
+    contaminated = sized_for_join(_overlaps(documents, telling).select("key").distinct())
     return keyed_rows(documents).join(contaminated, "key", "left_anti").select("row.*")
 
 
@@ -79,17 +92,18 @@ def _words() -> Column:
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
-    items = store(
-        benchmark.select(item.alias("item"), _words().alias("words"))
-        .distinct()
-        .where(F.size("words") >= LEAST_ITEM_WORDS)
-    )
+    items = store(benchmark.select(item.alias("item"), _words().alias("words")).distinct())
     corpus = spread(documents.select(document_key(), "text")).select("key", _words().alias("words"))
-    regions = _regions(_seeds(corpus, "key"), _seeds(items, "item"))
+    masks, item_seeds, size = list(MASKS), _seeds(items, "item", MASKS), F.size("words")
+    phrase_sizes = items.where(size.between(1, MOST_PHRASE_WORDS)).select(size).distinct()
+    for (count,) in phrase_sizes.collect():
+        masks.append("1" * count)
+        item_seeds = item_seeds.union(_seeds(items.where(size == count), "item", masks[-1:]))
+    regions = _regions(_seeds(corpus, "key", masks), item_seeds)
     return _verify(with_excerpts(regions, documents, _words()).join(items, "item")).distinct()
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
+def _seeds(texts: DataFrame, key: str, masks: Sequence[str]) -> DataFrame:
     """``key, position, seed`` for every mask at every position of the ``words``."""
     hashed = texts.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     placed = hashed.select(key, "hashes", F.posexplode_outer("hashes").alias("position", "first"))
@@ -99,7 +113,7 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
         under = [F.get("hashes", F.col("position") + offset) for offset in offsets]
         return F.when(under[-1].isNotNull(), F.xxhash64(F.lit(int(mask, 2)), *under))
 
-    seeds = F.explode(F.array(*map(seed, MASKS)))
+    seeds = F.explode(F.array(*map(seed, masks)))
     return placed.select(key, "position", seeds.alias("seed")).where("seed IS NOT NULL")
 
 
@@ -138,7 +152,9 @@ def _verify(regions: DataFrame) -> DataFrame:
     agrees = F.zip_with("excerpt", expected, lambda found, wanted: found == wanted)
     agreeing = F.array_compact(F.transform(agrees, lambda same, at: F.when(same, at)))
     window = F.least(F.size("words"), F.lit(WINDOW_WORDS))
-    needed = F.ceil(window * AGREEMENT_PERCENT / 100).cast("int")
+    percent = F.when(window < LEAST_ITEM_WORDS, 100).otherwise(AGREEMENT_PERCENT)
+    needed = F.ceil(window * percent / 100).cast("int")
+    is_phrase = (window <= MOST_PHRASE_WORDS).alias("is_phrase")
 
     def summarize(places: Column) -> Column:
         dense = F.filter(places, lambda place, at: F.get(places, at + needed - 1) < place + window)
@@ -149,4 +165,4 @@ def _verify(regions: DataFrame) -> DataFrame:
         )
         return F.when(F.size(dense) > 0, F.array(summary))
 
-    return regions.select("key", "item", F.inline(let(agreeing, summarize)))
+    return regions.select("key", "item", is_phrase, F.inline(let(agreeing, summarize)))

@@ -21,7 +21,7 @@ def benchmark(spark, items):
 def overlaps(text, item):
     words, wanted = (np.array(re.findall(r"[^\W_]+", (x or "").lower()), str) for x in (text, item))
     if len(wanted) < 8:
-        return False
+        return len(wanted) > 0 and f" {' '.join(wanted)} " in f" {' '.join(words)} "
     window = min(len(wanted), 16)
     agrees = np.pad(words[:, None] == wanted, [(window, window), (0, 0)])
     rows, columns = agrees.shape[0] - window + 1, agrees.shape[1] - window + 1
@@ -29,6 +29,11 @@ def overlaps(text, item):
     return bool(in_window.max() >= math.ceil(window * 4 / 5))
 
 
+def places_of(item_id, word, text):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return ",".join(f"{item_id}:{at}:{at}" for at, found in enumerate(words) if found == word)
+
+
 def test_no_allowed_set_of_changed_words_spoils_all_seeds():
     for size in range(decontamination.LEAST_ITEM_WORDS, decontamination.WINDOW_WORDS + 1):
         allowed = size - math.ceil(size * decontamination.AGREEMENT_PERCENT / 100)
@@ -58,6 +63,21 @@ def test_edited_and_cut_items_are_found_exactly_when_they_overlap(spark):
     assert 100 < len(expected) < 250
 
 
+def test_short_items_of_every_length_are_found_where_they_stand_whole(spark):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, 8)}
+    whole = [(size, f"So: {', '.join(words).upper()}!") for size, words in items.items()]
+    changed = [(10 + size, " ".join([*words[:-1], "zz"])) for size, words in items.items()]
+    corpus = documents(spark, whole + changed)
+    tests = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    assert sorted(tuples(decontamination.contamination_report(corpus, tests))) == (
+        [(size, False, 0, 0, "", f"{size}:1:{size}") for size in range(1, 5)]
+        + [(size, True, 1, size, f"{size}:1:{size}", "") for size in range(5, 8)]
+        + [(doc_id, False, 0, 0, "", "") for doc_id, _ in changed]
+    )
+    kept = decontamination.remove_contaminated(corpus, tests)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4, *range(11, 18)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = "which river runs through the old town of a city in the north"
     unspaced = "这是一个没有空格的测试问题"
@@ -65,9 +85,9 @@ def test_odd_rows_on_both_sides(spark):
     leaked = [(None, f"Q: {item}?")] * 2 + [(4, "x " * 50_000 + item), (50, f"问:{unspaced}")]
     corpus, tests = documents(spark, odd_rows() + leaked), benchmark(spark, items)
     assert bag(decontamination.contamination_report(corpus, tests)) == bag(
-        [(doc_id, False, 0, 0, "") for doc_id, _ in odd_rows()]
-        + [(None, True, 1, 13, "1:1:13")] * 2
-        + [(4, True, 1, 13, "1:50000:50012"), (50, True, 1, 13, ":1:13")]
+        [(doc_id, False, 0, 0, "", places_of(4, "one", text)) for doc_id, text in odd_rows()]
+        + [(None, True, 1, 13, "1:1:13", "")] * 2
+        + [(4, True, 1, 13, "1:50000:50012", ""), (50, True, 1, 13, ":1:13", "")]
     )
     kept = decontamination.remove_contaminated(corpus, tests)
     assert kept.columns == corpus.columns
@@ -77,7 +97,7 @@ def test_odd_rows_on_both_sides(spark):
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a " * 9)]), ([(1, "a " * 9)], [])])
 def test_empty_tables(spark, rows, items):
     report = decontamination.contamination_report(documents(spark, rows), benchmark(spark, items))
-    assert tuples(report) == [(doc_id, False, 0, 0, "") for doc_id, _ in rows]
+    assert tuples(report) == [(doc_id, False, 0, 0, "", "") for doc_id, _ in rows]
 
 
 def test_the_query_flags_the_documents_that_overlap(spark, small_dir):
