@@ -97,6 +97,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         spark.range(1, numPartitions=1)
         .select(F.inline(F.array(*listed)))
         .withColumns({"words": _words(F.col("text")), "required": _words(F.col("required"))})
+        .withColumn("excluded", _words(F.col("excluded")))
         .withColumn("gram_words", gram_words.otherwise(too_short))
         .withColumnRenamed("identity", "least_identity")
         .drop("text")
@@ -173,12 +174,15 @@ def _verify(spans: DataFrame) -> DataFrame:
         matched = F.filter("words", lambda _, place: positions[place].isNotNull())
         identity = F.size(matched) / F.size("words")
         has_required = F.size(F.array_except("required", matched)) == 0
+        first, last = F.array_min(positions), F.array_max(positions)
+        covered = F.slice("excerpt", first - F.col("start") + 1, last - first + 1)
+        fits = has_required & ~F.arrays_overlap("excluded", covered)
         summary = F.struct(
-            F.array_min(positions).cast("bigint").alias("first_word"),
-            F.array_max(positions).cast("bigint").alias("last_word"),
+            first.cast("bigint").alias("first_word"),
+            last.cast("bigint").alias("last_word"),
             identity.alias("identity"),
         )
-        return F.when(has_required & (identity >= F.col("least_identity")), F.array(summary))
+        return F.when(fits & (identity >= F.col("least_identity")), F.array(summary))
 
     found = F.inline(let(F.transform("words", position_of), summarize))
     return spans.select("key", "template", "label", "base", found)

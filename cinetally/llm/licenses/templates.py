@@ -10,6 +10,7 @@ class Template(NamedTuple):
 
     A match must have the share ``identity`` of its words, and among them all of ``required``.
     At an identity of 1 the words must stand consecutively. ``base`` matches are also counted apart.
+    No ``excluded`` word may stand within a match, which keeps nearly equal wordings apart.
     """
 
     label: str
@@ -17,6 +18,7 @@ class Template(NamedTuple):
     identity: float = 1.0
     required: str = ""
     base: bool = False
+    excluded: str = ""
 
 
 BASE_NAMES = (
@@ -113,4 +115,160 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = (*BASE_NAMES, *NAMES, *NOTICES)
+# The MIT licence and the Unlicense share this paragraph, but for who is not liable. The Unlicense
+# has the authors alone; MIT has the copyright holders as well, or a name in place of both.
+_NO_WARRANTY = (
+    'The software is provided "as is", without warranty of any kind, express or implied,'
+    " including but not limited to the warranties of merchantability, fitness for a particular"
+    " purpose and noninfringement. In no event shall the {} be liable for any claim, damages or"
+    " other liability, whether in an action of contract, tort or otherwise, arising from, out of"
+    " or in connection with the software or the use or other dealings in the software"
+)
+
+# What follows those openings. Conditions and disclaimers are often quoted on their own.
+PARAGRAPHS = (
+    Template(
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under"
+        ' the License is distributed on an "as is" basis, without warranties or conditions of any'
+        " kind, either express or implied. See the License for the specific language governing"
+        " permissions and limitations under the License",
+        identity=0.8,
+    ),
+    Template(
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of"
+        " conditions and the following disclaimer",
+        identity=0.8,
+    ),
+    Template(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of"
+        " conditions and the following disclaimer in the documentation and/or other materials"
+        " provided with the distribution",
+        identity=0.8,
+    ),
+    Template(
+        "bsd",
+        "All advertising materials mentioning features or use of this software must display the"
+        " following acknowledgement",
+        identity=0.8,
+    ),
+    Template(
+        "bsd",
+        "nor the names of its contributors may be used to endorse or promote products derived"
+        " from this software without specific prior written permission",
+        identity=0.8,
+    ),
+    Template(
+        "bsd",
+        'This software is provided by the copyright holders and contributors "as is" and any'
+        " express or implied warranties, including, but not limited to, the implied warranties of"
+        " merchantability and fitness for a particular purpose are disclaimed. In no event shall"
+        " the copyright holder or contributors be liable for any direct, indirect, incidental,"
+        " special, exemplary, or consequential damages (including, but not limited to, procurement"
+        " of substitute goods or services; loss of use, data, or profits; or business"
+        " interruption) however caused and on any theory of liability, whether in contract, strict"
+        " liability, or tort (including negligence or otherwise) arising in any way out of the use"
+        " of this software, even if advised of the possibility of such damage",
+        identity=0.8,
+    ),
+    Template(
+        "gpl",
+        "This program is distributed in the hope that it will be useful, but without any"
+        " warranty; without even the implied warranty of merchantability or fitness for a"
+        " particular purpose",
+        identity=0.8,
+    ),
+    Template(
+        "isc",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        identity=0.8,
+        required="appear",
+    ),
+    Template(
+        "isc",
+        'The software is provided "as is" and the author disclaims all warranties with regard to'
+        " this software including all implied warranties of merchantability and fitness. In no"
+        " event shall the author be liable for any special, direct, indirect, or consequential"
+        " damages or any damages whatsoever resulting from loss of use, data or profits, whether"
+        " in an action of contract, negligence or other tortious action, arising out of or in"
+        " connection with the use or performance of this software",
+        identity=0.8,
+    ),
+    Template(
+        "mit",
+        "including without limitation the rights to use, copy, modify, merge, publish,"
+        " distribute, sublicense, and/or sell copies of the Software, and to permit persons to"
+        " whom the Software is furnished to do so, subject to the following conditions",
+        identity=0.8,
+    ),
+    Template(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or"
+        " substantial portions of the Software",
+        identity=0.8,
+    ),
+    Template(
+        "mit",
+        _NO_WARRANTY.format("authors or copyright holders"),
+        identity=0.8,
+        required="copyright",
+    ),
+    Template(
+        "mit",
+        _NO_WARRANTY.format(""),
+        identity=0.8,
+        excluded="authors copyright",
+    ),
+    Template(
+        "unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this"
+        " software, either in source code form or as a compiled binary, for any purpose,"
+        " commercial or non-commercial, and by any means",
+        identity=0.8,
+    ),
+    Template(
+        "unlicense",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software"
+        " dedicate any and all copyright interest in the software to the public domain. We make"
+        " this dedication for the benefit of the public at large and to the detriment of our heirs"
+        " and successors. We intend this dedication to be an overt act of relinquishment in"
+        " perpetuity of all present and future rights to this software under copyright law",
+        identity=0.8,
+    ),
+    Template(
+        "unlicense",
+        _NO_WARRANTY.format("authors"),
+        identity=0.8,
+        required="authors",
+        excluded="copyright",
+    ),
+    Template(
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event"
+        " will the authors be held liable for any damages arising from the use of this software",
+        identity=0.8,
+    ),
+    Template(
+        "zlib",
+        "The origin of this software must not be misrepresented; you must not claim that you"
+        " wrote the original software. If you use this software in a product, an acknowledgment in"
+        " the product documentation would be appreciated but is not required",
+        identity=0.8,
+    ),
+    Template(
+        "zlib",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented"
+        " as being the original software",
+        identity=0.8,
+    ),
+    Template(
+        "zlib",
+        "This notice may not be removed or altered from any source distribution",
+        identity=0.8,
+        required="source distribution",
+    ),
+)
+
+TEMPLATES = (*BASE_NAMES, *NAMES, *NOTICES, *PARAGRAPHS)

@@ -7,7 +7,7 @@ import pytest
 
 from cinetally.llm import queries
 from cinetally.llm.licenses.scan import find_licenses, license_report
-from cinetally.llm.licenses.templates import NOTICES, Template
+from cinetally.llm.licenses.templates import NOTICES, TEMPLATES, Template
 from tests.helpers import assert_same_table, run_sql, tuples
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
@@ -59,6 +59,52 @@ def test_a_notice_survives_added_dropped_and_changed_words(spark):
     ]
 
 
+def test_a_quoted_paragraph_gets_the_label_of_its_licence_alone(spark):
+    warranty = (
+        'The software is provided "as is", without warranty of any kind, express or implied,'
+        " including but not limited to the warranties of merchantability, fitness for a particular"
+        " purpose and noninfringement. In no event shall the {} be liable for any claim, damages"
+        " or other liability, whether in an action of contract, tort or otherwise, arising from,"
+        " out of or in connection with the software or the use or other dealings in the software"
+    )
+    quotes = [
+        ("mit", warranty.format("authors or copyright holders").upper()),
+        ("mit", warranty.format("members of the project")),
+        ("unlicense", warranty.format("authors") + ". Copyright is waived."),
+        (
+            "mit",
+            "The above copyright notice and this permission notice shall be included in all"
+            " copies or substantial portions of the Software",
+        ),
+        (
+            "bsd",
+            "Redistributions of source code must retain the above copyright notice, this list of"
+            " conditions and the following disclaimer",
+        ),
+        (
+            "isc",
+            "provided that the above copyright notice and this permission notice appear in all"
+            " copies",
+        ),
+        (
+            "zlib",
+            "Altered source versions must be plainly marked as such, and must not be"
+            " misrepresented as being the original software",
+        ),
+        (
+            "unlicense",
+            "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this"
+            " software, either in source code form or as a compiled binary, for any purpose,"
+            " commercial or non-commercial, and by any means",
+        ),
+    ]
+    quotes += [(template.label, template.text) for template in TEMPLATES if template.identity < 1]
+    filler = " ".join(prose(random.Random(5), 30))
+    rows = [(number, f"{filler} {text} {filler}") for number, (_, text) in enumerate(quotes)]
+    report = license_report(documents(spark, rows)).select("doc_id", "labels", "score")
+    assert sorted(tuples(report)) == [(at, label, 1.0) for at, (label, _) in enumerate(quotes)]
+
+
 def test_labels_of_other_names_join_the_base_ones(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0. All rights reserved."),
