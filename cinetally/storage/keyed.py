@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from cinetally.storage import files
+from pyspark.sql.types import LongType, StructField, StructType
 
 _LAYOUT = ["bucket_count", "bucket"]
 _ROWS_PER_BUCKET = 4_000_000
@@ -49,14 +48,29 @@ def read_key(spark: SparkSession, path: str, key: str, value: int) -> DataFrame:
     return spark.read.parquet(path).where(in_bucket & (F.col(key) == wanted)).drop(*_LAYOUT)
 
 
-def folders_of(keys: DataFrame, tables: Sequence[str]) -> list[str]:
-    """The folders of ``tables`` that can hold one of the ``keys``, a frame of one column."""
-    finest = _bucket(keys[0], 2 ** _BUCKET_BITS[-1])
-    wanted = [row[0] for row in keys.select(finest).distinct().collect()]
-    names = {
-        f"bucket_count={2**bits}/bucket={bucket % 2**bits}"
-        for bits in _BUCKET_BITS
-        for bucket in wanted
-    }
-    found = (files.glob(keys.sparkSession, files.join(table, "bucket*", "*")) for table in tables)
-    return [path for paths in found for path in paths if "/".join(path.split("/")[-2:]) in names]
+def read_all(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, keys: DataFrame | None = None
+) -> DataFrame:
+    """The tables at ``paths`` as one table. Their bucket counts must be from :func:`buckets_for`.
+
+    With ``keys``, a frame of one column, Spark opens only the buckets that can hold one of them.
+    """
+    laid_out = StructType([*schema, *(StructField(name, LongType()) for name in _LAYOUT)])
+    # Without this option Spark refuses partitions that lie under several roots.
+    reader = spark.read.schema(laid_out).option("ignoreInvalidPartitionPaths", True)
+    rows = reader.parquet(*paths)
+    if keys is not None:
+        slots = F.broadcast(_slots_of(keys))
+        rows = rows.join(slots, rows["bucket_count"] + rows["bucket"] == slots["slot"], "left_semi")
+    return rows.drop(*_LAYOUT)
+
+
+def _slots_of(keys: DataFrame) -> DataFrame:
+    """``slot``: each bucket of the ``keys`` plus its bucket count, a sum that identifies both.
+
+    There are fewer than 2^17 slots, however many keys there are.
+    """
+    counts = [2**bits for bits in _BUCKET_BITS]
+    slots = F.explode(F.array(*(_bucket(keys[0], count) + count for count in counts)))
+    # Every slot passes, but Spark prunes partitions by a join only if this side has a filter.
+    return keys.select(slots.alias("slot")).where(F.col("slot") >= counts[0]).distinct()

@@ -161,16 +161,17 @@ class KeyedHistory(VersionedTable):
 
     def read_buckets(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """:meth:`read`, opening only the buckets of the keys that occur in ``rows``."""
-        tables = [commit.folder for commit in self._live(self._commits(), version)]
-        return self._read_folders(keyed.folders_of(rows.select(self._key), tables))
+        commits = self._live(self._commits(), version)
+        return self._read_commits(commits, rows.select(self._key))
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"no such version is committed in {self.path}")
-        return self._read_folders([commit.folder for commit in commits])
+        return self._read_commits(commits)
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._columns).parquet(*folders, recursiveFileLookup=True)
+    def _read_commits(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
+        folders = [commit.folder for commit in commits]
+        return keyed.read_all(self._spark, folders, self._columns, keys)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         keyed.write(rows.to(self._columns), folder, self._key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetally.jobs.streams import list_superseded
 from cinetally.storage import files, keyed, scratch
-from cinetally.storage.versioned import VersionedTable, add_up
+from cinetally.storage.versioned import KeyedHistory, VersionedTable, add_up
 from tests.helpers import Stopped, final_plan, frame, stop_before_commit, tuples
 
 
@@ -82,6 +82,24 @@ def test_a_key_lookup_opens_only_its_bucket(spark, tmp_path):
     ]
 
 
+def test_spark_prunes_a_history_whose_versions_differ_in_size(spark, tmp_path, monkeypatch):
+    history = KeyedHistory(spark, str(tmp_path), "key bigint, id bigint", "key")
+    for version, (row_count, buckets) in enumerate([(100, 8), (0, 8), (200, 32)]):
+        monkeypatch.setattr(keyed, "buckets_for", lambda _, buckets=buckets: buckets)
+        history.append(spark.range(row_count).selectExpr("id % 50 AS key", "id"), version)
+    keys = scratch.checkpoint(frame(spark, [(7,), (7,)], "key bigint"))
+    hashed = keys.select(F.xxhash64("key")).first()[0]
+    own = [(f"bucket_count={count}", f"bucket={hashed % count}") for count in (8, 32)]
+    for part in tmp_path.rglob("*.parquet"):
+        # The damage is made up for the test: opening one of these files would fail.
+        if part.parts[-3:-1] not in own:
+            part.write_bytes(b"ruined")
+    assert "dynamicpruning" in final_plan(history.read_buckets(keys))
+    for version, expected in {-1: [], 1: [7, 57], 2: [7, 7, 57, 57, 107, 157]}.items():
+        found = tuples(history.read_buckets(keys, version))
+        assert sorted(number for key, number in found if key == 7) == expected
+
+
 def test_working_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert scratch.new_folder(spark, "x").startswith(configured)
