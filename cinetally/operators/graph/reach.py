@@ -3,19 +3,26 @@
 Every node keeps a HyperLogLog sketch of the nodes that can reach it and merges in the sketches of
 its predecessors once per hop. That replaces a search from every node by one pass over the edges
 per hop (Boldi, Rosa and Vigna, "HyperANF", 2011).
+
+Sketches are far larger than edges. So only those that changed are sent on, tasks are small enough
+to merge theirs in memory, and a hop's files are removed as soon as the next hop is stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.operators.graph.degrees import nodes
 from cinetally.operators.graph.routes import Routes
 from cinetally.operators.graph.search import MAX_DEPTH
-from cinetally.storage.scratch import checkpoint_counted, checkpoint_measured
+from cinetally.storage.scratch import Workspace, setting
+
+_SKETCH_BYTES_PER_TASK = 2**27
 
 
 def separation_profile(
@@ -25,22 +32,48 @@ def separation_profile(
 
     Each node paired with itself counts. The standard error is ``1.04 / sqrt(2 ** sketch_bits)``.
     """
-    own = F.hll_sketch_agg("node_id", sketch_bits).alias("sketch")
-    sketches, node_count = checkpoint_counted(nodes(edges).groupBy("node_id").agg(own))
-    estimates = []
-    with Routes(edges) as routes:
-        for _ in range(max_hops):
-            sent = routes.send(sketches).selectExpr("dst AS node_id", "sketch")
-            merged = sent.union(sketches).groupBy("node_id").agg(
-                F.hll_union_agg("sketch").alias("sketch")
-            )
-            sketches, measured = checkpoint_measured(
-                merged, pairs=F.expr("coalesce(sum(hll_sketch_estimate(sketch)), 0)")
-            )
-            estimates.append(measured["pairs"])
+    task_size = max(_SKETCH_BYTES_PER_TASK >> sketch_bits, 1)
+    with Workspace(edges.sparkSession) as work, Routes(edges, task_size=task_size) as routes:
+        ids, node_count = work.store_counted(nodes(edges))
+        own = ids.groupBy("node_id").agg(F.hll_sketch_agg("node_id", sketch_bits).alias("sketch"))
+        estimates = list(_pairs_by_hop(routes, work.store(own), max_hops))
     rising = F.lit(list(accumulate(estimates, max))).cast("array<bigint>")
     return edges.sparkSession.range(max_hops, numPartitions=1).select(
         F.expr("int(id + 1) AS hops"),
         rising[F.col("id")].alias("est_pairs"),
         F.lit(node_count).cast("bigint").alias("node_count"),
     )
+
+
+def _pairs_by_hop(routes: Routes, own: DataFrame, max_hops: int) -> Iterator[int]:
+    """The sum of all nodes' estimates after each hop, starting from their ``own`` sketches."""
+    spark, sketches = own.sparkSession, own.withColumn("changed", F.lit(True))
+    measures = F.expr("sum(hll_sketch_estimate(sketch)) AS pairs"), F.expr("any(changed) AS grows")
+    pairs, grows = 0, True
+    # Sketches compress so well that partitions merged by their size on disk overflow the memory.
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", routes.tasks),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ExitStack() as latest,
+    ):
+        for _ in range(max_hops):
+            if grows:
+                measured = Observation()
+                merged = _one_hop_further(routes, sketches).observe(measured, *measures)
+                with latest.pop_all():
+                    work = latest.enter_context(Workspace(spark))
+                    sketches = work.store(merged, compression="zstd")
+                pairs, grows = measured.get["pairs"] or 0, measured.get["grows"]
+            yield pairs
+
+
+def _one_hop_further(routes: Routes, sketches: DataFrame) -> DataFrame:
+    """``node_id, sketch, changed`` once the changed sketches are merged into their successors'."""
+    sent = routes.send(sketches.where("changed")).selectExpr("dst AS node_id", "sketch")
+    kept = sketches.selectExpr("node_id", "sketch", "xxhash64(sketch) AS digest")
+    return (
+        kept.unionByName(sent, allowMissingColumns=True)
+        .groupBy("node_id")
+        .agg(F.hll_union_agg("sketch").alias("sketch"), F.max("digest").alias("digest"))
+        .selectExpr("node_id", "sketch", "xxhash64(sketch) != digest AS changed")
+    )

@@ -23,10 +23,13 @@ class Routes:
     of a hub, a node with more than ``slice_size`` of them, are hashed into slices that go to
     different tasks, and the hub's value is copied to each slice. Lost cache blocks are recomputed.
     Repeated edges are merged by adding up their ``weight``, which is 1 unless the edges carry one.
-    ``fingerprint`` tells graphs apart, whatever the order of their edges.
+    ``fingerprint`` tells graphs apart, whatever the order of their edges. There are ``tasks`` tasks
+    of about ``task_size`` edges at most.
     """
 
-    def __init__(self, edges: DataFrame, slice_size: int = SLICE_SIZE) -> None:
+    def __init__(
+        self, edges: DataFrame, slice_size: int = SLICE_SIZE, task_size: int = _MOST_EDGES_PER_TASK
+    ) -> None:
         is_hub = F.col("out_edges") > slice_size
         checksum = F.sum(F.shiftright(F.xxhash64("src", "dst"), 32)).alias("checksum")
         degrees, size = checkpoint_measured(
@@ -37,8 +40,8 @@ class Routes:
         )
         self.out_degrees = degrees.drop("checksum")
         self.fingerprint = f"{size['edges'] or 0}_{(size['checksum'] or 0) % 2**64:016x}"
-        self._tasks = task_count(
-            edges.sparkSession, size["edges"] or 0, _LEAST_EDGES_PER_TASK, _MOST_EDGES_PER_TASK
+        self.tasks = task_count(
+            edges.sparkSession, size["edges"] or 0, _LEAST_EDGES_PER_TASK, task_size
         )
         weight = "weight" if "weight" in edges.columns else "1L AS weight"
         linked = edges.where("dst IS NOT NULL").selectExpr("src AS node_id", "dst", weight)
@@ -53,7 +56,7 @@ class Routes:
             # Only a hub can repeat one edge often enough to make it a hot key.
             of_hubs = _merged(linked.where("slices > 1"), self._key)
             linked = linked.where("slices = 1").select(of_hubs.columns).union(of_hubs)
-        placed = linked.repartition(self._tasks, *self._key)
+        placed = linked.repartition(self.tasks, *self._key)
         self._edges = _merged(placed, self._key).sortWithinPartitions(*self._key)
 
     def __enter__(self) -> Routes:
@@ -67,7 +70,7 @@ class Routes:
         """Join rows keyed by ``node_id`` to each distinct ``dst``, with the edge's ``weight``."""
         if self._hubs is not None:
             nodes = self._sliced(nodes, "explode(sequence(0L, slices - 1))").drop("slices")
-        placed = nodes.repartition(self._tasks, *self._key).hint("merge")
+        placed = nodes.repartition(self.tasks, *self._key).hint("merge")
         return self._edges.join(placed, self._key).drop("slice")
 
     def send_measured(self, nodes: DataFrame, count: int, payload_bytes: int = 0) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from cinetally.operators.factors import evaluation, training
 from cinetally.operators.factors.model import RatingModel, Settings
+from cinetally.operators.graph import reach
+from cinetally.operators.graph.routes import Routes
+from cinetally.storage import files
 from tests.helpers import final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,3 +39,18 @@ def test_ratings_that_carry_user_vectors_are_not_shuffled_by_film(spark):
         errors = evaluation._errors(evaluation.Split(ratings, ratings), [flat_model(spark)] * 2)
         assert "hashpartitioning(item_id" not in final_plan(errors)
     assert [row.test_rows for row in errors.collect()] == [RATING_COUNT] * 2
+
+
+def test_only_changed_sketches_are_sent_and_their_files_are_removed(spark, monkeypatch):
+    sent, stored, send = [], [], Routes.send
+
+    def counting(routes, nodes):
+        sent.append(nodes.count())
+        stored.extend(nodes.inputFiles())
+        return send(routes, nodes)
+
+    monkeypatch.setattr(Routes, "send", counting)
+    profile = reach.separation_profile(spark.range(3).selectExpr("id AS src", "id + 1 AS dst"))
+    assert [row.est_pairs for row in profile.collect()] == [7, 9] + [10] * 8
+    assert sent == [4, 3, 2, 1]
+    assert stored and not any(files.exists(spark, path) for path in stored)
