@@ -8,11 +8,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.pairs import pair_up
 from cinetally.operators.partitioning import lookup, sized_for_join, spread
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.sums import Thresholds
+from cinetally.operators.stripes import aggregate_pairs
 from cinetally.storage.scratch import checkpoint, store
 
 PAIR = ("item_a", "item_b")
@@ -44,7 +44,7 @@ def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
 
 def sum_pairs(cells: DataFrame, *extra: Column) -> DataFrame:
     """The cosine sums, and any ``extra`` aggregates, of each film pair."""
-    return pair_up(cells, "user_id", "item").groupBy(*PAIR).agg(*sums.pair_sums(), *extra)
+    return aggregate_pairs(cells, "user_id", "item", [*sums.pair_sums(), *extra])
 
 
 def cosine_matrix(ratings: DataFrame, min_support: int = 0) -> DataFrame:
@@ -68,11 +68,8 @@ def co_rating_counts(ratings: DataFrame) -> DataFrame:
         .groupBy("user_id", F.col("item_id").alias("item"), "rating")
         .agg(F.count("*").alias("n"))
     )
-    return (
-        pair_up(stars, "user_id", "item")
-        .groupBy(*PAIR, "rating_a", "rating_b")
-        .agg(F.expr("sum(n_a * n_b) AS pair_count"))
-    )
+    pair_count = F.expr("sum(n_a * n_b) AS pair_count")
+    return aggregate_pairs(stars, "user_id", "item", [pair_count], by=["rating"])
 
 
 def value_jaccard_matrix(ratings: DataFrame) -> DataFrame:
@@ -88,11 +85,13 @@ def value_jaccard_matrix(ratings: DataFrame) -> DataFrame:
     values = F.lit([row.rating for row in scale]).cast("array<double>")
     bit = (F.array_position(values, F.col("rating")) - 1).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    masks = sum_pairs(
-        stored_cells(ratings, F.bit_or(mask).alias("stars")),
+    cells = stored_cells(ratings, F.bit_or(mask).alias("stars")).drop("total", "squares")
+    aggregates = [
+        F.expr("sum(n_a * n_b) AS support"),
         F.expr("bit_or(stars_a) AS stars_a"),
         F.expr("bit_or(stars_b) AS stars_b"),
-    )
+    ]
+    masks = aggregate_pairs(cells, "user_id", "item", aggregates)
     return masks.selectExpr(
         *PAIR, "bit_count(stars_a & stars_b) / bit_count(stars_a | stars_b) AS score", "support"
     )

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.genres import share_a_genre
 from cinetally.operators.graph.components import connected_components
-from cinetally.operators.partitioning import lookup, sized_for_join, spread
+from cinetally.operators.partitioning import lookup, sized_for_join, task_count
 from cinetally.operators.ranking import top_k_per_group
-from cinetally.operators.ratings import at_least, usable
+from cinetally.operators.ratings import GOOD_RATING, usable
 from cinetally.operators.similarity import sums
 from cinetally.storage.scratch import checkpoint
 
 # Weights are compared at this many decimals, so that the order of summation cannot reorder them.
 _WEIGHT_DECIMALS = 6
 
+_LEAST_RATINGS_PER_TASK = 10_000
+_MOST_RATINGS_PER_TASK = 100_000
+
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as seen from both its films: ``item_id, similar_id, score, support``."""
@@ -56,15 +59,28 @@ def recommend(ratings: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFra
     """``user_id, rank, item_id, weight``: the ``k`` heaviest films that each user has not rated.
 
     Every good rating adds the score of each of its film's neighbours to that neighbour's weight.
+    The ratings are dealt out by user before they meet the neighbours, so the votes, which are many
+    times more, are cast, added and ranked where the user's ratings are.
     """
-    liked = spread(at_least(ratings)).join(sized_for_join(neighbours), "item_id")
-    votes = liked.select("user_id", "similar_id", "score")
+    clean = usable(ratings)
+    tasks = task_count(
+        ratings.sparkSession, clean.count(), _LEAST_RATINGS_PER_TASK, _MOST_RATINGS_PER_TASK
+    )
+    rated = clean.groupBy("user_id", "item_id").agg(
+        F.count_if(F.col("rating") >= GOOD_RATING).alias("likes")
+    )
+    lists = neighbours.groupBy("item_id").agg(
+        F.collect_list(F.struct("similar_id", "score")).alias("votes")
+    )
     # A rating is a vote without a score for its own film, which rules that film out.
-    vetoes = usable(ratings).selectExpr("user_id", "item_id", "double(NULL) AS score")
+    veto = "array(named_struct('similar_id', item_id, 'score', double(NULL)))"
+    votes = f"if(likes > 0 AND votes IS NOT NULL, concat({veto}, votes), {veto})"
     unrated = (
-        vetoes.union(votes)
+        rated.repartition(tasks, "user_id")
+        .join(sized_for_join(lists), "item_id", "left")
+        .selectExpr("user_id", "likes", f"inline({votes}) AS (item_id, score)")
         .groupBy("user_id", "item_id")
-        .agg(F.sum("score").alias("weight"), F.bool_or(F.isnull("score")).alias("is_rated"))
+        .agg(F.expr("sum(likes * score) AS weight"), F.expr("bool_or(score IS NULL) AS is_rated"))
         .where("NOT is_rated")
         .withColumn("merit", F.round("weight", _WEIGHT_DECIMALS))
     )

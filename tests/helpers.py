@@ -1,6 +1,8 @@
 """Small builders and comparisons for tests."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -63,6 +65,15 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """Run a DataFrame and return the number of rows in its largest shuffle, to three digits."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    return max(map(float, counts))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the span of a ``with`` block."""

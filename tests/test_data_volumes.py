@@ -1,11 +1,19 @@
 """What grows faster than the input, such as pairs, votes and sketches, stays inside tasks."""
 
+from collections import Counter
+from itertools import product
+
+import pytest
+from pyspark.sql import functions as F
+
 from cinetally.operators.factors import evaluation, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
+from cinetally.operators.similarity import neighbours
+from cinetally.operators.stripes import aggregate_pairs
 from cinetally.storage import files
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan, frame, settings, shuffled_rows, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 RATING_COUNT = 2_000
@@ -54,3 +62,28 @@ def test_only_changed_sketches_are_sent_and_their_files_are_removed(spark, monke
     assert [row.est_pairs for row in profile.collect()] == [7, 9] + [10] * 8
     assert sent == [4, 3, 2, 1]
     assert stored and not any(files.exists(spark, path) for path in stored)
+
+
+@pytest.mark.parametrize(("lead", "task_size"), [(None, 10**6), (None, 300), ("is_lead", 10**6)])
+def test_every_pair_is_aggregated_once_with_its_exact_values(spark, lead, task_size):
+    rows = [
+        (size, 2**60 + n // 2, n % 2 * 0.1, n * 1000, n / 4, n % 5 == 0)
+        for size in (1, 4, 9, 60)
+        for n in range(size)
+    ]
+    schema = "owner bigint, member bigint, tag double, w bigint, x double, is_lead boolean"
+    expected = Counter()
+    for a, b in product(rows, rows):
+        if a[0] == b[0] and a[1] < b[1] and (not lead or a[5] or b[5]):
+            expected[a[1], b[1], a[2], b[2]] += a[3] * b[4] + 1
+    total = [F.expr("sum(w_a * x_b + 1)")]
+    table = frame(spark, rows, schema)
+    pairs = aggregate_pairs(table, "owner", "member", total, ["tag"], lead, task_size)
+    assert sorted(tuples(pairs)) == sorted((*key, value) for key, value in expected.items())
+
+
+def test_the_votes_for_neighbours_are_not_shuffled(spark):
+    lists = spark.range(10 * FILM_COUNT).selectExpr(
+        "id div 10 AS item_id", f"{FILM_COUNT} + id AS similar_id", "1D AS score"
+    )
+    assert shuffled_rows(neighbours.recommend(long_histories(spark), lists)) <= RATING_COUNT
