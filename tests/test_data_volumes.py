@@ -10,7 +10,7 @@ from cinetally.operators.factors import evaluation, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
-from cinetally.operators.similarity import neighbours
+from cinetally.operators.similarity import matrix, neighbours
 from cinetally.operators.stripes import aggregate_pairs
 from cinetally.storage import files
 from tests.helpers import final_plan, frame, settings, shuffled_rows, tuples
@@ -87,3 +87,7 @@ def test_the_votes_for_neighbours_are_not_shuffled(spark):
         "id div 10 AS item_id", f"{FILM_COUNT} + id AS similar_id", "1D AS score"
     )
     assert shuffled_rows(neighbours.recommend(long_histories(spark), lists)) <= RATING_COUNT
+
+
+def test_comparing_measures_shuffles_no_pairs(spark):
+    assert shuffled_rows(matrix.compare_measures(long_histories(spark), 0)) <= RATING_COUNT
