@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.history import RATING_COLUMNS, RatingHistory
-from cinetally.operators.pairs import pair_up
 from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.matrix import PAIR, stored_cells, sum_pairs
+from cinetally.operators.stripes import aggregate_pairs
 from cinetally.storage import files
-from cinetally.storage.scratch import checkpoint
+from cinetally.storage.scratch import store
 from cinetally.storage.versioned import VersionedTable, add_up
 
 
@@ -23,8 +23,8 @@ def added_sums(old: DataFrame, new: DataFrame) -> DataFrame:
     a new cell, which are not paired.
     """
     old_cells = sums.cells(old, F.lit(False).alias("is_new"))
-    cells = checkpoint(old_cells.unionByName(sums.cells(new, F.lit(True).alias("is_new"))))
-    return pair_up(cells, "user_id", "item", lead="is_new").groupBy(*PAIR).agg(*sums.pair_sums())
+    cells = store(old_cells.unionByName(sums.cells(new, F.lit(True).alias("is_new"))))
+    return aggregate_pairs(cells, "user_id", "item", sums.pair_sums(), lead="is_new")
 
 
 def file_identities(ratings: DataFrame) -> DataFrame:

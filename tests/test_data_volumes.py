@@ -11,6 +11,7 @@ from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
 from cinetally.operators.similarity import matrix, neighbours
+from cinetally.operators.similarity.incremental import added_sums
 from cinetally.operators.stripes import aggregate_pairs
 from cinetally.storage import files
 from tests.helpers import final_plan, frame, settings, shuffled_rows, tuples
@@ -91,3 +92,10 @@ def test_the_votes_for_neighbours_are_not_shuffled(spark):
 
 def test_comparing_measures_shuffles_no_pairs(spark):
     assert shuffled_rows(matrix.compare_measures(long_histories(spark), 0)) <= RATING_COUNT
+
+
+def test_adding_new_ratings_shuffles_no_pairs_of_single_users(spark):
+    ratings = spark.range(200_000).selectExpr("id div 40 user_id", "id % 40 item_id", "4D rating")
+    added = added_sums(ratings.where("item_id < 20"), ratings.where("item_id >= 20"))
+    assert "SortMergeJoin" not in final_plan(added)
+    assert [row.support for row in added.collect()] == [5_000] * (20 * 20 + 20 * 19 // 2)
