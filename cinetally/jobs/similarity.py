@@ -15,7 +15,7 @@ from cinetally.sources.catalog import read_catalog
 from cinetally.sources.feeds import ARCHIVE_RATINGS, RATINGS, read_feed, read_ratings
 from cinetally.sources.lines import read_lines
 from cinetally.storage import files
-from cinetally.storage.scratch import checkpoint
+from cinetally.storage.scratch import Workspace, checkpoint
 
 
 def similar_items(
@@ -105,7 +105,9 @@ def export_matrix(
     """Write the whole similarity matrix as text files ordered by film pair, and read them back."""
     files.require_absent(spark, output)
     pairs = matrix.cosine_matrix(read_ratings(spark, ratings, rejects, strict))
-    sinks.write_sorted_text(pairs, output, reports.matrix_line(), list(matrix.PAIR))
+    with Workspace(spark) as work:
+        # The sort reads its input twice, first to choose the ranges of the files.
+        sinks.write_sorted_text(work.store(pairs), output, reports.matrix_line(), list(matrix.PAIR))
     return read_lines(spark, output).select(
         F.col("line_no").alias("sort_no"), *reports.matrix_fields(F.col("line"))
     )

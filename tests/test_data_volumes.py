@@ -2,10 +2,12 @@
 
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.jobs.similarity import export_matrix
 from cinetally.operators.factors import evaluation, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
@@ -13,8 +15,9 @@ from cinetally.operators.graph.routes import Routes
 from cinetally.operators.similarity import matrix, neighbours
 from cinetally.operators.similarity.incremental import added_sums
 from cinetally.operators.stripes import aggregate_pairs
+from cinetally.sources import sinks
 from cinetally.storage import files
-from tests.helpers import final_plan, frame, settings, shuffled_rows, tuples
+from tests.helpers import final_plan, frame, settings, shuffled_rows, tuples, write_lines
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 RATING_COUNT = 2_000
@@ -99,3 +102,11 @@ def test_adding_new_ratings_shuffles_no_pairs_of_single_users(spark):
     added = added_sums(ratings.where("item_id < 20"), ratings.where("item_id >= 20"))
     assert "SortMergeJoin" not in final_plan(added)
     assert [row.support for row in added.collect()] == [5_000] * (20 * 20 + 20 * 19 // 2)
+
+
+def test_the_matrix_is_computed_once_for_its_sorted_export(spark, tmp_path):
+    ratings = write_lines(tmp_path / "ratings.tsv", [f"1\t{item}\t4" for item in (10, 9, 100)])
+    with mock.patch.object(sinks, "write_sorted_text", wraps=sinks.write_sorted_text) as write:
+        lines = export_matrix(spark, ratings, str(tmp_path / "out"))
+    assert "Aggregate" not in write.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+    assert sorted(tuples(lines)) == [(1, 9, 10, 1, 1), (2, 9, 100, 1, 1), (3, 10, 100, 1, 1)]
