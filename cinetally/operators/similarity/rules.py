@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.partitioning import lookup, shuffle_width, sized_for_join
+from cinetally.operators.partitioning import broadcast_if_small, lookup, sized_for_join, task_count
 from cinetally.operators.ratings import at_least
 from cinetally.storage.scratch import Workspace, store
 
+_LEAST_LIKES_PER_TASK = 20_000
+_MOST_LIKES_PER_TASK = 1_000_000
+
 
 def liked_together(
     ratings: DataFrame, least_share: float = 0.005, least_fans: int = 11, confidence: float = 0.5
@@ -49,17 +52,47 @@ def liked_together(
 
 
 def _frequent_sets(work: Workspace, likes: DataFrame, needed: int) -> DataFrame:
-    """``items, fans`` by parallel FP-growth. Baskets hold only frequent films, which are few."""
-    frequent = likes.groupBy("item_id").count().where(F.col("count") >= needed)
-    baskets, basket_count = work.store_counted(
-        likes.join(sized_for_join(frequent), "item_id", "left_semi")
+    """``items, fans`` of all frequent sets, by one pass over the baskets per size of set.
+
+    Baskets hold only frequent films, which are few, and equal baskets are merged. A pass shuffles
+    only counts of candidate sets, whose number does not grow with the users.
+    """
+    films = likes.groupBy("item_id").agg(F.count("*").alias("fans"))
+    films = work.store(films.where(F.col("fans") >= needed))
+    like_count = films.agg(F.sum("fans")).first()[0] or 0
+    tasks = task_count(likes.sparkSession, like_count, _LEAST_LIKES_PER_TASK, _MOST_LIKES_PER_TASK)
+    baskets = work.store(
+        likes.join(sized_for_join(films), "item_id", "left_semi")
+        .repartition(tasks, "user_id")
         .groupBy("user_id")
-        .agg(F.collect_list("item_id").alias("items"))
-    )
-    if not basket_count:
-        return baskets.selectExpr("items", "0L AS fans")
-    # Half a fan less, so that rounding the share up again gives exactly the count needed.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_width(likes.sparkSession)
+        .agg(F.sort_array(F.collect_list("item_id")).alias("basket"))
+        .groupBy("basket")
+        .agg(F.count("*").alias("users"))
     )
-    return miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS items", "freq AS fans")
+    found, levels = [films.selectExpr("array(item_id) AS items", "fans")], []
+    while True:
+        counts = _count_extensions(baskets, levels)
+        sets, set_count = work.store_counted(counts.where(F.col("fans") >= needed))
+        members = sets.drop("fans")
+        found.append(sets.select(F.array(*members.columns).alias("items"), "fans"))
+        # A frequent set of the next size would have one frequent subset per member.
+        if set_count <= len(members.columns):
+            return reduce(DataFrame.union, found)
+        levels.append(broadcast_if_small(members, set_count))
+
+
+def _count_extensions(baskets: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """``item_0, item_1, ..., fans`` of the sets that add a later film to one of the last level.
+
+    ``levels`` holds the frequent sets of two films, of three and so on. Sets are grown film by film
+    from each basket, and dropped as soon as they are not frequent.
+    """
+    members = [f"item_{at}" for at in range(len(levels) + 2)]
+    grown = baskets.where(F.size("basket") >= len(members)).withColumn("place", F.lit(-1))
+    for size, member in enumerate(members, 1):
+        places = f"sequence(place + 1, size(basket) - {len(members) - size + 1})"
+        grown = grown.withColumn("place", F.explode(F.expr(places)))
+        grown = grown.withColumn(member, F.expr("basket[place]"))
+        if 1 < size < len(members):
+            grown = grown.join(levels[size - 2], members[:size], "left_semi")
+    return grown.groupBy(*members).agg(F.sum("users").alias("fans"))

@@ -1,7 +1,7 @@
 """What grows faster than the input, such as pairs, votes and sketches, stays inside tasks."""
 
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 from unittest import mock
 
 import pytest
@@ -12,12 +12,20 @@ from cinetally.operators.factors import evaluation, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
-from cinetally.operators.similarity import matrix, neighbours
+from cinetally.operators.similarity import matrix, neighbours, rules
 from cinetally.operators.similarity.incremental import added_sums
 from cinetally.operators.stripes import aggregate_pairs
 from cinetally.sources import sinks
 from cinetally.storage import files
-from tests.helpers import final_plan, frame, settings, shuffled_rows, tuples, write_lines
+from tests.helpers import (
+    final_plan,
+    frame,
+    ratings_frame,
+    settings,
+    shuffled_rows,
+    tuples,
+    write_lines,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 RATING_COUNT = 2_000
@@ -110,3 +118,19 @@ def test_the_matrix_is_computed_once_for_its_sorted_export(spark, tmp_path):
         lines = export_matrix(spark, ratings, str(tmp_path / "out"))
     assert "Aggregate" not in write.call_args.args[0]._jdf.queryExecution().analyzed().toString()
     assert sorted(tuples(lines)) == [(1, 9, 10, 1, 1), (2, 9, 100, 1, 1), (3, 10, 100, 1, 1)]
+
+
+def test_frequent_sets_of_every_size_are_counted_without_shuffling_trees(spark):
+    baskets = [{1, 2, 3, 4, 5}] * 3 + [{1, 2, 3}, {2, 4, 6}, {2, 4, 6}, {1, 6}, {7}]
+    likes = [(user, item, 4.0) for user, basket in enumerate(baskets) for item in basket]
+    fans = Counter(
+        films for own in baskets for n in range(2, 6) for films in combinations(sorted(own), n)
+    )
+    with mock.patch("pyspark.ml.fpm.FPGrowth.fit", side_effect=AssertionError):
+        found = rules.liked_together(ratings_frame(spark, likes), least_fans=2, confidence=0)
+    assert sorted(row[:3] for row in found.collect()) == sorted(
+        (",".join(str(other) for other in films if other != item), item, count)
+        for films, count in fans.items()
+        for item in films
+        if count >= 2
+    )
