@@ -138,3 +138,7 @@ def test_frequent_sets_of_every_size_are_counted_without_shuffling_trees(spark):
 
 def test_the_joint_star_table_shuffles_no_pairs(spark):
     assert shuffled_rows(matrix.co_rating_counts(long_histories(spark))) <= RATING_COUNT
+
+
+def test_the_cosine_matrix_shuffles_no_pairs(spark):
+    assert shuffled_rows(matrix.cosine_matrix(long_histories(spark))) <= RATING_COUNT
