@@ -142,3 +142,8 @@ def test_the_joint_star_table_shuffles_no_pairs(spark):
 
 def test_the_cosine_matrix_shuffles_no_pairs(spark):
     assert shuffled_rows(matrix.cosine_matrix(long_histories(spark))) <= RATING_COUNT
+
+
+def test_the_threshold_sweep_shuffles_only_counts_per_film_and_task(spark):
+    sweep = matrix.threshold_sweep(long_histories(spark), supports=(0, 1))
+    assert shuffled_rows(sweep) <= 3 * FILM_COUNT
