@@ -14,6 +14,7 @@ from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
 from cinetally.operators.similarity import matrix, neighbours, rules
 from cinetally.operators.similarity.incremental import added_sums
+from cinetally.operators.similarity.sums import Thresholds
 from cinetally.operators.stripes import aggregate_pairs
 from cinetally.sources import sinks
 from cinetally.storage import files
@@ -147,3 +148,8 @@ def test_the_cosine_matrix_shuffles_no_pairs(spark):
 def test_the_threshold_sweep_shuffles_only_counts_per_film_and_task(spark):
     sweep = matrix.threshold_sweep(long_histories(spark), supports=(0, 1))
     assert shuffled_rows(sweep) <= 3 * FILM_COUNT
+
+
+def test_neighbour_lists_shuffle_only_the_best_pairs(spark):
+    pairs = matrix.similar_pairs(long_histories(spark), Thresholds(support=0))
+    assert shuffled_rows(neighbours.neighbour_lists(pairs, k=1)) <= 3 * FILM_COUNT
