@@ -153,3 +153,9 @@ def test_the_threshold_sweep_shuffles_only_counts_per_film_and_task(spark):
 def test_neighbour_lists_shuffle_only_the_best_pairs(spark):
     pairs = matrix.similar_pairs(long_histories(spark), Thresholds(support=0))
     assert shuffled_rows(neighbours.neighbour_lists(pairs, k=1)) <= 3 * FILM_COUNT
+
+
+def test_pairs_too_weak_to_link_a_cluster_are_not_shuffled(spark):
+    links = matrix.similar_pairs(long_histories(spark), Thresholds(score=1, support=0))
+    assert shuffled_rows(links) <= RATING_COUNT
+    assert neighbours.clusters(links).isEmpty()
