@@ -159,3 +159,9 @@ def test_pairs_too_weak_to_link_a_cluster_are_not_shuffled(spark):
     links = matrix.similar_pairs(long_histories(spark), Thresholds(score=1, support=0))
     assert shuffled_rows(links) <= RATING_COUNT
     assert neighbours.clusters(links).isEmpty()
+
+
+def test_a_block_that_every_iteration_reads_takes_few_bytes_per_rating(spark):
+    ratings = spark.range(20_000).selectExpr("id div 20 user_id", "id % 50 item_id", "4D rating")
+    blocks = training.user_blocks(ratings, 2).drop("block").collect()
+    assert sum(len(part) for block in blocks for part in block) < 12 * 20_000
