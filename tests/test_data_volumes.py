@@ -165,3 +165,7 @@ def test_a_block_that_every_iteration_reads_takes_few_bytes_per_rating(spark):
     ratings = spark.range(20_000).selectExpr("id div 20 user_id", "id % 50 item_id", "4D rating")
     blocks = training.user_blocks(ratings, 2).drop("block").collect()
     assert sum(len(part) for block in blocks for part in block) < 12 * 20_000
+
+
+def test_the_overlap_of_star_values_shuffles_no_pairs(spark):
+    assert shuffled_rows(matrix.value_jaccard_matrix(long_histories(spark))) <= RATING_COUNT
