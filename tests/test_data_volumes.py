@@ -4,11 +4,12 @@ from collections import Counter
 from itertools import combinations, product
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cinetally.jobs.similarity import export_matrix
-from cinetally.operators.factors import evaluation, training
+from cinetally.operators.factors import evaluation, half_steps, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
@@ -19,6 +20,7 @@ from cinetally.operators.stripes import aggregate_pairs
 from cinetally.sources import sinks
 from cinetally.storage import files
 from tests.helpers import (
+    best_vector,
     final_plan,
     frame,
     ratings_frame,
@@ -169,3 +171,15 @@ def test_a_block_that_every_iteration_reads_takes_few_bytes_per_rating(spark):
 
 def test_the_overlap_of_star_values_shuffles_no_pairs(spark):
     assert shuffled_rows(matrix.value_jaccard_matrix(long_histories(spark))) <= RATING_COUNT
+
+
+@pytest.mark.parametrize("rank", [1, 8])
+def test_systems_solved_side_by_side_give_the_least_squares_vectors(rank):
+    rng = np.random.default_rng(3)
+    histories = [rng.normal(size=(1 + user % 12, 1 + rank)) for user in range(2_500)]
+    equations = np.array([(rows.T @ rows)[np.triu_indices(1 + rank)] for rows in histories])
+    equations[:, 0] = [len(rows) for rows in histories]
+    expected = [best_vector(zip(rows[:, 1:], rows[:, 0]), 0.01) for rows in histories]
+    with mock.patch.object(np.linalg, "solve", side_effect=AssertionError):
+        solved = half_steps.HalfSteps(rank, 0.01, 0, 1)._solve(equations)
+    np.testing.assert_allclose(solved, expected, atol=1e-9)
