@@ -9,7 +9,7 @@ from cinetally.functions import reports
 from cinetally.functions.numbers import dot
 from cinetally.operators.factors.matching import best_matches
 from cinetally.operators.factors.model import ITEM, USER, RatingModel
-from cinetally.operators.partitioning import lookup
+from cinetally.operators.partitioning import lookup, sized_for_join
 from cinetally.operators.ranking import number_rows, top_k
 from cinetally.operators.ratings import usable, with_titles
 
@@ -80,7 +80,7 @@ def for_all_users(
 ) -> DataFrame:
     """``user_id, rank, item_id, title, score``: every user's ``k`` best unrated films."""
     lists = unrated_matches(model.of_kind(USER), model.of_kind(ITEM), ratings, k)
-    return with_titles(as_rows(lists), catalog)
+    return with_titles(as_rows(lists), sized_for_join(catalog.select("item_id", "title")))
 
 
 def similar_items(model: RatingModel, k: int = 10) -> DataFrame:

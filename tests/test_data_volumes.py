@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetally.jobs.similarity import export_matrix
-from cinetally.operators.factors import evaluation, half_steps, training
+from cinetally.operators.factors import evaluation, half_steps, recommend, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
@@ -183,3 +183,11 @@ def test_systems_solved_side_by_side_give_the_least_squares_vectors(rank):
     with mock.patch.object(np.linalg, "solve", side_effect=AssertionError):
         solved = half_steps.HalfSteps(rank, 0.01, 0, 1)._solve(equations)
     np.testing.assert_allclose(solved, expected, atol=1e-9)
+
+
+def test_recommendations_are_not_shuffled_to_get_their_titles(spark):
+    catalog = spark.range(FILM_COUNT).selectExpr("id AS item_id", "string(id) AS title")
+    with settings(spark, NO_BROADCAST):
+        lists = recommend.for_all_users(flat_model(spark), long_histories(spark), catalog, k=1)
+        assert "hashpartitioning(item_id" not in final_plan(lists)
+    assert all(row.title == str(row.item_id) for row in lists.collect())
