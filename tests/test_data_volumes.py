@@ -5,6 +5,7 @@ from itertools import combinations, product
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,18 @@ def test_recommendations_are_not_shuffled_to_get_their_titles(spark):
         lists = recommend.for_all_users(flat_model(spark), long_histories(spark), catalog, k=1)
         assert "hashpartitioning(item_id" not in final_plan(lists)
     assert all(row.title == str(row.item_id) for row in lists.collect())
+
+
+def test_equations_built_in_stacks_equal_those_of_each_user():
+    rng = np.random.default_rng(4)
+    users = np.repeat(np.arange(3_000), rng.integers(1, 9, 3_000))
+    films, n = np.arange(len(users)) % 50, rng.integers(1, 4, len(users))
+    total, vectors = n * rng.uniform(1, 5, len(users)), rng.normal(size=(50, 2))
+    cells = {"block": 0 * users, "user_id": users, "item_id": films, "n": n, "total": total}
+    batches = pa.table(cells).to_batches(1_000)
+    block = half_steps._Cells.open(half_steps.pack_cells(pa.Table.from_batches(batches)))
+    parts = half_steps.HalfSteps(2, 0.01, 0, 1)._equations(block.users, vectors[block.films.ids])
+    x, y = vectors[films].T
+    terms = n, total * x, total * y, n * x * x, n * x * y, n * y * y
+    expected = np.column_stack([np.bincount(users, term) for term in terms])[block.users.ids]
+    np.testing.assert_allclose(np.concatenate([part for _, part in parts]), expected, atol=1e-9)
