@@ -44,7 +44,8 @@ def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
 
 def sum_pairs(cells: DataFrame, *extra: Column) -> DataFrame:
     """The cosine sums, and any ``extra`` aggregates, of each film pair."""
-    return aggregate_pairs(cells, "user_id", "item", [*sums.pair_sums(), *extra])
+    usual = {name: value for name, value in sums.SINGLE_RATING.items() if name in cells.columns}
+    return aggregate_pairs(cells, "user_id", "item", [*sums.pair_sums(), *extra], usual=usual)
 
 
 def cosine_matrix(ratings: DataFrame, min_support: int = 0) -> DataFrame:

@@ -26,6 +26,9 @@ PAIR_TERMS = {
     "sum_yy": "n_a * squares_b",
 }
 
+# What follows from the total of a cell with one rating, as nearly all cells are.
+SINGLE_RATING = {"n": "1", "squares": "{total} * {total}", "low": "{total}", "high": "{total}"}
+
 # Scores are compared at this many decimals, so that the order of summation cannot reorder them.
 _SCORE_DECIMALS = 12
 

@@ -13,7 +13,7 @@ members. A group's list is one row, so a group should not hold a member many tim
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def aggregate_pairs(
     by: Sequence[str] = (),
     lead: str | None = None,
     task_size: int = _MOST_PAIRS_PER_TASK,
+    usual: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row of ``aggregates`` per two different members that share a group, and values of ``by``.
 
@@ -46,8 +47,11 @@ def aggregate_pairs(
     side ``a``. If ``lead`` names a boolean column, only pairs with at least one such row count.
     Beyond ``task_size`` pairs a stripe's groups are divided among tasks, whose sums are merged.
     ``rows`` is read several times, so it should be a stored table or a checkpoint.
+
+    ``usual`` gives the value that a column without nulls has in most rows, as SQL over the other
+    ``{columns}`` that have no usual value. Only values that differ from it are shuffled.
     """
-    spark, rows = rows.sparkSession, rows.dropna(subset=[group, member])
+    spark, rows, usual = rows.sparkSession, rows.dropna(subset=[group, member]), usual or {}
     types = {name: kind for name, kind in rows.dtypes if name not in (group, lead)}
     row_count, pair_count = _load(rows, group, lead)
     sum_count, narrow_types = _profile(rows, member, by, types)
@@ -59,13 +63,11 @@ def aggregate_pairs(
 
     # Rows that do not lead come after the last stripe, so they are only ever partners.
     stripe = f"if({lead or 'true'}, int(pmod(xxhash64({member}), {stripes})), {stripes}) AS stripe"
-    narrow = rows.selectExpr(
-        group, stripe, *(f"CAST({name} AS {kind}) AS {name}" for name, kind in narrow_types.items())
-    )
+    narrow = rows.selectExpr(group, stripe, *_narrowed(narrow_types, usual))
     tasks = task_count(spark, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     tails = _tails(narrow.repartition(tasks, group), group, list(types), stripes)
     task = f"int(stripe * {shards} + pmod(xxhash64({group}), {shards}))" if shards > 1 else "stripe"
-    pairs = _pairs(tails.repartitionById(stripes * shards, F.expr(task)), member, types)
+    pairs = _pairs(tails.repartitionById(stripes * shards, F.expr(task)), member, types, usual)
 
     keys = [f"{name}_{side}" for name in (member, *by) for side in "ab"]
     # Naming the stripe spares the shuffle. With a lead, either member's stripe may form a pair.
@@ -107,8 +109,27 @@ def _profile(
     return members * (variants if by else members) / 2, dict(zip(types, kinds))
 
 
+def _narrowed(types: dict[str, str], usual: Mapping[str, str]) -> list[str]:
+    """The columns in their narrow ``types``, and null where they have their usual value."""
+    plain = {name: name for name in types}
+    unusual = {name: f"nullif({name}, {value.format(**plain)})" for name, value in usual.items()}
+    return [f"CAST({unusual.get(name, name)} AS {kind}) AS {name}" for name, kind in types.items()]
+
+
+def _restored(side: str, types: dict[str, str], usual: Mapping[str, str]) -> list[str]:
+    """The original columns of the listed row at the place ``side``."""
+    listed = {name: f"CAST({name}[{side}] AS {kind})" for name, kind in types.items()}
+    return [
+        f"coalesce({value}, {usual.get(name, 'NULL').format(**listed)}) AS {name}_{side}"
+        for name, value in listed.items()
+    ]
+
+
 def _tails(rows: DataFrame, group: str, carried: list[str], stripes: int) -> DataFrame:
-    """Per group and stripe, each column as a list that starts with the stripe's ``own`` rows."""
+    """Per group and stripe, each column as a list that starts with the stripe's ``own`` rows.
+
+    A column that is null throughout a group gets no list.
+    """
     lists = (
         rows.groupBy(group)
         .agg(F.sort_array(F.collect_list(F.struct("stripe", *carried))).alias("listed"))
@@ -117,7 +138,10 @@ def _tails(rows: DataFrame, group: str, carried: list[str], stripes: int) -> Dat
             "size(listed) AS size",
             "listed.stripe AS rising",
             "reverse(listed.stripe) AS falling",
-            *(f"listed.{name} AS {name}" for name in carried),
+            *(
+                f"if(array_max(listed.{name}) IS NULL, NULL, listed.{name}) AS {name}"
+                for name in carried
+            ),
         )
     )
     return (
@@ -133,7 +157,9 @@ def _tails(rows: DataFrame, group: str, carried: list[str], stripes: int) -> Dat
     )
 
 
-def _pairs(tails: DataFrame, member: str, types: dict[str, str]) -> DataFrame:
+def _pairs(
+    tails: DataFrame, member: str, types: dict[str, str], usual: Mapping[str, str]
+) -> DataFrame:
     """Each own row of a list with every later one."""
     in_order = f"{member}[one] < {member}[other]"
     return (
@@ -141,12 +167,5 @@ def _pairs(tails: DataFrame, member: str, types: dict[str, str]) -> DataFrame:
         .withColumn("other", F.expr(f"explode(sequence(one + 1, size({member}) - 1))"))
         .where(f"{member}[one] != {member}[other]")
         .selectExpr("*", f"if({in_order}, one, other) AS a", f"if({in_order}, other, one) AS b")
-        .selectExpr(
-            "stripe",
-            *(
-                f"CAST({name}[{side}] AS {kind}) AS {name}_{side}"
-                for side in "ab"
-                for name, kind in types.items()
-            ),
-        )
+        .selectExpr("stripe", *_restored("a", types, usual), *_restored("b", types, usual))
     )

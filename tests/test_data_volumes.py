@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetally.jobs.similarity import export_matrix
+from cinetally.operators import stripes
 from cinetally.operators.factors import evaluation, half_steps, recommend, training
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
@@ -207,3 +208,24 @@ def test_equations_built_in_stacks_equal_those_of_each_user():
     terms = n, total * x, total * y, n * x * x, n * x * y, n * y * y
     expected = np.column_stack([np.bincount(users, term) for term in terms])[block.users.ids]
     np.testing.assert_allclose(np.concatenate([part for _, part in parts]), expected, atol=1e-9)
+
+
+def unanimous(spark):
+    """Sixty users who each gave the same three films four stars, once."""
+    return spark.range(180).selectExpr("id div 3 user_id", "id % 3 item_id", "4D rating")
+
+
+def with_sent_lists(analysis, ratings):
+    """The result of an analysis, and the columns of which it sends any list to a stripe."""
+    with mock.patch.object(stripes, "_pairs", wraps=stripes._pairs) as pair_up:
+        result = analysis(ratings)
+    sent = [row.asDict() for row in pair_up.call_args.args[0].collect()]
+    return result, {name for row in sent for name in row if isinstance(row[name], list)}
+
+
+def test_what_follows_from_a_single_rating_is_not_sent_to_the_stripes(spark):
+    measures, sent = with_sent_lists(matrix.compare_measures, unanimous(spark))
+    assert sent == {"item", "total"}
+    assert sorted(tuples(measures)) == [
+        (*pair, 60, pytest.approx(1), None, 1) for pair in combinations(range(3), 2)
+    ]
