@@ -70,7 +70,7 @@ def co_rating_counts(ratings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     pair_count = F.expr("sum(n_a * n_b) AS pair_count")
-    return aggregate_pairs(stars, "user_id", "item", [pair_count], by=["rating"])
+    return aggregate_pairs(stars, "user_id", "item", [pair_count], by=["rating"], usual={"n": "1"})
 
 
 def value_jaccard_matrix(ratings: DataFrame) -> DataFrame:

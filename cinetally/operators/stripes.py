@@ -25,9 +25,11 @@ _MOST_ROWS_PER_TASK = 500_000
 _LEAST_PAIRS_PER_TASK = 50_000
 _MOST_PAIRS_PER_TASK = 500_000_000
 
-# The mean number of sums that a stripe holds in memory; the first one has twice as many.
+# The number of sums that a stripe holds in memory.
 _SUMS_PER_STRIPE = 1_500_000
 
+_HASH_RANGE = 2**32
+
 _WHOLE_TYPES = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1}
 
 
@@ -62,7 +64,7 @@ def aggregate_pairs(
     shards = max(math.ceil(pair_count / stripes / task_size), 1)
 
     # Rows that do not lead come after the last stripe, so they are only ever partners.
-    stripe = f"if({lead or 'true'}, int(pmod(xxhash64({member}), {stripes})), {stripes}) AS stripe"
+    stripe = f"if({lead or 'true'}, {_stripe_of(member, stripes, lead)}, {stripes}) AS stripe"
     narrow = rows.selectExpr(group, stripe, *_narrowed(narrow_types, usual))
     tasks = task_count(spark, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
     tails = _tails(narrow.repartition(tasks, group), group, list(types), stripes)
@@ -74,6 +76,16 @@ def aggregate_pairs(
     return pairs.groupBy(*keys, *([] if lead else ["stripe"])).agg(*aggregates).drop("stripe")
 
 
+def _stripe_of(member: str, stripes: int, lead: str | None) -> str:
+    """A member's stripe, such that all stripes hold about equally many sums.
+
+    Later stripes have fewer partners and so get more members. With a lead they get equally many,
+    because the rows that do not lead are partners of every stripe.
+    """
+    share = f"pmod(xxhash64({member}), {_HASH_RANGE}) / {_HASH_RANGE}"
+    return f"{stripes - 1} - int({stripes} * pow({share}, {1 if lead else 2}))"
+
+
 def _load(rows: DataFrame, group: str, lead: str | None) -> tuple[int, int]:
     """The number of rows, and of the pairs that they form."""
     sizes = rows.groupBy(group).agg(

@@ -229,3 +229,11 @@ def test_what_follows_from_a_single_rating_is_not_sent_to_the_stripes(spark):
     assert sorted(tuples(measures)) == [
         (*pair, 60, pytest.approx(1), None, 1) for pair in combinations(range(3), 2)
     ]
+
+
+def test_no_stripe_holds_far_more_star_combinations_than_the_others(spark):
+    ratings = spark.range(FILM_COUNT).selectExpr("1L user_id", "id item_id", "4D rating")
+    tasks = matrix.co_rating_counts(ratings).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == FILM_COUNT * (FILM_COUNT - 1) // 2
+    assert max(sizes) < 1.4 * np.mean(sizes)
