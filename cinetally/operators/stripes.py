@@ -65,9 +65,10 @@ def aggregate_pairs(
 
     # Rows that do not lead come after the last stripe, so they are only ever partners.
     stripe = f"if({lead or 'true'}, {_stripe_of(member, stripes, lead)}, {stripes}) AS stripe"
-    narrow = rows.selectExpr(group, stripe, *_narrowed(narrow_types, usual))
+    narrow = rows.selectExpr(group, *([lead] if lead else []), *_narrowed(narrow_types, usual))
     tasks = task_count(spark, row_count, _LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK)
-    tails = _tails(narrow.repartition(tasks, group), group, list(types), stripes)
+    striped = narrow.repartition(tasks, group).selectExpr("*", stripe)
+    tails = _tails(striped, group, list(types), stripes)
     task = f"int(stripe * {shards} + pmod(xxhash64({group}), {shards}))" if shards > 1 else "stripe"
     pairs = _pairs(tails.repartitionById(stripes * shards, F.expr(task)), member, types, usual)
 
@@ -88,9 +89,8 @@ def _stripe_of(member: str, stripes: int, lead: str | None) -> str:
 
 def _load(rows: DataFrame, group: str, lead: str | None) -> tuple[int, int]:
     """The number of rows, and of the pairs that they form."""
-    sizes = rows.groupBy(group).agg(
-        F.count("*").alias("size"), F.expr(f"count_if({lead or 'true'}) AS leads")
-    )
+    leads = F.count_if(lead) if lead else F.count("*")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("size"), leads.alias("leads"))
     load = sizes.selectExpr("sum(size)", "sum(leads * (size - (leads + 1) / 2))").first()
     return load[0] or 0, int(load[1] or 0)
 

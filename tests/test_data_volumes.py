@@ -237,3 +237,9 @@ def test_no_stripe_holds_far_more_star_combinations_than_the_others(spark):
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == FILM_COUNT * (FILM_COUNT - 1) // 2
     assert max(sizes) < 1.4 * np.mean(sizes)
+
+
+def test_cells_are_dealt_to_their_users_without_a_stripe_number(spark):
+    plan = final_plan(matrix.cosine_matrix(unanimous(spark)))
+    _, dealt = plan.split("Exchange hashpartitioning(user_id")
+    assert "stripe#" not in dealt
