@@ -8,12 +8,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.partitioning import lookup, sized_for_join, spread
+from cinetally.operators.partitioning import broadcast_if_small, lookup, sized_for_join, spread
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.sums import Thresholds
 from cinetally.operators.stripes import aggregate_pairs
-from cinetally.storage.scratch import checkpoint, store
+from cinetally.storage.scratch import checkpoint, checkpoint_counted, store
 
 PAIR = ("item_a", "item_b")
 
@@ -30,11 +30,17 @@ def stored_cells(ratings: DataFrame, *extra: Column, min_support: int = 0) -> Da
 def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
     """Drop films that provably have no pair above ``min_support``, before any pair is formed.
 
-    A user adds at most their ratings of the film times their most repeats of any film.
+    A user adds at most their ratings of the film times their most repeats of any film. Only the
+    films with up to ``min_support`` ratings need that test, so no other cells are joined by user.
     """
+    counts = cells.groupBy("item").agg(F.sum("n").alias("n"))
+    few, film_count = checkpoint_counted(counts.where(F.col("n") <= min_support).select("item"))
+    if not film_count:
+        return cells
     repeats = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("most_repeats"))
     rare = (
-        cells.join(sized_for_join(repeats), "user_id", "left")
+        cells.join(broadcast_if_small(few, film_count), "item", "left_semi")
+        .join(sized_for_join(repeats), "user_id", "left")
         .groupBy("item")
         .agg(F.expr("sum(double(n) * coalesce(most_repeats, 1)) AS best_support"))
         .where(F.col("best_support") <= min_support)

@@ -243,3 +243,9 @@ def test_cells_are_dealt_to_their_users_without_a_stripe_number(spark):
     plan = final_plan(matrix.cosine_matrix(unanimous(spark)))
     _, dealt = plan.split("Exchange hashpartitioning(user_id")
     assert "stripe#" not in dealt
+
+
+def test_the_sweep_joins_no_cells_of_well_rated_films_by_user(spark):
+    with mock.patch.object(matrix, "sized_for_join", side_effect=AssertionError):
+        sweep = matrix.threshold_sweep(unanimous(spark), scores=[0.9], supports=[10, 60])
+    assert sorted(row[1:] for row in sweep.collect()) == [(10, 3, 3), (60, 0, 0)]
