@@ -249,3 +249,11 @@ def test_the_sweep_joins_no_cells_of_well_rated_films_by_user(spark):
     with mock.patch.object(matrix, "sized_for_join", side_effect=AssertionError):
         sweep = matrix.threshold_sweep(unanimous(spark), scores=[0.9], supports=[10, 60])
     assert sorted(row[1:] for row in sweep.collect()) == [(10, 3, 3), (60, 0, 0)]
+
+
+def test_neighbour_lists_send_only_films_and_stars_to_the_stripes(spark):
+    rare = spark.range(50).selectExpr("id user_id", "9L item_id", "4D rating")
+    pairs, sent = with_sent_lists(matrix.similar_pairs, unanimous(spark).union(rare))
+    assert sent == {"item", "total"}
+    best = neighbours.neighbour_lists(pairs, k=1).select("item_id", "similar_id", "support")
+    assert sorted(tuples(best)) == [(0, 1, 60), (1, 0, 60), (2, 0, 60)]
