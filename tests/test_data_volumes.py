@@ -257,3 +257,9 @@ def test_neighbour_lists_send_only_films_and_stars_to_the_stripes(spark):
     assert sent == {"item", "total"}
     best = neighbours.neighbour_lists(pairs, k=1).select("item_id", "similar_id", "support")
     assert sorted(tuples(best)) == [(0, 1, 60), (1, 0, 60), (2, 0, 60)]
+
+
+def test_links_between_well_rated_films_need_no_join(spark):
+    links = matrix.similar_pairs(unanimous(spark))
+    assert "Join" not in links._jdf.queryExecution().analyzed().toString()
+    assert sorted(tuples(neighbours.clusters(links))) == [(film, 0, 3) for film in range(3)]
