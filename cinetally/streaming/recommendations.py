@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.factors.least_squares import normal_equations, solve, solve_vectors
 from cinetally.operators.factors.model import ITEM, USER, RatingModel, Settings, StoredModel
 from cinetally.operators.factors.recommend import as_rows, unrated_matches
-from cinetally.operators.factors.training import train
+from cinetally.operators.factors.training import train_with_equations
 from cinetally.operators.history import RatingHistory
 from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ratings import of_users_in, usable
@@ -82,9 +82,12 @@ class FreshRecommendations:
     def _train(self, version: int) -> None:
         ratings = self._history.read(version)
         if self.model.latest_version() != version:
-            self.model.save(train(ratings, self._settings), version)
-        model = self.model.load(version)
-        equations = normal_equations(ratings, ITEM, model.of_kind(USER), model.settings.rank)
+            model, equations = train_with_equations(ratings, self._settings)
+            self.model.save(model, version)
+        else:
+            # An earlier run saved this model and was then stopped.
+            model = self.model.load(version)
+            equations = normal_equations(ratings, ITEM, model.of_kind(USER), model.settings.rank)
         self._equations.replace(equations, version)
 
     def _adjust(self, old: DataFrame, new: DataFrame, version: int) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinetally.jobs.similarity import export_matrix
 from cinetally.operators import stripes
 from cinetally.operators.factors import evaluation, half_steps, recommend, training
+from cinetally.operators.factors.least_squares import normal_equations
 from cinetally.operators.factors.model import RatingModel, Settings
 from cinetally.operators.graph import reach
 from cinetally.operators.graph.routes import Routes
@@ -22,6 +23,7 @@ from cinetally.operators.stripes import aggregate_pairs
 from cinetally.sources import sinks
 from cinetally.storage import files
 from tests.helpers import (
+    assert_same_table,
     best_vector,
     final_plan,
     frame,
@@ -263,3 +265,10 @@ def test_links_between_well_rated_films_need_no_join(spark):
     links = matrix.similar_pairs(unanimous(spark))
     assert "Join" not in links._jdf.queryExecution().analyzed().toString()
     assert sorted(tuples(neighbours.clusters(links))) == [(film, 0, 3) for film in range(3)]
+
+
+def test_the_blocks_give_the_film_equations_that_a_join_of_all_ratings_would(spark):
+    ratings = spark.range(900).selectExpr("id % 70 user_id", "id % 8 item_id", "id % 9 / 2 rating")
+    model, equations = training.train_with_equations(ratings, Settings(rank=3, iterations=2))
+    joined = normal_equations(ratings, "item", model.of_kind("user"), rank=3)
+    assert_same_table(equations.toArrow(), joined.toArrow())
