@@ -92,13 +92,14 @@ def value_jaccard_matrix(ratings: DataFrame) -> DataFrame:
     values = F.lit([row.rating for row in scale]).cast("array<double>")
     bit = (F.array_position(values, F.col("rating")) - 1).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    cells = stored_cells(ratings, F.bit_or(mask).alias("stars")).drop("total", "squares")
+    clean = spread(usable(ratings), "user_id", "item_id")
+    cells = store(sums.cells(clean, F.bit_or(mask).alias("stars")).drop("total", "squares"))
     aggregates = [
         F.expr("sum(n_a * n_b) AS support"),
         F.expr("bit_or(stars_a) AS stars_a"),
         F.expr("bit_or(stars_b) AS stars_b"),
     ]
-    masks = aggregate_pairs(cells, "user_id", "item", aggregates)
+    masks = aggregate_pairs(cells, "user_id", "item", aggregates, usual={"n": "1"})
     return masks.selectExpr(
         *PAIR, "bit_count(stars_a & stars_b) / bit_count(stars_a | stars_b) AS score", "support"
     )

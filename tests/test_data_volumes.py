@@ -272,3 +272,11 @@ def test_the_blocks_give_the_film_equations_that_a_join_of_all_ratings_would(spa
     model, equations = training.train_with_equations(ratings, Settings(rank=3, iterations=2))
     joined = normal_equations(ratings, "item", model.of_kind("user"), rank=3)
     assert_same_table(equations.toArrow(), joined.toArrow())
+
+
+def test_the_overlap_of_star_values_stores_and_sends_only_what_it_uses(spark):
+    with mock.patch.object(matrix, "store", wraps=matrix.store) as store:
+        overlaps, sent = with_sent_lists(matrix.value_jaccard_matrix, unanimous(spark))
+    assert store.call_args.args[0].columns == ["user_id", "item", "n", "stars"]
+    assert sent == {"item", "stars"}
+    assert sorted(tuples(overlaps)) == [(*pair, 1, 60) for pair in combinations(range(3), 2)]
