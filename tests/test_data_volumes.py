@@ -280,3 +280,16 @@ def test_the_overlap_of_star_values_stores_and_sends_only_what_it_uses(spark):
     assert store.call_args.args[0].columns == ["user_id", "item", "n", "stars"]
     assert sent == {"item", "stars"}
     assert sorted(tuples(overlaps)) == [(*pair, 1, 60) for pair in combinations(range(3), 2)]
+
+
+def test_ratings_reach_their_blocks_as_lists_and_all_repeats_are_merged(spark):
+    ratings = spark.range(600_000, numPartitions=2).selectExpr(
+        "id % 1000 user_id", "id % 3 item_id", "if(id < 300000, 2D, 5D) rating"
+    )
+    blocks = training.user_blocks(ratings, 2)
+    assert shuffled_rows(blocks) <= 8
+    packed = blocks.toArrow()
+    sides = [half_steps._Cells.open(packed[at : at + 1]).users for at in range(2)]
+    assert sorted(np.concatenate([side.ids for side in sides])) == list(range(1000))
+    for side in sides:
+        assert (set(side.sizes), set(side.n), set(side.mean)) == ({3}, {200}, {3.5})
