@@ -293,3 +293,21 @@ def test_ratings_reach_their_blocks_as_lists_and_all_repeats_are_merged(spark):
     assert sorted(np.concatenate([side.ids for side in sides])) == list(range(1000))
     for side in sides:
         assert (set(side.sizes), set(side.n), set(side.mean)) == ({3}, {200}, {3.5})
+
+
+@pytest.mark.parametrize(("rank", "longest"), [(1, 3), (8, 3), (8, 12)])
+def test_short_histories_get_their_vectors_from_smaller_systems(rank, longest):
+    rng = np.random.default_rng(5)
+    users = np.repeat(np.arange(7_000), rng.integers(1, longest + 1, 7_000))
+    films, n = np.arange(len(users)) % 50, rng.integers(1, 4, len(users))
+    stars, vectors = rng.uniform(1, 5, len(users)), rng.normal(size=(50, rank))
+    vectors[0], vectors[2] = 0, vectors[1]
+    cells = {"block": 0 * users, "user_id": users, "item_id": films, "n": n, "total": n * stars}
+    block = half_steps._Cells.open(half_steps.pack_cells(pa.table(cells)))
+    steps = half_steps.HalfSteps(rank, 0.01, 0, 1)
+    histories = [[] for _ in block.users.ids]
+    for user, film, copies, value in zip(users, films, n, stars):
+        histories[user] += [(vectors[film], value)] * copies
+    expected = [best_vector(histories[user], 0.01) for user in block.users.ids]
+    solved = steps._solve_users(block.users, vectors[block.films.ids])
+    np.testing.assert_allclose(solved, expected, atol=1e-9)
