@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.partitioning import broadcast_if_small, lookup, sized_for_join, spread
+from cinetally.operators.partitioning import broadcast_if_small, lookup, sized_for_join, task_count
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.sums import Thresholds
@@ -19,14 +19,36 @@ PAIR = ("item_a", "item_b")
 
 _MASK_BITS = 64
 
+_LEAST_RATINGS_PER_TASK = 20_000
+_MOST_RATINGS_PER_TASK = 500_000
+
+# Ratings are counted by hash bucket of their user, which reveals the users who overfill a task.
+_USER_BUCKETS = 1024
+
 
 def stored_cells(ratings: DataFrame, *extra: Column, min_support: int = 0) -> DataFrame:
     """The stored cells of all films whose support could exceed ``min_support``."""
-    clean = spread(usable(ratings), "user_id", "item_id")
-    cells = store(sums.cells(clean, *extra))
+    cells = _store_folded(ratings, lambda rows: sums.cells(rows, *extra))
     return _without_rare_films(cells, min_support) if min_support > 0 else cells
 
 
+def _store_folded(ratings: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the usable ratings as ``fold`` groups them, by ``user_id`` and further keys.
+
+    Repeats are rare, so grouping ahead of the shuffle would save next to nothing, yet hold all that
+    a task reads and spill it. The ratings are therefore first dealt out by user, to tasks of a
+    bounded size. Only the buckets of users too active for one task are grouped as they are read.
+    """
+    clean, bucket = usable(ratings), F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS))
+    sizes = dict(clean.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    tasks = task_count(ratings.sparkSession, total, _LEAST_RATINGS_PER_TASK, _MOST_RATINGS_PER_TASK)
+    most = total / _USER_BUCKETS + _MOST_RATINGS_PER_TASK
+    is_crowded = bucket.isin([number for number, size in sizes.items() if size > most])
+    dealt = clean.where(~is_crowded).repartition(tasks, "user_id")
+    return store(fold(dealt).union(fold(clean.where(is_crowded))))
+
+
 def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
     """Drop films that provably have no pair above ``min_support``, before any pair is formed.
 
@@ -70,11 +92,8 @@ def co_rating_counts(ratings: DataFrame) -> DataFrame:
 
     This is the bag of co-ratings in counted form; any measure over rating pairs follows from it.
     """
-    stars = store(
-        spread(usable(ratings), "user_id", "item_id")
-        .groupBy("user_id", F.col("item_id").alias("item"), "rating")
-        .agg(F.count("*").alias("n"))
-    )
+    keys = ["user_id", F.col("item_id").alias("item"), "rating"]
+    stars = _store_folded(ratings, lambda rows: rows.groupBy(*keys).agg(F.count("*").alias("n")))
     pair_count = F.expr("sum(n_a * n_b) AS pair_count")
     return aggregate_pairs(stars, "user_id", "item", [pair_count], by=["rating"], usual={"n": "1"})
 
@@ -92,8 +111,8 @@ def value_jaccard_matrix(ratings: DataFrame) -> DataFrame:
     values = F.lit([row.rating for row in scale]).cast("array<double>")
     bit = (F.array_position(values, F.col("rating")) - 1).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    clean = spread(usable(ratings), "user_id", "item_id")
-    cells = store(sums.cells(clean, F.bit_or(mask).alias("stars")).drop("total", "squares"))
+    stars = F.bit_or(mask).alias("stars")
+    cells = _store_folded(ratings, lambda rows: sums.cells(rows, stars).drop("total", "squares"))
     aggregates = [
         F.expr("sum(n_a * n_b) AS support"),
         F.expr("bit_or(stars_a) AS stars_a"),

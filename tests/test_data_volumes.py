@@ -311,3 +311,39 @@ def test_short_histories_get_their_vectors_from_smaller_systems(rank, longest):
     expected = [best_vector(histories[user], 0.01) for user in block.users.ids]
     solved = steps._solve_users(block.users, vectors[block.films.ids])
     np.testing.assert_allclose(solved, expected, atol=1e-9)
+
+
+def with_folded_ratings(analysis, ratings):
+    """The result of an analysis, and the folded ratings that it stores on the way."""
+    with mock.patch.object(matrix, "store", wraps=matrix.store) as store:
+        result = analysis(ratings)
+    return result, store.call_args.args[0]
+
+
+@pytest.mark.parametrize(
+    "analysis", [matrix.similar_pairs, matrix.co_rating_counts, matrix.value_jaccard_matrix]
+)
+def test_the_tasks_that_read_ratings_do_not_hold_them_to_fold_repeats(spark, analysis):
+    _, folded = with_folded_ratings(analysis, unanimous(spark))
+    _, reading = final_plan(folded).split("Exchange hashpartitioning")
+    assert "Aggregate" not in reading
+
+
+def test_more_ratings_are_folded_by_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "_MOST_RATINGS_PER_TASK", 1_000)
+    ratings = spark.range(30_000).selectExpr("id % 6000 user_id", "id % 7 item_id", "4D rating")
+    cells = matrix.stored_cells(ratings)
+    sizes = [size for _, size in cells.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 1_500
+
+
+def test_a_flood_from_one_user_is_folded_before_the_shuffle_and_counts_in_full(spark):
+    flood = spark.range(1_200_000).selectExpr("0L user_id", "id % 2 item_id", "4D rating")
+    pairs, folded = with_folded_ratings(matrix.similar_pairs, unanimous(spark).union(flood))
+    assert shuffled_rows(folded) <= RATING_COUNT
+    assert sorted(tuples(pairs.drop("score"))) == [
+        (0, 1, 600_001**2 + 59),
+        (0, 2, 600_001 + 59),
+        (1, 2, 600_001 + 59),
+    ]
