@@ -46,7 +46,9 @@ def _store_folded(ratings: DataFrame, fold: Callable[[DataFrame], DataFrame]) ->
     most = total / _USER_BUCKETS + _MOST_RATINGS_PER_TASK
     is_crowded = bucket.isin([number for number, size in sizes.items() if size > most])
     dealt = clean.where(~is_crowded).repartition(tasks, "user_id")
-    return store(fold(dealt).union(fold(clean.where(is_crowded))))
+    folded = fold(dealt).union(fold(clean.where(is_crowded)))
+    # Side by side, a user's rows compress better, both in the table and in later shuffles.
+    return store(folded.sortWithinPartitions("user_id"))
 
 
 def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """What grows faster than the input, such as pairs, votes and sketches, stays inside tasks."""
 
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 from unittest import mock
 
 import numpy as np
@@ -347,3 +347,12 @@ def test_a_flood_from_one_user_is_folded_before_the_shuffle_and_counts_in_full(s
         (0, 2, 600_001 + 59),
         (1, 2, 600_001 + 59),
     ]
+
+
+def test_the_cells_behind_the_links_are_stored_user_by_user(spark):
+    ratings = spark.range(3_000).selectExpr("id % 600 user_id", "id div 600 item_id", "4D rating")
+    links = matrix.similar_pairs(ratings)
+    parts = [spark.read.parquet(path).toArrow()["user_id"] for path in links.inputFiles()]
+    runs = [user for part in parts for user, _ in groupby(part.to_pylist())]
+    assert sorted(runs) == list(range(600))
+    assert sorted(tuples(neighbours.clusters(links))) == [(film, 0, 5) for film in range(5)]
