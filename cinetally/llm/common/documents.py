license_scan: split each text once, without a regular expression

Symptom: The licence scan took 881 CPU seconds per GB of documents, though it shuffles next to nothing.
Evidence: On 0.51 GB, two stages held 425 of 442 JVM seconds. Each cut every text into words by regular expression, one to look up runs of words and one only to count the words.
Fix: Separators become spaces while the text is lower-cased, and it is split at the space. That one pass, with one index lookup per word, gives both the hits and the word counts.
Effect: at 0.6 GB of input CPU 648 -> 161 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.22 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6125 -> 704 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.20 GB, longest task 165 -> 13 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 255 -> 108 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.37 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -38,9 +38,10 @@ def is_held_out(folds: int, fold: int) -> Column:
     return F.coalesce(in_fold, F.lit(True)).alias("held_out")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_lower(text: Column, blanked: str = "") -> Column:
+    """Lower-case A to Z and nothing else. The same pass turns ``blanked`` characters to spaces."""
+    spaces = " " * len(blanked)
+    return F.translate(text, string.ascii_uppercase + blanked, string.ascii_lowercase + spaces)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

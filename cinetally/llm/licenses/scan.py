@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from cinetally.llm.common.documents import ascii_lower, document_key, let, whole_text, with_excerpts
 from cinetally.llm.licenses.templates import TEMPLATES, Template
 from cinetally.operators.partitioning import lookup, sized_for_join, spread
+from cinetally.storage.scratch import store
 
 GRAM_WORDS = 3
 MAX_DRIFT = 8
 
-# Runs of ASCII letters, ASCII digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, ASCII digits and any characters beyond ASCII.
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _SHORT_GRAM_WORDS = 2
 
 
@@ -32,7 +33,9 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     Words are numbered from 0, and ``identity`` is the share of the template's words in the span.
     Spans of different templates may overlap. Repeated rows of ``documents`` count once.
     """
-    return _matches(documents, templates).select(
+    table = _template_table(documents.sparkSession, templates)
+    hits, _ = _hits_and_lengths(documents, table)
+    return _matches(documents, table, hits).select(
         "key.doc_id", "label", "base", "first_word", "last_word", "identity"
     )
 
@@ -45,9 +48,11 @@ def license_report(documents: DataFrame, templates: Sequence[Template] = TEMPLAT
     ``base_labels`` and all ``labels``, joined by commas; and ``score``, the best identity or 0.
     A null or empty text has no words and no matches.
     """
+    table = _template_table(documents.sparkSession, templates)
+    hits, lengths = _hits_and_lengths(documents, table)
     base_start = F.when(F.col("base"), F.col("first_word"))
     found = (
-        _matches(documents, templates)
+        _matches(documents, table, hits)
         .groupBy("key")
         .agg(
             F.count(base_start).alias("n_base"),
@@ -58,9 +63,8 @@ def license_report(documents: DataFrame, templates: Sequence[Template] = TEMPLAT
             F.max("identity").alias("score"),
         )
     )
-    n_words = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
     return (
-        lookup(documents.select(document_key(), n_words.alias("n_words")), found, "key")
+        lookup(lengths, found, "key")
         .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
         .select("key.doc_id", "n_words", *found.columns[1:])
     )
@@ -71,14 +75,12 @@ def _listed(label: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
+    # Splitting at a single character needs no regular expression, which costs several times more.
+    return F.array_remove(F.split(ascii_lower(text, blanked=_SEPARATORS), " "), "")
 
 
-def _matches(documents: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    table = _template_table(documents.sparkSession, templates)
-    words = _words(whole_text())
-    corpus = spread(documents.select(document_key(), "text")).select("key", words.alias("words"))
-    spans = with_excerpts(_spans(_votes(corpus, table), table), documents, words)
+def _matches(documents: DataFrame, table: DataFrame, hits: DataFrame) -> DataFrame:
+    spans = with_excerpts(_spans(_votes(hits), table), documents, _words(whole_text()))
     return _verify(spans.join(table, "template")).distinct()
 
 
@@ -105,31 +107,49 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _grams(texts: DataFrame, *carried: str) -> DataFrame:
-    """``position, width, gram`` for every run of two and of three ``words``."""
+    """``position, short_gram, gram``: the hashed runs of two and of three ``words`` from each word.
+
+    A run past the end is null. So every text has exactly one row without a ``short_gram``: that of
+    its last word, or one without a position if it has no words.
+    """
     placed = texts.select(*carried, "words", F.posexplode_outer("words").alias("position", "word"))
 
-    def gram(width: int) -> Column:
+    def hashed(width: int) -> Column:
         run = [F.get("words", F.col("position") + offset) for offset in range(width)]
-        hashed = F.when(run[-1].isNotNull(), F.xxhash64(*run))
-        return F.struct(F.lit(width).alias("width"), hashed.alias("gram"))
+        return F.when(run[-1].isNotNull(), F.xxhash64(*run))
 
-    grams = F.inline(F.array(gram(_SHORT_GRAM_WORDS), gram(GRAM_WORDS)))
-    return placed.select(*carried, "position", grams).where("gram IS NOT NULL")
+    grams = hashed(_SHORT_GRAM_WORDS).alias("short_gram"), hashed(GRAM_WORDS).alias("gram")
+    return placed.select(*carried, "position", *grams)
 
 
-def _votes(corpus: DataFrame, table: DataFrame) -> DataFrame:
-    """``key, template, diagonal, votes``."""
+def _hits_and_lengths(documents: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``key, template, diagonal`` of each hit, and ``key, n_words`` of each row of ``documents``.
+
+    Splitting the texts is most of the work, so both come from one pass, whose result is stored.
+    """
     index = (
         _grams(table, "template", "gram_words")
-        .where("width = gram_words")
-        .selectExpr("gram", "template", "position AS place")
+        .where(F.col("short_gram").isNotNull())
+        .selectExpr("short_gram head", "gram wanted", "gram_words", "template", "position place")
     )
-    return (
+    is_hit = F.expr(f"short_gram = head AND (gram_words = {_SHORT_GRAM_WORDS} OR gram = wanted)")
+    is_end = F.col("short_gram").isNull()
+    n_words = F.when(is_end, F.expr("coalesce(position + 1L, 0)")).alias("n_words")
+    words = _words(whole_text())
+    corpus = spread(documents.select(document_key(), "text")).select("key", words.alias("words"))
+    kept = store(
         _grams(corpus, "key")
-        .join(sized_for_join(index), "gram")
-        .groupBy("key", "template", F.expr("position - place AS diagonal"))
-        .agg(F.count("*").alias("votes"))
+        .join(sized_for_join(index), is_hit, "left")
+        .where(F.col("template").isNotNull() | is_end)
+        .select("key", "template", F.expr("position - place AS diagonal"), n_words)
     )
+    hits = kept.where(F.col("template").isNotNull()).drop("n_words")
+    return hits, kept.where(F.col("n_words").isNotNull()).select("key", "n_words")
+
+
+def _votes(hits: DataFrame) -> DataFrame:
+    """``key, template, diagonal, votes``."""
+    return hits.groupBy("key", "template", "diagonal").agg(F.count("*").alias("votes"))
 
 
 def _spans(votes: DataFrame, table: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinetally.llm import queries
+from cinetally.llm.licenses import scan
 from cinetally.llm.licenses.scan import find_licenses, license_report
 from cinetally.llm.licenses.templates import NOTICES, TEMPLATES, Template
-from tests.helpers import assert_same_table, run_sql, tuples
+from tests.helpers import assert_same_table, final_plan, frame, run_sql, tuples
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -40,6 +43,37 @@ def test_base_names_are_found_wherever_a_search_finds_them(spark):
     assert all((row.labels, row.score) == (row.base_labels, row.n_base > 0) for row in report)
 
 
+def test_words_end_at_every_ascii_separator_without_a_regular_expression(spark):
+    rows = [(code, "{0}MIT{0}{0}License{0}".format(chr(code))) for code in range(256)]
+    rows += [(None, None), (None, None), (1, ""), (1, "?!"), (1, "mit"), (1, "general public")]
+    report = license_report(documents(spark, rows))
+    assert bag([row[:6] for row in report.collect()]) == bag([searched(*row) for row in rows])
+    assert "regexp" not in final_plan(report)
+
+
+def test_broken_bytes_count_as_letters(spark):
+    # These texts are made up for the test, and deliberately not valid UTF-8.
+    rows = [(1, b"\xff MIT License \xe2\x82"), (2, b"MIT\xc3 License")]
+    table = frame(spark, rows, "doc_id bigint, raw binary").selectExpr("doc_id", "string(raw) text")
+    report = license_report(table).select("doc_id", "n_words", "first_word", "labels")
+    assert sorted(tuples(report)) == [(1, 4, 1, "mit"), (2, 2, None, "")]
+
+
+def test_a_text_without_a_span_is_gone_through_only_once(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        passes.add(text == "nothing to find")
+        return text
+
+    table = documents(spark, [(1, "nothing to find"), (2, "MIT License")])
+    with mock.patch.object(scan, "whole_text", lambda: counted("text")):
+        report = license_report(table).select("doc_id", "n_words", "labels")
+    assert sorted(tuples(report)) == [(1, 3, ""), (2, 2, "mit")]
+    assert passes.value == 1
+
+
 def test_a_notice_survives_added_dropped_and_changed_words(spark):
     words = next(notice for notice in NOTICES if notice.label == "mit").text.split()
     reworded = [*words[:6], "and", "for", "ever", *words[6:13], *words[14:20], "data", *words[21:]]
