@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetally.operators.partitioning import broadcast_if_small, lookup, sized_for_join, task_count
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
 from cinetally.operators.similarity.sums import Thresholds
-from cinetally.operators.stripes import aggregate_pairs
+from cinetally.operators.stripes import aggregate_pairs, measure
 from cinetally.storage.scratch import checkpoint, checkpoint_counted, store
 
 PAIR = ("item_a", "item_b")
@@ -26,13 +26,20 @@ _MOST_RATINGS_PER_TASK = 500_000
 _USER_BUCKETS = 1024
 
 
-def stored_cells(ratings: DataFrame, *extra: Column, min_support: int = 0) -> DataFrame:
-    """The stored cells of all films whose support could exceed ``min_support``."""
-    cells = _store_folded(ratings, lambda rows: sums.cells(rows, *extra))
+def stored_cells(
+    ratings: DataFrame, *extra: Column, min_support: int = 0, measured: Observation | None = None
+) -> DataFrame:
+    """The stored cells of all films whose support could exceed ``min_support``.
+
+    ``measured`` gets what :func:`sum_pairs` must know of the cells, before any film is dropped.
+    """
+    cells = _store_folded(ratings, lambda rows: sums.cells(rows, *extra), measured)
     return _without_rare_films(cells, min_support) if min_support > 0 else cells
 
 
-def _store_folded(ratings: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _store_folded(
+    ratings: DataFrame, fold: Callable[[DataFrame], DataFrame], measured: Observation | None = None
+) -> DataFrame:
     """Store the usable ratings as ``fold`` groups them, by ``user_id`` and further keys.
 
     Repeats are rare, so grouping ahead of the shuffle would save next to nothing, yet hold all that
@@ -46,9 +53,10 @@ def _store_folded(ratings: DataFrame, fold: Callable[[DataFrame], DataFrame]) ->
     most = total / _USER_BUCKETS + _MOST_RATINGS_PER_TASK
     is_crowded = bucket.isin([number for number, size in sizes.items() if size > most])
     dealt = clean.where(~is_crowded).repartition(tasks, "user_id")
-    folded = fold(dealt).union(fold(clean.where(is_crowded)))
     # Side by side, a user's rows compress better, both in the table and in later shuffles.
-    return store(folded.sortWithinPartitions("user_id"))
+    parts = [fold(x).sortWithinPartitions("user_id") for x in (dealt, clean.where(is_crowded))]
+    folded = measure(parts, "user_id", "item", measured) if measured else DataFrame.union(*parts)
+    return store(folded)
 
 
 def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
@@ -72,15 +80,24 @@ def _without_rare_films(cells: DataFrame, min_support: int) -> DataFrame:
     return cells.join(sized_for_join(rare), "item", "left_anti")
 
 
-def sum_pairs(cells: DataFrame, *extra: Column) -> DataFrame:
+def sum_pairs(cells: DataFrame, *extra: Column, measured: Observation | None = None) -> DataFrame:
     """The cosine sums, and any ``extra`` aggregates, of each film pair."""
     usual = {name: value for name, value in sums.SINGLE_RATING.items() if name in cells.columns}
-    return aggregate_pairs(cells, "user_id", "item", [*sums.pair_sums(), *extra], usual=usual)
+    aggregates = [*sums.pair_sums(), *extra]
+    return aggregate_pairs(cells, "user_id", "item", aggregates, usual=usual, measured=measured)
+
+
+def cosine_sums(ratings: DataFrame, min_support: int = 0) -> DataFrame:
+    """The cosine sums of all pairs of the films whose support could exceed ``min_support``."""
+    # What is measured while the cells are stored holds only if none of them are dropped afterwards.
+    measured = None if min_support > 0 else Observation()
+    cells = stored_cells(ratings, min_support=min_support, measured=measured)
+    return sum_pairs(cells, measured=measured)
 
 
 def cosine_matrix(ratings: DataFrame, min_support: int = 0) -> DataFrame:
     """``item_a, item_b, score, support`` for the pairs whose support exceeds ``min_support``."""
-    pairs = sum_pairs(stored_cells(ratings, min_support=min_support))
+    pairs = cosine_sums(ratings, min_support)
     return pairs.where(F.col("support") > min_support).select(*PAIR, sums.score(), "support")
 
 

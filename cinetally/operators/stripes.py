@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators.partitioning import task_count
@@ -42,24 +44,31 @@ def aggregate_pairs(
     lead: str | None = None,
     task_size: int = _MOST_PAIRS_PER_TASK,
     usual: Mapping[str, str] | None = None,
+    measured: Observation | None = None,
 ) -> DataFrame:
     """One row of ``aggregates`` per two different members that share a group, and values of ``by``.
 
     The aggregates see the columns of two rows suffixed ``_a`` and ``_b``, the smaller member on
     side ``a``. If ``lead`` names a boolean column, only pairs with at least one such row count.
     Beyond ``task_size`` pairs a stripe's groups are divided among tasks, whose sums are merged.
-    ``rows`` is read several times, so it should be a stored table or a checkpoint.
+    ``rows`` is read several times, so it should be a stored table or a checkpoint. Without ``by``
+    and ``lead``, one read is enough if it was ``measured`` by :func:`measure` while being written.
 
     ``usual`` gives the value that a column without nulls has in most rows, as SQL over the other
     ``{columns}`` that have no usual value. Only values that differ from it are shuffled.
     """
     spark, rows, usual = rows.sparkSession, rows.dropna(subset=[group, member]), usual or {}
     types = {name: kind for name, kind in rows.dtypes if name not in (group, lead)}
-    row_count, pair_count = _load(rows, group, lead)
-    sum_count, narrow_types = _profile(rows, member, by, types)
+    if measured:
+        profile = measured.get
+        row_count, pair_count = profile["row_count"], profile["pair_count"]
+    else:
+        profile = rows.select(*_profile(member, by, types)).first().asDict()
+        row_count, pair_count = _load(rows, group, lead)
+    narrow_types = {name: _narrowest(name, kind, profile) for name, kind in types.items()}
     stripes = max(
         task_count(spark, pair_count, _LEAST_PAIRS_PER_TASK, max(pair_count, 1)),
-        math.ceil(min(pair_count, sum_count) / _SUMS_PER_STRIPE),
+        math.ceil(min(pair_count, profile["sum_count"]) / _SUMS_PER_STRIPE),
     )
     shards = max(math.ceil(pair_count / stripes / task_size), 1)
 
@@ -77,6 +86,22 @@ def aggregate_pairs(
     return pairs.groupBy(*keys, *([] if lead else ["stripe"])).agg(*aggregates).drop("stripe")
 
 
+def measure(
+    parts: Sequence[DataFrame], group: str, member: str, measured: Observation
+) -> DataFrame:
+    """The union of ``parts``; writing it fills ``measured`` for :func:`aggregate_pairs`.
+
+    Each group must lie in one part. A part that is partitioned by group is not shuffled again.
+    """
+    partners = F.count("*").over(Window.partitionBy(group)) - 1
+    rows = reduce(DataFrame.union, (part.withColumn("_partners", partners) for part in parts))
+    types = {name: kind for name, kind in parts[0].dtypes if name != group}
+    row_count = F.count("*").alias("row_count")
+    pair_count = F.expr("coalesce(sum(_partners), 0) div 2 AS pair_count")
+    profile = _profile(member, (), types)
+    return rows.observe(measured, row_count, pair_count, *profile).drop("_partners")
+
+
 def _stripe_of(member: str, stripes: int, lead: str | None) -> str:
     """A member's stripe, such that all stripes hold about equally many sums.
 
@@ -95,30 +120,30 @@ def _load(rows: DataFrame, group: str, lead: str | None) -> tuple[int, int]:
     return load[0] or 0, int(load[1] or 0)
 
 
-def _profile(
-    rows: DataFrame, member: str, by: Sequence[str], types: dict[str, str]
-) -> tuple[float, dict[str, str]]:
-    """Roughly how many sums there can be, and the smallest type that holds each column exactly."""
-
-    def narrowest(name: str, kind: str) -> str:
-        is_whole = f"every({name} = rint({name}))"
-        tests = {
-            narrow: f"{is_whole} AND min({name}) >= -{top} AND max({name}) <= {top}"
-            for narrow, top in _WHOLE_TYPES.items()
-            if kind in ("bigint", "double")
-        }
-        if kind == "double":
-            tests["float"] = f"every({name} = float({name}))"
-        fitting = "".join(f"if({test}, '{narrow}', NULL), " for narrow, test in tests.items())
-        return f"coalesce({fitting}'{kind}')"
-
-    members, variants, *kinds = rows.selectExpr(
-        f"approx_count_distinct({member})",
-        f"approx_count_distinct(xxhash64({', '.join([member, *by])}))",
-        *(narrowest(name, kind) for name, kind in types.items()),
-    ).first()
+def _profile(member: str, by: Sequence[str], types: dict[str, str]) -> list[Column]:
+    """Aggregates for roughly how many sums there can be, and for :func:`_narrowest`."""
+    members = f"approx_count_distinct({member})"
+    variants = f"approx_count_distinct(xxhash64({', '.join([member, *by])}))"
     # Most pairs of members are too rare to show all combinations of their variants.
-    return members * (variants if by else members) / 2, dict(zip(types, kinds))
+    combinations = f"double({members}) * {variants}" if by else f"pow({members}, 2)"
+    measures = [f"{combinations} / 2 AS sum_count"]
+    for name, kind in types.items():
+        if kind in ("bigint", "double"):
+            # A fraction counts as too large for any whole type.
+            size = f"if({name} = rint({name}), abs(double({name})), double('inf'))"
+            measures.append(f"max({size}) AS largest_{name}")
+        if kind == "double":
+            measures.append(f"every({name} = float({name})) AS is_float_{name}")
+    return [F.expr(text) for text in measures]
+
+
+def _narrowest(name: str, kind: str, profile: Mapping[str, Any]) -> str:
+    """The smallest type that holds a column exactly."""
+    largest = profile.get(f"largest_{name}")
+    for narrow, top in _WHOLE_TYPES.items():
+        if largest is not None and largest <= top:
+            return narrow
+    return "float" if profile.get(f"is_float_{name}") else kind
 
 
 def _narrowed(types: dict[str, str], usual: Mapping[str, str]) -> list[str]:

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +75,16 @@ def shuffled_rows(rows):
     return max(map(float, counts))
 
 
+def counting(rows, reads):
+    """The same rows, each of which adds one to the accumulator ``reads`` whenever it is read."""
+
+    def count():
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the span of a ``with`` block."""

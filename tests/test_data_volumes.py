@@ -7,6 +7,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cinetally.jobs.similarity import export_matrix
@@ -25,6 +26,7 @@ from cinetally.storage import files
 from tests.helpers import (
     assert_same_table,
     best_vector,
+    counting,
     final_plan,
     frame,
     ratings_frame,
@@ -127,6 +129,39 @@ def test_the_matrix_is_computed_once_for_its_sorted_export(spark, tmp_path):
     assert sorted(tuples(lines)) == [(1, 9, 10, 1, 1), (2, 9, 100, 1, 1), (3, 10, 100, 1, 1)]
 
 
+def test_the_sorted_export_reads_its_stored_cells_only_to_pair_them(spark, tmp_path, monkeypatch):
+    reads, store = spark.sparkContext.accumulator(0), matrix.store
+    monkeypatch.setattr(matrix, "store", lambda cells: counting(store(cells), reads))
+    unanimous(spark).write.parquet(str(tmp_path / "ratings"))
+    assert export_matrix(spark, str(tmp_path / "ratings"), str(tmp_path / "out")).count() == 3
+    assert reads.value == 180
+
+
+@pytest.mark.parametrize("stars", [None, float("nan"), -128.0, 0.5, 0.1, 2.0**24 + 1])
+def test_the_sorted_export_skips_unusable_rows_and_keeps_odd_values(spark, tmp_path, stars):
+    unusable = [(None, 7, 4.0), (None, 8, 4.0), (1, None, 4.0), (1, 9, float("inf"))]
+    pair, is_rated = (-(2**63), 2**63 - 1), stars is not None and np.isfinite(stars)
+    rows = [*unusable, (1, pair[0], stars), (1, pair[0], stars)]
+    rows += [(1, pair[1], 1.0), (2, pair[0], 3.0), (2, pair[1], 5.0)] if is_rated else []
+    ratings_frame(spark, rows).write.parquet(str(tmp_path / "ratings"))
+    lines = tuples(export_matrix(spark, str(tmp_path / "ratings"), str(tmp_path / "out")))
+    if is_rated:
+        score = (2 * stars + 15) / np.sqrt((2 * stars**2 + 9) * 27)
+        assert lines == [(1, *pair, pytest.approx(score, rel=1e-13), 3)]
+    else:
+        assert lines == []
+
+
+def test_the_cells_of_a_flooding_user_are_measured_with_all_others(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "_MOST_RATINGS_PER_TASK", 1_000)
+    flood = spark.range(5_000).selectExpr("0L user_id", "id % 5 item_id", "4D rating")
+    measured = Observation()
+    cells = matrix.stored_cells(unanimous(spark).union(flood), measured=measured)
+    assert (measured.get["row_count"], measured.get["pair_count"]) == (59 * 3 + 5, 59 * 3 + 10)
+    pairs = matrix.sum_pairs(cells, measured=measured)
+    assert_same_table(pairs.toArrow(), matrix.sum_pairs(cells).toArrow())
+
+
 def test_frequent_sets_of_every_size_are_counted_without_shuffling_trees(spark):
     baskets = [{1, 2, 3, 4, 5}] * 3 + [{1, 2, 3}, {2, 4, 6}, {2, 4, 6}, {1, 6}, {7}]
     likes = [(user, item, 4.0) for user, basket in enumerate(baskets) for item in basket]
