@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.history import RATING_COLUMNS, RatingHistory
 from cinetally.operators.partitioning import sized_for_join
 from cinetally.operators.ratings import usable
 from cinetally.operators.similarity import sums
-from cinetally.operators.similarity.matrix import PAIR, stored_cells, sum_pairs
+from cinetally.operators.similarity.matrix import PAIR, cosine_sums
 from cinetally.operators.stripes import aggregate_pairs
-from cinetally.storage import files
-from cinetally.storage.scratch import store
+from cinetally.storage import files, keyed
+from cinetally.storage.scratch import checkpoint_measured, store
 from cinetally.storage.versioned import VersionedTable, add_up
 
+_IDENTITY = ["file_name", "checksum"]
+
 
 def added_sums(old: DataFrame, new: DataFrame) -> DataFrame:
     """What the ``new`` ratings add to the sums of each film pair, given their users' ``old`` ones.
@@ -27,10 +29,14 @@ def added_sums(old: DataFrame, new: DataFrame) -> DataFrame:
     return aggregate_pairs(cells, "user_id", "item", sums.pair_sums(), lead="is_new")
 
 
-def file_identities(ratings: DataFrame) -> DataFrame:
-    """``file_name, checksum`` of the files that ``ratings`` come from, in any order of the rows."""
-    row_hash = F.xxhash64("user_id", "item_id", "rating").cast("decimal(20,0)")
-    return ratings.groupBy("file_name").agg(F.sum(row_hash).alias("checksum"))
+def file_identities(ratings: DataFrame, *extra: Column) -> DataFrame:
+    """``file_name, checksum`` and any ``extra`` aggregates of the files that ``ratings`` come from.
+
+    The checksum is that of the values as they are stored, in any order of the rows.
+    """
+    row_hash = F.expr("xxhash64(bigint(user_id), bigint(item_id), double(rating))")
+    checksum = F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")
+    return ratings.groupBy("file_name").agg(checksum, *extra)
 
 
 class StoredMatrix:
@@ -50,7 +56,11 @@ class StoredMatrix:
 
     def create(self, ratings: DataFrame) -> None:
         """Store the matrix of the base ``ratings``, unless one is stored already."""
-        self._ratings.append(usable(ratings).withColumn("file_name", F.lit("")), version=0)
+        if not self._ratings.versions():
+            base = usable(ratings).withColumn("file_name", F.lit(""))
+            listed = file_identities(base, F.count("*").alias("size"))
+            identity, total = checkpoint_measured(listed, size=F.sum("size"))
+            self._commit(base, identity, total["size"] or 0)
         self._catch_up()
 
     def add_files(self, ratings: DataFrame) -> None:
@@ -59,11 +69,10 @@ class StoredMatrix:
         A file is passed over if one of the same name and with the same ratings was added before.
         """
         self._catch_up()
-        offered = file_identities(usable(ratings))
-        unseen = sized_for_join(offered.join(self._files.read(), offered.columns, "left_anti"))
-        if not unseen.isEmpty():
-            new = usable(ratings).join(unseen, "file_name", "left_semi")
-            self._ratings.append(new, self._ratings.next_version())
+        offered = file_identities(usable(ratings), F.count("*").alias("size"))
+        unseen = sized_for_join(offered.join(self._files.read(), _IDENTITY, "left_anti"))
+        if size := unseen.agg(F.sum("size")).first()[0]:
+            self._commit(usable(ratings).join(unseen, "file_name", "left_semi"), unseen, size)
             self._catch_up()
 
     def pairs(self) -> DataFrame:
@@ -78,17 +87,24 @@ class StoredMatrix:
         """
         parts, part_count = self._sums.read_parts()
         if min_support >= part_count:
-            likely = parts.where(F.col("support") * part_count > min_support).select(*PAIR)
+            # A test on the bare column lets Parquet skip the pages that hold only weak pairs.
+            likely = parts.where(F.col("support") > min_support // part_count).select(*PAIR)
             parts = parts.join(sized_for_join(likely), list(PAIR), "left_semi")
         totals = add_up(parts, *PAIR).where(F.col("support") > min_support)
         return totals.select(*PAIR, sums.score(), "support", "previous_support")
 
+    def _commit(self, ratings: DataFrame, identities: DataFrame, size: int) -> None:
+        """Commit ``size`` ratings and then their files, without counting or hashing them again."""
+        version = self._ratings.next_version()
+        self._ratings.append(ratings, version, bucket_count=keyed.buckets_for(size))
+        self._files.append(identities.select(*_IDENTITY), version)
+
     def _catch_up(self) -> None:
         for version in range(self._sums.next_version(), self._ratings.next_version()):
             new = self._ratings.read_change(version)
             self._files.append(file_identities(new), version)
             if version == 0:
-                added = sum_pairs(stored_cells(new)).selectExpr("*", "support AS previous_support")
+                added = cosine_sums(new).selectExpr("*", "support AS previous_support")
             else:
                 old = self._ratings.of_users(new, version - 1)
                 added = added_sums(old, new).selectExpr("*", "0L AS previous_support")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,14 +83,17 @@ class VersionedTable:
         """The rows that were appended as ``version``."""
         return self._load([c for c in self._commits() if (c.version, c.kind) == (version, _CHANGE)])
 
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Commit a change of at most one row per key, unless ``version`` is already in."""
+    def append(self, rows: DataFrame, version: int, **options: Any) -> None:
+        """Commit a change of at most one row per key, unless ``version`` is already in.
+
+        The ``options`` go to the table's writer.
+        """
         live = self._live(self._commits())
         if live and version <= live[-1].version:
             return
         if self._compact_after and len(live) > self._compact_after:
             self._commit(self.read(), live[-1].version, _SNAPSHOT)
-        self._commit(rows, version, _CHANGE)
+        self._commit(rows, version, _CHANGE, **options)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Commit ``rows`` as the whole content, unless ``version`` is already in."""
@@ -126,16 +129,16 @@ class VersionedTable:
         self._schema = rows.schema
         return rows
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _commit(self, rows: DataFrame, version: int, kind: str, **options: Any) -> None:
         folder = files.join(self.path, f"{version:010d}-{kind}-{uuid.uuid4().hex}")
-        self._write(rows, folder)
+        self._write(rows, folder, **options)
         files.touch(self._spark, files.join(folder, _MARKER))
         self._schema = rows.schema
         self._written.append(_Commit(version, kind, folder))
         self._drop_superseded()
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, **options: Any) -> None:
+        rows.write.parquet(folder, **options)
 
     def _drop_superseded(self) -> None:
         """Remove what this object wrote before its last snapshot but one.
@@ -173,5 +176,5 @@ class KeyedHistory(VersionedTable):
         folders = [commit.folder for commit in commits]
         return keyed.read_all(self._spark, folders, self._columns, keys)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        keyed.write(rows.to(self._columns), folder, self._key)
+    def _write(self, rows: DataFrame, folder: str, **options: Any) -> None:
+        keyed.write(rows.to(self._columns), folder, self._key, **options)

@@ -4,15 +4,26 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from cinetally.jobs import similarity as jobs
-from cinetally.operators.similarity import anchored, matrix, neighbours
+from cinetally.operators.history import RatingHistory
+from cinetally.operators.similarity import anchored, incremental, matrix, neighbours
 from cinetally.operators.similarity.incremental import StoredMatrix
 from cinetally.operators.similarity.sums import Thresholds
-from tests.helpers import Stopped, frame, ratings_frame, stop_before_commit, tuples, write_lines
+from tests.helpers import (
+    Stopped,
+    counting,
+    final_plan,
+    frame,
+    ratings_frame,
+    stop_before_commit,
+    tuples,
+    write_lines,
+)
 
 EXAMPLE = [
     *[(1, 10, 5.0), (1, 20, 5.0), (1, 30, 1.0)],
@@ -124,6 +135,52 @@ def test_a_stored_matrix_takes_each_file_once_even_across_a_stop(spark, tmp_path
     assert all(row.previous_support == len(before[row[:2]]) for row in updated.collect())
 
 
+def test_ratings_are_counted_and_hashed_in_one_pass(spark, tmp_path, monkeypatch):
+    given, kept, cells = (spark.sparkContext.accumulator(0) for _ in range(3))
+    read_change, store = RatingHistory.read_change, matrix.store
+    monkeypatch.setattr(RatingHistory, "read_change", lambda *x: counting(read_change(*x), kept))
+    monkeypatch.setattr(matrix, "store", lambda rows: counting(store(rows), cells))
+    stored = StoredMatrix(spark, str(tmp_path))
+    stored.create(counting(ratings_frame(spark, EXAMPLE), given))
+    assert [reads.value / len(EXAMPLE) for reads in (given, kept, cells)] == [2, 2, 1]
+    assert by_pair(stored.pairs()) == brute_force_matrix(EXAMPLE)
+
+
+def test_the_search_for_well_supported_pairs_is_pushed_into_the_scan(spark, tmp_path):
+    shares = list(itertools.product(range(5), repeat=2))
+
+    def ratings(side):
+        users = [(at, user) for at, share in enumerate(shares) for user in range(share[side])]
+        rows = [(at * 10 + side * 5 + user, at + x, 4.0) for at, user in users for x in (0, 100)]
+        return ratings_frame(spark, rows).withColumn("file_name", F.lit("monday"))
+
+    stored = StoredMatrix(spark, str(tmp_path))
+    stored.create(ratings(0))
+    stored.add_files(ratings(1))
+    for least in (4, 5):
+        with mock.patch.object(incremental, "sized_for_join", wraps=matrix.sized_for_join) as sized:
+            pairs = stored.pairs_with_history(least).select("item_a", "support", "previous_support")
+        expected = [(at, old + new, old) for at, (old, new) in enumerate(shares)]
+        assert sorted(tuples(pairs)) == [row for row in expected if row[1] > least]
+        assert "GreaterThan(support,2)" in final_plan(sized.call_args.args[0])
+
+
+@pytest.mark.parametrize("base", [[], EXAMPLE])
+def test_odd_rows_and_a_stop_before_the_files_are_listed_change_no_sum(spark, tmp_path, base):
+    unusable = [(None, 10, 4.0), (1, None, 4.0), (1, 60, None), (1, 60, float("nan"))]
+    monday = [(1, 10, 2.0), (1, 10, 2.0), (1, 70, 0.5)]
+    files = {"monday": monday + unusable, "void": unusable, None: monday, "": base}
+    rows = [(*row, name) for name, listed in files.items() for row in listed]
+    offered = frame(spark, rows, "user_id bigint, item_id bigint, rating double, file_name string")
+    stored = StoredMatrix(spark, str(tmp_path))
+    stored.create(ratings_frame(spark, base + unusable))
+    with stop_before_commit("/files/"), pytest.raises(Stopped):
+        stored.add_files(offered)
+    stored.create(ratings_frame(spark, monday))
+    stored.add_files(offered)
+    assert by_pair(stored.pairs()) == brute_force_matrix(base + monday)
+
+
 def test_files_of_one_name_all_count_and_the_base_support_survives_compaction(spark, tmp_path):
     def deliver(folder, rows):
         return write_lines(tmp_path / folder / "r.tsv", ["\t".join(map(str, row)) for row in rows])
